@@ -21,7 +21,7 @@ INTRADAY_MINUTES = {
     "3H": 180,
     "4H": 240,
 }
-DAY, WEEK, MONTH = "1D", "1W", "1M"
+MINUTE, DAY, WEEK, MONTH = "1", "1D", "1W", "1M"
 
 INTRADAY = tuple(INTRADAY_MINUTES)
 CALENDAR = (DAY, WEEK, MONTH)

@@ -13,7 +13,6 @@ from marketlake.functions.text import matches
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MINUTES_PER_DAY = 24 * 60
 
 DATETIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?"
 
@@ -32,9 +31,10 @@ def parse_datetime(text: Column) -> Column:
     return F.when(matches(text, DATETIME), text.try_cast("timestamp_ntz"))
 
 
-def to_micros(time: Column | str) -> Column:
+def to_micros(time: str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the time's own clock."""
-    return F.timestamp_diff("MICROSECOND", _unix_origin(), time)
+    # timestamp_diff would place both times in the session's zone first; subtraction does not.
+    return F.call_function("div", F.col(time) - _unix_origin(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def from_micros(micros: Column) -> Column:
@@ -54,13 +54,12 @@ def utc_to_local(time: Column | str, zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone, time)
 
 
-def minute_of_day(time: Column | str) -> Column:
+def minute_of_day(time: str) -> Column:
     """Whole minutes since midnight, 0 to 1439."""
-    since_midnight = F.pmod(to_micros(time), F.lit(MINUTES_PER_DAY * MICROS_PER_MINUTE))
-    return (since_midnight / MICROS_PER_MINUTE).cast("int")
+    return F.hour(time) * 60 + F.minute(time)
 
 
-def floor_minutes(time: Column | str, width: Column | int) -> Column:
+def floor_minutes(time: str, width: Column | int) -> Column:
     """The start of the time's bucket of ``width`` minutes; the width must divide a day."""
     excess = F.pmod(to_micros(time), F.lit(width).cast("bigint") * MICROS_PER_MINUTE)
     return F.timestamp_add("MICROSECOND", -excess, time)

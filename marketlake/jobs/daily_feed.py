@@ -78,6 +78,7 @@ class DailyFeed:
 
     def verify(self) -> None:
         """Check that lake and table hold as many rows as the master in each of its months."""
+        self.database.restore()
         lake = self.lake
         expected = lake.count_by_partition(monthly_rows(self._master_bars()))
         registered = self.database.read(self.root).where(lake.holds(expected))

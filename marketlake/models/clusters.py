@@ -32,16 +32,15 @@ def symbol_traits(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
 def symbol_clusters(bars: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each symbol's traits and its ``cluster``, by k-means on the traits scaled to variance 1."""
     traits = materialize(symbol_traits(bars))
-    count, means, spreads = traits.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
-    ).first()
-    if count == 0:
-        return traits.withColumn("cluster", F.lit(0))
-
+    moments = traits.agg(F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS)))
     scaled = [
-        (F.col(name) - mean) / spread if spread > 1e-12 * abs(mean) else F.lit(0.0)
-        for name, mean, spread in zip(TRAITS, means, spreads, strict=True)
+        (F.col(name) - mean) / spread
+        for name, mean, spread in zip(TRAITS, *moments.first(), strict=True)
+        if spread and spread > 1e-12 * abs(mean)
     ]
+    if not scaled:
+        return traits.withColumn("cluster", F.lit(0))
+
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

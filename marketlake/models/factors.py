@@ -110,24 +110,26 @@ def _histories(bars: DataFrame, splits: DataFrame) -> DataFrame:
 def _improve(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One pass: the best exposures for these factors, then the best factors for those exposures."""
     n_days, k = factors.shape
-    width = k * k + k
+    width = k * k + k + 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_days, width))
         for _, seen, returns in _matrices(batches, days):
             loadings = _solve(seen @ _outer(factors), returns @ factors)
-            totals += np.hstack([seen.T @ _outer(loadings), returns.T @ loadings])
+            sums = seen.T @ _outer(loadings), returns.T @ loadings, returns.sum(axis=0)
+            totals += np.column_stack(sums)
         yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
     cells = histories.mapInArrow(summarise, "cell bigint, total double")
     summed = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
     totals = summed["total"].to_numpy().reshape(n_days, width)
-    improved = _solve(totals[:, : k * k], totals[:, k * k :])
+    grams, targets, market = np.hsplit(totals, [k * k, k * k + k])
 
-    # Any mix of the factors fits equally well; take the uncorrelated one, strongest first.
-    spread = totals[:, : k * k].sum(axis=0).reshape(k, k)
-    weighted = improved @ np.linalg.cholesky(spread + 1e-9 * np.eye(k))
-    return np.linalg.svd(weighted, full_matrices=False).U * np.sqrt(n_days)
+    # Any mix of the factors fits equally well. Take the uncorrelated one, strongest first, with
+    # each factor turned so that it rises with the market.
+    strength = np.linalg.cholesky(grams.sum(axis=0).reshape(k, k) + _RIDGE * np.eye(k))
+    directions = np.linalg.svd(_solve(grams, targets) @ strength, full_matrices=False).U
+    return directions * np.copysign(np.sqrt(n_days), market.T @ directions)
 
 
 def _matrices(

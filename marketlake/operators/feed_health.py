@@ -19,7 +19,7 @@ def capture_sequence_audit(captures: DataFrame) -> DataFrame:
     """Per reply: where it completed, and its repeated, missing, overtaken and slow messages."""
     messages = captures.groupBy("request_id", "seq").agg(
         F.count("*").alias("copies"),
-        to_micros(F.min("received_at")).alias("at"),
+        F.min(to_micros("received_at")).alias("at"),
         F.bool_or(is_marker()).alias("is_marker"),
     )
     by_number = Series(
@@ -64,7 +64,7 @@ def request_outcomes(requests: DataFrame, captures: DataFrame) -> DataFrame:
         F.min(F.when(is_marker(), F.col("received_at"))).alias("completed_at"),
         F.lit(True).alias("answered"),
     )
-    duration = F.timestamp_diff("MICROSECOND", "requested_at", "completed_at")
+    duration = to_micros("completed_at") - to_micros("requested_at")
     histogram = (
         asked.join(replies, "request_id", "left")
         .groupBy("day", "exchange", duration.alias("duration"))

@@ -6,10 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.intervals import CALENDAR, INTRADAY, checked_intervals
+from marketlake.functions.intervals import (
+    CALENDAR,
+    INTRADAY,
+    INTRADAY_MINUTES,
+    MINUTE,
+    checked_intervals,
+)
 from marketlake.functions.numbers import finite_or_zero, is_finite
-from marketlake.functions.times import day_of, floor_minutes
-from marketlake.operators.bars import rolled_up, with_buckets
+from marketlake.functions.times import day_of, floor_minutes, minute_of_day
+from marketlake.operators.bars import with_buckets
+from marketlake.schemas import VALUES
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
@@ -64,15 +71,52 @@ def ticks_resample(ticks: DataFrame, intervals: str | Iterable[str]) -> DataFram
     more shuffle by symbol and day serves all minute and hour intervals together.
     """
     codes = checked_intervals(intervals)
-    merged = [*rolled_up(), F.sum("n_ticks").alias("n_ticks")]
-    minutes = minute_bars(ticks).withColumn("day", day_of("datetime")).repartition("symbol", "day")
+    minutes = minute_bars(ticks)
+    by_day = minutes.withColumn("day", day_of("datetime")).repartition("symbol", "day")
 
     parts = []
-    if intraday := [code for code in codes if code in INTRADAY]:
-        by_day = with_buckets(minutes, intraday).groupBy("symbol", "day", "interval_code", "bucket")
-        parts.append(by_day.agg(*merged).drop("day"))
+    if MINUTE in codes:
+        parts.append(minutes.withColumn("interval_code", F.lit(MINUTE)))
+    if longer := [code for code in codes if code in INTRADAY and code != MINUTE]:
+        parts.append(_within_days(by_day, longer))
     if calendar := [code for code in codes if code in CALENDAR]:
-        days = minutes.groupBy("symbol", "day").agg(F.min("datetime").alias("datetime"), *merged)
-        by_period = with_buckets(days, calendar).groupBy("symbol", "interval_code", "bucket")
-        parts.append(by_period.agg(*merged))
-    return reduce(DataFrame.unionByName, parts).withColumnRenamed("bucket", "datetime")
+        parts.append(_across_days(by_day, calendar))
+    return reduce(DataFrame.unionByName, parts).select(
+        "symbol", "interval_code", "datetime", *VALUES, "n_ticks"
+    )
+
+
+def _merged(order: str) -> list[Column]:
+    return [
+        F.min_by("open", order).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", order).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_ticks").alias("n_ticks"),
+    ]
+
+
+def _within_days(minutes: DataFrame, codes: list[str]) -> DataFrame:
+    """Roll minutes up on small integers; codes and times are made only for the finished bars."""
+    widths = F.lit([INTRADAY_MINUTES[code] for code in codes])
+    start = F.timestamp_add("MINUTE", "opening", F.col("day").cast("timestamp_ntz"))
+    return (
+        minutes.withColumn("minute", minute_of_day("datetime"))
+        .select("*", F.posexplode(widths).alias("which", "width"))
+        .groupBy("symbol", "day", "which", F.expr("minute - minute % width").alias("opening"))
+        .agg(*_merged("minute"))
+        .withColumns({"interval_code": F.get(F.lit(codes), "which"), "datetime": start})
+        .drop("day", "which", "opening")
+    )
+
+
+def _across_days(minutes: DataFrame, codes: list[str]) -> DataFrame:
+    first_minute = F.min("datetime").alias("datetime")
+    days = minutes.groupBy("symbol", "day").agg(first_minute, *_merged("datetime"))
+    return (
+        with_buckets(days, codes)
+        .groupBy("symbol", "interval_code", "bucket")
+        .agg(*_merged("datetime"))
+        .withColumnRenamed("bucket", "datetime")
+    )

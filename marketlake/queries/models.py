@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.models import anomalies, clusters, factors, ranges, volume
 from marketlake.sources.tables import read_table, read_tables
 
-# The models learn from the bars before this day and are judged on the rest.
+# The models learn from the bars before this day and are evaluated on the rest.
 LEARNING_CUTOFF = date(2024, 8, 1)
 
 

@@ -11,9 +11,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet data at ``path``, with the declared schema of an input ``table``."""
+    return spark.read.schema(TABLES[table]).parquet(storage.literal(path))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(storage.literal(table_path(folder, name)))
+    """An input table from a data folder."""
+    return read_parquet(spark, table_path(folder, name), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

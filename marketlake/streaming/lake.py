@@ -13,6 +13,7 @@ from marketlake.jobs.publish import quarantine
 from marketlake.operators import master
 from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.latest import latest_per_key
+from marketlake.plans.workspace import cached
 from marketlake.schemas import BAR
 from marketlake.sources import csv_format, task_files
 from marketlake.sources.lake_files import snapshot_pages
@@ -61,9 +62,7 @@ def start_lake_discovery(
         with cached(pages):
             _register_arrivals(pages, database)
 
-    database.create()
-    for entry in database.entries().values():
-        database.register(entry, entry)
+    database.restore()
     return start_batches(snapshot_pages(objects), discover, checkpoint, every)
 
 

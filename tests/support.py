@@ -22,6 +22,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def framed(*payloads: str) -> str:
+    """A feed message that holds the given payloads."""
+    return "".join(f"~m~{len(payload)}~m~{payload}" for payload in payloads)
+
+
+def bar_message(*lists: str) -> str:
+    """A feed message with one block of bars, each given as the text inside its list."""
+    bars = ",".join(f'{{"i":{position},"v":[{text}]}}' for position, text in enumerate(lists))
+    return framed(f'{{"m":"series_data","p":["cs",{{"s1":{{"s":[{bars}],"t":"s1"}}}}]}}')
+
+
+MARKER = framed('{"m":"series_completed","p":["cs"]}')
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """An input table from tuples, which may stop short, or from dicts; the rest is null."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES.get(name, name)))
