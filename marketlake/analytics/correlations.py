@@ -1,19 +1,32 @@
-"""How the symbols on a watchlist move together."""
+"""How the symbols on a watchlist move together.
 
+No table of candidate pairs is built, and no history is copied once per pair. A watchlist is cut
+into tiles of bounded size; a task takes the histories of two tiles and gets all their correlations
+from a few matrix products. Only the pairs that belong in the result leave the task.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.market import daily_moves
 from marketlake.plans.bounds import task_count
 from marketlake.plans.graphs import connected_components
-from marketlake.plans.joins import fan_out_join
-from marketlake.plans.workspace import materialize
+
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_COMMON_DAYS = 20
 LINK_CORRELATION = 0.6
+SYMBOLS_PER_TILE = 256
 
-_DAYS_PER_STRIP = 128
 _PAIR = ("symbol_a", "symbol_b")
+_TILE_PAIR = ("subscriber_id", "first_tile", "second_tile")
+_CORRELATIONS = "symbol_a string, symbol_b string, n_days bigint, correlation double"
 
 
 def watchlist_correlations(
@@ -21,46 +34,16 @@ def watchlist_correlations(
 ) -> DataFrame:
     """The correlation of daily moves for each pair of symbols that a subscriber both watches.
 
-    The pairs are the result, so their number cannot be avoided, but their cost is kept low: symbols
-    with too short a history form none, a long watchlist is spread over many tasks, and moves travel
-    as arrays of 128 days rather than as one row per pair and day.
+    It is null where either symbol's move is the same on all their common days.
     """
-    watched = watchlist.select("subscriber_id", "symbol").distinct()
-    moves = daily_moves(bars).join(watched.select("symbol").distinct(), "symbol", "left_semi")
-    strips = materialize(_strips(moves))
-    spans = (
-        strips.groupBy("symbol")
-        .agg(F.sum("n_days").alias("n_days"), F.min("first_day"), F.max("last_day"))
-        .where(F.col("n_days") >= min_days)
-        .drop("n_days")
-    )
-    listed = watched.join(spans, "symbol")
-    side_a, side_b = (
-        listed.toDF(f"symbol_{side}", "subscriber_id", f"first_{side}", f"last_{side}")
-        for side in "ab"
-    )
-    first, last = F.greatest("first_a", "first_b"), F.least("last_a", "last_b")
-    pairs = (
-        fan_out_join(side_a, side_b, ["subscriber_id"], "symbol_a")
-        .where((F.col("symbol_a") < F.col("symbol_b")) & (last - first + 1 >= min_days))
-        .groupBy(*_PAIR, _strip_of(first).alias("first"), _strip_of(last).alias("last"))
-        .agg(F.count("*").alias("n_subscribers"))
-        .withColumn("strip", F.explode(F.sequence("first", "last")))
-        .repartition(task_count(bars.sparkSession), *_PAIR)
-    )
-    for side in "ab":
-        own = strips.select("symbol", "strip", "moves").toDF(f"symbol_{side}", "strip", side)
-        pairs = pairs.join(own, [f"symbol_{side}", "strip"])
-
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        pairs.select(*_PAIR, "n_subscribers", "b", F.posexplode("a").alias("slot", "a"))
-        .withColumn("b", F.get("b", "slot"))
-        .dropna(subset=["a", "b"])
-        .groupBy(*_PAIR, "n_subscribers")
-        .agg(F.count("*").alias("n_days"), F.when(varies, pearson).alias("correlation"))
-        .where(F.col("n_days") >= min_days)
+        _correlate_lists(watchlist, bars, min_days)
+        .groupBy(*_PAIR)
+        .agg(
+            F.count("*").alias("n_subscribers"),
+            F.min("n_days").alias("n_days"),
+            F.min("correlation").alias("correlation"),
+        )
     )
 
 
@@ -71,8 +54,8 @@ def correlated_groups(
     min_days: int = MIN_COMMON_DAYS,
 ) -> DataFrame:
     """Group the watched symbols that are correlated, directly or through other symbols."""
-    links = watchlist_correlations(watchlist, bars, min_days).where(F.col("correlation") > above)
-    members = connected_components(links.select(*_PAIR)).toDF("symbol", "group_symbol")
+    links = _correlate_lists(watchlist, bars, min_days, above).select(*_PAIR)
+    members = connected_components(links).toDF("symbol", "group_symbol")
     sized = members.join(members.groupBy("group_symbol").count(), "group_symbol")
     return (
         watchlist.select("symbol")
@@ -86,24 +69,89 @@ def correlated_groups(
     )
 
 
-def _strip_of(day_number):
-    return F.floor(day_number / _DAYS_PER_STRIP).cast("int")
+def _correlate_lists(
+    watchlist: DataFrame, bars: DataFrame, min_days: int, above: float | None = None
+) -> DataFrame:
+    """Each subscriber's pairs with enough common days and, if given, a correlation ``above``."""
+
+    def correlate(members: pa.Table) -> pa.Table:
+        members = members.sort_by("symbol")
+        tiles, first, second = (members[name].to_numpy() for name in ("tile", *_TILE_PAIR[1:]))
+        left, right = np.flatnonzero(tiles == first), np.flatnonzero(tiles == second)
+        n_days, pearson = _pearson(members, left, right)
 
+        wanted = n_days >= min_days
+        if first[0] == second[0]:
+            wanted &= left[:, None] < right
+        if above is not None:
+            wanted &= pearson > above
+        rows, columns = np.nonzero(wanted)
+        lesser, greater = np.sort([left[rows], right[columns]], axis=0)
+        return pa.table(
+            {
+                "symbol_a": members["symbol"].take(lesser),
+                "symbol_b": members["symbol"].take(greater),
+                "n_days": n_days[wanted],
+                "correlation": pa.array(pearson[wanted], from_pandas=True),
+            }
+        )
 
-def _strips(moves: DataFrame) -> DataFrame:
-    """Each symbol's moves as arrays with one slot per day, null on days without a move."""
-    day = F.unix_date("day")
-    by_slot = F.map_from_entries(
-        F.collect_list(F.struct(F.pmod(day, F.lit(_DAYS_PER_STRIP)), "move"))
+    return (
+        _tile_members(watchlist, bars, min_days)
+        .repartition(task_count(bars.sparkSession), *_TILE_PAIR)
+        .groupBy(*_TILE_PAIR)
+        .applyInArrow(correlate, _CORRELATIONS)
+    )
+
+
+def _tile_members(watchlist: DataFrame, bars: DataFrame, min_days: int) -> DataFrame:
+    """Each watched history, once for every pair of its list's tiles that includes its own."""
+    watched = watchlist.select("subscriber_id", "symbol").distinct()
+    # A history has at most one move per calendar day, which bounds its arrays.
+    history = F.collect_list(F.struct(F.unix_date("day").alias("day"), "move"))
+    histories = (
+        daily_moves(bars)
+        .groupBy("symbol")
+        .agg(history.day.alias("days"), history.move.alias("moves"))
+        .where(F.size("days") >= min_days)
+        .join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
     )
-    slots = F.sequence(F.lit(0), F.pmod("last_day", F.lit(_DAYS_PER_STRIP)))
+    n_tiles = F.ceil(F.count("*") / SYMBOLS_PER_TILE).alias("n_tiles")
     return (
-        moves.groupBy("symbol", _strip_of(day).alias("strip"))
-        .agg(
-            by_slot.alias("moves"),
-            F.count("*").alias("n_days"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
-        .withColumn("moves", F.transform(slots, lambda slot: F.col("moves")[slot]))
+        watched.join(watched.groupBy("subscriber_id").agg(n_tiles), "subscriber_id")
+        .join(histories, "symbol")
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), "n_tiles"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumn("first_tile", F.least("tile", "partner"))
+        .withColumn("second_tile", F.greatest("tile", "partner"))
+        .drop("n_tiles", "partner")
     )
+
+
+def _pearson(
+    members: pa.Table, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and correlation of each left with each right history; NaN if one is constant."""
+    days, moves = members["days"].to_numpy(), members["moves"].to_numpy()
+    calendar = np.unique(np.concatenate(days))
+    seen, centred, ranks = np.zeros((3, len(days), len(calendar)))
+    for row, (own_days, own_moves) in enumerate(zip(days, moves, strict=True)):
+        columns, ordered = np.searchsorted(calendar, own_days), np.sort(own_moves)
+        seen[row, columns] = 1
+        centred[row, columns] = own_moves - ordered[len(ordered) // 2]
+        ranks[row, columns] = np.searchsorted(ordered, own_moves)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        """The left and the right history's values, each added up over the pair's common days."""
+        return np.stack([values[left] @ seen[right].T, seen[left] @ values[right].T])
+
+    n_days = (seen[left] @ seen[right].T).astype(np.int64)
+    # Ranks are whole numbers, so their variance tells exactly whether a move is constant.
+    rank_total, rank_squares = sums(ranks).astype(np.int64), sums(ranks**2).astype(np.int64)
+    varies = (n_days * rank_squares != rank_total**2).all(axis=0)
+
+    total = sums(centred)
+    covariance = n_days * (centred[left] @ centred[right].T) - total.prod(axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pearson = covariance / np.sqrt(n_days * sums(centred**2) - total**2).prod(axis=0)
+    return n_days, np.where(varies, pearson.clip(-1, 1), np.nan)

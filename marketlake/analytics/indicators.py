@@ -49,10 +49,10 @@ def exponential_averages(
 ) -> DataFrame:
     """Exponential moving averages that start at each symbol's first close.
 
-    With decay ``d``, the average after ``k`` steps is ``d**k * (start + sum((1 - d) * x[i] / d**i))``,
-    so the recurrence becomes a running sum. A series is cut into pieces short enough for the
-    weights to stay finite. A piece starts from the sum of the earlier pieces' own end values,
-    decayed by their distance, as far back as that decay is not exactly zero.
+    With decay ``d``, the average after ``k`` steps is ``d**k * (start + sum((1-d) * x[i] / d**i))``
+    and so a running sum. A series is cut into pieces short enough for the weights to stay finite.
+    A piece starts from the earlier pieces' own end values, each decayed by its distance, as far
+    back as that decay is not exactly zero.
     """
     if not spans or min(spans) < 2:
         raise InvalidInput(f"spans must be at least 2; got {list(spans)}")

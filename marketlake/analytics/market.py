@@ -30,7 +30,7 @@ def daily_moves(bars: DataFrame) -> DataFrame:
 def top_movers(bars: DataFrame, places: int = 5) -> DataFrame:
     """Each exchange's strongest gainers and losers of every day."""
     move = F.col("move")
-    # Spark cuts each group to the first places before the shuffle, so a large exchange is no burden.
+    # Spark cuts each group to the first places before the shuffle, however large the exchange.
     strongest_first = Window.partitionBy("exchange", "day", "side").orderBy(
         F.when(move > 1, -move).otherwise(move), "symbol"
     )

@@ -15,6 +15,7 @@ from marketlake.operators.captures import bar_versions, newest_versions
 from marketlake.operators.sessions import session_filter
 from marketlake.operators.ticks import daily_bars
 from marketlake.plans.latest import overlay
+from marketlake.plans.workspace import cached
 from marketlake.schemas import VALUE_FIELDS, VALUES
 from marketlake.sources.partitioned import PartitionedTable, monthly_table
 
@@ -34,7 +35,8 @@ def load_captured_bars(requests: DataFrame, captures: DataFrame, folder: str) ->
     spark, by_year = captures.sparkSession, {"year": F.year("datetime")}
     versions = bar_versions(requests, captures).withColumns(by_year)
     downloads = PartitionedTable(spark, f"{folder}/downloads", versions.schema, ("year",))
-    touched = downloads.append_new(versions, ("request_id", "bar_pos"))
+    with cached(versions):
+        touched = downloads.append_new(versions, ("request_id", "bar_pos"))
 
     merged = newest_versions(downloads.read(touched)).withColumns(by_year)
     bars = PartitionedTable(spark, f"{folder}/bars", merged.schema, ("year",), master.BAR_KEY)

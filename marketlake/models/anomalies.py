@@ -12,7 +12,7 @@ from marketlake.operators.splits import split_adjust
 from marketlake.plans.workspace import materialize
 from marketlake.schemas import PRICES
 
-CONTEXT_BARS = 10
+CONTEXT_BARS = 9
 REVIEW_SCORE = 6.0
 MEASURES = ("price_gap", "range", "volume")
 # What a broken rule counts for, on the same scale as a deviation in standard units.
@@ -64,14 +64,14 @@ def _measure(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """The measures and rule checks of every load, against the current bars before it."""
 
     def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        recent = window.rowsBetween(-CONTEXT_BARS, -1)
-        return rows.withColumns(
-            {
-                "last_closes": F.collect_list("log_close").over(window.rowsBetween(-2, -1)),
-                "usual_range": _median(F.collect_list("log_range").over(recent)),
-                "usual_volume": _median(F.collect_list("log_volume").over(recent)),
-            }
-        )
+        def earlier(name: str, count: int) -> Column:
+            lagged = [F.lag(name, back).over(window) for back in range(1, count + 1)]
+            return F.array_compact(F.array(*lagged))
+
+        recent = {"closes": earlier("log_close", 2)}
+        recent |= {f"{it}s": earlier(f"log_{it}", CONTEXT_BARS) for it in ("range", "volume")}
+        usual = {"usual_range": _median("ranges"), "usual_volume": _median("volumes")}
+        return rows.withColumns(recent).withColumns(usual).drop("ranges", "volumes")
 
     logs = {"log_close": log_of("close"), "log_range": log_range(), "log_volume": log_of("volume")}
     adjusted = split_adjust(bars, splits)
@@ -79,7 +79,7 @@ def _measure(bars: DataFrame, splits: DataFrame) -> DataFrame:
     context = symbol_series(bars).trailing(current, CONTEXT_BARS, look_back).drop(*logs)
 
     # The nearer of the last two closes counts, so the bar after a spike is not blamed for it.
-    gaps = F.transform("last_closes", lambda close: F.abs(F.col("log_close") - close))
+    gaps = F.transform("closes", lambda close: F.abs(F.col("log_close") - close))
     priced = F.isnotnull(sum(map(log_of, PRICES)))
     impossible = (F.col("high") < F.greatest(*PRICES)) | (F.col("low") > F.least(*PRICES))
     no_trades = F.col("volume").eqNullSafe(0)
@@ -101,5 +101,5 @@ def _measure(bars: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def _median(values: Column) -> Column:
+def _median(values: str) -> Column:
     return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))

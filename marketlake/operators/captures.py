@@ -117,11 +117,12 @@ def fill_missing_cells(decoded: DataFrame) -> DataFrame:
 def fill_missing(decoded: DataFrame, sticky: bool = True) -> DataFrame:
     """Turn missing values into 0 and, if ``sticky``, also every volume from that bar onward."""
     volume = F.col("sticky_volume" if sticky else "volume")
-    return fill_missing_cells(decoded).withColumn("volume", volume).drop("n_filled", "sticky_volume")
+    filled = fill_missing_cells(decoded).withColumn("volume", volume)
+    return filled.drop("n_filled", "sticky_volume")
 
 
 def epoch_to_local(decoded: DataFrame, zone: Column | str = DEFAULT_ZONE) -> DataFrame:
-    """Add ``datetime``: the ``epoch`` on the wall clock of ``zone``, a name or a column of names."""
+    """Add ``datetime``: the ``epoch`` on the clock of ``zone``, a name or a column of names."""
     time = from_epoch(F.col("epoch"))
     if isinstance(zone, Column) or zone != DEFAULT_ZONE:
         time = utc_to_local(time, F.lit(zone))

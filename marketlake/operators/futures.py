@@ -84,7 +84,8 @@ def futures_roll_calendar(contracts: DataFrame, bars: DataFrame) -> DataFrame:
         .where(F.col("to_contract").isNotNull())
         .select(*roll, F.explode(F.array("from_contract", "to_contract")).alias("side"))
     )
-    closes = current_daily_bars(bars).join(contracts, "symbol", "left_semi").where(is_finite("close"))
+    of_contracts = current_daily_bars(bars).join(contracts, "symbol", "left_semi")
+    closes = of_contracts.where(is_finite("close"))
 
     def close_of(side: str) -> Column:
         on_side = F.col("side") == F.col(f"{side}_contract")

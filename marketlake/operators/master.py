@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def publishable(lines: DataFrame, need_symbol: bool = False) -> DataFrame:
-    """The typed lines with a valid time and, if asked for, a symbol; adds ``year`` and ``month``."""
+    """The typed lines that have a valid time and, if needed, a symbol, with year and month."""
     usable = lines.where(_usable(lines, need_symbol))
     return parse_lines(usable).withColumns(year_and_month("datetime"))
 

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.strict_json import parse_whole
-from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.joins import fan_out_join
 
 # The tags that mark a match in the service's replies, in the order of their removal.
 HIGHLIGHT_TAGS = ("</em>", "<em>")
 HIT_FIELDS = ("symbol", "description", "type", "exchange", "currency_code")
 
-# The fragment lengths that can be indexed. A text uses the longest that fits in it.
+# The fragment lengths that are indexed. A text uses the longest that fits in it.
 FRAGMENT_WIDTHS = (1, 2, 3, 4, 5, 8, 12)
 
 _ANY_EXCHANGE = ""
+_PIECE_LENGTH = 32
 
 
 def symbol_search(searches: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -50,28 +50,35 @@ def symbol_search(searches: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def _candidates(needles: DataFrame, listed: DataFrame) -> DataFrame:
     """Pairs of ``needle`` and ``symbol`` where the instrument has the needle's rarest fragment."""
-    fitting = F.filter(F.lit(list(FRAGMENT_WIDTHS)), lambda width: width <= F.length("needle"))
-    needles = needles.withColumn("width", F.array_max(fitting))
-    used = collect_metadata(needles.select("width").distinct(), "widths", len(FRAGMENT_WIDTHS))
-    widths = sorted(row.width for row in used) or [FRAGMENT_WIDTHS[-1]]
-
-    own = [F.when(F.col("width") == width, _fragments(F.col("needle"), width)) for width in widths]
-    wanted = needles.select("needle", F.explode(F.coalesce(*own)).alias("fragment"))
-    every = [_fragments(F.concat_ws(" ", "names"), width) for width in widths]
-    postings = listed.select(
-        "symbol", F.explode(F.array_distinct(F.concat(*every))).alias("fragment")
-    ).join(wanted.select("fragment").distinct(), "fragment", "left_semi")
+    widths = F.lit(list(FRAGMENT_WIDTHS))
+    longest = F.array_max(F.filter(widths, lambda width: width <= F.length("needle")))
+    wanted = _fragments(needles, "needle", F.col("needle"), F.array(longest))
+    postings = (
+        _fragments(listed, "symbol", F.concat_ws(" ", "names"), widths)
+        .join(wanted.select("fragment").distinct(), "fragment", "left_semi")
+        .distinct()
+    )
+    # A fragment that no instrument has counts as the rarest, and so rules its needle out.
     rarest = (
         wanted.join(postings.groupBy("fragment").count(), "fragment", "left")
         .groupBy("needle")
-        .agg(F.min(F.struct("count", "fragment")).fragment.alias("fragment"))
+        .agg(F.min_by("fragment", F.coalesce("count", F.lit(0))).alias("fragment"))
     )
     return rarest.join(postings, "fragment").drop("fragment")
 
 
-def _fragments(text: Column, width: int) -> Column:
-    """All substrings of the given width, overlapping, in one linear pass."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"))
+def _fragments(rows: DataFrame, key: str, text: Column, widths: Column) -> DataFrame:
+    """The ``key`` with the hash of each ``fragment`` of the text that has one of the widths."""
+    # A substring costs as much as its offset, so the text is first cut into overlapping pieces.
+    piece = f"(?s)(?=(.{{1,{_PIECE_LENGTH + FRAGMENT_WIDTHS[-1] - 1}}})).{{1,{_PIECE_LENGTH}}}"
+    last_start = F.least(F.length("piece") - F.col("width") + 1, F.lit(_PIECE_LENGTH))
+    return (
+        rows.withColumn("piece", F.explode(F.regexp_extract_all(text, F.lit(piece))))
+        .select(key, "piece", F.explode(widths).alias("width"))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(key, F.xxhash64(F.substr("piece", "start", "width")).alias("fragment"))
+    )
 
 
 def decode_replies(searches: DataFrame) -> DataFrame:

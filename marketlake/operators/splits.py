@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import is_positive
 from marketlake.functions.times import floor_minutes
 from marketlake.operators.bars import current_bars
-from marketlake.plans.bounds import has_group_over
+from marketlake.plans.bounds import in_large_group
 from marketlake.plans.joins import lookup_join
 from marketlake.plans.series import Running, Series
 from marketlake.schemas import PRICES
@@ -26,10 +26,14 @@ def with_split_factor(rows: DataFrame, splits: DataFrame) -> DataFrame:
 
     The factor is the product of their ratios, or 1. ``rows`` needs ``symbol`` and ``datetime``.
     """
-    if has_group_over(splits, ["symbol"], MAX_SPLITS_FOR_RANGE_JOIN):
-        joined = _factors_by_scan(rows, usable_splits(splits))
+    usable = usable_splits(splits)
+    many = in_large_group(splits, ["symbol"], MAX_SPLITS_FOR_RANGE_JOIN)
+    if many is None:
+        joined = _factors_by_range(rows, usable)
     else:
-        joined = _factors_by_range(rows, usable_splits(splits))
+        joined = _factors_by_range(rows.where(~many), usable.where(~many)).unionByName(
+            _factors_by_scan(rows.where(many), usable.where(many))
+        )
     return joined.withColumns(
         {"factor": F.coalesce("factor", F.lit(1.0)), "n_splits": F.coalesce("n_splits", F.lit(0))}
     )
@@ -73,14 +77,11 @@ def _factors_by_scan(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Walk back through the times of rows and splits together, multiplying ratios on the way."""
     moments = rows.select("symbol", "datetime").distinct().withColumn("is_row", F.lit(True))
     events = splits.withColumnRenamed("effective", "datetime").withColumn("is_row", F.lit(False))
-    backwards = Series(
-        ("symbol",), ("datetime", "is_row", "ratio"), floor_minutes("datetime", 60), descending=True
-    )
-    factors = backwards.running(
+    in_order = Series(("symbol",), ("datetime", "is_row", "ratio"), floor_minutes("datetime", 60))
+    factors = in_order.reversed().running(
         moments.unionByName(events, allowMissingColumns=True),
         factor=Running(F.product, F.col("ratio")),
         n_splits=Running(F.sum, (~F.col("is_row")).cast("int")),
     )
-    return rows.join(
-        factors.where("is_row").drop("is_row", "ratio"), ["symbol", "datetime"], "left"
-    ).select(*rows.columns, "factor", "n_splits")
+    of_rows = factors.where("is_row").drop("is_row", "ratio")
+    return rows.join(of_rows, ["symbol", "datetime"], "left")

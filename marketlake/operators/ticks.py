@@ -16,6 +16,7 @@ from marketlake.functions.intervals import (
 from marketlake.functions.numbers import finite_or_zero, is_finite
 from marketlake.functions.times import day_of, floor_minutes, minute_of_day
 from marketlake.operators.bars import with_buckets
+from marketlake.plans.bounds import task_count
 from marketlake.schemas import VALUES
 
 
@@ -25,11 +26,11 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["tick_id", "symbol"])
 
 
-def priced_ticks(ticks: DataFrame) -> DataFrame:
+def priced_ticks(ticks: DataFrame, has_copies: bool = True) -> DataFrame:
     """Each trade with a finite price once, with an unusable size counted as zero."""
-    return distinct_ticks(ticks.where(is_finite("price"))).withColumn(
-        "size", finite_or_zero("size")
-    )
+    priced = ticks.where(is_finite("price"))
+    once = distinct_ticks(priced) if has_copies else priced
+    return once.withColumn("size", finite_or_zero("size"))
 
 
 def trade() -> Column:
@@ -49,10 +50,10 @@ def traded_bar() -> list[Column]:
     ]
 
 
-def minute_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per symbol and minute with trades."""
+def minute_bars(ticks: DataFrame, has_copies: bool = True) -> DataFrame:
+    """One bar per symbol and minute with trades. Input without copies saves a shuffle."""
     return (
-        priced_ticks(ticks)
+        priced_ticks(ticks, has_copies)
         .groupBy("symbol", floor_minutes("datetime", 1).alias("minute"))
         .agg(*traded_bar())
         .withColumnRenamed("minute", "datetime")
@@ -72,11 +73,12 @@ def ticks_resample(ticks: DataFrame, intervals: str | Iterable[str]) -> DataFram
     """
     codes = checked_intervals(intervals)
     minutes = minute_bars(ticks)
-    by_day = minutes.withColumn("day", day_of("datetime")).repartition("symbol", "day")
+    tasks = task_count(ticks.sparkSession)
+    by_day = minutes.withColumn("day", day_of("datetime")).repartition(tasks, "symbol", "day")
 
     parts = []
     if MINUTE in codes:
-        parts.append(minutes.withColumn("interval_code", F.lit(MINUTE)))
+        parts.append(by_day.drop("day").withColumn("interval_code", F.lit(MINUTE)))
     if longer := [code for code in codes if code in INTRADAY and code != MINUTE]:
         parts.append(_within_days(by_day, longer))
     if calendar := [code for code in codes if code in CALENDAR]:

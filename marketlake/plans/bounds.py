@@ -3,19 +3,37 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.errors import TooLarge
+from marketlake.session import is_local
 
 MAX_METADATA_ROWS = 200_000
+MAX_LARGE_GROUPS = 1000
 
 
-def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether any key has more than ``limit`` rows. Reads only the keys and shuffles counts."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def largest_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
+    """The sizes of the largest groups with more than ``limit`` rows, by the hash of their keys.
+
+    This reads only the keys and shuffles only counts. At most :data:`MAX_LARGE_GROUPS` are listed.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS))
+
+
+def in_large_group(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
+    """A condition that holds for every key with more than ``limit`` rows, or ``None`` if none has.
+
+    It lets the few large groups take a costlier plan while all others keep the plain one. Where
+    they are too many to list, it holds for every row.
+    """
+    hashes = largest_groups(rows, keys, limit)
+    if not hashes:
+        return None
+    return F.xxhash64(*keys).isin(*hashes) if len(hashes) < MAX_LARGE_GROUPS else F.lit(True)
 
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
@@ -40,6 +58,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many partitions a step needs to keep the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many partitions keep all cores busy in a step whose work far exceeds its input."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(tasks, 4 * cores) if is_local(spark) else tasks

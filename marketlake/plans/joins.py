@@ -1,12 +1,13 @@
 """Joins that Spark has no single operator for, or that it would run in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
-from marketlake.plans.bounds import has_group_over, task_count
+from marketlake.plans.bounds import largest_groups, metadata_frame, task_count
 
 ROWS_PER_LANE = 200
 
@@ -41,23 +42,26 @@ def fan_out_join(
     input is modest but whose output is huge. Here the left rows of a busy key are dealt into lanes
     by the hash of ``spread_by``, and its right rows are repeated once for each lane.
     """
-    keys = list(keys)
-    if not has_group_over(left, keys, rows_per_lane):
-        return left.join(right, keys)
+    busy = largest_groups(left, keys, rows_per_lane)
+    if not busy:
+        return left.join(right, list(keys))
 
     tasks = task_count(left.sparkSession)
-    needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(4 * tasks))
-    busy = left.groupBy(*keys).agg(needed.alias("_lanes")).where("_lanes > 1")
+    counts = [(key, min(math.ceil(size / rows_per_lane), 4 * tasks)) for key, size in busy.items()]
+    lane_counts = F.broadcast(metadata_frame(left.sparkSession, counts, "_key bigint, _lanes int"))
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = left.join(busy, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
-    repeated = right.join(busy, keys, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    lane_keys = [*keys, "_lane"]
-    dealt, repeated = (
-        side.drop("_lanes").repartition(tasks, *lane_keys) for side in (dealt, repeated)
-    )
-    return dealt.join(repeated, lane_keys).drop("_lane")
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return (
+            side.join(lane_counts, F.xxhash64(*keys) == F.col("_key"), "left")
+            .withColumn("_lane", lane)
+            .drop("_key", "_lanes")
+            .repartition(tasks, *keys, "_lane")
+        )
+
+    dealt = in_lanes(left, F.pmod(F.hash(spread_by), lanes))
+    repeated = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")
 
 
 def asof_join(
@@ -95,7 +99,8 @@ def asof_join(
         .where("_probe")
         .drop("_probe")
     )
-    nearby = events.join(probed, [key, "_block"], "left_semi").groupBy(key, "_block", time).agg(last)
+    in_probed_blocks = events.join(probed, [key, "_block"], "left_semi")
+    nearby = in_probed_blocks.groupBy(key, time).agg(F.min("_block").alias("_block"), last)
 
     # The default frame includes events at the probe's own time; carried rows have none and lead.
     so_far = Window.partitionBy(key, "_block").orderBy(time)

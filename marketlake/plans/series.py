@@ -1,18 +1,18 @@
 """Ordered computations over series of any length.
 
-A window partitioned by symbol sends a whole series through one task. That is the cheapest plan
-while every series is short, and a bottleneck once one is not. A :class:`Series` with a ``block``
-cuts each series into consecutive pieces, works on the pieces in parallel and passes only one
-summary row from each piece to the later ones.
+A window partitioned by symbol sends a whole series through one task. That is the cheapest plan for
+a short series, and a bottleneck for a long one. A :class:`Series` cuts the long ones into
+consecutive blocks, works on the blocks in parallel and passes only one summary row from each block
+to the later ones.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.plans.bounds import has_group_over
+from marketlake.plans.bounds import in_large_group
 
 MAX_SERIES_ROWS_SETTING = "spark.marketlake.maxSeriesRows"
 DEFAULT_MAX_SERIES_ROWS = 20_000
@@ -38,26 +38,25 @@ class Running:
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
 
-    ``block`` is a non-null expression that never falls as ``order`` rises, such as the month of a
-    time. Leave it out only where the size of a group is bounded.
+    ``block`` is a non-null expression that never falls as ``order`` rises, such as the date of a
+    time. ``is_long`` picks the groups that are cut into blocks, and is ``None`` if there are none.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    block: Column | None = None
+    block: Column
+    is_long: Column | None = field(default_factory=lambda: F.lit(True))
     descending: bool = False
 
     def fitted_to(self, rows: DataFrame) -> "Series":
-        """Drop the blocks if a count shows that no group of ``rows`` needs them."""
+        """Cut only the groups that a count shows to be long in ``rows``."""
         conf = rows.sparkSession.conf
         limit = int(conf.get(MAX_SERIES_ROWS_SETTING, str(DEFAULT_MAX_SERIES_ROWS)))
-        return self if has_group_over(rows, self.keys, limit) else replace(self, block=None)
+        return replace(self, is_long=in_large_group(rows, self.keys, limit))
 
     def ordered_by(self, *order: str, block: Column | None = None) -> "Series":
-        """The same groups in another order, in blocks only if this series is."""
-        if self.block is None or block is None:
-            block = self.block
-        return replace(self, order=order, block=block)
+        """The same groups in another order."""
+        return replace(self, order=order, block=self.block if block is None else block)
 
     def reversed(self) -> "Series":
         """The same series from its last row to its first."""
@@ -66,15 +65,18 @@ class Series:
     def running(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column for each running aggregate."""
         values = rows.withColumns({name: spec.value for name, spec in outputs.items()})
-        if self.block is None:
-            return _accumulate(values, self._window(self.keys, self.order), outputs)
-
-        values = values.withColumn("_block", self.block)
-        totals = values.groupBy(*self.keys, "_block").agg(
-            *[spec.combine(F.col(name)).alias(name) for name, spec in outputs.items()]
+        if self.is_long is None:
+            return _accumulate(values, self._window(self.order), outputs)
+
+        values = values.withColumn("_block", F.when(self.is_long, self.block))
+        totals = (
+            values.where(self.is_long)
+            .groupBy(*self.keys, "_block")
+            .agg(*[spec.combine(F.col(name)).alias(name) for name, spec in outputs.items()])
         )
+        # Each block starts with a seed row that stands for all the blocks before it.
         earlier_blocks = {name: replace(spec, before=True) for name, spec in outputs.items()}
-        seeds = _accumulate(totals, self._window(self.keys, ("_block",)), earlier_blocks)
+        seeds = _accumulate(totals, self._window(("_block",)), earlier_blocks)
         seeded = values.withColumn("_seed", F.lit(False)).unionByName(
             seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True
         )
@@ -92,25 +94,28 @@ class Series:
     ) -> DataFrame:
         """Run ``compute`` with a window in which each row can see ``depth`` rows before it.
 
-        ``compute`` adds columns and must keep the rows and columns that it is given.
+        ``compute`` adds columns and must keep the rows and columns that it is given. A long series
+        is cut into pieces of equal length, and each borrows the last rows of the one before.
         """
-        if self.block is None:
-            return compute(rows, self._window(self.keys, self.order))
+        if self.is_long is None:
+            return compute(rows, self._window(self.order))
 
         length = depth * _PIECE_TO_OVERLAP
         home = F.floor(F.col("_position") / length)
         reach = F.floor((F.col("_position") + depth) / length)
-        pieces = self.numbered(rows, "_position").withColumn(
+        pieces = self.numbered(rows.where(self.is_long), "_position").withColumn(
             "_piece", F.explode(F.sequence(home, reach))
         )
-        window = Window.partitionBy(*self.keys, "_piece").orderBy("_position")
-        return compute(pieces, window).where(F.col("_piece") == home).drop("_piece", "_position")
+        in_piece = Window.partitionBy(*self.keys, "_piece").orderBy(*self._sorted(self.order))
+        together = rows.where(~self.is_long).unionByName(pieces, allowMissingColumns=True)
+        not_borrowed = F.col("_piece").eqNullSafe(home)
+        return compute(together, in_piece).where(not_borrowed).drop("_piece", "_position")
 
     def _sorted(self, names: tuple[str, ...]) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
-    def _window(self, keys: tuple[str, ...], order: tuple[str, ...]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*self._sorted(order))
+    def _window(self, order: tuple[str, ...]) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self._sorted(order))
 
 
 def _accumulate(rows: DataFrame, window: WindowSpec, outputs: dict[str, Running]) -> DataFrame:

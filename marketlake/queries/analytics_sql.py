@@ -22,7 +22,8 @@ moves AS (
 
 _CORRELATIONS = f"""{_MOVES},
 pairs AS (
-    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(DISTINCT subscriber_id) AS n_subscribers
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
+        count(DISTINCT subscriber_id) AS n_subscribers
     FROM watchlist a JOIN watchlist b USING (subscriber_id) WHERE a.symbol < b.symbol GROUP BY ALL),
 correlations AS (
     SELECT pairs.*, count(*) AS n_days,
@@ -66,8 +67,8 @@ TOP_MOVERS = f"""WITH {_MOVES}
 SELECT {exchange("symbol")} AS exchange, day,
     CASE WHEN gross_return > 1 THEN 'gainer' ELSE 'loser' END AS side,
     (row_number() OVER (
-        PARTITION BY exchange, day, side ORDER BY sign(1 - gross_return) * gross_return, symbol))::INT
-        AS place,
+        PARTITION BY exchange, day, side
+        ORDER BY sign(1 - gross_return) * gross_return, symbol))::INT AS place,
     symbol, gross_return
 FROM moves WHERE gross_return != 1 QUALIFY place <= 5"""
 
@@ -77,7 +78,8 @@ periods AS (
     FROM current_bars)
 SELECT {exchange("symbol")} AS exchange, coalesce(type, 'unknown') AS type, period,
     count(*) AS n_bars, count(DISTINCT symbol) AS n_symbols,
-    coalesce(sum(close * volume) FILTER ({positive("close")} AND {positive("volume")}), 0) AS turnover
+    coalesce(sum(close * volume) FILTER ({positive("close")} AND {positive("volume")}), 0)
+        AS turnover
 FROM periods LEFT JOIN instruments USING (symbol) GROUP BY 1, 2, 3"""
 
 INTRADAY_VOLUME_PROFILE = f"""SELECT symbol,

@@ -135,4 +135,5 @@ valid_lines AS (
     FROM typed_lines WHERE datetime IS NOT NULL),
 winning_lines AS (
     SELECT * FROM valid_lines WHERE symbol IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY symbol, datetime ORDER BY run_no DESC, row_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, datetime ORDER BY run_no DESC, row_id DESC) = 1)"""

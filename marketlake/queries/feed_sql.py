@@ -15,7 +15,8 @@ def decoding(source: str = "captures") -> str:
 kept AS (
     SELECT * FROM messages m WHERE NOT EXISTS (
         SELECT 1 FROM messages e
-        WHERE e.request_id = m.request_id AND e.seq < m.seq AND contains(e.body, 'series_completed'))),
+        WHERE e.request_id = m.request_id AND e.seq < m.seq
+            AND contains(e.body, 'series_completed'))),
 blocks AS (
     SELECT request_id, symbol, regexp_extract(body, '(?s)"s":\[.*?\}}\]') AS block
     FROM kept WHERE block != ''
@@ -95,7 +96,8 @@ _LAST_NUMBERS = ", ".join(
 QUOTE_UPDATES_MERGE = f"""WITH frames AS (
     SELECT received_at, request_id, seq, generate_subscripts(parts, 1) AS frame_pos,
         unnest(parts) AS payload
-    FROM (SELECT DISTINCT *, regexp_split_to_array(body, '~m~[0-9]+~m~')[2:] AS parts FROM captures)),
+    FROM (SELECT DISTINCT *, regexp_split_to_array(body, '~m~[0-9]+~m~')[2:] AS parts
+          FROM captures)),
 calls AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS content FROM frames),
 quotes AS (
     SELECT *, json_extract(content, '$.p[1]') AS quote
@@ -112,7 +114,8 @@ placed AS (
     SELECT *,
         min(seq) FILTER (contains(body, 'series_completed')) OVER reply AS marker_seq,
         received_at < max(received_at) OVER (reply ORDER BY seq) AS overtaken,
-        epoch_us(received_at) - epoch_us(lag(received_at) OVER (reply ORDER BY received_at)) AS pause
+        epoch_us(received_at) - epoch_us(lag(received_at) OVER (reply ORDER BY received_at))
+            AS pause
     FROM messages WINDOW reply AS (PARTITION BY request_id)),
 marked AS (SELECT *, marker_seq IS NULL OR seq <= marker_seq AS kept FROM placed)
 SELECT request_id, count(*) AS n_messages, sum(copies - 1)::BIGINT AS n_repeats, marker_seq,

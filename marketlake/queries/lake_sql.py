@@ -27,11 +27,13 @@ def lake(visible: str = _NOW) -> str:
     SELECT path, written_at, split_part(path, '/', 1) AS root, 'px_' || root AS table_name,
         TRY_CAST(path[-11:-8] AS INT) AS year, TRY_CAST(path[-6:-5] AS INT) AS month,
         [line FOR line IN regexp_split_to_array(body, '\r?\n') IF line != ''] AS all_lines,
-        all_lines[1] AS header, string_split(all_lines[1], ',') AS names, all_lines[2:] AS data_lines
+        all_lines[1] AS header, string_split(all_lines[1], ',') AS names,
+        all_lines[2:] AS data_lines
     FROM lake_files WHERE regexp_full_match(path, '{_DATA_FILE}') AND {visible}),
 lines AS (
     SELECT path, written_at, root, year, month, names,
-        generate_subscripts(data_lines, 1) AS line_no, string_split(unnest(data_lines), ',') AS fields
+        generate_subscripts(data_lines, 1) AS line_no,
+        string_split(unnest(data_lines), ',') AS fields
     FROM files),
 lake_bars AS (
     SELECT *, {time(_field("datetime"))} AS datetime, {_field("symbol")} AS symbol,
@@ -59,7 +61,8 @@ column_types AS (
 
 LAKE_SCAN = f"""WITH {lake()},
 others AS (
-    SELECT path, line_no, string_agg(column_name || '=' || content, ';' ORDER BY column_name) AS extras
+    SELECT path, line_no,
+        string_agg(column_name || '=' || content, ';' ORDER BY column_name) AS extras
     FROM cells WHERE NOT list_contains(string_split('{_HEADER}', ','), column_name) GROUP BY ALL)
 SELECT path, year, month, datetime, symbol, {VALUES}, extras
 FROM lake_bars LEFT JOIN others USING (path, line_no)"""
@@ -111,7 +114,8 @@ SELECT * FROM column_types JOIN (
         sum(len(data_lines))::BIGINT AS n_rows
     FROM files GROUP BY table_name) USING (table_name)"""
 
-CATALOG_EVOLVE = f"""SELECT table_name, column_name, a.data_type AS old_type, b.data_type AS new_type,
+CATALOG_EVOLVE = f"""SELECT table_name, column_name,
+    a.data_type AS old_type, b.data_type AS new_type,
     CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed'
          WHEN old_type = new_type THEN 'unchanged' ELSE 'retyped' END AS change
 FROM (WITH {lake(_EARLIER)} SELECT * FROM column_types) a

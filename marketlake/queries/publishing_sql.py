@@ -97,7 +97,8 @@ seen AS (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, datetime, run_no)),
 changed AS (
     SELECT * FROM seen
-    QUALIFY numbers IS DISTINCT FROM lag(numbers) OVER (PARTITION BY symbol, datetime ORDER BY run_no))
+    QUALIFY numbers IS DISTINCT FROM lag(numbers)
+        OVER (PARTITION BY symbol, datetime ORDER BY run_no))
 SELECT symbol, datetime, (row_number() OVER w)::INT AS version, run_no AS from_run,
     lead(run_no) OVER w AS to_run, {VALUES}
 FROM changed WINDOW w AS (PARTITION BY symbol, datetime ORDER BY run_no)"""

@@ -41,7 +41,8 @@ UNEXPLAINED_PRICE_JUMPS = f"""WITH {CURRENT_BARS}, {USABLE_SPLITS},
 steps AS (
     SELECT symbol, datetime, lag(datetime) OVER w AS previous_datetime,
         lag(close) OVER w AS previous_close, close
-    FROM current_bars WHERE {positive("close")} WINDOW w AS (PARTITION BY symbol ORDER BY datetime)),
+    FROM current_bars WHERE {positive("close")}
+    WINDOW w AS (PARTITION BY symbol ORDER BY datetime)),
 ratios AS (
     SELECT *, coalesce((
         SELECT product(ratio) FROM usable_splits s

@@ -57,7 +57,8 @@ SYMBOL_ALIAS_RESOLVE = """WITH RECURSIVE walks AS (
     SELECT symbol, symbol AS here, original_name AS onward, [symbol] AS visited FROM instruments
     UNION ALL
     SELECT w.symbol, i.symbol, i.original_name, list_append(visited, i.symbol)
-    FROM walks w JOIN instruments i ON i.symbol = w.onward AND NOT list_contains(visited, i.symbol)),
+    FROM walks w JOIN instruments i
+        ON i.symbol = w.onward AND NOT list_contains(visited, i.symbol)),
 ends AS (
     SELECT *,
         CASE WHEN onward IS NULL OR onward = here THEN 'resolved'

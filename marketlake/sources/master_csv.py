@@ -45,7 +45,7 @@ def bars_csv_export(bars: DataFrame, path: str) -> bool:
 
 def write_master(rows: DataFrame, path: str) -> None:
     """Overwrite the master with all columns of ``rows``, be they typed or text."""
-    storage.ensure_replaceable(rows.sparkSession, path)
+    storage.ensure_replaceable(path, rows)
     csv_format.to_text(rows).write.mode("overwrite").options(**csv_format.WRITE_OPTIONS).csv(path)
 
 

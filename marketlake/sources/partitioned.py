@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.text import quoted
-from marketlake.plans.bounds import collect_metadata, empty_frame
+from marketlake.plans.bounds import collect_metadata, empty_frame, task_count
 from marketlake.plans.latest import overlay
 from marketlake.plans.workspace import cached
 from marketlake.session import settings
@@ -87,11 +87,10 @@ class PartitionedTable:
         return self.merge(changes, lambda stored, new: overlay(stored, new, keys))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
-        """Append the rows whose ``keys`` their partition lacks, so that a repeat adds nothing."""
-        with cached(rows):
-            if touched := self.count_by_partition(rows):
-                stored = self.read(touched).select(*keys)
-                self._write(rows.join(stored, list(keys), "left_anti"), "append")
+        """Append the distinct rows whose ``keys`` their partition lacks; a repeat adds nothing."""
+        if touched := self.count_by_partition(rows):
+            stored = self.read(touched).select(*keys)
+            self._write(rows.distinct().join(stored, list(keys), "left_anti"), "append")
         return touched
 
     def recover(self) -> None:
@@ -126,7 +125,7 @@ class PartitionedTable:
             # Rebalancing gathers a small partition into one file and splits a large one.
             arranged = (
                 rows.select(*map(quoted, self.schema.names))
-                .hint("rebalance", *self.partition_by)
+                .hint("rebalance", 4 * task_count(self.spark), *self.partition_by)
                 .sortWithinPartitions(*self.partition_by, *self.sort_by)
             )
             if self.format == "csv":

@@ -3,8 +3,9 @@
 import json
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import IncompleteOutput, InvalidInput
 
@@ -53,13 +54,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def ensure_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a path that holds anything but the part files of an earlier write."""
+def ensure_replaceable(path: str, rows: DataFrame) -> None:
+    """Refuse to overwrite anything but an earlier write's part files that ``rows`` do not read."""
+    spark = rows.sparkSession
     if not exists(spark, path):
         return
     n_entries, n_parts = (len(_matches(spark, path, it)) for it in ("*", _WRITTEN_BY_SPARK))
     if is_file(spark, path) or n_entries != n_parts:
         raise InvalidInput(f"{path} holds files that no job wrote; choose another output folder")
+    output = urlsplit(uri(spark, path))
+    for source in map(urlsplit, rows.inputFiles()):
+        if source[:2] == output[:2] and unquote(source.path).startswith(unquote(output.path) + "/"):
+            raise InvalidInput(f"{path} is also an input of the job; choose another output folder")
 
 
 class OwnFolder:

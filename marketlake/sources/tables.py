@@ -28,7 +28,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier version of the same output, and read them back."""
-    spark = rows.sparkSession
-    storage.ensure_replaceable(spark, path)
+    storage.ensure_replaceable(path, rows)
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(storage.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))

@@ -75,7 +75,7 @@ def partition_statistics(database: LakeDatabase) -> DataFrame:
 
 def _register_arrivals(pages: DataFrame, database: LakeDatabase) -> None:
     arrivals = _arrivals(database)
-    files = pages.withColumn("n_rows", F.size("lines")).select(arrivals.schema.names).distinct()
+    files = pages.withColumn("n_rows", F.size("lines")).select(arrivals.schema.names)
     years = arrivals.append_new(files, ["path"])
     found = collect_metadata(_statistics(arrivals.read(years)), "months")
     kinds = kinds_by_root(collect_metadata(column_kinds(pages), "columns"))

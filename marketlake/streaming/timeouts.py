@@ -15,6 +15,7 @@ from marketlake.streaming.runner import start
 DEFAULT_LATENESS = timedelta(hours=1)
 
 _MICROSECOND = timedelta(microseconds=1)
+_ANY_LATENESS = timedelta(days=1000 * 365)
 _VERDICTS = "request_id bigint, timed_out boolean, n_messages bigint, first_reply_us bigint"
 
 
@@ -24,12 +25,13 @@ class TimeoutMonitor:
 
     Either stream may deliver a row up to ``lateness`` after a later one. A verdict is written once
     both streams have moved that far past the request, or once :meth:`end_input` has been called.
+    With ``None`` rows may come in any order, and all verdicts wait for the end of the input.
     """
 
     spark: SparkSession
     folder: str
     timeout: timedelta = FEED_TIMEOUT
-    lateness: timedelta = DEFAULT_LATENESS
+    lateness: timedelta | None = DEFAULT_LATENESS
 
     def start(
         self, requests: DataFrame, captures: DataFrame, every: str | None = None
@@ -65,7 +67,7 @@ class TimeoutMonitor:
         return start(self.spark, writer, f"{self.folder}/checkpoint", every)
 
     def end_input(self) -> None:
-        """Declare that all input has landed, so that the stream settles every open request."""
+        """Declare the stream's next batch its last, after which every open request is settled."""
         end_of_time = F.expr("TIMESTAMP '9000-01-01 00:00:00Z'").alias("time")
         signal = self.spark.range(1, numPartitions=1).select(end_of_time)
         signal.write.parquet(self._signals, "append")
@@ -82,8 +84,9 @@ class TimeoutMonitor:
         """A stream with its own watermark, which the end-of-input signal can also advance."""
         storage.make_folder(self.spark, self._signals)
         signals = self.spark.readStream.schema("time timestamp")
+        lateness = _ANY_LATENESS if self.lateness is None else self.lateness
         return (
             stream.select("request_id", F.timestamp_micros(to_micros(time)).alias("time"), payload)
             .unionByName(signals.parquet(storage.literal(self._signals)), allowMissingColumns=True)
-            .withWatermark("time", f"{self.lateness // _MICROSECOND} microseconds")
+            .withWatermark("time", f"{lateness // _MICROSECOND} microseconds")
         )

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from marketlake.functions.numbers import finite_or_zero, is_finite
 from marketlake.functions.times import day_of, floor_minutes
-from marketlake.operators.ticks import distinct_ticks, minute_bars, trade
+from marketlake.operators.ticks import minute_bars, trade
+from marketlake.plans.joins import lookup_join
 from marketlake.plans.workspace import cached
 from marketlake.schemas import TABLES, VALUE_FIELDS
 from marketlake.sources.partitioned import Partition, PartitionedTable
@@ -86,13 +87,20 @@ def start_minute_bars(
     every: str | None = None,
 ) -> StreamingQuery:
     """Archive the trades, and rebuild from the archive each minute bar that a batch touches."""
-    minute = floor_minutes("datetime", 1).alias("minute")
+    bar = F.struct("symbol", floor_minutes("datetime", 1).alias("minute")).alias("bar")
+
+    def rebuilt(trades: DataFrame) -> DataFrame:
+        return minute_bars(trades, has_copies=False).withColumn("day", day_of("datetime"))
 
     def correct(batch: DataFrame, _batch_id: int) -> None:
-        days = archive.read(_archive(batch, archive)).select("*", minute)
-        touched = batch.select("symbol", minute).distinct()
-        rebuilt = minute_bars(days.join(touched, ["symbol", "minute"], "left_semi").drop("minute"))
-        bars.upsert(rebuilt.withColumn("day", day_of("datetime")), _SYMBOL_AND_TIME)
+        delivered = _archive(batch, archive)
+        days = archive.read(delivered)
+        if 2 * sum(delivered.values()) >= days.count():
+            # A backfill touches most of its days' bars, so picking them out would not pay.
+            bars.replace(rebuilt(days))
+        else:
+            touched = lookup_join(days.select("*", bar), batch.select(bar).distinct(), "bar")
+            bars.upsert(rebuilt(touched), _SYMBOL_AND_TIME)
 
     return start_batches(ticks, correct, checkpoint, every)
 
@@ -111,7 +119,6 @@ def archive_summary(archive: PartitionedTable) -> DataFrame:
     )
 
 
-def _archive(batch: DataFrame, archive: PartitionedTable) -> list[Partition]:
-    """Archive a batch's new trades, and return the days that it touches."""
-    trades = distinct_ticks(batch).withColumn("day", day_of("datetime"))
-    return list(archive.append_new(trades, ["tick_id"]))
+def _archive(batch: DataFrame, archive: PartitionedTable) -> dict[Partition, int]:
+    """Archive a batch's new trades, and return how many rows it delivered for each day."""
+    return archive.append_new(batch.withColumn("day", day_of("datetime")), ["tick_id"])

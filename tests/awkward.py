@@ -88,7 +88,8 @@ def _bars(rng: random.Random) -> list[tuple]:
                 values = (opening, high, low, price, float(rng.randint(0, 50)))
                 rows.append((time, symbol, *(_spoil(rng, value) for value in values)))
     rows += [
-        (at("2024-01-01") + timedelta(day), "DAY:FLAT", 3.0, 3.3, 3.0, 3.3, 0.0) for day in range(40)
+        (at("2024-01-01") + timedelta(day), "DAY:FLAT", 3.0, 3.3, 3.0, 3.3, 0.0)
+        for day in range(40)
     ]
     for day, close in enumerate([8.0, 6.0, 8.0, 4.0, 4.0, 8.0, 4.0, 16.0, 8.0]):
         rows.append((at("1969-12-28") + timedelta(day), "OLD:TIES", 8.0, 16.0, 4.0, close, 1.0))
@@ -146,7 +147,8 @@ def _requests(rng: random.Random) -> list[tuple]:
     names += [("AAA", "DAY", None), ("EEE", None, None), ("AAA", "", None), ("ONE", None, "1")] * 2
     numbers = ["1", "1", "1", "2", "2", "03", "4", "0", "-1", "", "1.5", " 1", "1\n", "9" * 25]
     names += [("OIL", "NIGHT", number) for number in numbers * 2]
-    names += [("NIGHT:OIL2!", None, None), ("NIGHT:OIL1!", None, "x"), ("DAY:NONE1!", None, None)] * 2
+    series = {"NIGHT:OIL2!": None, "NIGHT:OIL1!": "x", "DAY:NONE1!": None}
+    names += [(name, None, contract) for name, contract in series.items()] * 2
     return [
         (
             request_id,
@@ -165,11 +167,13 @@ def _requests(rng: random.Random) -> list[tuple]:
 def _captures(rng: random.Random, requests: list[tuple]) -> list[tuple]:
     epochs = ["1709251199.5", "1709251200", "1710037800", "-86400.25", "1e10", "1.0000001e10"]
     epochs += ["1709251200.000001", "null", '"5"', "NaN", ""]
-    values = ["1", "2.5", "3", "4", "5e-1", "NaN", "-Infinity", " 6 "] * 4 + ["null", '"7"', "1d", ""]
+    values = ["1", "2.5", "3", "4", "5e-1", "NaN", "-Infinity", " 6 "] * 4
+    values += ["null", '"7"', "1d", ""]
 
     def block() -> str:
         sizes = [rng.choice([5, 5, 5, 5, 6, 4, 2]) for _ in range(rng.randint(0, 5))]
-        return bar_message(*(",".join([rng.choice(epochs), *rng.choices(values, k=n)]) for n in sizes))
+        lists = [[rng.choice(epochs), *rng.choices(values, k=size)] for size in sizes]
+        return bar_message(*map(",".join, lists))
 
     def quote() -> str:
         fields = rng.sample(["lp", "lp_time", "ch", "chp", "volume"], 3)

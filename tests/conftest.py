@@ -43,8 +43,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def long_series(spark):
-    """Treat every series as too long for one task."""
-    with settings(spark, {MAX_SERIES_ROWS_SETTING: "0"}):
+    """Treat all but the very shortest series as too long for one task."""
+    with settings(spark, {MAX_SERIES_ROWS_SETTING: "3"}):
         yield
 
 

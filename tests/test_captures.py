@@ -68,7 +68,8 @@ def test_only_the_first_block_up_to_the_marker_counts(spark):
         [bar_message(), first],
         [first[:-22], second],
     )
-    assert rows_of(captures.bars_decode(messages), "request_id", "epoch") == [(0, 1), (2, 2), (4, 2)]
+    decoded = captures.bars_decode(messages)
+    assert rows_of(decoded, "request_id", "epoch") == [(0, 1), (2, 2), (4, 2)]
 
     requests = table(spark, "requests", [(number, "A") for number in range(6)])
     assert rows_of(captures.empty_requests(requests, messages), "request_id", "reason") == [
@@ -105,11 +106,8 @@ def test_download_refuses_a_folder_with_other_files(spark, tmp_path):
 
 
 def test_the_newest_download_wins_in_any_order_of_loading(spark, tmp_path):
-    requests = table(
-        spark,
-        "requests",
-        [{"request_id": day, "symbol": "A", "requested_at": NOON.replace(day=day)} for day in (1, 2)],
-    )
+    asked = [{"request_id": day, "requested_at": NOON.replace(day=day)} for day in (1, 2)]
+    requests = table(spark, "requests", asked)
     older = replies(spark, [bar_message("0,1,1,1,1,1", "1e9,1,1,1,1,1")], first_id=1)
     newer = replies(spark, [bar_message("0,2,2,2,2,2")], first_id=2)
     for messages in (newer, older, older):
@@ -151,7 +149,8 @@ def test_frames_match_a_plain_json_parser(spark, awkward_dir):
         '{"m":"long","p":[[' + '"text",1.5,' * 30_000 + "NaN]]}",
         "",
     ]
-    odd = replies(spark, [framed(*payloads), "x~m~003~m~abc~m~" + "9" * 30 + "~m~~m~~m~"], first_id=-1)
+    odd_headers = "x~m~003~m~abc~m~" + "9" * 30 + "~m~~m~~m~"
+    odd = replies(spark, [framed(*payloads), odd_headers], first_id=-1)
     messages = read_table(spark, awkward_dir, "captures").union(odd)
     expected = {
         (row.request_id, row.seq, position): frame

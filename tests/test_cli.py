@@ -33,7 +33,8 @@ def test_export_publish_and_crawl_share_only_files(spark, run):
 
 
 def test_lake_commands(spark, run, tmp_path):
-    write_files(tmp_path, {"master.csv": f"{HEADER}\n2024-01-02,A,1,1,1,1,1\n2024-02-02,A,2,2,2,2,2"})
+    lines = [HEADER, "2024-01-02,A,1,1,1,1,1", "2024-02-02,A,2,2,2,2,2"]
+    write_files(tmp_path, {"master.csv": "\n".join(lines)})
     for line in (
         "publish-named --input ~/master.csv --root ~/lake/eq --prefix px",
         "scan --lake ~/lake --output ~/scan --start 2024-02-01",
@@ -48,10 +49,11 @@ def test_lake_commands(spark, run, tmp_path):
 @pytest.mark.parametrize(
     ("line", "output"),
     [
-        ("download --captures @captures --output ~/out --reports ~/r --zone Asia/Tokyo", "out/*.csv"),
+        ("download --captures @captures --output ~/m --reports ~/r --zone Asia/Tokyo", "m/*.csv"),
         ("history --requests @requests --bars @bars --output ~/out", "out/bars/*.parquet"),
         (
-            "daily --requests @requests --captures @captures --folder ~ --database d --stage download",
+            "daily --requests @requests --captures @captures --folder ~ --database d "
+            "--stage download",
             "master/*.csv",
         ),
         ("stream-archive --ticks @ticks --folder ~", "ticks/day=*/*.parquet"),

@@ -69,7 +69,7 @@ def test_file_prefixes_are_short_and_safe(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     # The broken documents are made up for the test.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1}}', '{"a":1},"b":2', '{"a":1', "{'a':1}"]
-    broken += ['{"a":NaN}', '{"a":1,"b":"\t"}', "[]", "null", "", None]
+    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1}}', '{"a":1},"b":2', '{"a":1']
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":1,"b":"\t"}', "[]", "null", "", None]
     cases = {' {"a":1} ': 1, '{"b":[1,{"a":2}]}': 1} | dict.fromkeys(broken, 0)
     check(spark, "string", F.size(strict_json.parse_whole(F.col("x"), "struct<a: variant>")), cases)

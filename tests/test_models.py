@@ -78,9 +78,10 @@ def test_range_forecasts_cover_odd_bars_and_never_look_ahead(spark, awkward_dir,
     assert all(0 <= row.forecast < math.inf for row in forecasts.collect())
 
     moment = "TIMESTAMP_NTZ '2024-02-20 09:30:00'"
-    wilder = bars.withColumn("high", F.expr(f"if(datetime >= {moment} AND high >= low, 2, 1) * high"))
-    changed, _ = forecast_ranges(wilder, ODD_CUTOFF)
-    assert_rows(*(it.where(f"datetime <= {moment}").drop("log_range") for it in (changed, forecasts)))
+    wilder = F.expr(f"if(datetime >= {moment} AND high >= low, 2, 1) * high")
+    changed, _ = forecast_ranges(bars.withColumn("high", wilder), ODD_CUTOFF)
+    until_then = f"datetime <= {moment}"
+    assert_rows(*(it.where(until_then).drop("log_range") for it in (changed, forecasts)))
 
 
 def test_clusters_are_tight(spark, sample_dir):
@@ -101,7 +102,8 @@ def test_clusters_take_odd_bars_and_fewer_symbols_than_groups(spark, awkward_dir
         avg(CASE WHEN {positive("volume")} THEN ln(1 + volume) ELSE 0 END)
         FROM current_bars WHERE {sound} AND high >= low GROUP BY symbol HAVING count(*) >= 20"""
     assert_rows(symbol_clusters(bars).drop("cluster"), exact(awkward_dir, expected))
-    assert [row.cluster for row in symbol_clusters(bars.where("symbol = 'DAY:FLAT'")).collect()] == [0]
+    alone = symbol_clusters(bars.where("symbol = 'DAY:FLAT'"))
+    assert [row.cluster for row in alone.collect()] == [0]
 
 
 def test_planted_errors_score_highest_and_a_reported_split_does_not(spark):
@@ -158,7 +160,8 @@ def test_factors_explain_symbols_that_were_held_out(spark):
 
 
 def test_factors_take_odd_bars(spark, awkward_dir):
-    exposures = return_factors(*read_tables(spark, awkward_dir, "bars", "splits")).exposures.collect()
+    bars, splits = read_tables(spark, awkward_dir, "bars", "splits")
+    exposures = return_factors(bars, splits).exposures.collect()
     assert "DAY:AAA" in {row.symbol for row in exposures}
     assert all(math.isfinite(value) for row in exposures for value in row[1:])
     assert all(0 <= row.r_squared <= 1 for row in exposures)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput, TooLarge
-from marketlake.plans import workspace
+from marketlake.plans import bounds, workspace
 from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.graphs import connected_components, follow_chains
 from marketlake.plans.joins import asof_join, fan_out_join
@@ -34,7 +34,7 @@ def frame(spark, points):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_carry_across_blocks(spark, points, descending):
-    series = Series(("key",), ("time",), F.floor(F.col("time") / 25), descending)
+    series = Series(("key",), ("time",), F.floor(F.col("time") / 25), descending=descending)
     result = series.running(
         frame(spark, points),
         total=Running(F.sum, F.col("value")),
@@ -63,11 +63,13 @@ def test_trailing_windows_reach_across_pieces_and_sparse_blocks(spark, points):
     assert_rows(result, expected)
 
 
-def test_blocks_are_kept_only_for_long_series(spark, points):
-    series = Series(("key",), ("time",), F.col("time"))
-    assert series.fitted_to(frame(spark, points)).block is None
+def test_only_long_series_are_cut_unless_they_are_too_many_to_list(spark, points, monkeypatch):
+    series, rows = Series(("key",), ("time",), F.col("time")), frame(spark, points)
+    assert series.fitted_to(rows).is_long is None
     with settings(spark, {MAX_SERIES_ROWS_SETTING: "299"}):
-        assert series.fitted_to(frame(spark, points)).block is not None
+        assert rows.where(series.fitted_to(rows).is_long).count() == len(points["long"])
+        monkeypatch.setattr(bounds, "MAX_LARGE_GROUPS", 1)
+        assert rows.where(series.fitted_to(rows).is_long).count() == rows.count()
 
 
 def test_asof_join_finds_the_last_event_however_old(spark):
@@ -77,7 +79,9 @@ def test_asof_join_finds_the_last_event_however_old(spark):
         return start + timedelta(minutes=rng.choice([0, 20, 60, 61, 119, 120, 5000, 90000]))
 
     events = [(rng.choice("ab"), moment(), number) for number in range(14)]
-    probes = [(rng.choice("abc"), moment() + timedelta(rng.choice([-1, 0, 0, 3]))) for _ in range(60)]
+    probes = [
+        (rng.choice("abc"), moment() + timedelta(rng.choice([-1, 0, 0, 3]))) for _ in range(60)
+    ]
     probes.append((None, start))
     joined = asof_join(
         table(spark, "key string, time timestamp_ntz", probes),

@@ -90,8 +90,9 @@ def test_nothing_is_written_from_an_unusable_master(spark, master, tmp_path, lak
 
 
 def test_strict_validation_reports_before_it_fails(spark, master, tmp_path):
+    lines = master(line("soon"), line("2021-01-31"))
     with pytest.raises(InvalidInput):
-        publish.validate_master(master(line("soon"), line("2021-01-31")), str(tmp_path), strict=True)
+        publish.validate_master(lines, str(tmp_path), strict=True)
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "datetime") == [("soon",)]
 
 
@@ -184,7 +185,8 @@ def test_one_named_file_can_span_many_batches_and_symbols(spark, master, lake):
 
 def test_versions_can_be_read_as_of_any_run_and_a_repeat_changes_nothing(spark, lake):
     said = {1: "1", 2: "1.0", 3: "2", 4: "1"}
-    lines = table(spark, "master_rows", [(run, run, "2021-01-01", "A", it) for run, it in said.items()])
+    rows = [(run, run, "2021-01-01", "A", opening) for run, opening in said.items()]
+    lines = table(spark, "master_rows", rows)
     versions = upserts.version_table(spark, lake)
     upserts.extend_versions(lines, versions)
     upserts.extend_versions(lines.where("run_no = 4"), versions)

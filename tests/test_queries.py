@@ -5,6 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from marketlake.analytics import correlations
 from marketlake.queries.index import all_queries
 from tests.support import assert_rows, connect
 
@@ -73,6 +74,11 @@ def test_series_cut_into_blocks_give_the_same_result(spark, awkward_dir, long_se
     check(spark, name, awkward_dir)
 
 
+def test_a_watchlist_cut_into_tiles_gives_the_same_correlations(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(correlations, "SYMBOLS_PER_TILE", 3)
+    check(spark, "watchlist_correlations", awkward_dir)
+
+
 @pytest.mark.parametrize("name", NEEDING_LONG_HISTORIES)
 def test_histories_longer_than_a_download(spark, sample_dir, name):
     check(spark, name, sample_dir)

@@ -60,13 +60,15 @@ def test_only_the_needed_columns_are_read(plan_of):
 
 
 def test_a_hot_key_is_split_even_when_an_aggregate_on_it_follows(spark, plan_of):
-    facts = spark.range(60_000, numPartitions=6).selectExpr("if(id % 9 = 0, id, 0) key", "hash(id) x")
+    numbers = spark.range(60_000, numPartitions=6)
+    facts = numbers.selectExpr("if(id % 9 = 0, id, 0) AS key", "hash(id) AS x")
+    lookup = spark.range(99).toDF("key")
     tiny_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, NO_BROADCASTS | tiny_partitions):
-        totals = lookup_join(facts, spark.range(99).toDF("key"), "key").groupBy("key").agg(F.max("x"))
+        totals = lookup_join(facts, lookup, "key").groupBy("key").agg(F.max("x"))
         totals.collect()
         assert "skew=true" in plan_of(totals)

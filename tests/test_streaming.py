@@ -43,10 +43,11 @@ class Landing:
     def shuffled(self, name: str) -> list[list]:
         rows = rows_of(read_table(self.spark, self.data_dir, name))
         random.Random(5).shuffle(rows)
-        return [rows[::2], rows[1::2]]
+        cut = len(rows) * 2 // 3
+        return [rows[:cut], rows[cut:]]
 
     def feed(self, start, **deliveries: list[list]) -> None:
-        """Run a new query after each delivery; the first dies just before its batch is committed."""
+        """Run a new query after each delivery; the first dies before it commits its batch."""
         for number, shares in enumerate(zip(*deliveries.values(), strict=True)):
             for name, rows in zip(deliveries, shares):
                 self.deliver(name, rows)
@@ -98,10 +99,11 @@ def test_tick_archive(spark, landing):
 def test_minute_bars(spark, landing):
     archive = trades.tick_archive(spark, f"{landing.output}/ticks")
     bars = trades.minute_table(spark, f"{landing.output}/bars")
-    landing.feed(
-        lambda: trades.start_minute_bars(landing.stream("ticks"), archive, bars, landing.checkpoint),
-        ticks=landing.shuffled("ticks"),
-    )
+
+    def start():
+        return trades.start_minute_bars(landing.stream("ticks"), archive, bars, landing.checkpoint)
+
+    landing.feed(start, ticks=landing.shuffled("ticks"))
     assert_rows(bars.read().drop("day"), landing.expected(streams_sql.STREAM_MINUTE_BARS))
 
 
@@ -124,11 +126,12 @@ def test_lake_merge(spark, landing):
 
 def test_lake_discovery(spark, landing):
     database = LakeDatabase(spark, f"test_{uuid.uuid4().hex}", landing.output)
+
+    def start():
+        return lake.start_lake_discovery(landing.stream("lake_files"), database, landing.checkpoint)
+
     first, second = landing.shuffled("lake_files")
-    landing.feed(
-        lambda: lake.start_lake_discovery(landing.stream("lake_files"), database, landing.checkpoint),
-        lake_files=[first + first, second + first],
-    )
+    landing.feed(start, lake_files=[first + first, second + first])
     expected = landing.expected(streams_sql.STREAM_LAKE_DISCOVERY)
     assert_rows(lake.partition_statistics(database), expected)
     assert database.read("one").count() == sum(row[4] for row in expected if row[0] == "px_one")
@@ -189,3 +192,15 @@ def test_request_timeouts(spark, landing):
     monitor.end_input()
     start().awaitTermination()
     assert_rows(monitor.verdicts(), expected)
+
+
+def test_request_timeouts_in_no_order_at_all(spark, landing):
+    monitor = TimeoutMonitor(spark, landing.output, lateness=None)
+
+    def start():
+        return monitor.start(landing.stream("requests"), landing.stream("captures"))
+
+    landing.feed(start, **{name: landing.shuffled(name) for name in ("requests", "captures")})
+    monitor.end_input()
+    start().awaitTermination()
+    assert_rows(monitor.verdicts(), landing.expected(streams_sql.STREAM_REQUEST_TIMEOUTS))

@@ -38,9 +38,10 @@ def test_names_are_qualified_by_exchange_and_contract(spark):
 
 def test_search_lower_cases_by_unicode_rules(spark):
     listed = [{"symbol": "A", "description": "ÉCOLE İŞ"}, {"symbol": "B", "short_name": "Ecole"}]
-    asked = [(1, "école"), (2, "ECOLE"), (3, "İŞ".lower()), (4, "cole")]
-    found = search.symbol_search(table(spark, "searches", asked), table(spark, "instruments", listed))
-    assert rows_of(found, "search_id", "symbol") == [(1, "A"), (2, "B"), (3, "A"), (4, "A"), (4, "B")]
+    asked = table(spark, "searches", [(1, "école"), (2, "ECOLE"), (3, "İŞ".lower()), (4, "cole")])
+    found = search.symbol_search(asked, table(spark, "instruments", listed))
+    expected = [(1, "A"), (2, "B"), (3, "A"), (4, "A"), (4, "B")]
+    assert rows_of(found, "search_id", "symbol") == expected
 
 
 def hits_by_loop(body: str | None) -> list[dict] | None:
@@ -53,7 +54,8 @@ def hits_by_loop(body: str | None) -> list[dict] | None:
 
 def test_decoded_hits_match_a_plain_json_parser(spark, awkward_dir, tmp_path):
     # These replies are made up for the test.
-    bodies = ['[{"symbol":"<</em>em>A<EM>","type":{"a":[1,null]},"exchange":true}]', '["{}"]', "[[]]"]
+    bodies = ['[{"symbol":"<</em>em>A<EM>","type":{"a":[1,null]},"exchange":true}]']
+    bodies += ['["{}"]', "[[]]"]
     odd = [(-number, "a", None, at("2024-01-01"), body) for number, body in enumerate(bodies, 1)]
     searches = read_table(spark, awkward_dir, "searches").union(table(spark, "searches", odd))
     replies = {row.search_id: hits_by_loop(row.body) for row in searches.collect()}
@@ -61,14 +63,16 @@ def test_decoded_hits_match_a_plain_json_parser(spark, awkward_dir, tmp_path):
     result = decode_searches(searches, str(tmp_path))
     assert_rows(search.search_decode(searches), result)
     assert rows_of(result, "search_id", "hit_pos") == sorted(
-        (search_id, position) for search_id, hits in replies.items() for position in range(len(hits or []))
+        (search_id, position)
+        for search_id, hits in replies.items()
+        for position in range(len(hits or []))
     )
     for row in result.collect():
         hit = replies[row.search_id][row.hit_pos]
         assert json.loads(row.hit) == hit
         for name in search.HIT_FIELDS:
-            wanted = hit.get(name)
-            assert (row[name] if isinstance(wanted, str | None) else json.loads(row[name])) == wanted
+            got, wanted = row[name], hit.get(name)
+            assert (got if isinstance(wanted, str | None) else json.loads(got)) == wanted
 
     reported = rows_of(spark.read.parquet(f"{tmp_path}/unreadable_replies"), "search_id")
     assert reported == sorted((search_id,) for search_id, hits in replies.items() if hits is None)
@@ -87,3 +91,7 @@ def test_merging_hits_again_changes_no_value(spark, awkward_dir, tmp_path):
         ("NEW", None, None),
     ]
     assert not spark.read.parquet(f"{tmp_path}/once/skipped_hits").isEmpty()
+
+    with pytest.raises(InvalidInput, match="also an input"):
+        upsert_instruments(searches, once, f"{tmp_path}/once")
+    assert once.count() == twice.count()
