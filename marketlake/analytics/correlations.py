@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.analytics.market import daily_moves
 from marketlake.plans.bounds import task_count
 from marketlake.plans.graphs import connected_components
+from marketlake.plans.joins import keep_listed
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,11 +111,10 @@ def _tile_members(watchlist: DataFrame, bars: DataFrame, min_days: int) -> DataF
     # A history has at most one move per calendar day, which bounds its arrays.
     history = F.collect_list(F.struct(F.unix_date("day").alias("day"), "move"))
     histories = (
-        daily_moves(bars)
+        daily_moves(keep_listed(bars, watchlist, "symbol"))
         .groupBy("symbol")
         .agg(history.day.alias("days"), history.move.alias("moves"))
         .where(F.size("days") >= min_days)
-        .join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
     )
     n_tiles = F.ceil(F.count("*") / SYMBOLS_PER_TILE).alias("n_tiles")
     return (

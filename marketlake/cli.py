@@ -19,7 +19,7 @@ from marketlake.operators.history import expand_futures_names
 from marketlake.operators.sessions import DEFAULT_ZONE
 from marketlake.queries.index import all_queries
 from marketlake.session import build_session
-from marketlake.sources.lake_files import read_pages
+from marketlake.sources.lake_files import read_pages, watch_objects
 from marketlake.sources.master_csv import bars_csv_scan
 from marketlake.sources.tables import read_parquet, write_table
 from marketlake.streaming import trades
@@ -176,8 +176,8 @@ def _stream_merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Register tables and partitions as a lake's objects arrive."""
-    objects = _stream(spark, args, "lake_files")
+    """Register tables and partitions as files arrive in a lake's year folders."""
+    objects = watch_objects(spark, args.lake, args.files_per_batch)
     database = LakeDatabase(spark, args.database, args.folder, args.prefix)
     start_lake_discovery(objects, database, *_progress(args)).awaitTermination()
 
@@ -265,6 +265,6 @@ def _parser() -> ArgumentParser:
     stream("stream-archive", _stream_archive, "ticks")
     stream("stream-minutes", _stream_minutes, "ticks")
     stream("stream-merge", _stream_merge, "master-rows")
-    added = stream("stream-catalog", _stream_catalog, "lake-files", "database")
+    added = stream("stream-catalog", _stream_catalog, "lake", "database")
     added.add_argument("--prefix", **prefix)
     return parser

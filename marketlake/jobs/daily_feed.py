@@ -15,7 +15,7 @@ from marketlake.jobs.download import download_history
 from marketlake.jobs.publish import monthly_publish, monthly_rows, published_bars
 from marketlake.operators.requests import with_defaults
 from marketlake.operators.sessions import DEFAULT_ZONE
-from marketlake.plans.joins import lookup_join
+from marketlake.plans.joins import keep_listed
 from marketlake.sources import storage
 from marketlake.sources.master_csv import read_exported_bars
 from marketlake.sources.partitioned import PartitionedTable
@@ -63,7 +63,7 @@ class DailyFeed:
     def download(self) -> None:
         """Save the bars of the daily requests as the master."""
         daily = with_defaults(self.requests).where(F.col("interval_code") == DAY)
-        replies = lookup_join(self.captures, daily.select("request_id"), "request_id", "left_semi")
+        replies = keep_listed(self.captures, daily, "request_id")
         download_history(replies, self.master, f"{self.folder}/reports", self.zone)
 
     def publish(self) -> None:

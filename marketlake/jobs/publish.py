@@ -22,6 +22,7 @@ from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.latest import latest_per_key
 from marketlake.schemas import BAR, BAR_COLUMNS, BAR_TEXT
 from marketlake.sources import csv_format, storage, task_files
+from marketlake.sources.lake_files import pack_small_files
 from marketlake.sources.partitioned import Format, PartitionedTable, monthly_table
 from marketlake.sources.tables import write_table
 
@@ -160,6 +161,7 @@ def describe_named_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("datetime").try_cast("timestamp_ntz"),
             F.monotonically_increasing_id().alias("line"),
         )
+        .transform(pack_small_files)
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_rows"),

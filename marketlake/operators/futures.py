@@ -13,6 +13,7 @@ from marketlake.functions.numbers import is_finite
 from marketlake.functions.symbols import futures_name
 from marketlake.functions.times import day_of
 from marketlake.operators.bars import current_bars, current_daily_bars
+from marketlake.plans.joins import keep_listed
 from marketlake.plans.series import Running, Series
 from marketlake.schemas import VALUES
 
@@ -55,8 +56,7 @@ def continuous_futures(
     numbers = sorted({n} if isinstance(n, int) else set(n))
     wanted = contracts.select("root").distinct().withColumn("n", F.explode(F.lit(numbers)))
     return (
-        current_bars(bars)
-        .join(contracts, "symbol", "left_semi")
+        current_bars(keep_listed(bars, contracts, "symbol"))
         .join(contract_legs(contracts, wanted), "symbol")
         .where(within_leg())
         .select(
@@ -84,8 +84,7 @@ def futures_roll_calendar(contracts: DataFrame, bars: DataFrame) -> DataFrame:
         .where(F.col("to_contract").isNotNull())
         .select(*roll, F.explode(F.array("from_contract", "to_contract")).alias("side"))
     )
-    of_contracts = current_daily_bars(bars).join(contracts, "symbol", "left_semi")
-    closes = of_contracts.where(is_finite("close"))
+    closes = current_daily_bars(keep_listed(bars, contracts, "symbol")).where(is_finite("close"))
 
     def close_of(side: str) -> Column:
         on_side = F.col("side") == F.col(f"{side}_contract")

@@ -20,7 +20,7 @@ from marketlake.operators.requests import BAD_CONTRACT, normalize, with_defaults
 from marketlake.operators.sessions import session_filter
 from marketlake.operators.splits import adjusted_values, with_split_factor
 from marketlake.operators.ticks import priced_ticks, traded_bar
-from marketlake.plans.joins import fan_out_join, lookup_join
+from marketlake.plans.joins import fan_out_join, keep_listed, lookup_join
 from marketlake.schemas import VALUES
 
 BAD_COUNT, NO_BARS = "bar_count", "no_bars"
@@ -62,10 +62,13 @@ def history(
 
     parts = []
     if bars is not None:
-        parts.append(_on_legs(_daily_pieces(bars, splits), legs.where(~asks_for_intraday())))
+        daily = ~asks_for_intraday()
+        pieces = _daily_pieces(_asked_for(bars, asked.where(daily), contracts), splits)
+        parts.append(_on_legs(pieces, legs.where(daily)))
     if ticks is not None:
-        pieces = _minute_pieces(ticks, sessions, splits)
-        parts.append(_on_legs(pieces, legs.where(asks_for_intraday())))
+        intraday = asks_for_intraday()
+        trades = _asked_for(ticks, asked.where(intraday), contracts)
+        parts.append(_on_legs(_minute_pieces(trades, sessions, splits), legs.where(intraday)))
 
     # A series has at most one row per bucket of the calendar, which bounds the window.
     newest_first = Window.partitionBy(*_SERIES).orderBy(F.desc("bucket"))
@@ -149,6 +152,15 @@ def _legs(wanted: DataFrame, contracts: DataFrame | None) -> DataFrame:
     return plain.unionByName(rolling.drop("root", "expiry"))
 
 
+def _asked_for(rows: DataFrame, asked: DataFrame, contracts: DataFrame | None) -> DataFrame:
+    """Drop the symbols that no request needs, before any other work is done on them."""
+    symbols = asked.select(F.col("source").alias("symbol"))
+    if contracts is not None:
+        of_roots = contracts.join(symbols.toDF("root"), "root", "left_semi")
+        symbols = symbols.union(of_roots.select("symbol"))
+    return keep_listed(rows, symbols, "symbol")
+
+
 def _daily_pieces(bars: DataFrame, splits: DataFrame | None) -> DataFrame:
     stored = null_non_finite(current_bars(bars)).select("symbol", "datetime", *VALUES)
     return _with_factor(stored, splits).withColumn("regular", F.lit(True))
@@ -179,12 +191,10 @@ def _with_factor(rows: DataFrame, splits: DataFrame | None) -> DataFrame:
 
 def _on_legs(pieces: DataFrame, legs: DataFrame) -> DataFrame:
     """Assign short bars to the series that they feed, and adjust them."""
-    # Where few symbols are asked for, Spark moves this filter down to the scan.
-    needed = pieces.join(legs.select("symbol"), "symbol", "left_semi")
     feeds = within_leg() & (F.col("regular") | F.col("extended_session"))
     factor = F.when(F.col("n") == 0, F.col("factor")).otherwise(1.0)
     return (
-        lookup_join(needed, legs, "symbol", where=feeds)
+        lookup_join(pieces, legs, "symbol", where=feeds)
         .withColumns(adjusted_values(factor))
         .select(*_SERIES, "depth", "datetime", *VALUES)
     )

@@ -9,7 +9,7 @@ from marketlake.functions.times import day_of, utc_to_local
 from marketlake.operators.requests import normalize
 from marketlake.operators.sessions import POST, PRE, with_session, with_zone
 from marketlake.operators.ticks import priced_ticks, trade
-from marketlake.plans.joins import asof_join
+from marketlake.plans.joins import asof_join, keep_listed
 
 # The quote fields that describe the instrument rather than its trading.
 DESCRIPTIVE_FIELDS = (
@@ -43,6 +43,8 @@ def quote_snapshot(
     and ``chp`` compare it with the previous day's close. ``rtc`` and ``rchp`` describe any later
     trade in extended hours.
     """
+    if watchlist is not None:
+        ticks = keep_listed(ticks, watchlist, "symbol")
     regular = F.col("regular")
     days = (
         with_session(priced_ticks(ticks), sessions)
@@ -54,8 +56,6 @@ def quote_snapshot(
             F.max(F.struct("datetime", "tick_id", "session")).alias("latest"),
         )
     )
-    if watchlist is not None:
-        days = days.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
 
     # A symbol has one row per day here, which bounds the window.
     earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

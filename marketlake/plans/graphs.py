@@ -1,18 +1,11 @@
 """Graph walks as repeated joins, in a number of passes that grows with the log of a path."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.plans.workspace import materialize
 
 
-def _materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and count, in the same pass, those that meet each condition."""
-    seen = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(rows.observe(seen, *counts)), seen.get
-
-
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``node -> target`` links, one per node, until a target has no link of its own.
 
@@ -31,11 +24,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-        walks, counts = _materialize_counting(longer, open=~F.col("ended"))
+        walks = materialize(longer)
+        were_open, still_open = still_open, walks.where("NOT ended").count()
         # While any finite walk is open, each pass ends at least one, so the rest are loops.
-        if counts["open"] in (0, still_open):
+        if still_open in (0, were_open):
             break
-        still_open = counts["open"]
     ends = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")]
     return walks.select("node", *ends)
 
@@ -54,10 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        edges, counts = _materialize_counting(
-            _small_star(_large_star(edges)), moved=F.col("moved")
-        )
-        if counts["moved"] == 0:
+        edges = materialize(_small_star(_large_star(edges)))
+        if edges.where("moved").isEmpty():
             break
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
 from marketlake.plans.bounds import largest_groups, metadata_frame, task_count
 
-ROWS_PER_LANE = 200
+ROWS_PER_LANE = 1000
 
 
 def lookup_join(
@@ -29,6 +29,11 @@ def lookup_join(
     return facts.join(renamed, condition, how).drop("_lookup_key")
 
 
+def keep_listed(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in ``listed``."""
+    return lookup_join(facts, listed.select(key).distinct(), key, "left_semi")
+
+
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,

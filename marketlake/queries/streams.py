@@ -1,4 +1,8 @@
-"""Queries that run a streaming job over a stored table until it is used up."""
+"""Queries that run a streaming job over a stored table until it is used up.
+
+A stored table's files lie in no order of time. Most jobs do not care and take them in batches; the
+two that wait for a timeout take all in one, so that no row counts as late.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +14,13 @@ from marketlake.streaming.replies import ReplyAssembler
 from marketlake.streaming.runner import read_stream
 from marketlake.streaming.timeouts import TimeoutMonitor
 
+FILES_PER_BATCH = 5000
+
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's bars, decoded once its reply completes or falls silent for five seconds."""
     assembler = ReplyAssembler(spark, new_folder(spark, "replies"))
-    assembler.start(_stream(spark, data_dir, "captures")).awaitTermination()
+    assembler.start(_at_once(spark, data_dir, "captures")).awaitTermination()
     assembler.close()
     return assembler.bars()
 
@@ -22,7 +28,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, whether any message answered it within five seconds."""
     monitor = TimeoutMonitor(spark, new_folder(spark, "timeouts"))
-    requests, captures = (_stream(spark, data_dir, name) for name in ("requests", "captures"))
+    requests, captures = (_at_once(spark, data_dir, name) for name in ("requests", "captures"))
     monitor.end_input()
     monitor.start(requests, captures).awaitTermination()
     return monitor.verdicts()
@@ -74,4 +80,8 @@ def stream_lake_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, table), table, FILES_PER_BATCH)
+
+
+def _at_once(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)

@@ -23,8 +23,6 @@ from marketlake.sources import storage
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LISTING = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified_ns", pa.int64())])
-
 
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write one file per ``name`` under ``folder``: its ``header``, then all its ``text`` in order.
@@ -54,7 +52,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path``, ``size`` and ``modified_ns`` of every visible file, even empty ones.
+    """The relative ``path`` of every visible file under ``folder``, even of empty ones.
 
     The top two levels are listed here, and each folder on the second by a task.
     """
@@ -72,16 +70,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for start in (row for batch in batches for row in batch.to_pylist()):
             path = start["path"]
             selection = [path] if start["is_file"] else fs.FileSelector(path, recursive=True)
-            found = [
-                {"path": it.path[len(base) + 1 :], "size": it.size, "modified_ns": it.mtime_ns}
-                for it in _visible(system.get_file_info(selection), base)
-                if it.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
-
-    return metadata_frame(spark, starts, "path string, is_file boolean").mapInArrow(
-        walk, "path string, size bigint, modified_ns bigint"
-    )
+            files = [it for it in _visible(system.get_file_info(selection), base) if it.is_file]
+            paths = [it.path.removeprefix(f"{base}/") for it in files]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    folders = metadata_frame(spark, starts, "path string, is_file boolean")
+    return folders.mapInArrow(walk, "path string")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:

@@ -55,7 +55,7 @@ def start_lake_discovery(
 ) -> StreamingQuery:
     """Register the tables, columns and partitions of arriving objects, reading no earlier file.
 
-    ``objects`` has the columns of a snapshot table, and each path arrives with one content.
+    ``objects`` has ``path``, ``written_at`` and ``body``, and each path arrives with one content.
     """
 
     def discover(pages: DataFrame, _batch_id: int) -> None:

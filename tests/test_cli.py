@@ -33,6 +33,7 @@ def test_export_publish_and_crawl_share_only_files(spark, run):
 
 
 def test_lake_commands(spark, run, tmp_path):
+    database = f"test_{uuid.uuid4().hex}"
     lines = [HEADER, "2024-01-02,A,1,1,1,1,1", "2024-02-02,A,2,2,2,2,2"]
     write_files(tmp_path, {"master.csv": "\n".join(lines)})
     for line in (
@@ -40,10 +41,12 @@ def test_lake_commands(spark, run, tmp_path):
         "scan --lake ~/lake --output ~/scan --start 2024-02-01",
         "audit --lake ~/lake --output ~/audit",
         "compact --lake ~/lake --output ~/compact",
+        f"stream-catalog --lake ~/lake --database {database} --folder ~/store",
     ):
         assert run(line) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/scan"), "path") == [("eq/2024/px_2024_02.csv",)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/audit"), "status") == [("standard",)] * 2
+    assert rows_of(spark.table(f"{database}.px_eq"), "month", "close") == [(1, 1), (2, 2)]
 
 
 @pytest.mark.parametrize(
@@ -57,6 +60,14 @@ def test_lake_commands(spark, run, tmp_path):
             "master/*.csv",
         ),
         ("stream-archive --ticks @ticks --folder ~", "ticks/day=*/*.parquet"),
+        ("stream-minutes --ticks @ticks --folder ~ --files-per-batch 1", "bars/day=*/*.parquet"),
+        ("stream-quotes --ticks @ticks --watchlist @watchlist --folder ~", "quotes/*/*.parquet"),
+        ("stream-merge --master-rows @master_rows --folder ~", "lake/year=*/month=*/*.csv"),
+        ("stream-bars --captures @captures --folder ~ --last", "bars/step=1/*.parquet"),
+        (
+            "stream-timeouts --requests @requests --captures @captures --folder ~ --last",
+            "verdicts/*.parquet",
+        ),
     ],
 )
 def test_commands_write_their_output(run, tmp_path, line, output):
