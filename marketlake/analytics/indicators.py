@@ -1,7 +1,7 @@
 """Indicators over each symbol's whole split-adjusted history."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def rolling_price_statistics(
 ) -> DataFrame:
     """Returns, moving averages and the volatility of log returns; null until a window is full."""
 
-    def over_last(length: int, statistic, value: Column, window: WindowSpec) -> Column:
+    def over_last(length: int, statistic: Callable, value: Column, window: WindowSpec) -> Column:
         full = F.lag(value, length - 1).over(window).isNotNull()
         return F.when(full, statistic(value).over(window.rowsBetween(1 - length, 0)))
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.catalog.crawler import crawl
 from marketlake.catalog.database import DEFAULT_TABLE_PREFIX, LakeDatabase
 from marketlake.errors import MarketLakeError
-from marketlake.jobs import daily_feed, download, lake, publish
+from marketlake.jobs import daily_feed, download, lake, publish, restatement, upserts
 from marketlake.jobs.history import answer_requests
+from marketlake.jobs.instruments import upsert_instruments
 from marketlake.jobs.resume import ResumablePublish
 from marketlake.operators.bars import DEFAULT_PREFIX, DOWNLOAD_DEPTH
 from marketlake.operators.history import expand_futures_names
@@ -120,6 +121,42 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     lake.compact_lake(read_pages(spark, args.lake), args.output)
 
 
+def _load_bars(spark: SparkSession, args: Namespace) -> None:
+    """Merge the bars of captured replies into a table in which the newest download wins."""
+    upserts.load_captured_bars(*_tables(spark, args, "requests", "captures"), args.folder)
+
+
+def _refresh_daily(spark: SparkSession, args: Namespace) -> None:
+    """Upsert daily bars built from trades into a daily table."""
+    bars, ticks, sessions = _tables(spark, args, "bars", "ticks", "sessions")
+    table = upserts.daily_table(spark, args.table)
+    if bars is not None:
+        upserts.store_daily_bars(bars, table)
+    upserts.refresh_daily_bars(ticks, sessions, table)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table of adjusted bars in line with the splits known by now."""
+    bars, splits = _tables(spark, args, "bars", "splits")
+    table = restatement.adjusted_table(spark, args.table)
+    if bars is not None:
+        restatement.store_adjusted_bars(bars, splits, table)
+    else:
+        print(f"restated {restatement.restate(splits, table)} bars")
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Extend the table of bar versions with further download runs."""
+    (lines,) = _tables(spark, args, "master_rows")
+    upserts.extend_versions(lines, upserts.version_table(spark, args.table))
+
+
+def _instruments(spark: SparkSession, args: Namespace) -> None:
+    """Write the instruments with the newest search hits merged in."""
+    merged = upsert_instruments(*_tables(spark, args, "searches", "instruments"), args.output)
+    merged.groupBy("action").count().show()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of the input tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -254,6 +291,14 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, "lake", "output")
     command("compact", _compact, "lake", "output")
 
+    command("load-bars", _load_bars, "requests", "captures", "folder")
+    added = command("refresh-daily", _refresh_daily, "ticks", "sessions", "table")
+    added.add_argument("--bars", help="fill the table from these stored bars first")
+    added = command("restate", _restate, "splits", "table")
+    added.add_argument("--bars", help="fill the table afresh from these stored bars")
+    command("versions", _versions, "master-rows", "table")
+    command("instruments", _instruments, "searches", "instruments", "output")
+
     added = command("query", _query, "data")
     added.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     added.add_argument("--output", help="write Parquet here instead of showing the first rows")

@@ -77,7 +77,7 @@ class ResumablePublish:
         )
 
     def _incomplete(self, months: list[Partition]) -> list[Partition]:
-        on_disk = _checksums(self.lake.read(months, check_headers=False))
+        on_disk = _checksums(self.lake.read(months, tolerant=True))
         return [month for month in months if on_disk.get(month) != self._expected[month]]
 
 

@@ -43,7 +43,7 @@ class FactorModel:
 
 
 def return_factors(
-    bars: DataFrame, splits: DataFrame, k: int = 3, passes: int = 8, seed: int = 0
+    bars: DataFrame, splits: DataFrame, k: int = 3, passes: int = 10, seed: int = 0
 ) -> FactorModel:
     """Fit standardised returns by alternating least squares, using only the days each symbol has.
 
@@ -51,10 +51,17 @@ def return_factors(
     what these say about each day; only those sums, of fixed size per day, are collected.
     """
     histories = materialize(_histories(bars, splits))
-    listed = histories.select(F.explode("days")).distinct()
-    days = np.array(sorted(row[0] for row in collect_metadata(listed, "days", MAX_DAYS)), dtype=int)
+    market = (
+        histories.select(F.inline(F.arrays_zip("days", "returns")))
+        .groupBy("days")
+        .agg(F.avg("returns"))
+    )
+    means = dict(sorted(collect_metadata(market, "days", MAX_DAYS)))
+    days = np.array(list(means), dtype=int)
 
-    factors = np.random.default_rng(seed).normal(size=(len(days), k))
+    # Starting from the market's mean return ties together periods that share few symbols.
+    factors = np.random.default_rng(seed).normal(scale=0.1, size=(len(days), k))
+    factors[:, 0] = list(means.values())
     for _ in range(passes if len(days) else 0):
         factors = _improve(histories, days, factors)
 

@@ -1,6 +1,6 @@
 """The frames inside captured messages, and the quote updates among them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.strict_json import (
@@ -59,14 +59,14 @@ def messages_split(captures: DataFrame) -> DataFrame:
 def quote_updates(captures: DataFrame) -> DataFrame:
     """One row per successful quote update, with null for each field that holds no number."""
 
-    def may_hold_quotes(name: str):
+    def may_hold_quotes(name: str) -> Column:
+        # JSON may spell the method with escapes, so only a text without any can be ruled out.
         return F.col(name).contains(QUOTE_METHOD) | F.col(name).contains("\\u")
 
-    call = parse_whole(F.col("payload"), "struct<m: string, p: array<variant>>")
-
-    def member(path: str):
+    def member(path: str) -> Column:
         return F.try_variant_get("update", path, "variant")
 
+    call = parse_whole(F.col("payload"), "struct<m: string, p: array<variant>>")
     position = ("received_at", "request_id", "seq", "frame_pos")
     return (
         split_frames(captures.where(may_hold_quotes("body")).drop("symbol").distinct())

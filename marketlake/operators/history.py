@@ -21,6 +21,7 @@ from marketlake.operators.sessions import session_filter
 from marketlake.operators.splits import adjusted_values, with_split_factor
 from marketlake.operators.ticks import priced_ticks, traded_bar
 from marketlake.plans.joins import fan_out_join, keep_listed, lookup_join
+from marketlake.plans.workspace import materialize
 from marketlake.schemas import VALUES
 
 BAD_COUNT, NO_BARS = "bar_count", "no_bars"
@@ -44,31 +45,34 @@ def history(
     bars: DataFrame | None = None,
     *,
     ticks: DataFrame | None = None,
+    minutes: DataFrame | None = None,
     sessions: DataFrame | None = None,
     splits: DataFrame | None = None,
     contracts: DataFrame | None = None,
 ) -> DataFrame:
     """The latest ``n_bars`` bars of every valid request, at its own interval and session.
 
-    Days, weeks and months come from the stored daily ``bars``; minutes and hours from ``ticks``.
+    Days, weeks and months come from the stored daily ``bars``. Shorter intervals come from
+    ``ticks`` or, far more cheaply, from stored one-minute bars in ``minutes``.
     Without ``sessions`` all hours count, without ``splits`` nothing is adjusted, and without
     ``contracts`` requests for futures stay empty. Futures are never adjusted.
     """
-    if bars is None and ticks is None:
-        raise InvalidInput("history needs bars, ticks or both")
+    if ticks is not None and minutes is not None:
+        raise InvalidInput("history takes either ticks or minutes")
+    if bars is None and ticks is None and minutes is None:
+        raise InvalidInput("history needs bars, ticks or minutes")
     asked = _with_series(requests).where(F.col("error").isNull())
     wanted = asked.groupBy(*_SERIES).agg(F.max("n_bars").alias("depth"))
     legs = _legs(wanted, contracts)
 
-    parts = []
+    parts, intraday = [], asks_for_intraday()
     if bars is not None:
-        daily = ~asks_for_intraday()
-        pieces = _daily_pieces(_asked_for(bars, asked.where(daily), contracts), splits)
-        parts.append(_on_legs(pieces, legs.where(daily)))
-    if ticks is not None:
-        intraday = asks_for_intraday()
-        trades = _asked_for(ticks, asked.where(intraday), contracts)
-        parts.append(_on_legs(_minute_pieces(trades, sessions, splits), legs.where(intraday)))
+        days = _asked_for(bars, asked.where(~intraday), contracts)
+        parts.append(_on_legs(_stored_pieces(days, None, splits), legs.where(~intraday)))
+    for rows, to_pieces in ((ticks, _traded_pieces), (minutes, _stored_pieces)):
+        if rows is not None:
+            needed = _asked_for(rows, asked.where(intraday), contracts)
+            parts.append(_on_legs(to_pieces(needed, sessions, splits), legs.where(intraday)))
 
     # A series has at most one row per bucket of the calendar, which bounds the window.
     newest_first = Window.partitionBy(*_SERIES).orderBy(F.desc("bucket"))
@@ -149,7 +153,8 @@ def _legs(wanted: DataFrame, contracts: DataFrame | None) -> DataFrame:
     if contracts is None:
         return plain
     rolling = contract_legs(contracts, wanted.withColumn("root", F.col("source")))
-    return plain.unionByName(rolling.drop("root", "expiry"))
+    # Bars and trades both join these, so the contracts are ranked only once.
+    return materialize(plain.unionByName(rolling.drop("root", "expiry")))
 
 
 def _asked_for(rows: DataFrame, asked: DataFrame, contracts: DataFrame | None) -> DataFrame:
@@ -161,28 +166,32 @@ def _asked_for(rows: DataFrame, asked: DataFrame, contracts: DataFrame | None) -
     return keep_listed(rows, symbols, "symbol")
 
 
-def _daily_pieces(bars: DataFrame, splits: DataFrame | None) -> DataFrame:
+def _stored_pieces(
+    bars: DataFrame, sessions: DataFrame | None, splits: DataFrame | None
+) -> DataFrame:
+    """Unadjusted current bars, with their session and split factor."""
     stored = null_non_finite(current_bars(bars)).select("symbol", "datetime", *VALUES)
-    return _with_factor(stored, splits).withColumn("regular", F.lit(True))
+    return _with_factor(_in_hours(stored, sessions), splits)
 
 
-def _minute_pieces(
+def _traded_pieces(
     ticks: DataFrame, sessions: DataFrame | None, splits: DataFrame | None
 ) -> DataFrame:
     """Unadjusted minute bars, cut in two where a split takes effect within the minute."""
-    trades = priced_ticks(ticks)
-    if sessions is None:
-        trades = trades.withColumn("regular", F.lit(True))
-    else:
-        trades = session_filter(trades, sessions, extended=True)
     minute = floor_minutes("datetime", 1).alias("minute")
     return (
-        _with_factor(trades, splits)
+        _with_factor(_in_hours(priced_ticks(ticks), sessions), splits)
         .groupBy("symbol", minute, "regular", "n_splits")
         .agg(F.min("datetime").alias("datetime"), F.min("factor").alias("factor"), *traded_bar())
     )
 
 
+def _in_hours(rows: DataFrame, sessions: DataFrame | None) -> DataFrame:
+    if sessions is None:
+        return rows.withColumn("regular", F.lit(True))
+    return session_filter(rows, sessions, extended=True)
+
+
 def _with_factor(rows: DataFrame, splits: DataFrame | None) -> DataFrame:
     if splits is None:
         return rows.withColumns({"factor": F.lit(1.0), "n_splits": F.lit(0)})

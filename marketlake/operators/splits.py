@@ -26,13 +26,12 @@ def with_split_factor(rows: DataFrame, splits: DataFrame) -> DataFrame:
 
     The factor is the product of their ratios, or 1. ``rows`` needs ``symbol`` and ``datetime``.
     """
-    usable = usable_splits(splits)
     many = in_large_group(splits, ["symbol"], MAX_SPLITS_FOR_RANGE_JOIN)
     if many is None:
-        joined = _factors_by_range(rows, usable)
+        joined = _factors_by_range(rows, splits)
     else:
-        joined = _factors_by_range(rows.where(~many), usable.where(~many)).unionByName(
-            _factors_by_scan(rows.where(many), usable.where(many))
+        joined = _factors_by_range(rows.where(~many), splits.where(~many)).unionByName(
+            _factors_by_scan(rows.where(many), splits.where(many))
         )
     return joined.withColumns(
         {"factor": F.coalesce("factor", F.lit(1.0)), "n_splits": F.coalesce("n_splits", F.lit(0))}
@@ -62,7 +61,7 @@ def adjusted_closes(bars: DataFrame, splits: DataFrame) -> DataFrame:
 def _factors_by_range(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Join each row to the stretch of time between two splits that holds it."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("effective"), F.desc("ratio"))
-    stretches = splits.select(
+    stretches = usable_splits(splits.repartition("symbol")).select(
         "symbol",
         F.lead("effective").over(newest_first).alias("_from"),
         F.col("effective").alias("_until"),
@@ -76,7 +75,9 @@ def _factors_by_range(rows: DataFrame, splits: DataFrame) -> DataFrame:
 def _factors_by_scan(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Walk back through the times of rows and splits together, multiplying ratios on the way."""
     moments = rows.select("symbol", "datetime").distinct().withColumn("is_row", F.lit(True))
-    events = splits.withColumnRenamed("effective", "datetime").withColumn("is_row", F.lit(False))
+    events = usable_splits(splits).select(
+        "symbol", F.col("effective").alias("datetime"), "ratio", F.lit(False).alias("is_row")
+    )
     in_order = Series(("symbol",), ("datetime", "is_row", "ratio"), floor_minutes("datetime", 60))
     factors = in_order.reversed().running(
         moments.unionByName(events, allowMissingColumns=True),

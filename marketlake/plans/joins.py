@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
-from marketlake.plans.bounds import largest_groups, metadata_frame, task_count
+from marketlake.plans.bounds import in_large_group, largest_groups, metadata_frame, task_count
 
 ROWS_PER_LANE = 1000
+MAX_EVENTS_FOR_HOUR_BLOCKS = 1_000_000
 
 
 def lookup_join(
@@ -69,24 +70,19 @@ def fan_out_join(
     return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")
 
 
-def asof_join(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    block_minutes: int = 60,
-) -> DataFrame:
+def asof_join(probes: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each probe the ``value`` of its key's last event at or before its ``time``.
 
     Both sides have the columns ``key`` and ``time``. ``value`` is a struct column of ``events``
     that starts with the event's time and goes on with whatever breaks ties; it is null for a probe
     without an earlier event.
 
-    Time is cut into blocks. Only blocks that hold a probe are sorted event by event, and every
-    other block is reduced to its last event before the shuffle.
+    Time is cut into hours, or minutes for a busy key. Only blocks that hold a probe are sorted
+    event by event, and every other block is reduced to its last event before the shuffle.
     """
-    block = F.floor(to_micros(time) / (block_minutes * MICROS_PER_MINUTE)).alias("_block")
+    busy = in_large_group(events, [key], MAX_EVENTS_FOR_HOUR_BLOCKS)
+    minutes = F.lit(60) if busy is None else F.when(busy, 1).otherwise(60)
+    block = F.floor(to_micros(time) / MICROS_PER_MINUTE / minutes).alias("_block")
     last = F.max(value).alias(value)
     events = events.select(key, time, value, block)
     moments = probes.select(key, time, block).dropna().distinct()

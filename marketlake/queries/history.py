@@ -14,7 +14,7 @@ _ALL_STORED = ("bars", "ticks", "sessions", "splits", "contracts")
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars for all valid requests as one lazy plan, with nothing written."""
+    """The bars for all valid requests as a plan to build on, without saving or reporting."""
     requests = read_table(spark, data_dir, "requests")
     return operators.history(requests, **_stored(spark, data_dir, *_ALL_STORED))
 

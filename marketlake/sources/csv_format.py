@@ -21,9 +21,13 @@ _NOT_A_CHARACTER = chr(0xFFFF)
 READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "nullValue": _NOT_A_CHARACTER}
 
 
-def reader(spark: SparkSession, check_headers: bool = True) -> DataFrameReader:
-    """A reader that by default fails on a file whose header differs, rather than swap values."""
-    return spark.read.format("csv").options(**READ_OPTIONS, enforceSchema=not check_headers)
+def reader(spark: SparkSession, tolerant: bool = False) -> DataFrameReader:
+    """A reader that fails on a file whose header differs, rather than swap its values.
+
+    A ``tolerant`` one gives what it can of a damaged file, for a caller that checks the result.
+    """
+    leniency = {"enforceSchema": tolerant, "ignoreCorruptFiles": tolerant}
+    return spark.read.format("csv").options(**READ_OPTIONS, **leniency)
 
 
 def to_text(rows: DataFrame) -> DataFrame:

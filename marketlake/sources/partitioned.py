@@ -40,14 +40,14 @@ class PartitionedTable:
     format: Format = "parquet"
 
     def read(
-        self, partitions: Iterable[Partition] | None = None, check_headers: bool = True
+        self, partitions: Iterable[Partition] | None = None, tolerant: bool = False
     ) -> DataFrame:
         """All rows, or only those of some partitions, in which case no other folder is listed."""
         if partitions is None:
             paths = [self.path] if storage.exists(self.spark, self.path) else []
         else:
             paths = self._stored_folders(partitions)
-        return self._load(paths, check_headers)
+        return self._load(paths, tolerant)
 
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall in each partition."""
@@ -109,8 +109,9 @@ class PartitionedTable:
 
     def holds(self, partitions: Iterable[Partition]) -> Column:
         """Whether a row belongs to one of the given partitions."""
-        labels = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.partition_by).isin(labels)
+        labels = ", ".join(f"'{'/'.join(map(str, partition))}'" for partition in partitions)
+        label = f"concat_ws('/', {', '.join(self.partition_by)})"
+        return F.expr(f"{label} IN ({labels})") if labels else F.lit(False)
 
     @property
     def _journal(self) -> str:
@@ -140,7 +141,7 @@ class PartitionedTable:
         folders = map(self.folder_of, partitions)
         return [folder for folder in folders if storage.exists(self.spark, folder)]
 
-    def _load(self, paths: list[str], check_headers: bool = True) -> DataFrame:
+    def _load(self, paths: list[str], tolerant: bool = False) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
         paths = [storage.literal(path) for path in paths]
@@ -151,7 +152,7 @@ class PartitionedTable:
             field if field.name in self.partition_by else StructField(field.name, StringType())
             for field in self.schema
         ]
-        reader = csv_format.reader(self.spark, check_headers).schema(StructType(fields))
+        reader = csv_format.reader(self.spark, tolerant).schema(StructType(fields))
         return csv_format.from_text(reader.load(paths, basePath=self.path), self.schema)
 
 

@@ -59,6 +59,11 @@ def test_lake_commands(spark, run, tmp_path):
             "--stage download",
             "master/*.csv",
         ),
+        ("load-bars --requests @requests --captures @captures --folder ~", "bars/*/*.parquet"),
+        ("refresh-daily --ticks @ticks --sessions @sessions --table ~", "year=*/*/*.parquet"),
+        ("restate --bars @bars --splits @splits --table ~", "bucket=*/*.parquet"),
+        ("versions --master-rows @master_rows --table ~", "year=*/*.parquet"),
+        ("instruments --searches @searches --instruments @instruments --output ~", "instruments/*"),
         ("stream-archive --ticks @ticks --folder ~", "ticks/day=*/*.parquet"),
         ("stream-minutes --ticks @ticks --folder ~ --files-per-batch 1", "bars/day=*/*.parquet"),
         ("stream-quotes --ticks @ticks --watchlist @watchlist --folder ~", "quotes/*/*.parquet"),

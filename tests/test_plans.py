@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput, TooLarge
-from marketlake.plans import bounds, workspace
+from marketlake.plans import bounds, joins, workspace
 from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.graphs import connected_components, follow_chains
 from marketlake.plans.joins import asof_join, fan_out_join
@@ -72,7 +72,9 @@ def test_only_long_series_are_cut_unless_they_are_too_many_to_list(spark, points
         assert rows.where(series.fitted_to(rows).is_long).count() == rows.count()
 
 
-def test_asof_join_finds_the_last_event_however_old(spark):
+@pytest.mark.parametrize("busy_above", [0, 1000])
+def test_asof_join_finds_the_last_event_however_old(spark, monkeypatch, busy_above):
+    monkeypatch.setattr(joins, "MAX_EVENTS_FOR_HOUR_BLOCKS", busy_above)
     rng, start = random.Random(2), at("2024-01-01")
 
     def moment():

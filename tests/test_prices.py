@@ -81,6 +81,13 @@ def test_every_request_is_answered_or_set_aside_with_a_reason(spark, tmp_path):
     }
 
 
+def test_stored_minute_bars_answer_like_the_trades_they_came_from(spark, awkward_dir):
+    asked, trades, hours = read_tables(spark, awkward_dir, "requests", "ticks", "sessions")
+    from_trades = rows_of(history(asked, ticks=trades, sessions=hours))
+    assert from_trades
+    assert_rows(history(asked, minutes=ticks.minute_bars(trades), sessions=hours), from_trades)
+
+
 def test_many_requests_for_one_series_each_get_their_own_depth(spark):
     asked = [(number, "EX:A", None, None, number % 70 + 1) for number in range(3000)]
     stored = daily(spark, {"EX:A": [float(day) for day in range(66)]})

@@ -117,6 +117,15 @@ def test_replacing_loses_the_rest_of_a_month_and_merging_keeps_it(spark, master,
     assert len(other_months) == 2 and file_states(lake, "*/month=*2/*") == other_months
 
 
+def test_a_merge_with_other_columns_fails_instead_of_swapping_values(master, lake):
+    publish.monthly_publish(master(line("2021-01-01")), lake)
+    before = file_states(lake)
+    swapped = HEADER.replace("high,low", "low,high")
+    with pytest.raises(Exception, match="header"):
+        publish.monthly_merge(master(line("2021-01-02"), header=swapped, numbered=True), lake)
+    assert file_states(lake) == before
+
+
 def test_a_merge_that_dies_while_swapping_a_month_loses_nothing(spark, master, lake, monkeypatch):
     publish.monthly_publish(master(line("2021-01-01")), lake)
     update = master(line("2021-01-02", 2), numbered=True)
@@ -138,13 +147,14 @@ def test_a_merge_that_dies_while_swapping_a_month_loses_nothing(spark, master, l
 
 
 def test_resume_keeps_complete_months_and_replaces_half_written_ones(spark, master, lake):
-    lines = master(*(line(f"2021-0{month}-1{day}") for month in "1234" for day in "12"), line("x"))
+    lines = master(*(line(f"2021-0{month}-1{day}") for month in "12345" for day in "12"), line("x"))
     with pytest.raises(IncompleteOutput):
-        ResumablePublish(lines, lake).attempt(max_months=3)
+        ResumablePublish(lines, lake).attempt(max_months=4)
     january = file_states(lake, "*/month=1/*")
-    for month, kept_bytes in ((2, -6), (3, 12)):
+    for month, kept_bytes, has_checksum in ((2, -6, False), (3, 12, False), (4, -6, True)):
         (written,) = Path(lake).glob(f"*/month={month}/part-*")
-        written.with_name(f".{written.name}.crc").unlink()
+        if not has_checksum:
+            written.with_name(f".{written.name}.crc").unlink()
         written.write_bytes(written.read_bytes()[:kept_bytes])
 
     restarted = ResumablePublish(lines, lake)
@@ -154,6 +164,7 @@ def test_resume_keeps_complete_months_and_replaces_half_written_ones(spark, mast
         (2, 2, 2),
         (3, 2, 2),
         (4, 2, 2),
+        (5, 2, 2),
     ]
     assert file_states(lake, "*/month=1/*") == january
     assert spark.read.parquet(f"{lake}/_quarantine/latest").count() == 1
