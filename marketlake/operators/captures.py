@@ -2,7 +2,7 @@
 
 A reply is read by message number up to and including the first completion marker, and its bars are
 those of the first block in these messages. Both are minima, so a reply is decoded by one aggregate:
-repeated and shuffled messages change nothing, and no reply is ever gathered or sorted.
+repeated and shuffled messages change nothing, and no reply is ever gathered in one place.
 """
 
 from functools import reduce

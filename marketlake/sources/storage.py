@@ -47,6 +47,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Put a newly written file at ``path``, overwriting an earlier version of that file."""
+    (system, origin), (_, target) = _resolve(spark, source), _resolve(spark, path)
+    system.mkdirs(target.getParent())
+    if not system.exists(target) and system.rename(origin, target):
+        return
+    # Most file systems do not rename onto an existing file, so it is written over instead.
+    copy_and_close = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    copy_and_close(system.open(origin), system.create(target, True), 2**16, True)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted matches of ``pattern``, relative to ``folder``. Meant for folders, not data."""
     depth = pattern.count("/") + 1
@@ -127,6 +138,6 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
 
 
 def _resolve(spark: SparkSession, path: str):
-    # PySpark has no file system API of its own, so this is the one place that calls into the JVM.
+    # PySpark has no file system API of its own, so this module alone calls into the JVM.
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,20 +1,22 @@
 """File work that Spark's own readers and writers cannot do, carried out inside tasks.
 
 Spark picks the names of the files it writes and passes over empty files when it reads. Renaming or
-listing from the application would take one call per file in a single process, so tasks do both.
+listing from the application would take one call per file in a single process, so tasks do both,
+through PyArrow. Only on a file system that PyArrow cannot open does the application do it instead.
 """
 
 import sys
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
 from marketlake.plans.bounds import metadata_frame
@@ -32,19 +34,21 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     """
     storage.make_folder(pieces.sparkSession, folder)
     uri = storage.uri(pieces.sparkSession, folder)
+    if not _can_open(uri):
+        _write_and_rename(pieces, folder)
+        return
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _open(uri)
         for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
-            if {"", ".", ".."} & set(name.split("/")):
-                raise ValueError(f"{name!r} is not a path inside {uri}")
-            parent = f"{base}/{name}".rpartition("/")[0]
+            target = _inside(base, name)
+            parent = target.rpartition("/")[0]
             draft = f"{parent}/.{uuid.uuid4().hex}.draft"
             system.create_dir(parent)
             with system.open_output_stream(draft, compression=None) as stream:
                 for position, (_, header, text) in enumerate(runs):
                     stream.write(((header if position == 0 else "") + text).encode())
-            system.move(draft, f"{base}/{name}")
+            system.move(draft, target)
         yield from ()
 
     written = pieces.select("name", "header", "text").mapInArrow(write, "name string")
@@ -56,10 +60,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The top two levels are listed here, and each folder on the second by a task.
     """
+    if not storage.exists(spark, folder):
+        raise InvalidInput(f"there is no folder at {folder}")
     uri = storage.uri(spark, folder)
+    if not _can_open(uri):
+        return _list_through_spark(spark, folder)
+
     system, base = _open(uri)
-    if system.get_file_info(base).type != fs.FileType.Directory:
-        raise InvalidInput(f"there is no folder at {folder}")
     starts = []
     for top in _visible(system.get_file_info(fs.FileSelector(base)), base):
         below = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path))
@@ -78,6 +85,41 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return folders.mapInArrow(walk, "path string")
 
 
+def _write_and_rename(pieces: DataFrame, folder: str) -> None:
+    """Let Spark write each file, always ending in a line break, and then move it to its name."""
+    spark = pieces.sparkSession
+    key = F.sha2("name", 256).alias("key")
+    headers = pieces.where("header != ''").select(key, "header", F.lit(-1)).distinct()
+    staging = storage.OwnFolder(spark, f"{folder}/_staging")
+    (
+        pieces.select(key, "text", F.monotonically_increasing_id().alias("position"))
+        .union(headers)
+        .repartition("key")
+        .sortWithinPartitions("key", "position")
+        .select("key", F.regexp_replace("text", r"\n\z", "").alias("text"))
+        .write.partitionBy("key")
+        .option("maxRecordsPerFile", 0)
+        .text(staging.path)
+    )
+    for row in pieces.select("name", key).distinct().toLocalIterator():
+        (part,) = storage.glob(spark, staging.path, f"key={row.key}/part-*")
+        storage.move(spark, f"{staging.path}/{part}", _inside(folder, row.name))
+    staging.discard()
+
+
+def _list_through_spark(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(storage.literal(folder), "binaryFile", recursiveFileLookup=True)
+    base = unquote(urlsplit(storage.uri(spark, folder)).path)
+    paths = (unquote(urlsplit(uri).path).removeprefix(f"{base}/") for uri in files.inputFiles())
+    return metadata_frame(spark, zip(paths), "path string")
+
+
+def _inside(folder: str, name: str) -> str:
+    if {"", ".", ".."} & set(name.split("/")):
+        raise ValueError(f"{name!r} is not a path inside {folder}")
+    return f"{folder}/{name}"
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:
     """The name, header and joined text of each stretch of rows with one name within a batch."""
     for batch in batches:
@@ -94,6 +136,15 @@ def _visible(entries: list[fs.FileInfo], base: str) -> list[fs.FileInfo]:
     return [it for it in entries if not any(mark in it.path[len(base) :] for mark in ("/_", "/."))]
 
 
+def _can_open(uri: str) -> bool:
+    """Whether PyArrow has a client for the file system, and the right to see the folder."""
+    try:
+        system, base = _open(uri)
+        return system.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urlsplit(uri)
     scheme = {"s3a": "s3", "s3n": "s3"}.get(parts.scheme, parts.scheme)

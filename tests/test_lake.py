@@ -4,12 +4,12 @@ import pytest
 
 from marketlake.errors import InvalidInput
 from marketlake.jobs.lake import audit_lake, compact_lake, lake_scan
-from marketlake.jobs.publish import monthly_publish
+from marketlake.jobs.publish import monthly_publish, publish_named_files
 from marketlake.operators.lake import explode_lines, lake_file_audit, scanned_bars, winning_bars
 from marketlake.queries import lake as queries
 from marketlake.schemas import BAR, BAR_COLUMNS
 from marketlake.session import settings
-from marketlake.sources import lake_files
+from marketlake.sources import lake_files, task_files
 from marketlake.sources.tables import read_table
 from tests.support import HEADER, assert_rows, at, file_states, rows_of, table, write_files
 
@@ -84,3 +84,22 @@ def test_compaction_accounts_for_every_line_and_can_be_repeated(spark, tmp_path)
     assert file_states(lake) == before
     quarantined = spark.read.parquet(f"{tmp_path}/compact/_quarantine/lines")
     assert rows_of(quarantined, "path", "line") == list(zip(files, ["soon,A,3", "5,2024-04-01,"]))
+
+
+def test_a_file_system_that_only_hadoop_can_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "_can_open", lambda uri: False)
+    lake = f"{tmp_path}/my lake"
+    objects = [("a/2024/x_2024_01.csv", None, None, ""), ("a/log:1.txt", None, None, "retried")]
+    lake_files.restore_snapshot(table(spark, "lake_files", objects), lake)
+    write_files(tmp_path, {"my lake/a/2024/y_2024_01.csv": ""})
+    for close in (1.0, 2.0):
+        bars = [(at(f"2024-02-0{day}"), "A", 1.0, 1.0, 1.0, close, 1.0) for day in (3, 1, 2)]
+        publish_named_files(table(spark, BAR, bars), f"{lake}/a")
+
+    assert rows_of(audit_lake(spark, lake), "path", "status", "n_rows", "in_order") == [
+        ("a/2024/a_2024_02.csv", "standard", 3, True),
+        ("a/2024/x_2024_01.csv", "empty", 0, True),
+        ("a/2024/y_2024_01.csv", "empty", 0, True),
+        ("a/log:1.txt", "stray", None, None),
+    ]
+    assert rows_of(lake_scan(spark, lake), "close") == [(2,)] * 3
