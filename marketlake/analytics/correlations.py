@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.analytics.market import daily_moves
 from marketlake.plans.bounds import task_count
 from marketlake.plans.graphs import connected_components
-from marketlake.plans.joins import keep_listed
+from marketlake.plans.joins import keep_listed, lookup_join
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,7 +57,7 @@ def correlated_groups(
     """Group the watched symbols that are correlated, directly or through other symbols."""
     links = _correlate_lists(watchlist, bars, min_days, above).select(*_PAIR)
     members = connected_components(links).toDF("symbol", "group_symbol")
-    sized = members.join(members.groupBy("group_symbol").count(), "group_symbol")
+    sized = lookup_join(members, members.groupBy("group_symbol").count(), "group_symbol")
     return (
         watchlist.select("symbol")
         .distinct()
@@ -117,9 +117,9 @@ def _tile_members(watchlist: DataFrame, bars: DataFrame, min_days: int) -> DataF
         .where(F.size("days") >= min_days)
     )
     n_tiles = F.ceil(F.count("*") / SYMBOLS_PER_TILE).alias("n_tiles")
+    sized = lookup_join(watched, watched.groupBy("subscriber_id").agg(n_tiles), "subscriber_id")
     return (
-        watched.join(watched.groupBy("subscriber_id").agg(n_tiles), "subscriber_id")
-        .join(histories, "symbol")
+        lookup_join(sized, histories, "symbol")
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), "n_tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumn("first_tile", F.least("tile", "partner"))

@@ -85,6 +85,7 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
     """Register or update one catalog table for each root of a lake."""
     report = crawl(LakeDatabase(spark, args.database, args.store, args.prefix), args.lake)
     report.column_changes().show(_SHOWN_ROWS, truncate=False)
+    print(f"{report.misfits.count()} files do not fit their table; see {args.store}/misfit_files")
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:

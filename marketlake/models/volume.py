@@ -11,6 +11,7 @@ from marketlake.functions.times import day_of
 from marketlake.models.features import activity, log_of, log_range
 from marketlake.models.linear import Evaluation, clip, evaluate, fit_linear
 from marketlake.operators.bars import current_bars, symbol_series
+from marketlake.plans.joins import lookup_join
 from marketlake.plans.series import Running
 from marketlake.plans.workspace import materialize
 
@@ -39,7 +40,7 @@ def impute_volumes(
         .agg(F.count("*").alias("n"), *[F.avg(name).alias(f"usual_{name}") for name in measures])
         .where(F.col("n") >= min_known)
     )
-    rows = measured.join(usual, "symbol").withColumns(
+    rows = lookup_join(measured, usual, "symbol").withColumns(
         {
             "excess_activity": clip(F.col("activity") - F.col("usual_activity"), 3),
             "extra_shares": clip(F.col("shares") - F.col("usual_shares"), 10),

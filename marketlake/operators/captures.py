@@ -16,6 +16,7 @@ from marketlake.functions.symbols import exchange_of
 from marketlake.functions.times import day_of, from_epoch, utc_to_local
 from marketlake.operators.requests import with_defaults
 from marketlake.operators.sessions import DEFAULT_ZONE, with_zone
+from marketlake.plans.joins import lookup_join
 from marketlake.schemas import VALUES
 
 # The feed's wire format: the text that ends a reply, and the texts around a block of bars.
@@ -38,8 +39,7 @@ def capture_cut(captures: DataFrame) -> DataFrame:
     """Each reply's distinct messages up to and including its marker; all of them without one."""
     ends = captures.where(is_marker()).groupBy("request_id").agg(F.min("seq").alias("marker_seq"))
     return (
-        captures.distinct()
-        .join(ends, "request_id", "left")
+        lookup_join(captures.distinct(), ends, "request_id", "left")
         .where("marker_seq IS NULL OR seq <= marker_seq")
         .drop("marker_seq")
     )

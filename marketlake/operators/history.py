@@ -2,6 +2,10 @@
 
 Requests for the same series share all their work. Each distinct series is built once, to the
 greatest depth that anyone asked for, and only the finished bars are handed out to the requests.
+
+A series is fed by *legs*: a stored symbol and the dates for which it counts. A plain symbol is its
+own single leg, and a futures series has one leg per contract. The *pieces* that are rolled up along
+the legs are daily or one-minute bars.
 """
 
 from functools import reduce

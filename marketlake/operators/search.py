@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.strict_json import parse_whole
-from marketlake.plans.joins import fan_out_join
+from marketlake.plans.joins import fan_out_join, keep_listed, lookup_join
 
 # The tags that mark a match in the service's replies, in the order of their removal.
 HIGHLIGHT_TAGS = ("</em>", "<em>")
@@ -53,14 +53,11 @@ def _candidates(needles: DataFrame, listed: DataFrame) -> DataFrame:
     widths = F.lit(list(FRAGMENT_WIDTHS))
     longest = F.array_max(F.filter(widths, lambda width: width <= F.length("needle")))
     wanted = _fragments(needles, "needle", F.col("needle"), F.array(longest))
-    postings = (
-        _fragments(listed, "symbol", F.concat_ws(" ", "names"), widths)
-        .join(wanted.select("fragment").distinct(), "fragment", "left_semi")
-        .distinct()
-    )
+    indexed = _fragments(listed, "symbol", F.concat_ws(" ", "names"), widths)
+    postings = keep_listed(indexed, wanted, "fragment").distinct()
     # A fragment that no instrument has counts as the rarest, and so rules its needle out.
     rarest = (
-        wanted.join(postings.groupBy("fragment").count(), "fragment", "left")
+        lookup_join(wanted, postings.groupBy("fragment").count(), "fragment", "left")
         .groupBy("needle")
         .agg(F.min(F.struct("count", "fragment")).fragment.alias("fragment"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.plans.joins import lookup_join
 from marketlake.plans.workspace import materialize
 
 
@@ -57,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of its lower end."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select(
+    return lookup_join(edges, least, "low", "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -67,7 +68,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     rewired = F.col("low") != F.col("least")
     return (
-        edges.join(least, "high")
+        lookup_join(edges, least, "high")
         .groupBy(
             F.when(rewired, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),

@@ -1,13 +1,12 @@
 """Joins that Spark has no single operator for, or that it would run in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
-from marketlake.plans.bounds import in_large_group, largest_groups, metadata_frame, task_count
+from marketlake.plans.bounds import in_large_group, largest_groups
 
 ROWS_PER_LANE = 1000
 MAX_EVENTS_FOR_HOUR_BLOCKS = 1_000_000
@@ -19,11 +18,12 @@ def lookup_join(
     """Join a large table to one with few rows per ``key``, leaving a hot key free to be split.
 
     Spark broadcasts ``lookup`` if it measures it to be small. Otherwise it shuffles, and adaptive
-    execution splits a hot key, unless a later aggregate or window on the same key reuses the join's
-    partitioning. Joining on the key's hash as well rules that reuse out.
+    execution splits a hot key, but only if the join has shuffles of its own and shares none with
+    an aggregate, window or join on the same key. Joining on a hash of the key as well, seeded
+    differently for each lookup, rules that sharing out.
     """
-    own, other = F.col(key), F.col("_lookup_key")
-    condition = (own == other) & (F.hash(own) == F.hash(other))
+    own, other, seed = F.col(key), F.col("_lookup_key"), F.lit(f"{how} {lookup.columns[-1]}")
+    condition = (own == other) & (F.hash(own, seed) == F.hash(other, seed))
     if where is not None:
         condition &= where
     renamed = lookup.withColumnRenamed(key, "_lookup_key")
@@ -52,20 +52,17 @@ def fan_out_join(
     if not busy:
         return left.join(right, list(keys))
 
-    tasks = task_count(left.sparkSession)
-    counts = [(key, min(math.ceil(size / rows_per_lane), 4 * tasks)) for key, size in busy.items()]
-    lane_counts = F.broadcast(metadata_frame(left.sparkSession, counts, "_key bigint, _lanes int"))
-    lanes = F.coalesce("_lanes", F.lit(1))
+    # A stated number of partitions is never merged, and with any other the join would reshuffle.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    sizes = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
+    needed = F.least(F.ceil(sizes[key_hash] / rows_per_lane), F.lit(4 * tasks))
+    lanes = F.when(key_hash.isin(*busy), needed).otherwise(1)
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return (
-            side.join(lane_counts, F.xxhash64(*keys) == F.col("_key"), "left")
-            .withColumn("_lane", lane)
-            .drop("_key", "_lanes")
-            .repartition(tasks, *keys, "_lane")
-        )
-
-    dealt = in_lanes(left, F.pmod(F.hash(spread_by), lanes))
+        return side.withColumn("_lane", lane).repartition(tasks, *keys, "_lane")
+
+    dealt = in_lanes(left, F.pmod(F.xxhash64(spread_by), lanes))
     repeated = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")
 

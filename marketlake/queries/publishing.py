@@ -13,7 +13,7 @@ from marketlake.plans.bounds import metadata_frame
 from marketlake.plans.workspace import new_folder
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.sources import master_csv
-from marketlake.sources.tables import read_table, read_tables
+from marketlake.sources.tables import read_spread, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def bars_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the master CSV from the table of its lines, and read it as text."""
     path = new_folder(spark, "master")
-    master_csv.write_master(_lines(spark, data_dir).select(*BAR_COLUMNS), path)
+    master_csv.write_master(read_spread(spark, data_dir, "master_rows").select(*BAR_COLUMNS), path)
     return master_csv.bars_csv_scan(spark, path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.jobs.instruments import decode_searches, upsert_instruments
 from marketlake.operators import instruments, quotes, requests, search
 from marketlake.plans.workspace import new_folder
-from marketlake.sources.tables import read_table, read_tables
+from marketlake.sources.tables import read_spread, read_table, read_tables
 
 
 def symbol_qualify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,13 @@ def symbol_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit in the remote search's stored replies; unreadable replies are reported."""
-    return decode_searches(read_table(spark, data_dir, "searches"), new_folder(spark, "searches"))
+    return decode_searches(read_spread(spark, data_dir, "searches"), new_folder(spark, "searches"))
 
 
 def instruments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest search hit for each symbol into the instrument table."""
-    searches, stored = read_tables(spark, data_dir, "searches", "instruments")
+    searches = read_spread(spark, data_dir, "searches")
+    stored = read_table(spark, data_dir, "instruments")
     merged = upsert_instruments(searches, stored, new_folder(spark, "instruments"))
     return merged.select("symbol", *instruments.UPDATED_FIELDS, "action")
 

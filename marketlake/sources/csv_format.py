@@ -16,9 +16,10 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 2_000_000
 WRITE_OPTIONS = {**DIALECT, "header": "true", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)}
 
+# Unicode reserves this code point as a marker that no text holds.
+NOT_A_CHARACTER = chr(0xFFFF)
 # An empty field always reads as null. Naming another text for null keeps "" an empty string.
-_NOT_A_CHARACTER = chr(0xFFFF)
-READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "nullValue": _NOT_A_CHARACTER}
+READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "nullValue": NOT_A_CHARACTER}
 
 
 def reader(spark: SparkSession, tolerant: bool = False) -> DataFrameReader:

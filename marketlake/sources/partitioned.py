@@ -17,6 +17,7 @@ from marketlake.plans.latest import overlay
 from marketlake.plans.workspace import cached
 from marketlake.session import settings
 from marketlake.sources import csv_format, storage
+from marketlake.sources.tables import write_table
 
 Format = Literal["parquet", "csv"]
 Partition = tuple
@@ -75,7 +76,7 @@ class PartitionedTable:
             merged = combine(self._load(folders), changes)
             if folders:
                 entry = storage.OwnFolder(self.spark, self._journal)
-                merged.write.parquet(f"{entry.path}/rows")
+                write_table(merged, f"{entry.path}/rows")
                 self._apply(entry.path)
                 entry.discard()
             elif touched:

@@ -138,6 +138,6 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
 
 
 def _resolve(spark: SparkSession, path: str):
-    # PySpark has no file system API of its own, so this module alone calls into the JVM.
+    # PySpark has no file system API of its own, so Hadoop's is called in the JVM.
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

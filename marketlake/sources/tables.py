@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.plans.bounds import task_count
 from marketlake.schemas import TABLES
 from marketlake.sources import storage
 
+# Recovery tells a finished write by its _SUCCESS file, which a cluster may have turned off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where an input table lies in a data folder, as one file or as a folder of files."""
@@ -26,8 +30,19 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table whose rows are costly to parse, shuffled only if it has too few files.
+
+    A Parquet row group cannot be split, so a handful of files would leave most cores idle.
+    """
+    rows = read_table(spark, folder, name)
+    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(task_count(spark), rows.columns[0])
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier version of the same output, and read them back."""
     storage.ensure_replaceable(path, rows)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
