@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
 from marketlake.plans.bounds import in_large_group, largest_groups
 
-ROWS_PER_LANE = 1000
+ROWS_PER_LANE = 200
 MAX_EVENTS_FOR_HOUR_BLOCKS = 1_000_000
 
 
