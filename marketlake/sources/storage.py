@@ -47,6 +47,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    system, target = _resolve(spark, path)
+    stream = system.create(target, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, path: str) -> None:
     """Put a newly written file at ``path``, overwriting an earlier version of that file."""
     (system, origin), (_, target) = _resolve(spark, source), _resolve(spark, path)
@@ -101,12 +111,9 @@ class RecordLog:
     def append(self, record: dict) -> None:
         """Add a record. It appears whole or not at all."""
         number = len(self._names()) + 1
-        system, draft = _resolve(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(record, indent=1).encode()))
-        finally:
-            stream.close()
+        draft_path = f"{self._folder}/{uuid.uuid4().hex}.draft"
+        write_bytes(self._spark, draft_path, json.dumps(record, indent=1).encode())
+        system, draft = _resolve(self._spark, draft_path)
         _, final = _resolve(self._spark, f"{self._folder}/{number:010d}.json")
         if not system.rename(draft, final):
             raise IncompleteOutput(f"could not write record {number} in {self._folder}")

@@ -39,7 +39,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         return
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = open_folder(uri)
         for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
             target = _inside(base, name)
             parent = target.rpartition("/")[0]
@@ -66,14 +66,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if not _can_open(uri):
         return _list_through_spark(spark, folder)
 
-    system, base = _open(uri)
+    system, base = open_folder(uri)
     starts = []
     for top in _visible(system.get_file_info(fs.FileSelector(base)), base):
         below = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path))
         starts += [(entry.path, entry.is_file) for entry in _visible(below, base)]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = open_folder(uri)
         for start in (row for batch in batches for row in batch.to_pylist()):
             path = start["path"]
             selection = [path] if start["is_file"] else fs.FileSelector(path, recursive=True)
@@ -139,13 +139,14 @@ def _visible(entries: list[fs.FileInfo], base: str) -> list[fs.FileInfo]:
 def _can_open(uri: str) -> bool:
     """Whether PyArrow has a client for the file system, and the right to see the folder."""
     try:
-        system, base = _open(uri)
+        system, base = open_folder(uri)
         return system.get_file_info(base).type == fs.FileType.Directory
     except (OSError, pa.ArrowException):
         return False
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's client for a folder's URI, and the folder's path on it."""
     parts = urlsplit(uri)
     scheme = {"s3a": "s3", "s3n": "s3"}.get(parts.scheme, parts.scheme)
     return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
