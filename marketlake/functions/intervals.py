@@ -36,18 +36,21 @@ def checked_intervals(codes: str | Iterable[str]) -> list[str]:
     return wanted
 
 
+def width_in_minutes(code: Column) -> Column:
+    """The length of a minute or hour interval; null for any other code."""
+    pairs = ", ".join(f"'{name}', {width}" for name, width in INTRADAY_MINUTES.items())
+    return F.expr(f"map({pairs})")[code]
+
+
 def bucket_start(time: str, code: Column) -> Column:
     """The start of the bucket that holds ``time``, where each row names its own interval.
 
     Minutes and hours count from midnight and weeks start on Monday.
     """
-    pairs = ", ".join(f"'{name}', {width}" for name, width in INTRADAY_MINUTES.items())
     day = day_of(time)
     first_day = (
         F.when(code == DAY, day)
         .when(code == WEEK, F.trunc(day, "week"))
         .when(code == MONTH, F.trunc(day, "month"))
     )
-    return F.coalesce(
-        first_day.cast("timestamp_ntz"), floor_minutes(time, F.expr(f"map({pairs})")[code])
-    )
+    return F.coalesce(first_day.cast("timestamp_ntz"), floor_minutes(time, width_in_minutes(code)))

@@ -48,3 +48,8 @@ def file_prefix(symbol: Column | str) -> Column:
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
         "abcdefghijklmnopqrstuvwxyz",
     )
+
+
+def symbol_bucket(n_buckets: int) -> Column:
+    """The bucket of a row's ``symbol``, in a table that is partitioned by a hash of it."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(n_buckets)).cast("int")

@@ -11,36 +11,52 @@ from pyspark.sql.types import StructType
 from marketlake.errors import TooLarge
 from marketlake.session import is_local
 
-MAX_METADATA_ROWS = 200_000
+MAX_METADATA_ROWS_SETTING = "spark.marketlake.maxMetadataRows"
+DEFAULT_MAX_METADATA_ROWS = 200_000
+MAX_BROADCAST_SETTING = "spark.marketlake.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 48 * 2**20
 MAX_LARGE_GROUPS = 1000
 
-
-def largest_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
-    """The sizes of the largest groups with more than ``limit`` rows, by the hash of their keys.
-
-    This reads only the keys and shuffles only counts. At most :data:`MAX_LARGE_GROUPS` are listed.
-    """
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS))
+# What a row of a few numbers and digests takes in a broadcast hash table.
+_NARROW_ROW_BYTES = 96
 
 
 def in_large_group(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
     """A condition that holds for every key with more than ``limit`` rows, or ``None`` if none has.
 
     It lets the few large groups take a costlier plan while all others keep the plain one. Where
-    they are too many to list, it holds for every row.
+    they are too many to list, it holds for every row. Only the keys are read, and counts shuffled.
     """
-    hashes = largest_groups(rows, keys, limit)
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    hashes = dict(sizes.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS))
     if not hashes:
         return None
     return F.xxhash64(*keys).isin(*hashes) if len(hashes) < MAX_LARGE_GROUPS else F.lit(True)
 
 
-def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
+def broadcast_if_small(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small; a join with a larger one shuffles.
+
+    ``extra_bytes`` is the size of a row's strings and arrays, if it has any.
+    """
+    conf = rows.sparkSession.conf
+    limit = int(conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    row_bytes = F.lit(_NARROW_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
+    (size,) = rows.agg(F.sum(row_bytes)).first()
+    return F.broadcast(rows) if (size or 0) <= limit else rows
+
+
+def metadata_limit(spark: SparkSession) -> int:
+    """How many months, runs or columns one process may be asked to hold."""
+    return int(spark.conf.get(MAX_METADATA_ROWS_SETTING, str(DEFAULT_MAX_METADATA_ROWS)))
+
+
+def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Collect a list of months, runs or columns, failing rather than cutting it short."""
+    limit = metadata_limit(rows.sparkSession)
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise TooLarge(f"more than {limit} {what}")
+        raise TooLarge(f"more than {limit} {what}; raise {MAX_METADATA_ROWS_SETTING} to allow it")
     return collected
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_MINUTE, to_micros
-from marketlake.plans.bounds import in_large_group, largest_groups
+from marketlake.plans.bounds import in_large_group
+from marketlake.plans.workspace import materialize
 
 ROWS_PER_LANE = 200
 MAX_EVENTS_FOR_HOUR_BLOCKS = 1_000_000
@@ -48,19 +49,19 @@ def fan_out_join(
     input is modest but whose output is huge. Here the left rows of a busy key are dealt into lanes
     by the hash of ``spread_by``, and its right rows are repeated once for each lane.
     """
-    busy = largest_groups(left, keys, rows_per_lane)
-    if not busy:
-        return left.join(right, list(keys))
-
     # A stated number of partitions is never merged, and with any other the join would reshuffle.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    sizes = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
-    needed = F.least(F.ceil(sizes[key_hash] / rows_per_lane), F.lit(4 * tasks))
-    lanes = F.when(key_hash.isin(*busy), needed).otherwise(1)
+    key_hash = F.xxhash64(*keys).alias("_key")
+    needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(4 * tasks)).alias("_lanes")
+    busy = materialize(left.groupBy(key_hash).agg(needed).where("_lanes > 1"))
+    if busy.isEmpty():
+        return left.join(right, list(keys))
+    lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return side.withColumn("_lane", lane).repartition(tasks, *keys, "_lane")
+        counted = lookup_join(side.select("*", key_hash), busy, "_key", "left")
+        dealt = counted.withColumn("_lane", lane).drop("_key", "_lanes")
+        return dealt.repartition(tasks, *keys, "_lane")
 
     dealt = in_lanes(left, F.pmod(F.xxhash64(spread_by), lanes))
     repeated = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))

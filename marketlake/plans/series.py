@@ -9,7 +9,7 @@ to the later ones.
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.plans.bounds import in_large_group
@@ -21,6 +21,11 @@ DEFAULT_MAX_SERIES_ROWS = 20_000
 _PIECE_TO_OVERLAP = 32
 
 
+def max_series_rows(spark: SparkSession) -> int:
+    """How long a series may be and still pass through one task."""
+    return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(DEFAULT_MAX_SERIES_ROWS)))
+
+
 @dataclass(frozen=True, eq=False)
 class Running:
     """A running aggregate of ``value``, up to and including each row or only ``before`` it.
@@ -50,8 +55,7 @@ class Series:
 
     def fitted_to(self, rows: DataFrame) -> "Series":
         """Cut only the groups that a count shows to be long in ``rows``."""
-        conf = rows.sparkSession.conf
-        limit = int(conf.get(MAX_SERIES_ROWS_SETTING, str(DEFAULT_MAX_SERIES_ROWS)))
+        limit = max_series_rows(rows.sparkSession)
         return replace(self, is_long=in_large_group(rows, self.keys, limit))
 
     def ordered_by(self, *order: str, block: Column | None = None) -> "Series":

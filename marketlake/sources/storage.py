@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def move(spark: SparkSession, source: str, path: str) -> None:
-    """Put a newly written file at ``path``, overwriting an earlier version of that file."""
-    (system, origin), (_, target) = _resolve(spark, source), _resolve(spark, path)
-    system.mkdirs(target.getParent())
-    if not system.exists(target) and system.rename(origin, target):
-        return
-    # Most file systems do not rename onto an existing file, so it is written over instead.
-    copy_and_close = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-    copy_and_close(system.open(origin), system.create(target, True), 2**16, True)
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted matches of ``pattern``, relative to ``folder``. Meant for folders, not data."""
     depth = pattern.count("/") + 1
@@ -110,28 +100,39 @@ class RecordLog:
 
     def append(self, record: dict) -> None:
         """Add a record. It appears whole or not at all."""
-        number = len(self._names()) + 1
+        number = self._count() + 1
         draft_path = f"{self._folder}/{uuid.uuid4().hex}.draft"
         write_bytes(self._spark, draft_path, json.dumps(record, indent=1).encode())
         system, draft = _resolve(self._spark, draft_path)
-        _, final = _resolve(self._spark, f"{self._folder}/{number:010d}.json")
+        _, final = _resolve(self._spark, self._path(number))
         if not system.rename(draft, final):
             raise IncompleteOutput(f"could not write record {number} in {self._folder}")
 
     def all(self) -> list[dict]:
         """Every record, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number + 1) for number in range(self._count())]
 
     def last(self) -> dict | None:
         """The newest record, if there is one."""
-        names = self._names()
-        return self._read(names[-1]) if names else None
+        count = self._count()
+        return self._read(count) if count else None
+
+    def _count(self) -> int:
+        """Found by bisection, since a stream's log grows too long to list for every batch."""
+
+        def is_absent(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_absent)
 
-    def _names(self) -> list[str]:
-        return glob(self._spark, self._folder, "*.json")
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
-    def _read(self, name: str) -> dict:
-        system, target = _resolve(self._spark, f"{self._folder}/{name}")
+    def _read(self, number: int) -> dict:
+        system, target = _resolve(self._spark, self._path(number))
         stream = system.open(target)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -14,6 +14,8 @@ from marketlake.plans.graphs import connected_components, follow_chains
 from marketlake.plans.joins import asof_join, fan_out_join
 from marketlake.plans.series import MAX_SERIES_ROWS_SETTING, Running, Series
 from marketlake.session import settings
+from marketlake.sources import steps
+from marketlake.sources.storage import RecordLog
 from tests.support import assert_rows, at, table
 
 
@@ -116,6 +118,14 @@ def test_fan_out_join_spreads_a_busy_key_and_keeps_every_pair(spark):
     assert sum(key == "busy" for key, _ in tasks) > 1
 
 
+def test_fan_out_join_spreads_any_number_of_busy_keys(spark):
+    left = spark.range(1500 * 60).selectExpr("id % 1500 AS key", "id AS a")
+    joined = fan_out_join(left, spark.range(1500).toDF("key"), ["key"], "a", rows_per_lane=5)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert joined.count() == left.count()
+    assert tasks.where("count > 1").count() == 1500
+
+
 def test_chains_end_or_loop(spark):
     links = [(step, step + 1) for step in range(37)]
     links += [(100, 101), (101, 102), (102, 100), (103, 100)]
@@ -137,9 +147,33 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 
 
 def test_metadata_is_never_cut_short(spark):
-    assert len(collect_metadata(spark.range(3), "numbers", limit=3)) == 3
-    with pytest.raises(TooLarge):
-        collect_metadata(spark.range(4), "numbers", limit=3)
+    with settings(spark, {bounds.MAX_METADATA_ROWS_SETTING: "3"}):
+        assert len(collect_metadata(spark.range(3), "numbers")) == 3
+        with pytest.raises(TooLarge, match=bounds.MAX_METADATA_ROWS_SETTING):
+            collect_metadata(spark.range(4), "numbers")
+
+
+def test_a_table_is_broadcast_only_while_it_measures_small(spark):
+    rows = spark.range(10)
+    assert bounds.broadcast_if_small(rows) is not rows
+    assert bounds.broadcast_if_small(rows, F.lit(2**30)) is rows
+
+
+def test_a_step_table_keeps_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "FOLDERS_PER_MERGE", 3)
+    numbers = steps.StepTable(spark, str(tmp_path), "id bigint", "id")
+    for step in (1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10):
+        numbers.append(step, spark.range(step, step + 1, numPartitions=1))
+        assert_rows(numbers.read(step), zip(range(1, step + 1)))
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_record_log_finds_its_end_without_listing(spark, tmp_path):
+    log = RecordLog(spark, str(tmp_path))
+    for number in range(10):
+        assert log.last() == ({"n": number - 1} if number else None)
+        log.append({"n": number})
+    assert log.all() == [{"n": number} for number in range(10)]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, monkeypatch):
