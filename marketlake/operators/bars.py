@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.intervals import bucket_start, checked_intervals
 from marketlake.functions.numbers import finite_or_null
-from marketlake.functions.times import day_of, object_key, year_and_month
+from marketlake.functions.times import day_of, object_key, to_micros, year_and_month
 from marketlake.plans.series import Series
 from marketlake.schemas import VALUES
 
@@ -27,7 +27,9 @@ def current_bars(bars: DataFrame) -> DataFrame:
 
 
 def current_daily_bars(bars: DataFrame) -> DataFrame:
-    """One bar per symbol and ``day``: the one loaded last, whatever its time of day."""
+    """One bar per symbol and ``day``: the one loaded last, or without ``bar_id`` the latest."""
+    if "bar_id" not in bars.columns:
+        bars = bars.withColumn("bar_id", to_micros("datetime"))
     return bars.groupBy("symbol", day_of("datetime").alias("day")).agg(*last_loaded())
 
 
@@ -36,7 +38,9 @@ def last_loaded() -> list[Column]:
 
     One ``max_by`` per value keeps the state fixed in size, so Spark hashes instead of sorting.
     """
-    return [F.max_by(name, "bar_id").alias(name) for name in VALUES]
+    # max_by passes over a row whose order is null, which would leave its bar without prices.
+    order = F.coalesce("bar_id", F.lit(-(2**63)))
+    return [F.max_by(name, order).alias(name) for name in VALUES]
 
 
 def null_non_finite(bars: DataFrame) -> DataFrame:

@@ -41,3 +41,9 @@ TABLES = {
     "futures_contracts": "symbol string, root string, expiry date",
     "watchlist": "subscriber_id bigint, symbol string",
 }
+
+# What a table may leave out: bars that were loaded once need no id, and requests have defaults.
+OPTIONAL_COLUMNS = {
+    "bars": ("bar_id",),
+    "requests": ("exchange", "interval_code", "n_bars", "fut_contract", "extended_session"),
+}

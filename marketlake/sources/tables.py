@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.errors import InvalidInput
 from marketlake.plans.bounds import task_count
-from marketlake.schemas import TABLES
+from marketlake.schemas import OPTIONAL_COLUMNS, TABLES
 from marketlake.sources import storage
 
 # Recovery tells a finished write by its _SUCCESS file, which a cluster may have turned off.
@@ -16,13 +17,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet data at ``path``, with the declared schema of an input ``table``."""
-    return spark.read.schema(TABLES[table]).parquet(storage.literal(path))
+    """Any Parquet data as an input ``table``, after a look at the columns that it really has.
+
+    An optional column that is absent is left out. Any other is an error, not a column of nulls.
+    """
+    if not storage.exists(spark, path):
+        raise InvalidInput(f"there is no table of {table} at {path}")
+    present = {name.lower() for name in spark.read.parquet(storage.literal(path)).columns}
+    rows = spark.read.schema(TABLES[table]).parquet(storage.literal(path))
+    absent = set(rows.columns) - present
+    if needed := absent.difference(OPTIONAL_COLUMNS.get(table, ())):
+        raise InvalidInput(f"the {table} at {path} lack the columns {sorted(needed)}")
+    return rows.drop(*absent)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table from a data folder."""
-    return read_parquet(spark, table_path(folder, name), name)
+    """An input table from a data folder, whose tables have the declared schemas."""
+    return spark.read.schema(TABLES[name]).parquet(storage.literal(table_path(folder, name)))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
