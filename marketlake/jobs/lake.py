@@ -12,7 +12,7 @@ from marketlake.functions.times import time_literal
 from marketlake.operators import master
 from marketlake.operators.lake import explode_lines, lake_file_audit, scanned_bars, winning_bars
 from marketlake.plans.workspace import cached
-from marketlake.sources import lake_files
+from marketlake.sources.lake_files import ALL_MONTHS, Lake, is_data_file
 from marketlake.sources.partitioned import PartitionedTable, monthly_table
 from marketlake.sources.tables import write_table
 
@@ -30,28 +30,30 @@ class CompactionReport:
 
 
 def lake_scan(
-    spark: SparkSession, lake: str, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    lake: Lake | str,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """All roots under ``lake`` as one table of bars, whatever their headers and folder layout.
+    """A root, or all roots in a folder, as one table of bars, whatever their headers and layout.
 
     With a range, which includes ``start`` and excludes ``end``, only its months' files are opened.
     """
-    month = F.col("year") * 12 + F.col("month")
-    months, in_range = F.lit(True), F.lit(True)
+    (first, last), in_range = ALL_MONTHS, F.lit(True)
     if start is not None:
-        months &= month >= start.year * 12 + start.month
+        first = start.timetuple()[:2]
         in_range &= F.col("datetime") >= time_literal(start)
     if end is not None:
-        last = end - timedelta(microseconds=1)
-        months &= month <= last.year * 12 + last.month
+        last = (end - timedelta(microseconds=1)).timetuple()[:2]
         in_range &= F.col("datetime") < time_literal(end)
-    return scanned_bars(lake_files.read_pages(spark, lake, months)).where(in_range)
+    return scanned_bars(Lake.at(spark, lake).pages((first, last))).where(in_range)
 
 
-def audit_lake(spark: SparkSession, lake: str) -> DataFrame:
+def audit_lake(spark: SparkSession, lake: Lake | str) -> DataFrame:
     """Check every object under ``lake`` for its name, header, lines, month and time order."""
-    objects = lake_files.list_objects(spark, lake).withColumn("is_data", lake_files.is_data_file())
-    return lake_file_audit(objects, lake_files.read_pages(spark, lake))
+    lake = Lake.at(spark, lake)
+    objects = lake.objects()
+    return lake_file_audit(objects.withColumn("is_data", is_data_file()), lake.read(objects))
 
 
 def compact_lake(pages: DataFrame, output: str) -> CompactionReport:

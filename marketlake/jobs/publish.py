@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,18 +18,17 @@ from marketlake.functions.symbols import file_prefix
 from marketlake.functions.times import object_key
 from marketlake.operators import master
 from marketlake.operators.bars import DEFAULT_PREFIX
-from marketlake.plans.bounds import collect_metadata
+from marketlake.plans.bounds import collect_metadata, task_count
 from marketlake.plans.latest import latest_per_key
+from marketlake.plans.workspace import cached
 from marketlake.schemas import BAR, BAR_COLUMNS, BAR_TEXT
 from marketlake.sources import csv_format, storage, task_files
-from marketlake.sources.lake_files import pack_small_files
 from marketlake.sources.partitioned import Format, PartitionedTable, monthly_table
 from marketlake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_RUN = "latest"
-MAX_RUNS = 10_000
 
 Mode = Literal["replace", "merge"]
 
@@ -74,12 +73,13 @@ def monthly_publish(
     With ``strict``, a line without a valid time fails the run before anything is written.
     """
     rows = monthly_rows(lines)
-    if strict:
-        master.fail_on_rejected(lines)
-    rejected = quarantine(lines, root, run)
     lake = monthly_table(lines.sparkSession, root, rows.schema, format)
-    lake.replace(rows)
-    return _report(lake, lake.count_by_partition(rows), rejected, prefix, run)
+    with cached(lines):
+        if strict:
+            master.fail_on_rejected(lines)
+        rejected = quarantine(lines, root, run)
+        lake.replace(rows)
+        return _report(lake, lake.count_by_partition(rows), rejected, prefix, run)
 
 
 def monthly_merge(
@@ -106,7 +106,7 @@ def monthly_merge(
 
 def run_numbers(lines: DataFrame) -> list[int]:
     """The download runs that the lines come from, oldest first."""
-    runs = collect_metadata(lines.select("run_no").distinct(), "runs", MAX_RUNS)
+    runs = collect_metadata(lines.select("run_no").distinct(), "runs")
     return sorted(row.run_no for row in runs)
 
 
@@ -136,18 +136,34 @@ def publish_named_files(
     master. Returns the quarantined lines.
     """
     rejected = quarantine(lines, root, run, need_symbol=True)
-    ordered = (
-        master.publishable(lines.select(*BAR_COLUMNS), need_symbol=True)
-        .withColumn("name", object_key(prefix or file_prefix("symbol")))
-        .repartition("name")
-        .sortWithinPartitions("name", "datetime", "symbol")
-    )
-    pieces = csv_format.to_text(ordered).select(
-        "name",
-        F.lit(",".join(BAR_COLUMNS) + "\n").alias("header"),
-        F.concat(F.to_csv(F.struct(*BAR_COLUMNS), csv_format.DIALECT), F.lit("\n")).alias("text"),
-    )
-    task_files.write_files(pieces, root)
+    rows = master.publishable(lines.select(*BAR_COLUMNS), need_symbol=True)
+    _write_named_files(rows, prefix or file_prefix("symbol"), root)
+    return rejected
+
+
+def publish_year_folders(
+    lines: DataFrame,
+    root: str,
+    *,
+    prefix: str = DEFAULT_PREFIX,
+    rows_per_file: int = csv_format.MAX_ROWS_PER_FILE,
+) -> DataFrame:
+    """Publish every line with a valid time to a new root, as ``YYYY/PREFIX-N_YYYY_MM.csv``.
+
+    A month is dealt evenly to as many files as its size calls for, whatever its symbols. The number
+    of files changes with the data, so the root must hold none yet. Returns the quarantined lines.
+    """
+    if storage.glob(lines.sparkSession, root, "[0-9][0-9][0-9][0-9]"):
+        raise InvalidInput(f"{root} has year folders already; choose a new root")
+    with cached(lines):
+        rejected = quarantine(lines, root, DEFAULT_RUN)
+        rows = master.publishable(lines.select(*BAR_COLUMNS))
+        n_files = F.ceil(F.count("*") / rows_per_file).alias("n_files")
+        # Years have four digits, so there are fewer than 120,000 months to broadcast.
+        months = F.broadcast(rows.groupBy("year", "month").agg(n_files))
+        number = F.pmod(F.xxhash64(*BAR_COLUMNS), F.col("n_files"))
+        numbered = F.format_string("%s-%d", F.lit(prefix), number)
+        _write_named_files(rows.join(months, ["year", "month"]), numbered, root)
     return rejected
 
 
@@ -161,7 +177,8 @@ def describe_named_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("datetime").try_cast("timestamp_ntz"),
             F.monotonically_increasing_id().alias("line"),
         )
-        .transform(pack_small_files)
+        # Spark alone gives a task only a few dozen files, however small they are.
+        .coalesce(2 * task_count(spark))
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_rows"),
@@ -183,6 +200,20 @@ def validate_master(lines: DataFrame, reports: str, strict: bool = False) -> Dat
     return faults
 
 
+def _write_named_files(rows: DataFrame, prefix: Column | str, root: str) -> None:
+    ordered = (
+        rows.withColumn("name", object_key(prefix))
+        .repartition("name")
+        .sortWithinPartitions("name", "datetime", "symbol")
+    )
+    pieces = csv_format.to_text(ordered).select(
+        "name",
+        F.lit(",".join(BAR_COLUMNS) + "\n").alias("header"),
+        F.concat(F.to_csv(F.struct(*BAR_COLUMNS), csv_format.DIALECT), F.lit("\n")).alias("text"),
+    )
+    task_files.write_files(pieces, root)
+
+
 def _report(
     lake: PartitionedTable, counts: dict, rejected: DataFrame, prefix: str, run: str
 ) -> PublishReport:

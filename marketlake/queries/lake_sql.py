@@ -3,6 +3,7 @@
 from marketlake.queries.common_sql import (
     CURRENT_BARS,
     DECIMAL,
+    MASTER_LINES,
     VALUES,
     each_value,
     finite,
@@ -145,3 +146,9 @@ SELECT table_name, column_name,
     count(content) AS n_values, count(DISTINCT content) AS n_distinct,
     list(amount ORDER BY amount) FILTER (amount IS NOT NULL) AS numbers
 FROM (SELECT *, {number("content")} AS amount FROM cells) c GROUP BY table_name, column_name"""
+
+LAKE_ROOT_CATALOG = f"""WITH {MASTER_LINES}
+SELECT 'px_lake' AS table_name, year, month, count(*) AS n_rows,
+    count(DISTINCT symbol) AS n_symbols, min(datetime) AS first_datetime,
+    max(datetime) AS last_datetime, coalesce(sum({finite("volume")}), 0) AS total_volume
+FROM valid_lines GROUP BY year, month"""

@@ -13,16 +13,18 @@ from marketlake.schemas import BAR, BAR_COLUMNS
 from marketlake.sources import csv_format, storage
 
 
-def bars_csv_scan(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def bars_csv_scan(
+    spark: SparkSession, path: str, numbered: bool = False, single_line: bool = False
+) -> DataFrame:
     """The master's lines as text, under the names in its header, extra columns included.
 
-    With ``numbered``, a ``row_id`` that sorts in the order of the lines is added.
+    With ``numbered``, a ``row_id`` that sorts in the order of the lines is added. A file and a folder
+    are read by the same rule, under which a quoted field may span lines and so one task reads each
+    file. ``single_line`` promises that no field does, which lets tasks share a very large file.
     """
     if not storage.exists(spark, path):
         raise InvalidInput(f"there is no master at {path}")
-    # A single file may be of any size and must be split among tasks, which needs one row per line.
-    may_span_lines = not storage.is_file(spark, path)
-    lines = csv_format.reader(spark).option("multiLine", may_span_lines).load(storage.literal(path))
+    lines = csv_format.reader(spark).load(storage.literal(path), multiLine=not single_line)
     if "datetime" not in lines.columns:
         raise InvalidInput(f"the master at {path} has no datetime column, only {lines.columns}")
     if not numbered:

@@ -1,15 +1,16 @@
 """File work that Spark's own readers and writers cannot do, carried out inside tasks.
 
-Spark picks the names of the files it writes and passes over empty files when it reads. Renaming or
-listing from the application would take one call per file in a single process, so tasks do both,
-through PyArrow. Only on a file system that PyArrow cannot open does the application do it instead.
+Spark picks the names of the files it writes, passes over empty files, keeps a folder's whole listing
+in one process and cannot take the files to read from a table. Tasks do these things through PyArrow
+instead. Where PyArrow cannot open the storage, the job fails and says why.
 """
 
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,14 +18,25 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketlake.errors import InvalidInput
-from marketlake.plans.bounds import metadata_frame
+from marketlake.plans.bounds import metadata_frame, task_count
 from marketlake.sources import storage
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A quoted field of up to this many characters may hold line breaks.
+MAX_SPANNING_FIELD = 1024
+
+_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_OPEN = 2**15
+_BYTES_PER_BATCH = 8 * 2**20
+_READ_AHEAD = 2**16
+_QUOTE_REACH = 4 * MAX_SPANNING_FIELD + 2
+_OPEN_QUOTE = re.compile(rb'(?<![^,\n])"(?:[^"]|"")*+\Z')
+
 
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write one file per ``name`` under ``folder``: its ``header``, then all its ``text`` in order.
@@ -33,10 +45,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     draft and then moved into place, so a task that is lost or retried leaves no half-written file.
     """
     storage.make_folder(pieces.sparkSession, folder)
-    uri = storage.uri(pieces.sparkSession, folder)
-    if not _can_open(uri):
-        _write_and_rename(pieces, folder)
-        return
+    uri = reachable_uri(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(uri)
@@ -55,63 +64,116 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` of every visible file under ``folder``, even of empty ones.
+def list_files(
+    spark: SparkSession,
+    folder: str,
+    holds_files: Callable[[str], bool] = lambda path: True,
+    is_wanted: Callable[[str], bool] = lambda path: True,
+) -> DataFrame:
+    """The relative ``path``, ``size`` and ``written_at`` of every visible file under ``folder``.
 
-    The top two levels are listed here, and each folder on the second by a task.
+    Tasks list each folder of which ``holds_files`` is true, with all below it; only the folders
+    above those are walked here. A folder that is not wanted is never listed.
     """
-    if not storage.exists(spark, folder):
-        raise InvalidInput(f"there is no folder at {folder}")
-    uri = storage.uri(spark, folder)
-    if not _can_open(uri):
-        return _list_through_spark(spark, folder)
-
+    uri = reachable_uri(spark, folder)
     system, base = open_folder(uri)
-    starts = []
-    for top in _visible(system.get_file_info(fs.FileSelector(base)), base):
-        below = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path))
-        starts += [(entry.path, entry.is_file) for entry in _visible(below, base)]
+
+    def starts(path: str) -> Iterator[tuple[str, bool]]:
+        yield path, holds_files(path)
+        if not holds_files(path):
+            for entry in _visible(system, base, path, recursive=False):
+                below = entry.path.removeprefix(f"{base}/")
+                if entry.type == fs.FileType.Directory and is_wanted(below):
+                    yield from starts(below)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(uri)
         for start in (row for batch in batches for row in batch.to_pylist()):
-            path = start["path"]
-            selection = [path] if start["is_file"] else fs.FileSelector(path, recursive=True)
-            files = [it for it in _visible(system.get_file_info(selection), base) if it.is_file]
-            paths = [it.path.removeprefix(f"{base}/") for it in files]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    folders = metadata_frame(spark, starts, "path string, is_file boolean")
-    return folders.mapInArrow(walk, "path string")
-
-
-def _write_and_rename(pieces: DataFrame, folder: str) -> None:
-    """Let Spark write each file, always ending in a line break, and then move it to its name."""
-    spark = pieces.sparkSession
-    key = F.sha2("name", 256).alias("key")
-    headers = pieces.where("header != ''").select(key, "header", F.lit(-1)).distinct()
-    staging = storage.OwnFolder(spark, f"{folder}/_staging")
-    (
-        pieces.select(key, "text", F.monotonically_increasing_id().alias("position"))
-        .union(headers)
-        .repartition("key")
-        .sortWithinPartitions("key", "position")
-        .select("key", F.regexp_replace("text", r"\n\z", "").alias("text"))
-        .write.partitionBy("key")
-        .option("maxRecordsPerFile", 0)
-        .text(staging.path)
-    )
-    for row in pieces.select("name", key).distinct().toLocalIterator():
-        (part,) = storage.glob(spark, staging.path, f"key={row.key}/part-*")
-        storage.move(spark, f"{staging.path}/{part}", _inside(folder, row.name))
-    staging.discard()
-
-
-def _list_through_spark(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.load(storage.literal(folder), "binaryFile", recursiveFileLookup=True)
-    base = unquote(urlsplit(storage.uri(spark, folder)).path)
-    paths = (unquote(urlsplit(uri).path).removeprefix(f"{base}/") for uri in files.inputFiles())
-    return metadata_frame(spark, zip(paths), "path string")
+            files = [it for it in _visible(system, base, **start) if it.is_file]
+            columns = {
+                "path": pa.array([it.path.removeprefix(f"{base}/") for it in files], pa.string()),
+                "size": pa.array([it.size for it in files], pa.int64()),
+                "written_at": pa.array([it.mtime_ns // 1000 for it in files], pa.timestamp("us")),
+            }
+            yield pa.record_batch(columns)
+
+    folders = metadata_frame(spark, starts(""), "path string, recursive boolean")
+    return folders.mapInArrow(walk, "path string, size bigint, written_at timestamp_ntz")
+
+
+def read_blocks(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    """Read the CSV files that a stored listing names in ``file``, with their ``size``.
+
+    Each row is repeated for every ``block`` of its file and gets a ``body``: the file's first line
+    that is not empty, then the whole lines that start in the block. So a block reads just like a
+    small file, and a large file is shared among tasks, whose number follows the bytes to read.
+    """
+    spark = files.sparkSession
+    uri = reachable_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_folder(uri)
+        for batch in batches:
+            bodies, n_bytes = [], 0
+            for end, row in enumerate(batch.select(["file", "block"]).to_pylist(), start=1):
+                with system.open_input_file(_inside(base, row["file"])) as file:
+                    bodies.append(_block(file, row["block"] * block_bytes, block_bytes))
+                n_bytes += len(bodies[-1])
+                if n_bytes > _BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies))
+                    bodies, n_bytes = [], 0
+
+    (cost,) = files.agg(F.sum(F.col("size") + _BYTES_PER_OPEN)).first()
+    n_tasks = max((cost or 0) // _BYTES_PER_TASK, task_count(spark) if cost else 1)
+    last = F.expr(f"greatest(size - 1, 0) div {block_bytes}")
+    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), last)))
+    schema = StructType([*blocks.schema, StructField("body", BinaryType())])
+    bodies = blocks.repartition(n_tasks, "file", "block").mapInArrow(read, schema)
+    return bodies.withColumn("body", F.col("body").cast("string"))
+
+
+def reachable_uri(spark: SparkSession, folder: str) -> str:
+    """The URI of an existing folder, once it is certain that PyArrow can open it."""
+    if not storage.exists(spark, folder):
+        raise InvalidInput(f"there is no folder at {folder}")
+    uri = storage.uri(spark, folder)
+    try:
+        system, base = open_folder(uri)
+        if system.get_file_info(base).type != fs.FileType.Directory:
+            raise NotADirectoryError(base)
+    except (OSError, pa.ArrowException) as error:
+        raise InvalidInput(f"this job needs PyArrow to open {uri}, which failed: {error}") from error
+    return uri
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's client for a folder's URI, and the folder's path on it."""
+    parts = urlsplit(uri)
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(parts.scheme, parts.scheme)
+    return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
+
+
+def _block(file: pa.NativeFile, offset: int, length: int) -> bytes:
+    start, end = _line_start(file, offset), _line_start(file, offset + length)
+    header, at = b"", 0
+    while at < start and header in (b"", b"\n", b"\r\n"):
+        header = file.read_at(_line_start(file, at + 1) - at, at)
+        at += len(header)
+    return header + file.read_at(end - start, start)
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """The first start of a line from ``offset`` on that cannot lie inside a quoted field."""
+    while 0 < offset < file.size():
+        low = max(offset - 1 - _QUOTE_REACH, 0)
+        near = file.read_at(offset - 1 + _READ_AHEAD - low, low)
+        at = near.find(b"\n", offset - 1 - low)
+        while at >= 0 and _OPEN_QUOTE.search(near[max(at - _QUOTE_REACH, 0) : at]):
+            at = near.find(b"\n", at + 1)
+        if at >= 0:
+            return low + at + 1
+        offset += _READ_AHEAD
+    return min(offset, file.size())
 
 
 def _inside(folder: str, name: str) -> str:
@@ -131,22 +193,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:
             start = end
 
 
-def _visible(entries: list[fs.FileInfo], base: str) -> list[fs.FileInfo]:
+def _visible(system: fs.FileSystem, base: str, path: str, recursive: bool) -> list[fs.FileInfo]:
     """Leave out what Spark also treats as bookkeeping: names that start with ``_`` or ``.``."""
+    entries = system.get_file_info(fs.FileSelector(f"{base}/{path}".rstrip("/"), False, recursive))
     return [it for it in entries if not any(mark in it.path[len(base) :] for mark in ("/_", "/."))]
-
-
-def _can_open(uri: str) -> bool:
-    """Whether PyArrow has a client for the file system, and the right to see the folder."""
-    try:
-        system, base = open_folder(uri)
-        return system.get_file_info(base).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's client for a folder's URI, and the folder's path on it."""
-    parts = urlsplit(uri)
-    scheme = {"s3a": "s3", "s3n": "s3"}.get(parts.scheme, parts.scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")

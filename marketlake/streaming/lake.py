@@ -7,45 +7,74 @@ from pyspark.sql.types import StructType
 
 from marketlake.catalog.crawler import aligned_lines, kinds_by_root
 from marketlake.catalog.database import LakeDatabase
-from marketlake.catalog.entries import PartitionEntry, TableEntry, sql_name
-from marketlake.catalog.profile import column_kinds
+from marketlake.catalog.entries import PartitionEntry, TableEntry
+from marketlake.catalog.profile import column_kinds, page_kinds
 from marketlake.jobs.publish import quarantine
 from marketlake.operators import master
 from marketlake.plans.bounds import collect_metadata
 from marketlake.plans.latest import latest_per_key
 from marketlake.plans.workspace import cached
-from marketlake.schemas import BAR
-from marketlake.sources import csv_format, task_files
-from marketlake.sources.lake_files import snapshot_pages
+from marketlake.schemas import BAR_TEXT
+from marketlake.sources import csv_format, storage, task_files
+from marketlake.sources.lake_files import Lake, snapshot_pages
 from marketlake.sources.partitioned import PartitionedTable, monthly_table
 from marketlake.streaming.runner import start_batches
 
-_MERGED_LINES = f"year int, month int, {BAR}, run_no int, row_id bigint"
+_LINE_ORDER = "year int, month int, datetime timestamp_ntz, symbol string, run_no int, row_id bigint"
 _ARRIVALS = (
-    "path string, root string, month int, header string, n_rows int, written_at timestamp_ntz, "
+    "path string, root string, month int, header string, n_rows bigint, written_at timestamp_ntz, "
     "year int"
 )
 
 
-def merged_lake(spark: SparkSession, root: str) -> PartitionedTable:
-    """A monthly CSV lake whose rows end with the run and line that they came from."""
-    return monthly_table(spark, root, StructType.fromDDL(_MERGED_LINES))
+def watch_master_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the master CSV files that land under ``folder``, as a stream.
+
+    A file's run is the number of the ``run_no=N`` folder that it lies in, or else 0. Within a run,
+    lines are ordered by the time at which their file was written.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    lines = spark.readStream.schema(BAR_TEXT).options(**csv_format.READ_OPTIONS, **limit)
+    lines = lines.options(enforceSchema=False, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    run = F.regexp_extract("_metadata.file_path", "/run_no=([0-9]+)/", 1).try_cast("int")
+    return lines.csv(storage.literal(folder)).select(
+        F.unix_micros("_metadata.file_modification_time").alias("row_id"),
+        F.coalesce(run, F.lit(0)).alias("run_no"),
+        "*",
+    )
+
+
+def line_order(lake: PartitionedTable) -> PartitionedTable:
+    """The run and line that each merged bar came from, kept beside the lake's own files."""
+    schema = StructType.fromDDL(_LINE_ORDER)
+    return monthly_table(lake.spark, f"{lake.path}/_line_order/rows", schema, "parquet")
 
 
 def start_lake_merge(
     lines: DataFrame, lake: PartitionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge master lines into the months that they touch.
+    """Merge master lines into the months that they touch, of a new lake or a published one.
 
-    A stored row gives way only to a later run or line, so arrival order and replays do not matter.
+    A merged bar gives way only to a later run or line, so arrival order and replays do not matter.
+    A bar that was published otherwise gives way to any line.
     """
-
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(new.unionByName(stored), master.BAR_KEY, master.LINE_ORDER)
+    order, key = line_order(lake), list(master.BAR_KEY)
+    rank = F.struct(*master.LINE_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(batch, lake.path, f"batch-{batch_id}", need_symbol=True)
-        lake.merge(master.publishable(batch, need_symbol=True), newest)
+        order.recover()
+        in_file_order = batch.withColumn("line", F.monotonically_increasing_id())
+        valid = master.publishable(in_file_order, need_symbol=True)
+        with cached(latest_per_key(valid, key, [*master.LINE_ORDER, "line"])) as newest:
+            stored = order.read(order.count_by_partition(newest)).select(*key, rank.alias("held"))
+            wins = F.isnull("held") | (rank >= F.col("held"))
+            winners = newest.join(stored, key, "left").where(wins)
+            # The order is written last, so a replay after a stop in between finds the same winners.
+            for table in (lake, order):
+                table.upsert(winners.select(table.schema.names), key)
 
     return start_batches(lines, merge, checkpoint, every)
 
@@ -59,13 +88,30 @@ def start_lake_discovery(
     """
 
     def discover(pages: DataFrame, _batch_id: int) -> None:
-        with cached(pages):
-            _register_arrivals(pages, database)
+        _register_arrivals(pages.distinct(), database)
 
     database.restore()
     return start_batches(snapshot_pages(objects), discover, checkpoint, every)
 
 
+def start_folder_discovery(
+    lake: Lake, database: LakeDatabase, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """The same for the files that arrive in a folder, in either layout and of any size.
+
+    Spark's own file stream hides empty files and cannot split a large one, so each trigger has
+    tasks list the folder instead, and reads the files that have not arrived before.
+    """
+
+    def discover(_trigger: DataFrame, _batch_id: int) -> None:
+        arrived = _arrivals(database).read().select("path")
+        _register_arrivals(lake.read(lake.objects().join(arrived, "path", "left_anti")), database)
+
+    database.restore()
+    triggers = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_batches(triggers, discover, checkpoint, every)
+
+
 def partition_statistics(database: LakeDatabase) -> DataFrame:
     """Files, rows, distinct headers and the last arrival of every discovered partition."""
     table_name = F.concat(F.lit(database.prefix), "root")
@@ -74,24 +120,29 @@ def partition_statistics(database: LakeDatabase) -> DataFrame:
 
 
 def _register_arrivals(pages: DataFrame, database: LakeDatabase) -> None:
+    """A file is noted as arrived last of all, so one whose registration was cut short comes again."""
     arrivals = _arrivals(database)
-    files = pages.withColumn("n_rows", F.size("lines")).select(arrivals.schema.names)
-    years = arrivals.append_new(files, ["path"])
-    found = collect_metadata(_statistics(arrivals.read(years)), "months")
-    kinds = kinds_by_root(collect_metadata(column_kinds(pages), "columns"))
-    known = database.entries()
-    for root in sorted({row.root for row in found}):
-        earlier = known.get(root, TableEntry(root))
-        entry = earlier.with_more_columns(kinds.get(root, {}))
-        copy = database.aligned_copy(entry)
-        if root in kinds:
-            task_files.write_files(_aligned_files(pages, entry), copy.path)
-        own = {(row.year, row.month): row for row in found if row.root == root}
-        months = {
-            month: PartitionEntry(copy.folder_of(month), row.n_files, row.n_rows)
-            for month, row in own.items()
-        }
-        database.register(entry.with_more_months(months), earlier)
+    of_file = [name for name in arrivals.schema.names if name != "n_rows"]
+    with cached(pages):
+        files = pages.groupBy(*of_file).agg(F.sum(F.size("lines")).alias("n_rows"))
+        earlier_files = arrivals.read(arrivals.count_by_partition(files))
+        every_file = earlier_files.unionByName(files.join(earlier_files, "path", "left_anti"))
+        found = collect_metadata(_statistics(every_file), "months")
+        kinds = kinds_by_root(collect_metadata(column_kinds(page_kinds(pages)), "columns"))
+        roots = {row.root for row in found}
+        known = database.entries(roots)
+        for root in sorted(roots):
+            entry = known[root].with_more_columns(kinds.get(root, {}))
+            copy = database.aligned_copy(entry)
+            if root in kinds:
+                task_files.write_files(_aligned_files(pages, entry), copy.path)
+            own = {(row.year, row.month): row for row in found if row.root == root}
+            months = {
+                month: PartitionEntry(copy.folder_of(month), row.n_files, row.n_rows)
+                for month, row in own.items()
+            }
+            database.register(entry.with_more_months(months), known[root])
+        arrivals.append_new(files, ["path"])
 
 
 def _arrivals(database: LakeDatabase) -> PartitionedTable:
@@ -109,10 +160,9 @@ def _statistics(arrivals: DataFrame) -> DataFrame:
 
 
 def _aligned_files(pages: DataFrame, entry: TableEntry) -> DataFrame:
-    """One aligned file per arriving file, named after it so that a replay overwrites it."""
-    name = F.format_string("year=%d/month=%d/%s.csv", "year", "month", F.sha2("path", 256))
-    return aligned_lines(pages.distinct().withColumn("name", name), entry).select(
-        "name",
-        F.lit(",".join(map(sql_name, entry.headers)) + "\n").alias("header"),
-        F.concat(F.to_csv("row", csv_format.DIALECT), F.lit("\n")).alias("text"),
-    )
+    """One aligned file per arriving page, named after it so that a replay overwrites it."""
+    name = F.format_string("year=%d/month=%d/%s-%d.csv", "year", "month", F.sha2("path", 256), "page")
+    header = F.struct(*(F.lit(column.name) for column in entry.columns))
+    header, text = (F.concat(F.to_csv(it, csv_format.DIALECT), F.lit("\n")) for it in (header, "row"))
+    lines = aligned_lines(pages.withColumn("name", name), entry)
+    return lines.select("name", header.alias("header"), text.alias("text"))

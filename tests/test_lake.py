@@ -1,25 +1,26 @@
 """Reading a lake from its files. The broken files are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from marketlake.errors import InvalidInput
 from marketlake.jobs.lake import audit_lake, compact_lake, lake_scan
-from marketlake.jobs.publish import monthly_publish, publish_named_files
+from marketlake.jobs.publish import monthly_publish, publish_named_files, publish_year_folders
 from marketlake.operators.lake import explode_lines, lake_file_audit, scanned_bars, winning_bars
 from marketlake.queries import lake as queries
 from marketlake.schemas import BAR, BAR_COLUMNS
-from marketlake.session import settings
 from marketlake.sources import lake_files, task_files
+from marketlake.sources.lake_files import Lake
 from marketlake.sources.tables import read_table
 from tests.support import HEADER, assert_rows, at, file_states, rows_of, table, write_files
 
 
 @pytest.fixture(scope="module")
-def restored(spark, awkward_dir, tmp_path_factory) -> str:
+def restored(spark, awkward_dir, tmp_path_factory) -> Lake:
     lake = str(tmp_path_factory.mktemp("restored") / "my lake [1]")
     objects = lake_files.existing_objects(read_table(spark, awkward_dir, "lake_files"))
-    lake_files.restore_snapshot(objects, lake)
-    return lake
+    return lake_files.restore_snapshot(objects, lake)
 
 
 def test_files_on_disk_are_audited_like_their_snapshot(spark, awkward_dir, restored):
@@ -27,11 +28,10 @@ def test_files_on_disk_are_audited_like_their_snapshot(spark, awkward_dir, resto
 
 
 def test_large_files_are_split_among_tasks_without_changing_any_result(spark, restored):
-    whole = lake_files.read_pages(spark, restored)
+    whole = restored.pages()
     objects = whole.select("path", lake_files.is_data_file().alias("is_data"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        split = lake_files.read_pages(spark, restored, max_page_bytes=150, lines_per_page=3).cache()
-        assert split.count() > 3 * whole.count()
+    split = replace(restored, page_bytes=150).pages().cache()
+    assert split.count() > 3 * whole.count()
     assert_rows(scanned_bars(split), scanned_bars(whole))
     assert_rows(winning_bars(explode_lines(split)), winning_bars(explode_lines(whole)))
     assert_rows(lake_file_audit(objects, split), lake_file_audit(objects, whole))
@@ -47,6 +47,40 @@ def test_scanning_gives_back_what_was_published(spark, tmp_path):
     assert_rows(lake_scan(spark, str(tmp_path)).select(*BAR_COLUMNS), rows)
 
 
+@pytest.mark.parametrize("page_bytes", [1, 7, 10_000])
+def test_one_rule_for_lines_whatever_the_size_of_a_file(spark, tmp_path, page_bytes):
+    files = {
+        "a/2024/mark_2024_01.csv": "\ufeffdatetime,symbol,volume\n2024-01-02,MARK,1\n",
+        "a/2024/return_2024_01.csv": "\r\n\nsymbol,volume\r\nCRLF,2\r\nCR,7\r",
+        "a/2024/quote_2024_01.csv": 'symbol,volume\n"TWO\n""LINES""",3\n"OPEN,4\nLAST,5',
+    }
+    lake = Lake(spark, write_files(tmp_path, files), page_bytes=page_bytes)
+    assert rows_of(lake_scan(spark, lake), "symbol", "volume", "extras") == [
+        ('"OPEN', 4, None),
+        ("CR", None, None),
+        ("CRLF", 2, None),
+        ("LAST", 5, None),
+        ("MARK", 1, "\ufeffdatetime=2024-01-02"),
+        ('TWO\n"LINES"', 3, None),
+    ]
+
+
+@pytest.mark.parametrize("publish", [monthly_publish, publish_year_folders])
+def test_the_folder_that_was_published_to_can_be_scanned(spark, tmp_path, publish):
+    symbols = ['EX:"A",\nB', None, "EX:C"]
+    rows = [(at(f"2021-0{month}-05"), it, 1.0, 2.0, 0.5, 1.5, None) for month in "12" for it in symbols]
+    publish(table(spark, BAR, rows), f"{tmp_path}/equities")
+    scan = lake_scan(spark, f"{tmp_path}/equities")
+    assert_rows(scan.select("root", *BAR_COLUMNS), [("equities", *row) for row in rows])
+
+
+def test_months_outside_a_range_are_not_even_listed(spark, tmp_path):
+    months = [(2023, 12), (2024, 1), (2024, 2), (2025, 1)]
+    write_files(tmp_path, {"a/year=%d/month=%d/part.csv" % month: HEADER for month in months})
+    listed = Lake(spark, str(tmp_path)).objects(((2024, 2), (2024, 12)))
+    assert rows_of(listed, "path") == [("a/year=2024/month=2/part.csv",)]
+
+
 def test_a_range_opens_only_its_months_in_either_layout(spark, tmp_path):
     def body(*days: str) -> str:
         return "\n".join([HEADER, *(f"{day},A,1,1,1,1,1" for day in days)])
@@ -77,7 +111,7 @@ def test_compaction_accounts_for_every_line_and_can_be_repeated(spark, tmp_path)
     lake = write_files(tmp_path / "lake", files)
     before = file_states(lake)
     for _ in range(2):
-        report = compact_lake(lake_files.read_pages(spark, lake), f"{tmp_path}/compact")
+        report = compact_lake(Lake(spark, lake).pages(), f"{tmp_path}/compact")
         assert (report.n_written, report.n_superseded, report.n_quarantined) == (2, 1, 2)
         assert rows_of(report.table.read(), "month", "close") == [(3, 2), (5, 4)]
     assert len(file_states(tmp_path / "compact")) == 2
@@ -86,8 +120,17 @@ def test_compaction_accounts_for_every_line_and_can_be_repeated(spark, tmp_path)
     assert rows_of(quarantined, "path", "line") == list(zip(files, ["soon,A,3", "5,2024-04-01,"]))
 
 
-def test_a_file_system_that_only_hadoop_can_open(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(task_files, "_can_open", lambda uri: False)
+def test_storage_that_tasks_cannot_open_fails_the_job_with_its_reason(spark, tmp_path, monkeypatch):
+    def refuse(uri: str):
+        raise PermissionError("no credentials")
+
+    monkeypatch.setattr(task_files, "open_folder", refuse)
+    with pytest.raises(InvalidInput, match="no credentials"):
+        publish_named_files(table(spark, BAR, [(at("2024-01-01"), "A")]), str(tmp_path))
+    assert not file_states(tmp_path)
+
+
+def test_empty_stray_and_overwritten_files_are_all_seen(spark, tmp_path):
     lake = f"{tmp_path}/my lake"
     objects = [("a/2024/x_2024_01.csv", None, None, ""), ("a/log:1.txt", None, None, "retried")]
     lake_files.restore_snapshot(table(spark, "lake_files", objects), lake)

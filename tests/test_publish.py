@@ -77,6 +77,23 @@ def test_extra_columns_stay_and_bad_dates_are_quarantined_unchanged(master, lake
     ]
 
 
+def test_a_file_and_its_folder_are_read_by_one_rule(spark, tmp_path):
+    write_files(tmp_path, {"master.csv": f'{HEADER}\n2021-01-31,"A\nB",1,1,1,1,1\n'})
+    for path in (tmp_path, tmp_path / "master.csv"):
+        assert rows_of(bars_csv_scan(spark, str(path)), "symbol", "volume") == [("A\nB", "1")]
+
+
+def test_a_large_month_is_dealt_to_several_files_in_its_year_folder(master, lake):
+    lines = master(*(line(f"2021-01-{day}") for day in range(28, 9, -1)), line("soon"))
+    assert publish.publish_year_folders(lines, lake, rows_per_file=10).count() == 1
+    files = lines_by_file(lake)
+    assert sorted(files) == ["2021/px-0_2021_01.csv", "2021/px-1_2021_01.csv"]
+    assert all(header == HEADER and data == sorted(data) for header, *data in files.values())
+    assert sum(map(len, files.values())) == 19 + 2
+    with pytest.raises(InvalidInput, match="new root"):
+        publish.publish_year_folders(lines, lake)
+
+
 def test_nothing_is_written_from_an_unusable_master(spark, master, tmp_path, lake):
     with pytest.raises(InvalidInput, match="no master"):
         bars_csv_scan(spark, f"{tmp_path}/absent.csv")
