@@ -1,12 +1,12 @@
 """Queries that run a streaming job over a stored table until it is used up.
 
-A stored table's files lie in no order of time. Most jobs do not care and take them in batches; the
-two that wait for a timeout take all in one, so that no row counts as late.
+A stored table's files lie in no order of time, and no result depends on how they fall into batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.catalog.database import scratch_database
+from marketlake.jobs.publish import published_bars
 from marketlake.plans.workspace import new_folder
 from marketlake.sources.tables import read_table, table_path
 from marketlake.streaming import lake, trades
@@ -20,7 +20,7 @@ FILES_PER_BATCH = 5000
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's bars, decoded once its reply completes or falls silent for five seconds."""
     assembler = ReplyAssembler(spark, new_folder(spark, "replies"))
-    assembler.start(_at_once(spark, data_dir, "captures")).awaitTermination()
+    assembler.start(_stream(spark, data_dir, "captures")).awaitTermination()
     assembler.close()
     return assembler.bars()
 
@@ -28,19 +28,19 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, whether any message answered it within five seconds."""
     monitor = TimeoutMonitor(spark, new_folder(spark, "timeouts"))
-    requests, captures = (_at_once(spark, data_dir, name) for name in ("requests", "captures"))
-    monitor.end_input()
+    requests, captures = (_stream(spark, data_dir, name) for name in ("requests", "captures"))
     monitor.start(requests, captures).awaitTermination()
+    monitor.close()
     return monitor.verdicts()
 
 
 def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price of every subscribed symbol."""
     folder = new_folder(spark, "quotes")
-    quotes = trades.quote_table(spark, f"{folder}/quotes")
+    quotes = trades.QuoteTable(spark, f"{folder}/quotes")
     ticks, watchlist = _stream(spark, data_dir, "ticks"), read_table(spark, data_dir, "watchlist")
     trades.start_quotes(ticks, watchlist, quotes, f"{folder}/checkpoint").awaitTermination()
-    return quotes.read().drop("bucket")
+    return quotes.read()
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +59,17 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = trades.minute_table(spark, f"{folder}/bars")
     ticks = _stream(spark, data_dir, "ticks")
     trades.start_minute_bars(ticks, archive, bars, f"{folder}/checkpoint").awaitTermination()
-    return bars.read().drop("day")
+    return bars.read().drop(*trades.BY_HOUR)
 
 
 def stream_lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly lake after merging master lines into it as they land."""
     folder = new_folder(spark, "merged-lake")
-    merged = lake.merged_lake(spark, f"{folder}/lake")
+    merged = published_bars(spark, f"{folder}/lake")
     lines = _stream(spark, data_dir, "master_rows")
     lake.start_lake_merge(lines, merged, f"{folder}/checkpoint").awaitTermination()
-    return merged.read().drop("row_id")
+    origins = lake.line_order(merged).read().drop("row_id")
+    return merged.read().join(origins, ["year", "month", "datetime", "symbol"])
 
 
 def stream_lake_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,3 @@ def stream_lake_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table, FILES_PER_BATCH)
-
-
-def _at_once(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), table)

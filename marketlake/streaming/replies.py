@@ -1,12 +1,8 @@
 """Assembling the feed's replies as their messages arrive."""
 
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from marketlake.functions.times import to_micros
 from marketlake.operators.captures import (
@@ -16,87 +12,46 @@ from marketlake.operators.captures import (
     epoch_to_local,
     fill_missing,
 )
-from marketlake.plans.bounds import empty_frame
 from marketlake.plans.joins import lookup_join
-from marketlake.plans.workspace import cached
 from marketlake.schemas import BAR
-from marketlake.sources import storage
-from marketlake.sources.tables import write_table
-from marketlake.streaming.runner import start_batches
-
-# How long the feed may stay silent before a request is given up.
-FEED_TIMEOUT = timedelta(seconds=5)
-DEFAULT_LATENESS = timedelta(minutes=1)
-
-_MICROSECOND = timedelta(microseconds=1)
-_BARS = f"request_id bigint, bar_pos int, {BAR}, completed boolean"
-_ENDED = "request_id bigint, completed boolean"
-_OPEN = "request_id bigint, symbol string, seq bigint, is_marker boolean, block string, at bigint"
+from marketlake.streaming.ledger import MICROSECOND, RequestLedger
 
 
-@dataclass(frozen=True)
-class ReplyAssembler:
-    """Emits each request's bars once: when its reply completes, or falls silent for ``idle``.
+class ReplyAssembler(RequestLedger):
+    """Emits each request's bars once: when its reply completes, or else when it is given up.
 
-    A message may reach the stream up to ``lateness`` after one that was received later, and the
-    result is then the same wherever batches begin and end. With ``None`` messages may come in any
-    order, and all requests stay open until :meth:`close`.
-
-    The state lies in tables under ``folder``: ``open`` holds the messages of unfinished requests
-    and ``ended`` names the finished ones, so that stragglers are dropped however late they come.
-    Unlike a function with state per request, this never sends a whole reply through one task.
-    Each step writes folders of its own and reads only earlier steps', so it can be replayed.
+    A reply is complete as soon as its marker and every earlier message are there, with no silence
+    longer than ``timeout`` between them. Any other stays open, however far the stream moves on,
+    until :meth:`close` or until an optional ``lateness`` has passed after its first silence.
     """
 
-    spark: SparkSession
-    folder: str
-    idle: timedelta = FEED_TIMEOUT
-    lateness: timedelta | None = DEFAULT_LATENESS
+    _ROWS = "request_id long, symbol string, seq long, is_marker boolean, block string, at long"
+    _RESULTS = f"request_id bigint, bar_pos int, {BAR}, completed boolean"
+    _RESULTS_FOLDER = "bars"
 
     def start(self, captures: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of captured messages."""
-        return start_batches(digest(captures), self._on_batch, f"{self.folder}/checkpoint", every)
-
-    def close(self) -> None:
-        """Time out the requests that are still open. Call it once the stream has stopped."""
-        finished = storage.glob(self.spark, f"{self.folder}/ended", "step=*/_SUCCESS")
-        steps = [int(name.removeprefix("step=").partition("/")[0]) for name in finished]
-        # Batch n is step 2n. An odd step is a close, after which nothing is left open.
-        if steps and max(steps) % 2 == 0:
-            messages = self._read(self._open_after(max(steps) // 2), _OPEN)
-            with cached(self._replies(messages)) as replies:
-                self._emit(replies, max(steps) + 1)
+        messages = digest(captures).withColumn("at", to_micros("received_at"))
+        return self._start(messages.drop("received_at"), every)
 
     def bars(self) -> DataFrame:
         """The bars emitted so far; ``completed`` is false for those of a reply that timed out."""
-        return self._read(f"{self.folder}/bars", f"{_BARS}, step bigint").drop("step")
+        return self._results()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.withColumn("at", to_micros("received_at")).drop("received_at")
-        if batch_id > 0:
-            messages = messages.unionByName(self._read(self._open_after(batch_id - 1), _OPEN))
-        with cached(messages):
-            self._advance(messages, batch_id)
+    def _settle(self, rows: DataFrame, horizon: int | None) -> DataFrame:
+        idle, replies = self.timeout // MICROSECOND, self._replies(rows)
+        if horizon is None:
+            return replies.where("completed")
+        # A message that may yet arrive could put a silence even before a reply that is complete.
+        is_final = F.col("completed") & (F.col("first_at") - idle <= horizon)
+        return replies.where(is_final | (F.col("last_at") + idle < horizon))
 
-    def _advance(self, messages: DataFrame, batch_id: int) -> None:
-        """Emit the replies that are settled, and carry the others' messages to the next batch."""
-        step = 2 * batch_id
-        lowest, highest, newest = messages.agg(
-            F.min("request_id"), F.max("request_id"), F.max("at")
-        ).first()
-        ended = self._read(f"{self.folder}/ended", f"{_ENDED}, step bigint").where(
-            (F.col("step") < step) & F.col("request_id").between(lowest, highest)
-        )
-        messages = lookup_join(messages, ended, "request_id", "left_anti")
-
-        with cached(self._replies(messages).where(self._is_settled(newest))) as settled:
-            waiting = lookup_join(messages, settled.select("request_id"), "request_id", "left_anti")
-            write_table(waiting, self._open_after(batch_id))
-            self._emit(settled, step)
+    def _results_of(self, settled: DataFrame) -> DataFrame:
+        return epoch_to_local(fill_missing(block_bars(settled, "completed")))
 
     def _replies(self, messages: DataFrame) -> DataFrame:
         """Each request's reply up to its first silence, as if no further message were to come."""
-        idle = self.idle // _MICROSECOND
+        idle = self.timeout // MICROSECOND
         # No silence fits inside a slot of its own length, so only the edges of slots are sorted.
         next_slot = F.lead("first").over(Window.partitionBy("request_id").orderBy("first"))
         silences = (
@@ -119,25 +74,3 @@ class ReplyAssembler:
             .join(unbroken, "request_id", "left")
             .fillna({"completed": False})
         )
-
-    def _is_settled(self, newest: int | None) -> Column:
-        """Whether no message that may yet arrive can change a reply."""
-        if self.lateness is None or newest is None:
-            return F.lit(False)
-        idle, horizon = self.idle // _MICROSECOND, newest - self.lateness // _MICROSECOND
-        timed_out = F.col("last_at") + idle < horizon
-        return timed_out | (F.col("completed") & (F.col("first_at") - idle <= horizon))
-
-    def _emit(self, replies: DataFrame, step: int) -> None:
-        bars = epoch_to_local(fill_missing(block_bars(replies, "completed")))
-        write_table(bars.select(StructType.fromDDL(_BARS).names), f"{self.folder}/bars/step={step}")
-        write_table(replies.select("request_id", "completed"), f"{self.folder}/ended/step={step}")
-
-    def _open_after(self, batch_id: int) -> str:
-        # Only the last batch is ever replayed, so two folders in turn are enough.
-        return f"{self.folder}/open/{batch_id % 2}"
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        if not storage.exists(self.spark, path):
-            return empty_frame(self.spark, StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).parquet(storage.literal(path))

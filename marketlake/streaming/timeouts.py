@@ -1,92 +1,62 @@
 """Flagging the requests that the feed does not answer in time."""
 
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.times import to_micros
-from marketlake.sources import storage
-from marketlake.streaming.replies import FEED_TIMEOUT
-from marketlake.streaming.runner import start
-
-DEFAULT_LATENESS = timedelta(hours=1)
-
-_MICROSECOND = timedelta(microseconds=1)
-_ANY_LATENESS = timedelta(days=1000 * 365)
-_VERDICTS = "request_id bigint, timed_out boolean, n_messages bigint, first_reply_us bigint"
+from marketlake.plans.joins import lookup_join
+from marketlake.streaming.ledger import MICROSECOND, RequestLedger
 
 
-@dataclass(frozen=True)
-class TimeoutMonitor:
+class TimeoutMonitor(RequestLedger):
     """Writes one verdict per request under ``folder``: did any message come within ``timeout``?
 
-    Either stream may deliver a row up to ``lateness`` after a later one. A verdict is written once
-    both streams have moved that far past the request, or once :meth:`end_input` has been called.
-    With ``None`` rows may come in any order, and all verdicts wait for the end of the input.
+    A timely message may reach the stream at any time, so by default verdicts are written by
+    :meth:`close`, and :meth:`pending` shows them as they stand until then. With a ``lateness``, a
+    verdict is written once both streams have moved that far past its request. A request that is
+    itself late gets its verdict all the same.
     """
 
-    spark: SparkSession
-    folder: str
-    timeout: timedelta = FEED_TIMEOUT
-    lateness: timedelta | None = DEFAULT_LATENESS
+    _ROWS = "request_id bigint, is_request boolean, seq bigint, at bigint"
+    _RESULTS = "request_id bigint, timed_out boolean, n_messages bigint, first_reply_us bigint"
+    _RESULTS_FOLDER = "verdicts"
 
     def start(
         self, requests: DataFrame, captures: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start or resume both streams.
-
-        Windows of twice the timeout slide by the timeout, so the one in whose first half a request
-        falls holds all its timely messages. That takes one stateful step where a join would take
-        three, and a group holds only a few seconds of one request's messages.
-        """
-        timeout = self.timeout // _MICROSECOND
-        asked = self._events(requests, "requested_at", to_micros("requested_at").alias("asked_at"))
-        message = F.struct(to_micros("received_at").alias("at"), "seq")
-        heard = self._events(captures, "received_at", message.alias("message"))
-        window = F.window("time", f"{2 * timeout} microseconds", f"{timeout} microseconds")
-        delays = F.filter(
-            F.transform("messages", lambda it: it.at - F.col("asked_at")),
-            lambda delay: delay.between(0, timeout),
-        )
-        verdicts = (
-            asked.unionByName(heard, allowMissingColumns=True)
-            .groupBy("request_id", window)
-            .agg(F.max("asked_at").alias("asked_at"), F.collect_set("message").alias("messages"))
-            .where(F.col("asked_at") < F.unix_micros("window.start") + timeout)
-            .select(
-                "request_id",
-                (F.size(delays) == 0).alias("timed_out"),
-                F.size(delays).cast("bigint").alias("n_messages"),
-                F.array_min(delays).alias("first_reply_us"),
-            )
-        )
-        writer = verdicts.writeStream.format("parquet").option("path", f"{self.folder}/verdicts")
-        return start(self.spark, writer, f"{self.folder}/checkpoint", every)
-
-    def end_input(self) -> None:
-        """Declare the stream's next batch its last, after which every open request is settled."""
-        end_of_time = F.expr("TIMESTAMP '9000-01-01 00:00:00Z'").alias("time")
-        signal = self.spark.range(1, numPartitions=1).select(end_of_time)
-        signal.write.parquet(self._signals, "append")
+        """Start or resume both streams."""
+        asked = requests.select("request_id", F.lit(True), F.lit(None), to_micros("requested_at"))
+        heard = captures.select("request_id", F.lit(False), "seq", to_micros("received_at"))
+        return self._start(asked.union(heard).toDF("request_id", "is_request", "seq", "at"), every)
 
     def verdicts(self) -> DataFrame:
         """The verdicts written so far."""
-        return self.spark.read.schema(_VERDICTS).parquet(storage.literal(f"{self.folder}/verdicts"))
-
-    @property
-    def _signals(self) -> str:
-        return f"{self.folder}/end_of_input"
-
-    def _events(self, stream: DataFrame, time: str, payload: Column) -> DataFrame:
-        """A stream with its own watermark, which the end-of-input signal can also advance."""
-        storage.make_folder(self.spark, self._signals)
-        signals = self.spark.readStream.schema("time timestamp")
-        lateness = _ANY_LATENESS if self.lateness is None else self.lateness
-        return (
-            stream.select("request_id", F.timestamp_micros(to_micros(time)).alias("time"), payload)
-            .unionByName(signals.parquet(storage.literal(self._signals)), allowMissingColumns=True)
-            .withWatermark("time", f"{lateness // _MICROSECOND} microseconds")
+        return self._results()
+
+    def pending(self) -> DataFrame:
+        """The verdicts that the open requests would get if the input ended now."""
+        return self._verdicts(self._open_rows(), F.lit(True))
+
+    def _clocks(self) -> list[Column]:
+        return [F.when(F.col("is_request") == it, F.col("at")) for it in (True, False)]
+
+    def _settle(self, rows: DataFrame, horizon: int | None) -> DataFrame:
+        return self._verdicts(rows, F.col("at") + self.timeout // MICROSECOND < F.lit(horizon))
+
+    def _verdicts(self, rows: DataFrame, is_due: Column) -> DataFrame:
+        requests = rows.where(F.col("is_request") & is_due)
+        asked = requests.groupBy("request_id").agg(F.max("at").alias("asked_at"))
+        delay = F.col("at") - F.col("asked_at")
+        in_time = delay.between(0, self.timeout // MICROSECOND)
+        timely = (
+            lookup_join(rows.where("NOT is_request"), asked, "request_id", where=in_time)
+            .groupBy("request_id")
+            .agg(F.count_distinct("seq").alias("n"), F.min(delay).alias("first_reply_us"))
+        )
+        return asked.join(timely, "request_id", "left").select(
+            "request_id",
+            F.isnull("n").alias("timed_out"),
+            F.coalesce("n", F.lit(0)).alias("n_messages"),
+            "first_reply_us",
         )

@@ -1,81 +1,84 @@
 """Jobs on the stream of trades: latest quotes, the daily archive and minute bars.
 
 None of them uses a watermark, since a trade counts however late it comes. Repeats are recognised
-against the archive's folder for the trade's day rather than against state that would grow for ever.
+against the archive's folder for the trade's hour rather than against state that would grow for ever.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketlake.functions.numbers import finite_or_zero, is_finite
-from marketlake.functions.times import day_of, floor_minutes
-from marketlake.operators.ticks import minute_bars, trade
-from marketlake.plans.joins import lookup_join
-from marketlake.plans.workspace import cached
+from marketlake.functions.times import day_of
+from marketlake.operators.ticks import minute_bars
+from marketlake.plans.joins import keep_listed
+from marketlake.plans.latest import latest_per_key
 from marketlake.schemas import TABLES, VALUE_FIELDS
 from marketlake.sources.partitioned import Partition, PartitionedTable
+from marketlake.sources.steps import Steps, StepTable
 from marketlake.streaming.runner import start_batches
 
-QUOTE_BUCKETS = 8
+BY_HOUR = ("day", "hour")
+
+_LAST_TRADES = "symbol string, datetime timestamp_ntz, tick_id bigint, price double"
+_MINUTE_BARS = f"symbol string, datetime timestamp_ntz, {VALUE_FIELDS}, n_ticks bigint"
+
+
+@dataclass(frozen=True)
+class QuoteTable:
+    """The last trade of each subscribed symbol. A batch appends only the symbols that it has."""
 
-_QUOTES = "symbol string, lp double, lp_time timestamp_ntz, bucket int"
-_MINUTE_BARS = f"symbol string, datetime timestamp_ntz, {VALUE_FIELDS}, n_ticks bigint, day date"
-_SYMBOL_AND_TIME = ("symbol", "datetime")
+    spark: SparkSession
+    path: str
 
+    def read(self) -> DataFrame:
+        """Each symbol's last price ``lp`` and its time; a late trade displaces no newer one."""
+        trades = _last_trades(self._trades.read(Steps(self.spark, self.path).done))
+        return trades.select("symbol", "price", "datetime").toDF("symbol", "lp", "lp_time")
 
-def quote_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The last price ``lp`` of each subscribed symbol, and its time."""
-    return PartitionedTable(spark, path, StructType.fromDDL(_QUOTES), ("bucket",), ("symbol",))
+    def update(self, trades: DataFrame) -> None:
+        """Take in further trades; doing so twice changes no quote."""
+        steps = Steps(self.spark, self.path)
+        self._trades.append(steps.done + 1, trades, _last_trades)
+        steps.record()
+
+    @property
+    def _trades(self) -> StepTable:
+        return StepTable(self.spark, self.path, _LAST_TRADES, "symbol")
 
 
 def tick_archive(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every trade once, in one folder per ``day``."""
-    schema = StructType.fromDDL(f"{TABLES['ticks']}, day date")
-    return PartitionedTable(spark, path, schema, ("day",), _SYMBOL_AND_TIME)
+    """Every trade once, in a folder per ``day`` and within it per ``hour``."""
+    return _hourly_table(spark, path, TABLES["ticks"])
 
 
 def minute_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One bar per symbol and minute, in one folder per ``day``."""
-    schema = StructType.fromDDL(_MINUTE_BARS)
-    return PartitionedTable(spark, path, schema, ("day",), _SYMBOL_AND_TIME)
+    """One bar per symbol and minute, in a folder per ``day`` and within it per ``hour``."""
+    return _hourly_table(spark, path, _MINUTE_BARS)
 
 
 def start_quotes(
     ticks: DataFrame,
     watchlist: DataFrame,
-    quotes: PartitionedTable,
+    quotes: QuoteTable,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the quotes of the watched symbols current.
+    """Keep the quotes of the watched symbols current; nothing is kept about any other."""
 
-    The state is one trade per symbol, chosen by event time, so a late trade displaces no newer one.
-    """
-    priced = ticks.where(is_finite("price"))
-    last_trades = priced.groupBy("symbol").agg(F.max(trade()).alias("last"))
-    watched = watchlist.select("symbol").distinct()
-
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        rows = changed.select(
-            "symbol",
-            F.col("last.price").alias("lp"),
-            F.col("last.datetime").alias("lp_time"),
-            F.pmod(F.xxhash64("symbol"), F.lit(QUOTE_BUCKETS)).cast("int").alias("bucket"),
-        )
-        with cached(rows):
-            # State is saved only once the whole batch has been read, even if nothing is watched.
-            if rows.count():
-                quotes.upsert(rows.join(watched, "symbol", "left_semi"), ["symbol"])
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        quotes.update(keep_listed(_last_trades(batch), watchlist, "symbol"))
 
-    return start_batches(last_trades, update, checkpoint, every, mode="update")
+    return start_batches(ticks.where(is_finite("price")).drop("size"), update, checkpoint, every)
 
 
 def start_tick_archive(
     ticks: DataFrame, archive: PartitionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each trade to the archive exactly once."""
+    """Append each trade to the archive exactly once, reading only the hours of its batch."""
     return start_batches(ticks, lambda batch, _: _archive(batch, archive), checkpoint, every)
 
 
@@ -86,21 +89,14 @@ def start_minute_bars(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Archive the trades, and rebuild from the archive each minute bar that a batch touches."""
-    bar = F.struct("symbol", floor_minutes("datetime", 1).alias("minute")).alias("bar")
+    """Archive the trades, and rebuild from the archive the bars of each hour that a batch touches.
 
-    def rebuilt(trades: DataFrame) -> DataFrame:
-        return minute_bars(trades, has_copies=False).withColumn("day", day_of("datetime"))
+    A replay rebuilds the same hours, so the bars need no journal and are written once.
+    """
 
     def correct(batch: DataFrame, _batch_id: int) -> None:
-        delivered = _archive(batch, archive)
-        days = archive.read(delivered)
-        if 2 * sum(delivered.values()) >= days.count():
-            # A backfill touches most of its days' bars, so picking them out would not pay.
-            bars.replace(rebuilt(days))
-        else:
-            touched = lookup_join(days.select("*", bar), batch.select(bar).distinct(), "bar")
-            bars.upsert(rebuilt(touched), _SYMBOL_AND_TIME)
+        if hours := _archive(batch, archive):
+            bars.replace(_with_hour(minute_bars(archive.read(hours), has_copies=False)))
 
     return start_batches(ticks, correct, checkpoint, every)
 
@@ -119,6 +115,19 @@ def archive_summary(archive: PartitionedTable) -> DataFrame:
     )
 
 
+def _last_trades(trades: DataFrame) -> DataFrame:
+    return latest_per_key(trades, ["symbol"], ["datetime", "tick_id"])
+
+
+def _hourly_table(spark: SparkSession, path: str, fields: str) -> PartitionedTable:
+    schema = StructType.fromDDL(f"{fields}, day date, hour int")
+    return PartitionedTable(spark, path, schema, BY_HOUR, ("symbol", "datetime"))
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"day": day_of("datetime"), "hour": F.hour("datetime")})
+
+
 def _archive(batch: DataFrame, archive: PartitionedTable) -> dict[Partition, int]:
-    """Archive a batch's new trades, and return how many rows it delivered for each day."""
-    return archive.append_new(batch.withColumn("day", day_of("datetime")), ["tick_id"])
+    """Archive a batch's new trades, and return how many rows it delivered for each hour."""
+    return archive.append_new(_with_hour(batch), ["tick_id"])

@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 
 from marketlake.catalog.database import LakeDatabase
+from marketlake.jobs.publish import published_bars
 from marketlake.queries import streams_sql
+from marketlake.sources import steps
+from marketlake.sources.lake_files import Lake
 from marketlake.sources.tables import read_table
 from marketlake.streaming import lake, trades
 from marketlake.streaming.replies import ReplyAssembler
@@ -22,6 +25,7 @@ from tests.support import (
     connect,
     file_states,
     rows_of,
+    write_files,
     write_parquet,
 )
 
@@ -40,11 +44,10 @@ class Landing:
     def deliver(self, name: str, rows: list) -> None:
         write_parquet(self.folder / name / f"{uuid.uuid4().hex}.parquet", name, rows)
 
-    def shuffled(self, name: str) -> list[list]:
+    def shuffled(self, name: str, n_shares: int = 2) -> list[list]:
         rows = rows_of(read_table(self.spark, self.data_dir, name))
         random.Random(5).shuffle(rows)
-        cut = len(rows) * 2 // 3
-        return [rows[:cut], rows[cut:]]
+        return [rows[share::n_shares] for share in range(n_shares)]
 
     def feed(self, start, **deliveries: list[list]) -> None:
         """Run a new query after each delivery; the first dies before it commits its batch."""
@@ -78,13 +81,21 @@ def roughly_in_order(rows: list[tuple], position: int) -> list[list]:
 
 
 def test_quotes(spark, landing):
-    quotes = trades.quote_table(spark, f"{landing.output}/quotes")
+    quotes = trades.QuoteTable(spark, f"{landing.output}/quotes")
     watchlist = read_table(spark, landing.data_dir, "watchlist")
-    landing.feed(
-        lambda: trades.start_quotes(landing.stream("ticks"), watchlist, quotes, landing.checkpoint),
-        ticks=landing.shuffled("ticks"),
-    )
-    assert_rows(quotes.read().drop("bucket"), landing.expected(streams_sql.STREAM_QUOTES))
+
+    def start():
+        return trades.start_quotes(landing.stream("ticks"), watchlist, quotes, landing.checkpoint)
+
+    landing.feed(start, ticks=landing.shuffled("ticks"))
+    assert_rows(quotes.read(), landing.expected(streams_sql.STREAM_QUOTES))
+
+    before, (symbol,) = file_states(quotes.path), rows_of(quotes.read(), "symbol")[0]
+    landing.deliver("ticks", [(-1, it, at("2030-01-01"), 9.0) for it in (symbol, "UNWATCHED")])
+    start().awaitTermination()
+    added = [f"{quotes.path}/{name}" for name in file_states(quotes.path).keys() - before.keys()]
+    assert before.items() < file_states(quotes.path).items()
+    assert rows_of(spark.read.parquet(*added), "symbol") == [(symbol,)]
 
 
 def test_tick_archive(spark, landing):
@@ -93,7 +104,7 @@ def test_tick_archive(spark, landing):
         lambda: trades.start_tick_archive(landing.stream("ticks"), archive, landing.checkpoint),
         ticks=landing.shuffled("ticks"),
     )
-    assert_rows(archive.read().drop("day"), landing.expected("SELECT DISTINCT * FROM ticks"))
+    assert_rows(archive.read().drop(*trades.BY_HOUR), landing.expected("SELECT DISTINCT * FROM ticks"))
 
 
 def test_minute_bars(spark, landing):
@@ -104,17 +115,30 @@ def test_minute_bars(spark, landing):
         return trades.start_minute_bars(landing.stream("ticks"), archive, bars, landing.checkpoint)
 
     landing.feed(start, ticks=landing.shuffled("ticks"))
-    assert_rows(bars.read().drop("day"), landing.expected(streams_sql.STREAM_MINUTE_BARS))
+    assert_rows(bars.read().drop(*trades.BY_HOUR), landing.expected(streams_sql.STREAM_MINUTE_BARS))
+
+    # A late trade needs only its own hour, so the rest of the archive may as well be unreadable.
+    late = archive.read().first()
+    own, before = f"day={late.day}/hour={late.hour}/", file_states(bars.path)
+    for name in file_states(archive.path):
+        if not name.startswith(own):
+            Path(archive.path, name).write_text("not Parquet")
+    landing.deliver("ticks", [(-1, "LATE", late.datetime, 1.0, 1.0)])
+    start().awaitTermination()
+    rewritten = file_states(bars.path).items() ^ before.items()
+    assert rewritten and all(name.startswith(own) for name, _ in rewritten)
 
 
 def test_lake_merge(spark, landing):
-    merged = lake.merged_lake(spark, f"{landing.output}/lake")
+    merged = published_bars(spark, f"{landing.output}/lake")
 
     def start():
         return lake.start_lake_merge(landing.stream("master_rows"), merged, landing.checkpoint)
 
     landing.feed(start, master_rows=landing.shuffled("master_rows"))
-    assert_rows(merged.read().drop("row_id"), landing.expected(streams_sql.STREAM_LAKE_MERGE))
+    expected = landing.expected(streams_sql.STREAM_LAKE_MERGE)
+    assert_rows(merged.read(), [row[:-1] for row in expected])
+    assert_rows(lake.line_order(merged).read().drop("row_id"), [it[:4] + it[-1:] for it in expected])
     quarantined = rows_of(spark.read.parquet(f"{merged.path}/_quarantine/*"), "row_id")
     assert quarantined and len(quarantined) == len(set(quarantined))
 
@@ -138,6 +162,18 @@ def test_lake_discovery(spark, landing):
     assert rows_of(database.read("Two-2"), "x") == [(1,), (1,), (2,), (2.5,)]
 
 
+def test_a_watched_folder_counts_empty_files_in_both_layouts(spark, tmp_path):
+    database = LakeDatabase(spark, f"test_{uuid.uuid4().hex}", f"{tmp_path}/store")
+    first = {"eq/2024/a_2024_01.csv": "symbol\nA\nB\nC\n", "eq/2024/a_2024_02.csv": ""}
+    second = {"eq/2024/b_2024_01.csv": "", "eq/year=2024/month=3/part-0.csv": "symbol\nD\n"}
+    for files in (first, second):
+        watched = Lake(spark, write_files(tmp_path / "lake", files), page_bytes=9)
+        lake.start_folder_discovery(watched, database, f"{tmp_path}/checkpoint").awaitTermination()
+    counts = rows_of(lake.partition_statistics(database), "month", "n_files", "n_rows")
+    assert counts == [(1, 2, 3), (2, 1, 0), (3, 1, 1)]
+    assert rows_of(database.read("eq"), "symbol") == list(zip("ABCD"))
+
+
 def test_replies_cut_between_batches(spark, landing):
     assembler = ReplyAssembler(spark, landing.output, lateness=timedelta(seconds=3))
     messages = rows_of(read_table(spark, landing.data_dir, "captures"))
@@ -148,11 +184,11 @@ def test_replies_cut_between_batches(spark, landing):
     assert_rows(assembler.bars(), landing.expected(streams_sql.STREAM_BARS))
 
 
-def test_replies_in_no_order_at_all(spark, landing):
-    assembler = ReplyAssembler(spark, landing.output, lateness=None)
-    landing.feed(
-        lambda: assembler.start(landing.stream("captures")), captures=landing.shuffled("captures")
-    )
+def test_replies_in_no_order_at_all(spark, landing, monkeypatch):
+    monkeypatch.setattr(steps, "FOLDERS_PER_MERGE", 3)
+    assembler, shares = ReplyAssembler(spark, landing.output), landing.shuffled("captures", 4)
+    landing.feed(lambda: assembler.start(landing.stream("captures")), captures=shares)
+    assert set(rows_of(assembler.bars(), "completed")) == {(True,)}
     assembler.close()
     assembler.close()
     assert_rows(assembler.bars(), landing.expected(streams_sql.STREAM_BARS))
@@ -173,6 +209,7 @@ def test_a_reply_is_emitted_once_when_it_completes_or_falls_silent(spark, landin
     assert after((1, 0, 0, block), (1, 1, 1, MARKER), (2, 0, 1, block)) == [(1, True)]
     assert after((1, 0, 0, block), (3, 0, 7, block)) == [(1, True), (2, False)]
     assert after((2, 1, 900, block + MARKER)) == [(1, True), (2, False), (3, False)]
+    assert rows_of(assembler.late_rows(), "request_id", "seq") == [(1, 0), (2, 1)]
 
 
 def test_request_timeouts(spark, landing):
@@ -189,18 +226,23 @@ def test_request_timeouts(spark, landing):
     expected = landing.expected(streams_sql.STREAM_REQUEST_TIMEOUTS)
     assert 0 < monitor.verdicts().count() < len(expected)
 
-    monitor.end_input()
+    landing.deliver("requests", [{"request_id": -1, "requested_at": at("2000-01-01")}])
     start().awaitTermination()
-    assert_rows(monitor.verdicts(), expected)
+    monitor.close()
+    assert_rows(monitor.verdicts(), [*expected, (-1, True, 0, None)])
 
 
 def test_request_timeouts_in_no_order_at_all(spark, landing):
-    monitor = TimeoutMonitor(spark, landing.output, lateness=None)
+    monitor = TimeoutMonitor(spark, landing.output)
 
     def start():
         return monitor.start(landing.stream("requests"), landing.stream("captures"))
 
-    landing.feed(start, **{name: landing.shuffled(name) for name in ("requests", "captures")})
-    monitor.end_input()
-    start().awaitTermination()
-    assert_rows(monitor.verdicts(), landing.expected(streams_sql.STREAM_REQUEST_TIMEOUTS))
+    landing.feed(start, **{name: landing.shuffled(name, 4) for name in ("requests", "captures")})
+    expected = landing.expected(streams_sql.STREAM_REQUEST_TIMEOUTS)
+    assert_rows(monitor.pending(), expected)
+
+    state = file_states(landing.output, "open/**/*")
+    monitor.close()
+    assert_rows(monitor.verdicts(), expected)
+    assert state.items() <= file_states(landing.output, "open/**/*").items()
