@@ -5,26 +5,29 @@ greatest depth that anyone asked for, and only the finished bars are handed out
 
 A series is fed by *legs*: a stored symbol and the dates for which it counts. A plain symbol is its
 own single leg, and a futures series has one leg per contract. The *pieces* that are rolled up along
-the legs are daily or one-minute bars.
+the legs are daily or one-minute bars. Trades older than any request can reach are dropped at the
+scan, so a request for a few bars costs a few days of its symbol, not its whole past.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
 from marketlake.functions.intervals import INTRADAY, bucket_start
 from marketlake.functions.symbols import is_qualified, on_exchange
 from marketlake.functions.text import matches
-from marketlake.functions.times import floor_minutes
+from marketlake.functions.times import day_of, floor_minutes
 from marketlake.operators.bars import current_bars, null_non_finite, rolled_up
 from marketlake.operators.futures import contract_legs, within_leg
-from marketlake.operators.requests import BAD_CONTRACT, normalize, with_defaults
+from marketlake.operators.history_depth import shorten_legs, within_reach
+from marketlake.operators.requests import BAD_CONTRACT, normalize
 from marketlake.operators.sessions import session_filter
 from marketlake.operators.splits import adjusted_values, with_split_factor
 from marketlake.operators.ticks import priced_ticks, traded_bar
-from marketlake.plans.joins import fan_out_join, keep_listed, lookup_join
+from marketlake.plans.joins import fan_out_join, lookup_join
+from marketlake.plans.series import Series, max_series_rows
 from marketlake.plans.workspace import materialize
 from marketlake.schemas import VALUES
 
@@ -59,35 +62,43 @@ def history(
     Days, weeks and months come from the stored daily ``bars``. Shorter intervals come from
     ``ticks`` or, far more cheaply, from stored one-minute bars in ``minutes``.
     Without ``sessions`` all hours count, without ``splits`` nothing is adjusted, and without
-    ``contracts`` requests for futures stay empty. Futures are never adjusted.
+    ``contracts`` requests for futures stay empty. Futures are never adjusted, and a series may be
+    asked for as ``OIL`` with contract 1, as ``OIL1!`` or as ``EXCHANGE:OIL1!``.
     """
     if ticks is not None and minutes is not None:
         raise InvalidInput("history takes either ticks or minutes")
     if bars is None and ticks is None and minutes is None:
         raise InvalidInput("history needs bars, ticks or minutes")
-    asked = _with_series(requests).where(F.col("error").isNull())
-    wanted = asked.groupBy(*_SERIES).agg(F.max("n_bars").alias("depth"))
-    legs = _legs(wanted, contracts)
+    if contracts is not None:
+        requests = expand_futures_names(requests, contracts)
+    valid = _with_series(requests).where(F.col("error").isNull())
+    asked = materialize(valid.select("request_id", "name", "n_bars", *_SERIES))
+    legs = _legs(asked.groupBy(*_SERIES).agg(F.max("n_bars").alias("depth")), contracts)
 
-    parts, intraday = [], asks_for_intraday()
+    parts, intraday, is_long = [], asks_for_intraday(), None
     if bars is not None:
-        days = _asked_for(bars, asked.where(~intraday), contracts)
-        parts.append(_on_legs(_stored_pieces(days, None, splits), legs.where(~intraday)))
-    for rows, to_pieces in ((ticks, _traded_pieces), (minutes, _stored_pieces)):
-        if rows is not None:
-            needed = _asked_for(rows, asked.where(intraday), contracts)
-            parts.append(_on_legs(to_pieces(needed, sessions, splits), legs.where(intraday)))
-
-    # A series has at most one row per bucket of the calendar, which bounds the window.
-    newest_first = Window.partitionBy(*_SERIES).orderBy(F.desc("bucket"))
-    series_bars = (
+        own = legs.where(~intraday)
+        parts.append(_on_legs(_stored_pieces(within_reach(bars, own), None, splits), own))
+    if ticks is not None or minutes is not None:
+        rows = minutes if ticks is None else priced_ticks(ticks, has_copies=False)
+        times = _in_hours(within_reach(rows, legs.where(intraday)), sessions)
+        own = materialize(shorten_legs(legs.where(intraday), times, _SERIES))
+        earliest, deepest = own.agg(F.min("after").cast("string"), F.max("depth")).first()
+        recent = within_reach(rows.where(F.col("datetime") >= F.lit(earliest)), own)
+        to_pieces = _stored_pieces if ticks is None else _traded_pieces
+        parts.append(_on_legs(to_pieces(recent, sessions, splits), own))
+        # The calendar bounds a daily series, and its depth bounds any other.
+        limit = max_series_rows(requests.sparkSession)
+        is_long = intraday & (F.col("depth") > limit) if (deepest or 0) > limit else None
+
+    buckets = (
         reduce(DataFrame.unionByName, parts)
         .withColumn("bucket", bucket_start("datetime", F.col("interval_code")))
         .groupBy(*_SERIES, "depth", "bucket")
         .agg(*rolled_up())
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where("recency <= depth")
     )
+    newest_first = Series(tuple(_SERIES), ("bucket",), day_of("bucket"), is_long, descending=True)
+    series_bars = newest_first.numbered(buckets, "recency").where("recency <= depth")
     return _hand_out(series_bars, asked).select(
         "request_id", F.col("bucket").alias("datetime"), F.col("name").alias("symbol"), *VALUES
     )
@@ -112,24 +123,31 @@ def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def expand_futures_names(requests: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Rewrite requests for ``EXCHANGE:ROOT<n>!`` as root and contract number, for known roots."""
-    name = r"\A([^:]*):([^:]*[^:0-9])([0-9]+)!\z"
-    parts = {
-        field: F.regexp_extract("symbol", name, group)
-        for group, field in enumerate(("exchange", "symbol", "fut_contract"), start=1)
-    }
-    root = F.when(F.col("symbol").rlike(name), on_exchange(parts["exchange"], parts["symbol"]))
-    named = (
-        requests.select("request_id", root.alias("root"))
+    """Rewrite requests whose name is ``EXCHANGE:ROOT<n>!`` as root and contract, for known roots.
+
+    Where a root ends in digits itself, the longest known root counts.
+    """
+    name = F.col("name")
+    digits = F.regexp_extract(name, r"\A[^:]*:[^:]+?([0-9]{1,9})!\z", 1)
+    root = F.left(name, F.length(name) - 1 - F.col("n_digits")).alias("root")
+    readings = (
+        normalize(requests)
+        .where(~asks_for_futures() & (digits != ""))
+        .withColumn("n_digits", F.explode(F.sequence(F.lit(1), F.length(digits))))
+        .select("name", root)
+        .distinct()
         .join(contracts, "root", "left_semi")
-        .select("request_id", F.lit(True).alias("_named"))
+        .groupBy("name")
+        .agg(F.max("root").alias("_root"))
     )
-    rewritten = {
-        field: F.when(F.col("_named"), part).otherwise(F.col(field))
-        for field, part in parts.items()
+    parts = {
+        "exchange": F.substring_index("_root", ":", 1),
+        "symbol": F.substring_index("_root", ":", -1),
+        "fut_contract": F.btrim(F.substr(name, F.length("_root") + 1), F.lit("!")),
     }
-    joined = with_defaults(requests).join(named, "request_id", "left")
-    return joined.withColumns(rewritten).drop("_named")
+    rewritten = {field: F.coalesce(part, field) for field, part in parts.items()}
+    named = lookup_join(normalize(requests), readings, "name", "left", ~asks_for_futures())
+    return named.withColumns(rewritten).drop("_root", "name", "error")
 
 
 def _with_series(requests: DataFrame) -> DataFrame:
@@ -161,15 +179,6 @@ def _legs(wanted: DataFrame, contracts: DataFrame | None) -> DataFrame:
     return materialize(plain.unionByName(rolling.drop("root", "expiry")))
 
 
-def _asked_for(rows: DataFrame, asked: DataFrame, contracts: DataFrame | None) -> DataFrame:
-    """Drop the symbols that no request needs, before any other work is done on them."""
-    symbols = asked.select(F.col("source").alias("symbol"))
-    if contracts is not None:
-        of_roots = contracts.join(symbols.toDF("root"), "root", "left_semi")
-        symbols = symbols.union(of_roots.select("symbol"))
-    return keep_listed(rows, symbols, "symbol")
-
-
 def _stored_pieces(
     bars: DataFrame, sessions: DataFrame | None, splits: DataFrame | None
 ) -> DataFrame:

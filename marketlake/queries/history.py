@@ -21,9 +21,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests of any symbol form, contract, session and interval; set the rest aside."""
-    stored = _stored(spark, data_dir, *_ALL_STORED)
     requests = read_table(spark, data_dir, "requests")
-    return _answer(operators.expand_futures_names(requests, stored["contracts"]), stored)
+    return _answer(requests, _stored(spark, data_dir, *_ALL_STORED))
 
 
 def history_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,16 @@ from marketlake.queries.common_sql import (
 
 _FROM_BARS = "interval_code IN ('1D', '1W', '1M')"
 
-# A request for EXCHANGE:ROOT<n>! of a known root, restated as one for that root and contract.
+# A request named EXCHANGE:ROOT<n>! for a known root, restated as one for that root and contract.
 _WITH_FUTURES_NAMES = r"""(
     SELECT * REPLACE (
-        CASE WHEN known THEN parts['base'] ELSE root END AS root,
-        CASE WHEN known THEN parts['digits'] ELSE contract END AS contract)
+        coalesce(base, root) AS root,
+        coalesce(rtrim(substr(name, length(base) + 1), '!'), contract) AS contract)
     FROM (
-        SELECT *,
-            regexp_extract(name, '^([^:]*:[^:]*[^:0-9])([0-9]+)!$', ['base', 'digits']) AS parts,
-            contract IS NULL AND name != root
-                AND parts['base'] IN (SELECT c.root FROM futures_contracts c) AS known
+        SELECT *, (
+            SELECT max(c.root) FROM futures_contracts c
+            WHERE contract IS NULL AND starts_with(name, c.root)
+                AND regexp_full_match(substr(name, length(c.root) + 1), '[0-9]{1,9}!')) AS base
         FROM named_requests))"""
 
 
@@ -62,9 +62,9 @@ SELECT request_id, opening AS datetime, name AS symbol, {VALUES} FROM buckets
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY opening DESC) <= n_bars"""
 
 
-HISTORY = _answers("true")
+HISTORY = _answers("true", _WITH_FUTURES_NAMES)
 
-HISTORY_REQUESTS = _answers("true", _WITH_FUTURES_NAMES)
+HISTORY_REQUESTS = HISTORY
 
 HISTORY_DAILY_REQUESTS = _answers(f"contract IS NULL AND {_FROM_BARS}")
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.intervals import INTRADAY
-from marketlake.operators.history import expand_futures_names, history
+from marketlake.operators.history import history
 from marketlake.operators.quotes import quote_snapshot
 from marketlake.operators.requests import DEFAULTS, symbol_qualify
 from marketlake.operators.search import symbol_search
 from marketlake.plans.bounds import metadata_frame
 from marketlake.schemas import TABLES
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_parquet, table_path
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,6 @@ class PriceStore:
         stored = {table: self._table(table) for table in (source, "sessions", "splits")}
         if name.endswith("!"):
             stored["contracts"] = self._table("futures_contracts")
-            request = expand_futures_names(request, stored["contracts"])
         else:
             stored[source] = stored[source].where(F.col("symbol") == name)
         return history(request, **stored).drop("request_id").orderBy("datetime")
@@ -57,4 +56,4 @@ class PriceStore:
         return quote_snapshot(trades, self._table("instruments"), self._table("sessions"))
 
     def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_parquet(self.spark, table_path(self.data_dir, name), name)

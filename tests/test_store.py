@@ -19,10 +19,11 @@ def test_history_gives_the_latest_bars_oldest_first(store):
     ]
 
 
-def test_a_futures_series_can_be_named_in_either_way(store):
+def test_a_futures_series_can_be_named_in_three_ways(store):
     by_number = store.history("OIL", "NIGHT", "4H", 2, contract=1).collect()
     assert len(by_number) == 2
     assert store.history("NIGHT:OIL1!", interval="4H", n_bars=2).collect() == by_number
+    assert store.history("OIL1!", "NIGHT", "4H", 2).collect() == by_number
 
 
 @pytest.mark.parametrize("mistake", [{"interval": "1d"}, {"contract": 1.5}])
