@@ -2,20 +2,28 @@
 
 Each row keeps its ``raw`` values beside the adjusted ones. A restatement starts from those, so no
 split can be applied twice and the table always equals one adjusted afresh. A split changes a
-symbol's whole past, so the table is partitioned by a hash of the symbol rather than by time.
+symbol's whole past, so the table is partitioned by a hash of the symbol rather than by time. It
+also keeps the splits that it was adjusted for, which tell the symbols that a restatement must read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.errors import InvalidInput
+from marketlake.functions.symbols import symbol_bucket
 from marketlake.operators.bars import current_bars
 from marketlake.operators.master import BAR_KEY
-from marketlake.operators.splits import adjusted_values, with_split_factor
+from marketlake.operators.splits import adjusted_values, usable_splits, with_split_factor
+from marketlake.plans.bounds import metadata_limit
+from marketlake.plans.joins import keep_listed
 from marketlake.schemas import BAR, VALUE_FIELDS, VALUES
+from marketlake.sources import storage
 from marketlake.sources.partitioned import PartitionedTable
+from marketlake.sources.tables import read_parquet, write_table
 
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+BARS_PER_BUCKET = 250_000
 
 _ADJUSTED_BARS = (
     f"{BAR}, raw struct<{VALUE_FIELDS}>, factor double, n_splits bigint, previous_factor double, "
@@ -29,35 +37,59 @@ def adjusted_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def store_adjusted_bars(
-    bars: DataFrame, splits: DataFrame, table: PartitionedTable, buckets: int = DEFAULT_BUCKETS
+    bars: DataFrame, splits: DataFrame, table: PartitionedTable, buckets: int | None = None
 ) -> None:
-    """Fill a new table with the current bars, adjusted for ``splits``.
+    """Fill a table with the current bars, adjusted for ``splits``.
 
-    The more ``buckets``, the smaller the share of the table that a restatement rewrites.
+    The more ``buckets``, the smaller the share of the table that a restatement rewrites. By default
+    their number follows that of the bars; a table that is filled again keeps the number it has.
     """
-    rows = current_bars(bars).withColumns(
-        {
-            "bucket": F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"),
-            "previous_factor": F.lit(None).cast("double"),
-        }
-    )
-    table.replace(_adjusted(with_split_factor(rows, splits)))
+    state = _states(table).last() or {
+        "buckets": buckets
+        or min(max(bars.count() // BARS_PER_BUCKET, MIN_BUCKETS), metadata_limit(table.spark)),
+        "side": 0,
+    }
+    _states(table).append(state | {"settled": False})
+    added = {"bucket": _bucket(state), "previous_factor": F.lit(None).cast("double")}
+    table.replace(_adjusted(with_split_factor(current_bars(bars).withColumns(added), splits)))
+    write_table(usable_splits(splits), f"{table.path}/_splits/{state['side']}")
+    _states(table).append(state | {"settled": True})
 
 
 def restate(splits: DataFrame, table: PartitionedTable) -> int:
-    """Restate the bars that all ``splits`` known by now affect differently; returns how many."""
+    """Restate the bars that all ``splits`` known by now affect differently; returns how many.
+
+    Only the buckets of symbols whose splits changed are read, or all after a run that was cut short.
+    """
+    if (state := _states(table).last()) is None:
+        raise InvalidInput(f"{table.path} holds no adjusted bars; store some first")
     table.recover()
-    stored = table.read().select(
-        *BAR_KEY,
-        "bucket",
-        "raw.*",
-        F.col("factor").alias("previous_factor"),
-        F.col("n_splits").alias("previous_n_splits"),
-    )
-    affected = with_split_factor(stored, splits).where(
+    side = 1 - state["side"]
+    known = write_table(usable_splits(splits), f"{table.path}/_splits/{side}")
+    if state["settled"]:
+        applied = read_parquet(table.spark, f"{table.path}/_splits/{state['side']}", "splits")
+        changed = applied.union(known).groupBy(*known.columns).count().where("count = 1")
+        buckets = table.count_by_partition(changed.select(_bucket(state).alias("bucket")))
+        stored = keep_listed(table.read(buckets), changed, "symbol")
+    else:
+        stored = table.read()
+
+    earlier = F.col("factor").alias("previous_factor"), F.col("n_splits").alias("previous_n_splits")
+    affected = with_split_factor(stored.select(*BAR_KEY, "bucket", "raw.*", *earlier), known).where(
         "n_splits != previous_n_splits OR abs(factor - previous_factor) > 1e-12 * factor"
     )
-    return sum(table.upsert(_adjusted(affected).drop("previous_n_splits"), BAR_KEY).values())
+    _states(table).append(state | {"settled": False})
+    counts = table.upsert(_adjusted(affected).drop("previous_n_splits"), BAR_KEY)
+    _states(table).append(state | {"side": side, "settled": True})
+    return sum(counts.values())
+
+
+def _states(table: PartitionedTable) -> storage.RecordLog:
+    return storage.RecordLog(table.spark, f"{table.path}/_states")
+
+
+def _bucket(state: dict) -> Column:
+    return symbol_bucket(state["buckets"])
 
 
 def _adjusted(rows: DataFrame) -> DataFrame:

@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.functions.symbols import symbol_bucket
 from marketlake.functions.times import year_and_month
 from marketlake.jobs.publish import run_numbers
 from marketlake.operators import master
 from marketlake.operators.bars import current_daily_bars
-from marketlake.operators.captures import bar_versions, newest_versions
+from marketlake.operators.captures import SERIES_KEY, bar_versions, newest_versions
 from marketlake.operators.sessions import session_filter
 from marketlake.operators.ticks import daily_bars
 from marketlake.plans.latest import overlay
-from marketlake.plans.workspace import cached
 from marketlake.schemas import VALUE_FIELDS, VALUES
+from marketlake.sources import storage
 from marketlake.sources.partitioned import PartitionedTable, monthly_table
+from marketlake.sources.steps import StepTable
+from marketlake.sources.tables import write_table
 
+DEFAULT_BUCKETS = 64
+
+_CAPTURED_BARS = (
+    "symbol string, interval_code string, extended_session boolean, datetime timestamp_ntz, "
+    f"{VALUE_FIELDS}, requested_at timestamp_ntz, request_id bigint, bar_pos int, "
+    "n_versions bigint, load int, bucket int"
+)
 _DAILY_BARS = f"year int, month int, symbol string, day date, {VALUE_FIELDS}, action string"
 _VERSIONS = (
     "symbol string, datetime timestamp_ntz, version int, from_run int, to_run int, "
@@ -26,22 +36,44 @@ _VERSIONS = (
 )
 
 
-def load_captured_bars(requests: DataFrame, captures: DataFrame, folder: str) -> DataFrame:
+def load_captured_bars(
+    requests: DataFrame, captures: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge downloaded bars into ``FOLDER/bars``, one per series and time, and return that table.
 
-    Every bar ever loaded is kept once in ``FOLDER/downloads``. So the newest download wins and
-    versions are counted once, in whatever order and however often replies are loaded.
+    The newest download wins and each reply is counted once, in whatever order and however often
+    replies are loaded. A download spans years of one symbol, so the table is cut into ``buckets``
+    by symbol when it is first made; a load merges its new bars into only the buckets of its own.
     """
-    spark, by_year = captures.sparkSession, {"year": F.year("datetime")}
-    versions = bar_versions(requests, captures).withColumns(by_year)
-    downloads = PartitionedTable(spark, f"{folder}/downloads", versions.schema, ("year",))
-    with cached(versions):
-        touched = downloads.append_new(versions, ("request_id", "bar_pos"))
-
-    merged = newest_versions(downloads.read(touched)).withColumns(by_year)
-    bars = PartitionedTable(spark, f"{folder}/bars", merged.schema, ("year",), master.BAR_KEY)
-    bars.replace(merged)
-    return bars.read().drop("year")
+    spark = captures.sparkSession
+    loads = storage.RecordLog(spark, f"{folder}/_loads")
+    loaded = StepTable(spark, f"{folder}/loaded", "request_id bigint", "request_id")
+    schema = StructType.fromDDL(_CAPTURED_BARS)
+    bars = PartitionedTable(spark, f"{folder}/bars", schema, ("bucket",), master.BAR_KEY)
+
+    def finish(load: dict) -> None:
+        """Apply the staged versions. A bar that already has this load's number is left as it is."""
+        versions = spark.read.parquet(storage.literal(f"{folder}/staged"))
+        marks = {"load": F.lit(load["number"]), "bucket": symbol_bucket(load["buckets"])}
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            applied = stored.where(F.col("load") == load["number"])
+            together = stored.unionByName(new.join(applied, list(SERIES_KEY), "left_anti"))
+            return newest_versions(together, *(F.max(name).alias(name) for name in marks))
+
+        bars.merge(versions.withColumns(marks), combine)
+        loaded.append(load["number"], versions.select("request_id").distinct())
+        loads.append(load | {"done": True})
+
+    last = loads.last() or {"number": 0, "buckets": buckets, "done": True}
+    if not last["done"]:
+        finish(last)
+    unseen = requests.join(loaded.read(last["number"]), "request_id", "left_anti")
+    if not write_table(bar_versions(unseen, captures), f"{folder}/staged").isEmpty():
+        load = last | {"number": last["number"] + 1, "done": False}
+        loads.append(load)
+        finish(load)
+    return bars.read().select(*SERIES_KEY, *VALUES, "request_id", "n_versions")
 
 
 def daily_table(spark: SparkSession, path: str) -> PartitionedTable:

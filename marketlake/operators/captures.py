@@ -188,13 +188,19 @@ def bar_versions(requests: DataFrame, captures: DataFrame) -> DataFrame:
         downloaded_bars(captures)
         .join(asked, "request_id")
         .select(*SERIES_KEY, *VALUES, "requested_at", "request_id", "bar_pos")
+        .withColumn("n_versions", F.lit(1).cast("bigint"))
     )
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """One bar per series and time, from the newest download, with the number of versions seen."""
-    newest = F.max(F.struct("requested_at", "request_id", "bar_pos", *VALUES))
+def newest_versions(versions: DataFrame, *extra: Column) -> DataFrame:
+    """One bar per series and time, from the newest download, with any ``extra`` aggregates.
+
+    The result is itself a table of versions, so later downloads can be merged into it.
+    """
+    fields = ("requested_at", "request_id", "bar_pos", *VALUES)
+    newest = F.max(F.struct(*fields))
     return versions.groupBy(*SERIES_KEY).agg(
-        *[newest[name].alias(name) for name in (*VALUES, "request_id")],
-        F.count("*").alias("n_versions"),
+        *[newest[name].alias(name) for name in fields],
+        F.sum("n_versions").alias("n_versions"),
+        *extra,
     )

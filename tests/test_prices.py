@@ -10,6 +10,7 @@ from marketlake.jobs import restatement, upserts
 from marketlake.jobs.download import export_daily_master
 from marketlake.jobs.history import answer_requests
 from marketlake.operators import bars, splits, ticks
+from marketlake.operators import history as history_module
 from marketlake.operators.history import history
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.sources.tables import read_table, read_tables
@@ -96,6 +97,29 @@ def test_many_requests_for_one_series_each_get_their_own_depth(spark):
     assert_rows(answer.groupBy("request_id").agg(F.count("*"), F.min("close")), expected)
 
 
+def test_the_three_ways_to_name_a_futures_series_agree(spark):
+    asked = [(1, "N50", "EX", "1D", 2, "1"), (2, "N501!", "EX", "1D", 2), (3, "EX:N501!", "X", "1D", 2)]
+    contracts = table(spark, "futures_contracts", [("EX:N50F", "EX:N50", date(2024, 2, 1))])
+    stored = daily(spark, {"EX:N50F": [1.0, 2.0, 3.0]})
+    answer = history(table(spark, "requests", asked), stored, contracts=contracts)
+    expected = [(number, "EX:N501!", close) for number in (1, 2, 3) for close in (2, 3)]
+    assert rows_of(answer, "request_id", "symbol", "close") == expected
+
+
+def test_a_shallow_request_leaves_old_trades_at_the_scan(spark, monkeypatch):
+    times = [MONDAY + timedelta(day, minutes=minute) for day in range(30) for minute in (0, 1, 2)]
+    trades = table(spark, "ticks", [(it, "EX:A", time, float(it)) for it, time in enumerate(times)])
+    reached, build = [], history_module._traded_pieces
+    monkeypatch.setattr(
+        history_module,
+        "_traded_pieces",
+        lambda rows, *tables: reached.append(rows.count()) or build(rows, *tables),
+    )
+    answer = history(table(spark, "requests", [(1, "EX:A", None, "1", 4)]), ticks=trades)
+    assert rows_of(answer, "close") == [(86,), (87,), (88,), (89,)]
+    assert reached == [6]
+
+
 def test_export_reports_bars_per_symbol_and_writes_nothing_without_bars(spark, tmp_path):
     paths, no_splits = (f"{tmp_path}/master", f"{tmp_path}/reports"), table(spark, "splits")
     assert export_daily_master(table(spark, "bars"), no_splits, *paths).n_bars == 0
@@ -140,6 +164,20 @@ def test_a_restated_table_equals_a_fresh_one_and_no_split_is_applied_twice(spark
     assert file_states(tmp_path) == files
 
 
+def test_one_new_split_reads_and_rewrites_one_bucket(spark, tmp_path):
+    adjusted = restatement.adjusted_table(spark, str(tmp_path))
+    stored = daily(spark, {f"S{number}": [4.0, 2.0] for number in range(40)})
+    restatement.store_adjusted_bars(stored, table(spark, "splits"), adjusted)
+    (own,) = adjusted.read().where("symbol = 'S0'").select("bucket").first()
+    others = [path for path in tmp_path.glob("bucket=*/part-*") if path.parent.name != f"bucket={own}"]
+    for path in others:
+        path.write_text("not Parquet")
+
+    assert restatement.restate(table(spark, "splits", [("S0", at("2024-01-02"), 2.0)]), adjusted) == 1
+    assert rows_of(adjusted.read([(own,)]).where("symbol = 'S0'"), "close") == [(2,), (2,)]
+    assert others and all(path.read_text() == "not Parquet" for path in others)
+
+
 def test_month_sort_orders_all_bars_by_time_and_symbol(spark, awkward_dir):
     ordered = bars.month_sort(read_table(spark, awkward_dir, "bars")).collect()
     keys = [(row.year, row.month, row.datetime, row.symbol) for row in ordered]
