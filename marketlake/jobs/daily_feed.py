@@ -38,6 +38,7 @@ class DailyFeed:
     database: LakeDatabase
     root: str = "daily"
     zone: str = DEFAULT_ZONE
+    sessions: DataFrame | None = None
 
     @property
     def master(self) -> str:
@@ -64,7 +65,7 @@ class DailyFeed:
         """Save the bars of the daily requests as the master."""
         daily = with_defaults(self.requests).where(F.col("interval_code") == DAY)
         replies = keep_listed(self.captures, daily, "request_id")
-        download_history(replies, self.master, f"{self.folder}/reports", self.zone)
+        download_history(replies, self.master, f"{self.folder}/reports", self.zone, self.sessions)
 
     def publish(self) -> None:
         """Read the master back, check its dates and publish it by month."""

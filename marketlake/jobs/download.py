@@ -4,23 +4,32 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from marketlake.errors import InvalidInput
+from marketlake.functions.symbols import exchange_of
+from marketlake.jobs.publish import monthly_publish, published_bars
 from marketlake.operators.bars import DOWNLOAD_DEPTH, bars_preview, last_n_bars, null_non_finite
 from marketlake.operators.captures import (
     assemble_replies,
     bars_project,
+    block_bars,
     digest,
-    downloaded_bars,
+    epoch_to_local,
+    fill_missing,
     reply_status,
 )
-from marketlake.operators.sessions import DEFAULT_ZONE
+from marketlake.operators.sessions import DEFAULT_ZONE, with_zone
 from marketlake.operators.splits import split_adjust
 from marketlake.plans.workspace import cached
-from marketlake.sources.master_csv import bars_csv_export
+from marketlake.sources.master_csv import bars_csv_export, read_exported_bars
+from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+EXCHANGE_TIME = "exchange"
+
 
 @dataclass(frozen=True)
 class MasterReport:
@@ -32,16 +41,40 @@ class MasterReport:
 
 
 def download_history(
-    captures: DataFrame, master: str, reports: str, zone: str = DEFAULT_ZONE
+    captures: DataFrame,
+    master: str,
+    reports: str,
+    zone: str = DEFAULT_ZONE,
+    sessions: DataFrame | None = None,
 ) -> MasterReport:
     """Decode the captured replies and save their bars as the master, with times in ``zone``.
 
-    Replies that gave no bars or never completed go to the report ``troubled_replies``.
+    With :data:`EXCHANGE_TIME` as the zone, each bar is on the clock that ``sessions`` gives for its
+    symbol's exchange. Replies that gave no bars or never completed go to the report
+    ``troubled_replies``. The captures are read and shuffled once, for bars and report together.
+    """
+    if zone == EXCHANGE_TIME and sessions is None:
+        raise InvalidInput("exchange time needs the table of sessions")
+    with cached(assemble_replies(digest(captures))) as replies:
+        troubled = reply_status(replies).where("reason IS NOT NULL OR NOT completed")
+        decoded, clock = fill_missing(block_bars(replies)), zone
+        if zone == EXCHANGE_TIME:
+            decoded, clock = with_zone(decoded, sessions, exchange_of("symbol")), F.col("zone")
+        with cached(bars_project(epoch_to_local(decoded, clock))) as bars:
+            return _save(bars, master, write_table(troubled, f"{reports}/troubled_replies"))
+
+
+def download_and_publish(
+    captures: DataFrame, folder: str, zone: str = DEFAULT_ZONE, sessions: DataFrame | None = None
+) -> PartitionedTable:
+    """Download to ``FOLDER/master`` and publish it to ``FOLDER/lake``, by the months of ``zone``.
+
+    Without any bars, both stay as they are.
     """
-    status = reply_status(assemble_replies(digest(captures)))
-    troubled = status.where("reason IS NOT NULL OR NOT completed")
-    with cached(bars_project(downloaded_bars(captures, zone))) as bars:
-        return _save(bars, master, write_table(troubled, f"{reports}/troubled_replies"))
+    spark, master, lake = captures.sparkSession, f"{folder}/master", f"{folder}/lake"
+    if download_history(captures, master, f"{folder}/reports", zone, sessions).n_bars:
+        monthly_publish(read_exported_bars(spark, master), lake)
+    return published_bars(spark, lake)
 
 
 def export_daily_master(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.symbols import exchange_of
-from marketlake.jobs.download import download_history
+from marketlake.jobs.download import EXCHANGE_TIME, download_and_publish, download_history
 from marketlake.jobs.upserts import load_captured_bars
 from marketlake.operators import captures, feed_health, frames
 from marketlake.operators.sessions import with_zone
@@ -21,6 +21,13 @@ def history_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_bars(spark, f"{folder}/master")
 
 
+def exchange_time_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download on each exchange's own clock, publish by its months, and read the lake back."""
+    messages, sessions = read_tables(spark, data_dir, "captures", "sessions")
+    folder = new_folder(spark, "download")
+    return download_and_publish(messages, folder, EXCHANGE_TIME, sessions).read()
+
+
 def capture_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that count in each reply: those up to its completion marker."""
     return captures.capture_cut(read_table(spark, data_dir, "captures"))

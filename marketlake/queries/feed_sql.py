@@ -63,6 +63,11 @@ SELECT request_id, symbol, bar_pos, epoch, {VALUES}, zone, local_time AS datetim
 
 BARS_PROJECT = f"WITH {_LOCAL_TIMES} SELECT local_time AS datetime, symbol, {VALUES} FROM zoned"
 
+EXCHANGE_TIME_DOWNLOAD = f"""WITH {_LOCAL_TIMES}
+SELECT year(local_time)::INT AS year, month(local_time)::INT AS month, local_time AS datetime,
+    filled.symbol, {each_value("filled.@")}
+FROM filled JOIN zoned USING (request_id, bar_pos)"""
+
 BARS_EXCHANGE_TIME = f"""WITH {_LOCAL_TIMES}
 SELECT request_id, symbol, bar_pos, zone, datetime AS utc_time, local_time,
     month(datetime) != month(local_time) AS month_differs
