@@ -1,5 +1,6 @@
 """A few common factors behind all symbols' daily returns."""
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,12 +19,9 @@ from marketlake.plans.workspace import materialize
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_RETURNS = 20
-# A return over a longer gap than this is not a daily one.
-MAX_GAP_DAYS = 5
-# A larger log return than this is taken for an unreported split or a bad price.
-MAX_RETURN = 0.35
-MAX_DAYS = 50_000
+# Returns are damped smoothly towards this many times a symbol's typical one, so that a bad price or
+# an unreported split counts as a large move rather than as the only one.
+DAMPING = 10.0
 
 _RIDGE = 2.0
 _CELLS_PER_STEP = 2_000_000
@@ -43,20 +41,29 @@ class FactorModel:
 
 
 def return_factors(
-    bars: DataFrame, splits: DataFrame, k: int = 3, passes: int = 10, seed: int = 0
+    bars: DataFrame,
+    splits: DataFrame,
+    k: int = 3,
+    passes: int = 10,
+    seed: int = 0,
+    damping: float = DAMPING,
 ) -> FactorModel:
     """Fit standardised returns by alternating least squares, using only the days each symbol has.
 
     Symbols are many and days few. In each pass, tasks solve their own symbols' exposures and sum up
     what these say about each day; only those sums, of fixed size per day, are collected.
+
+    Every return counts: one across a gap is scaled to a single day, and an extreme one is damped.
+    Every symbol gets a row. Exposures shrink towards 0 the fewer returns it has, and are 0 if it
+    has none that vary.
     """
-    histories = materialize(_histories(bars, splits))
+    histories = materialize(_histories(bars, splits, damping))
     market = (
         histories.select(F.inline(F.arrays_zip("days", "returns")))
         .groupBy("days")
         .agg(F.avg("returns"))
     )
-    means = dict(sorted(collect_metadata(market, "days", MAX_DAYS)))
+    means = dict(sorted(collect_metadata(market, "days")))
     days = np.array(list(means), dtype=int)
 
     # Starting from the market's mean return ties together periods that share few symbols.
@@ -83,24 +90,31 @@ def return_factors(
         [(day, *values) for day, values in zip(days.tolist(), factors.tolist(), strict=True)],
         ", ".join(["day int", *(f"factor_{number} double" for number in range(1, k + 1))]),
     )
+    exposures = histories.mapInArrow(expose, f"symbol string, n_days bigint, {measures}")
     return FactorModel(
-        histories.mapInArrow(expose, f"symbol string, n_days bigint, {measures}"),
+        bars.select("symbol").distinct().join(exposures, "symbol", "left").fillna(0),
         by_day.withColumn("day", F.date_from_unix_date("day")),
     )
 
 
-def _histories(bars: DataFrame, splits: DataFrame) -> DataFrame:
+def _histories(bars: DataFrame, splits: DataFrame, damping: float) -> DataFrame:
     """One row per symbol with its ``days`` and standardised ``returns``, at most one per day."""
     in_order = Window.partitionBy("symbol").orderBy("day")
     history = F.collect_list(F.struct("day", "change"))
-    standardised = F.transform("returns", lambda it: (it - F.col("drift")) / F.col("volatility"))
+    spread = F.when(F.col("volatility") > 1e-12, F.col("volatility")).otherwise(math.inf)
+    standardised = F.transform("returns", lambda it: (it - F.col("drift")) / spread)
+    # Variance grows with the trading days in a gap, of which a week has about five.
+    gap = F.col("day") - F.lag("day").over(in_order)
+    n_steps = F.when(gap > 3, F.ceil(gap * 5 / 7) - 1).otherwise(1)
+    size = F.nullif(F.abs("change"), F.lit(0.0))
+    bound = damping * F.coalesce(F.median(size).over(Window.partitionBy("symbol")), F.lit(1.0))
     return (
         adjusted_closes(bars, splits)
         .groupBy("symbol", F.unix_date(day_of("datetime")).alias("day"))
         .agg(F.log(F.max_by("adj_close", "datetime")).alias("level"))
-        .withColumn("change", F.col("level") - F.lag("level").over(in_order))
-        .withColumn("gap", F.col("day") - F.lag("day").over(in_order))
-        .where((F.col("gap") <= MAX_GAP_DAYS) & (F.abs("change") <= MAX_RETURN))
+        .withColumn("change", (F.col("level") - F.lag("level").over(in_order)) / F.sqrt(n_steps))
+        .where(F.isnotnull("change"))
+        .withColumn("change", bound * F.tanh(F.col("change") / bound))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_days"),
@@ -109,7 +123,6 @@ def _histories(bars: DataFrame, splits: DataFrame) -> DataFrame:
             history.day.alias("days"),
             history.change.alias("returns"),
         )
-        .where((F.col("n_days") >= MIN_RETURNS) & (F.col("volatility") > 1e-12))
         .withColumn("returns", standardised)
     )
 
@@ -136,6 +149,7 @@ def _improve(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.
     # each factor turned so that it rises with the market.
     strength = np.linalg.cholesky(grams.sum(axis=0).reshape(k, k) + _RIDGE * np.eye(k))
     directions = np.linalg.svd(_solve(grams, targets) @ strength, full_matrices=False).U
+    directions = np.pad(directions, [(0, 0), (0, k - directions.shape[1])])
     return directions * np.copysign(np.sqrt(n_days), market.T @ directions)
 
 

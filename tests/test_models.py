@@ -162,6 +162,17 @@ def test_factors_explain_symbols_that_were_held_out(spark):
 def test_factors_take_odd_bars(spark, awkward_dir):
     bars, splits = read_tables(spark, awkward_dir, "bars", "splits")
     exposures = return_factors(bars, splits).exposures.collect()
-    assert "DAY:AAA" in {row.symbol for row in exposures}
+    assert {row.symbol for row in exposures} == {row.symbol for row in bars.collect()}
     assert all(math.isfinite(value) for row in exposures for value in row[1:])
     assert all(0 <= row.r_squared <= 1 for row in exposures)
+
+
+def test_factors_count_a_wild_return_and_one_across_a_gap_without_yielding_to_them(spark):
+    rng = np.random.default_rng(10)
+    returns = rng.normal(0, 0.01, 100) + rng.normal(0, 0.002, (8, 100))
+    returns[0, 50] += 5
+    rows = [row for row in simulated(returns, rng) if not 120 <= row[0] < 150]
+    model = return_factors(table(spark, "bars", rows), table(spark, "splits"), k=1)
+    wild, gapped, *_ = model.exposures.orderBy("symbol").collect()
+    assert (wild.n_days, gapped.n_days) == (99, 69)
+    assert wild.volatility < 0.02 and wild.exposure_1 == pytest.approx(0.01, rel=0.3)
