@@ -1,8 +1,9 @@
 """How the symbols on a watchlist move together.
 
-No table of candidate pairs is built, and no history is copied once per pair. A watchlist is cut
-into tiles of bounded size; a task takes the histories of two tiles and gets all their correlations
-from a few matrix products. Only the pairs that belong in the result leave the task.
+Subscribers with the same symbols count as one list. The pairs of all short lists are then made
+distinct, so that each is correlated once, in the JVM. A long list is cut into tiles of bounded size
+instead; a task takes the histories of two tiles and gets all their correlations from a few matrix
+products, and only the pairs that belong in the result leave it.
 """
 
 import sys
@@ -10,24 +11,26 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.market import daily_moves
 from marketlake.plans.bounds import task_count
 from marketlake.plans.graphs import connected_components
 from marketlake.plans.joins import keep_listed, lookup_join
+from marketlake.plans.workspace import materialize
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_COMMON_DAYS = 20
 LINK_CORRELATION = 0.6
+MAX_SHORT_LIST = 24
 SYMBOLS_PER_TILE = 256
 
 _PAIR = ("symbol_a", "symbol_b")
 _TILE_PAIR = ("subscriber_id", "first_tile", "second_tile")
-_CORRELATIONS = "symbol_a string, symbol_b string, n_days bigint, correlation double"
+_CORRELATIONS = "symbol_a string, symbol_b string, n_subscribers long, n_days long, correlation double"
 
 
 def watchlist_correlations(
@@ -41,7 +44,7 @@ def watchlist_correlations(
         _correlate_lists(watchlist, bars, min_days)
         .groupBy(*_PAIR)
         .agg(
-            F.count("*").alias("n_subscribers"),
+            F.sum("n_subscribers").alias("n_subscribers"),
             F.min("n_days").alias("n_days"),
             F.min("correlation").alias("correlation"),
         )
@@ -73,7 +76,71 @@ def correlated_groups(
 def _correlate_lists(
     watchlist: DataFrame, bars: DataFrame, min_days: int, above: float | None = None
 ) -> DataFrame:
-    """Each subscriber's pairs with enough common days and, if given, a correlation ``above``."""
+    """The watched pairs with enough common days and, if given, a correlation ``above``."""
+    # A history has at most one move per calendar day, which bounds its arrays.
+    history = F.collect_list(F.struct(F.unix_date("day").alias("day"), "move"))
+    histories = materialize(
+        daily_moves(keep_listed(bars, watchlist, "symbol"))
+        .groupBy("symbol")
+        .agg(history.day.alias("days"), history.move.alias("moves"))
+        .where(F.size("days") >= min_days)
+    )
+    lists = materialize(_distinct_lists(keep_listed(watchlist, histories, "symbol")))
+    is_short = F.col("size") <= min(MAX_SHORT_LIST, SYMBOLS_PER_TILE)
+    of_short = _correlate_pairs(lists.where(is_short), histories).where(F.col("n_days") >= min_days)
+    if above is not None:
+        of_short = of_short.where(F.col("correlation") > above)
+    return of_short.union(_correlate_tiles(lists.where(~is_short), histories, min_days, above))
+
+
+def _distinct_lists(watchlist: DataFrame) -> DataFrame:
+    """The symbols of one subscriber for each distinct list, its ``size`` and ``n_subscribers``."""
+    watched = watchlist.select("subscriber_id", "symbol").distinct()
+    # Sums of hashes do not depend on order, and two of them make 128 bits.
+    digest = F.struct(*(F.sum(F.xxhash64(F.lit(it), "symbol").cast("decimal(20)")) for it in (1, 2)))
+    lists = (
+        watched.groupBy("subscriber_id")
+        .agg(F.count("*").alias("size"), digest.alias("digest"))
+        .groupBy("size", "digest")
+        .agg(F.min("subscriber_id").alias("subscriber_id"), F.count("*").alias("n_subscribers"))
+    )
+    return lookup_join(watched, lists.drop("digest"), "subscriber_id")
+
+
+def _correlate_pairs(lists: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each distinct pair of the short lists once, however many lists hold it."""
+    pairs = (
+        lists.groupBy("subscriber_id", "n_subscribers")
+        .agg(F.collect_list("symbol").alias("symbols"))
+        .withColumn("symbol_a", F.explode("symbols"))
+        .withColumn("symbol_b", F.explode("symbols"))
+        .where("symbol_a < symbol_b")
+        .groupBy(*_PAIR)
+        .agg(F.sum("n_subscribers").alias("n_subscribers"))
+    )
+    by_day = histories.select("symbol", F.map_from_arrays("days", "moves"))
+    for side in "ab":
+        pairs = lookup_join(pairs, by_day.toDF(f"symbol_{side}", f"moves_{side}"), f"symbol_{side}")
+
+    def together(_day: Column, a: Column, b: Column) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    clipped = F.when(varies, F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0)))
+    days = F.inline_outer(F.map_values(F.map_zip_with("moves_a", "moves_b", together)))
+    return (
+        pairs.select(*_PAIR, "n_subscribers", days)
+        .dropna()
+        .groupBy(*_PAIR, "n_subscribers")
+        .agg(F.count("*").alias("n_days"), clipped.alias("correlation"))
+    )
+
+
+def _correlate_tiles(
+    lists: DataFrame, histories: DataFrame, min_days: int, above: float | None
+) -> DataFrame:
+    """The wanted pairs of each long list."""
 
     def correlate(members: pa.Table) -> pa.Table:
         members = members.sort_by("symbol")
@@ -92,34 +159,25 @@ def _correlate_lists(
             {
                 "symbol_a": members["symbol"].take(lesser),
                 "symbol_b": members["symbol"].take(greater),
+                "n_subscribers": members["n_subscribers"].take(lesser),
                 "n_days": n_days[wanted],
                 "correlation": pa.array(pearson[wanted], from_pandas=True),
             }
         )
 
     return (
-        _tile_members(watchlist, bars, min_days)
-        .repartition(task_count(bars.sparkSession), *_TILE_PAIR)
+        _tile_members(lists, histories)
+        .repartition(task_count(lists.sparkSession), *_TILE_PAIR)
         .groupBy(*_TILE_PAIR)
         .applyInArrow(correlate, _CORRELATIONS)
     )
 
 
-def _tile_members(watchlist: DataFrame, bars: DataFrame, min_days: int) -> DataFrame:
+def _tile_members(lists: DataFrame, histories: DataFrame) -> DataFrame:
     """Each watched history, once for every pair of its list's tiles that includes its own."""
-    watched = watchlist.select("subscriber_id", "symbol").distinct()
-    # A history has at most one move per calendar day, which bounds its arrays.
-    history = F.collect_list(F.struct(F.unix_date("day").alias("day"), "move"))
-    histories = (
-        daily_moves(keep_listed(bars, watchlist, "symbol"))
-        .groupBy("symbol")
-        .agg(history.day.alias("days"), history.move.alias("moves"))
-        .where(F.size("days") >= min_days)
-    )
-    n_tiles = F.ceil(F.count("*") / SYMBOLS_PER_TILE).alias("n_tiles")
-    sized = lookup_join(watched, watched.groupBy("subscriber_id").agg(n_tiles), "subscriber_id")
     return (
-        lookup_join(sized, histories, "symbol")
+        lookup_join(lists, histories, "symbol")
+        .withColumn("n_tiles", F.ceil(F.col("size") / SYMBOLS_PER_TILE))
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), "n_tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumn("first_tile", F.least("tile", "partner"))

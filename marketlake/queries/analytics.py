@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.analytics import correlations, indicators, market, sketches
+from marketlake.analytics import backtest, correlations, indicators, market, sketches
 from marketlake.plans.workspace import new_folder
 from marketlake.sources.tables import read_table, read_tables, write_table
 
@@ -22,6 +22,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.max_drawdown(*read_tables(spark, data_dir, "bars", "splits"))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade, with its return, of holding while the 20-day mean is above the 50-day mean."""
+    return backtest.crossover_backtest(*read_tables(spark, data_dir, "bars", "splits"))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's five strongest gainers and losers of every day."""
     return market.top_movers(read_table(spark, data_dir, "bars"))

@@ -100,3 +100,23 @@ reachable AS (
     UNION
     SELECT symbol, there FROM reachable JOIN links ON here = member)
 SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reachable GROUP BY symbol"""
+
+CROSSOVER_BACKTEST = f"""WITH {CURRENT_BARS}, {USABLE_SPLITS},
+prices AS MATERIALIZED (
+    SELECT symbol, datetime, open / {factor("b")} AS open, close / {factor("b")} AS close,
+        row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS n
+    FROM current_bars b WHERE {positive("open")} AND {positive("close")}),
+signals AS (
+    SELECT symbol, n FROM prices WINDOW w AS (PARTITION BY symbol ORDER BY n)
+    QUALIFY n >= 50 AND avg(close) OVER (w ROWS 19 PRECEDING)
+        > 1.000000001 * avg(close) OVER (w ROWS 49 PRECEDING)),
+held AS (
+    SELECT p.*, p.n - row_number() OVER (PARTITION BY p.symbol ORDER BY p.n) AS run
+    FROM prices p JOIN signals s ON s.symbol = p.symbol AND s.n = p.n - 1),
+trades AS (
+    SELECT symbol, min(datetime) AS entry_datetime, arg_min(open, n) AS entry_price,
+        arg_max(close, n) AS last_close, max(n) AS last_n, count(*) AS n_bars
+    FROM held GROUP BY symbol, run)
+SELECT t.symbol, entry_datetime, entry_price, p.datetime AS exit_datetime, p.open AS exit_price,
+    n_bars, coalesce(p.open, last_close) / entry_price AS gross_return
+FROM trades t LEFT JOIN prices p ON p.symbol = t.symbol AND p.n = last_n + 1"""

@@ -30,6 +30,7 @@ ORDERED_OVER_SERIES = [
     "bars_quality_audit",
     "capture_sequence_audit",
     "continuous_futures",
+    "crossover_backtest",
     "exponential_averages",
     "max_drawdown",
     "request_outcomes",
@@ -39,6 +40,7 @@ ORDERED_OVER_SERIES = [
 
 NEEDING_LONG_HISTORIES = [
     "backfill_requests",
+    "crossover_backtest",
     "daily_master_export",
     "exponential_averages",
     "monthly_manifest",
