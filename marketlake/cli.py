@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +16,14 @@ from marketlake.jobs.history import answer_requests
 from marketlake.jobs.instruments import upsert_instruments
 from marketlake.jobs.resume import ResumablePublish
 from marketlake.operators.bars import DEFAULT_PREFIX, DOWNLOAD_DEPTH
-from marketlake.operators.history import expand_futures_names
 from marketlake.operators.sessions import DEFAULT_ZONE
 from marketlake.queries.index import all_queries
 from marketlake.session import build_session
-from marketlake.sources.lake_files import read_pages, watch_objects
+from marketlake.sources.lake_files import Lake
 from marketlake.sources.master_csv import bars_csv_scan
 from marketlake.sources.tables import read_parquet, write_table
 from marketlake.streaming import trades
-from marketlake.streaming.lake import merged_lake, start_lake_discovery, start_lake_merge
+from marketlake.streaming.lake import start_folder_discovery, start_lake_merge, watch_master_files
 from marketlake.streaming.replies import ReplyAssembler
 from marketlake.streaming.runner import read_stream
 from marketlake.streaming.timeouts import TimeoutMonitor
@@ -47,8 +46,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _download(spark: SparkSession, args: Namespace) -> None:
     """Decode captured replies into the master CSV."""
-    captures = read_parquet(spark, args.captures, "captures")
-    download.download_history(captures, args.output, args.reports, args.zone)
+    captures, sessions = _tables(spark, args, "captures", "sessions")
+    download.download_history(captures, args.output, args.reports, args.zone, sessions)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -59,7 +58,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """List the faulty fields of a master CSV and quarantine its unpublishable lines."""
-    lines = bars_csv_scan(spark, args.input, numbered=True)
+    lines = _master(spark, args, numbered=True)
     faults = publish.validate_master(lines, args.reports, args.strict)
     faults.groupBy("field", "problem", "fatal").count().show(_SHOWN_ROWS, truncate=False)
 
@@ -67,32 +66,40 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a master CSV as monthly files, replacing whole months or merging into them."""
     job = publish.monthly_merge if args.merge else publish.monthly_publish
-    lines = bars_csv_scan(spark, args.input, numbered=args.merge)
+    lines = _master(spark, args, numbered=args.merge)
     job(lines, args.root, prefix=args.prefix, strict=args.strict, run=args.run, format=args.format)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Publish only the months whose files do not yet match the master CSV."""
-    ResumablePublish(bars_csv_scan(spark, args.input), args.root).attempt(args.max_months)
+    ResumablePublish(_master(spark, args), args.root).attempt(args.max_months)
 
 
 def _publish_named(spark: SparkSession, args: Namespace) -> None:
     """Publish a master CSV as YYYY/PREFIX_YYYY_MM.csv files."""
-    publish.publish_named_files(bars_csv_scan(spark, args.input), args.root, prefix=args.prefix)
+    publish.publish_named_files(_master(spark, args), args.root, prefix=args.prefix)
+
+
+def _publish_years(spark: SparkSession, args: Namespace) -> None:
+    """Publish a master CSV to a new root of year folders, with large months in several files."""
+    publish.publish_year_folders(_master(spark, args), args.root, prefix=args.prefix)
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
-    """Register or update one catalog table for each root of a lake."""
+    """Register or update one catalog table for a root, or for each root in a folder."""
     report = crawl(LakeDatabase(spark, args.database, args.store, args.prefix), args.lake)
     report.column_changes().show(_SHOWN_ROWS, truncate=False)
+    for table, column, name in report.renamed().collect():
+        print(f"SQL knows {table if column is None else f'{column!r} of {table}'} as {name}")
     print(f"{report.misfits.count()} files do not fit their table; see {args.store}/misfit_files")
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Download, publish, register and verify the daily requests."""
-    requests, captures = _tables(spark, args, "requests", "captures")
+    requests, captures, sessions = _tables(spark, args, "requests", "captures", "sessions")
     database = LakeDatabase(spark, args.database, f"{args.folder}/catalog", args.prefix)
-    daily_feed.DailyFeed(requests, captures, args.folder, database, zone=args.zone).run(args.stage)
+    clock = {"zone": args.zone, "sessions": sessions}
+    daily_feed.DailyFeed(requests, captures, args.folder, database, **clock).run(args.stage)
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -100,8 +107,6 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     requests, bars, ticks, sessions, splits, contracts = _tables(
         spark, args, "requests", "bars", "ticks", "sessions", "splits", "futures_contracts"
     )
-    if contracts is not None:
-        requests = expand_futures_names(requests, contracts)
     stored = {"bars": bars, "ticks": ticks, "sessions": sessions, "splits": splits}
     result = answer_requests(requests, args.output, contracts=contracts, **stored)
     result.unanswered.groupBy("reason").count().show()
@@ -119,12 +124,13 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a lake as one Parquet table by year and month, without repeated bars."""
-    lake.compact_lake(read_pages(spark, args.lake), args.output)
+    lake.compact_lake(Lake(spark, args.lake).pages(), args.output)
 
 
 def _load_bars(spark: SparkSession, args: Namespace) -> None:
     """Merge the bars of captured replies into a table in which the newest download wins."""
-    upserts.load_captured_bars(*_tables(spark, args, "requests", "captures"), args.folder)
+    requests, captures = _tables(spark, args, "requests", "captures")
+    upserts.load_captured_bars(requests, captures, args.folder, args.buckets)
 
 
 def _refresh_daily(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +175,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_bars(spark: SparkSession, args: Namespace) -> None:
     """Decode each reply's bars as its messages arrive."""
-    assembler = ReplyAssembler(spark, args.folder)
+    assembler = ReplyAssembler(spark, args.folder, lateness=args.lateness)
     assembler.start(_stream(spark, args, "captures"), args.every).awaitTermination()
     if args.last:
         assembler.close()
@@ -177,18 +183,17 @@ def _stream_bars(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_timeouts(spark: SparkSession, args: Namespace) -> None:
     """Flag the requests that get no message in time."""
-    monitor = TimeoutMonitor(spark, args.folder)
+    monitor = TimeoutMonitor(spark, args.folder, lateness=args.lateness)
     streams = [_stream(spark, args, name) for name in ("requests", "captures")]
     monitor.start(*streams, args.every).awaitTermination()
     if args.last:
-        monitor.end_input()
-        monitor.start(*streams).awaitTermination()
+        monitor.close()
 
 
 def _stream_quotes(spark: SparkSession, args: Namespace) -> None:
     """Keep the latest price of every watched symbol."""
     ticks, (watchlist,) = _stream(spark, args, "ticks"), _tables(spark, args, "watchlist")
-    quotes = trades.quote_table(spark, f"{args.folder}/quotes")
+    quotes = trades.QuoteTable(spark, f"{args.folder}/quotes")
     trades.start_quotes(ticks, watchlist, quotes, *_progress(args)).awaitTermination()
 
 
@@ -209,15 +214,18 @@ def _stream_minutes(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge master lines into a monthly lake as they land."""
-    lines, merged = _stream(spark, args, "master_rows"), merged_lake(spark, f"{args.folder}/lake")
+    if args.input:
+        lines = watch_master_files(spark, args.input, args.files_per_batch)
+    else:
+        lines = _stream(spark, args, "master_rows")
+    merged = publish.published_bars(spark, args.root or f"{args.folder}/lake")
     start_lake_merge(lines, merged, *_progress(args)).awaitTermination()
 
 
 def _stream_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Register tables and partitions as files arrive in a lake's year folders."""
-    objects = watch_objects(spark, args.lake, args.files_per_batch)
+    """Register tables and partitions as files arrive in a lake."""
     database = LakeDatabase(spark, args.database, args.folder, args.prefix)
-    start_lake_discovery(objects, database, *_progress(args)).awaitTermination()
+    start_folder_discovery(Lake(spark, args.lake), database, *_progress(args)).awaitTermination()
 
 
 def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame | None]:
@@ -225,6 +233,10 @@ def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame
     return [read_parquet(spark, path, name) if path else None for name, path in paths.items()]
 
 
+def _master(spark: SparkSession, args: Namespace, numbered: bool = False) -> DataFrame:
+    return bars_csv_scan(spark, args.input, numbered, args.single_line)
+
+
 def _stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return read_stream(spark, getattr(args, name), name, args.files_per_batch)
 
@@ -242,20 +254,36 @@ def _parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         for option in required:
             added.add_argument(f"--{option}", required=True)
+        if "input" in required:
+            promise = "no field spans lines, so that tasks can share a very large file"
+            added.add_argument("--single-line", action="store_true", help=promise)
         return added
 
     def stream(name: str, handler: Callable, *required: str) -> ArgumentParser:
         added = command(name, handler, *required, "folder")
         added.add_argument("--every", help="keep running at an interval such as '1 minute'")
-        added.add_argument("--files-per-batch", type=int)
+        if "lake" not in required:
+            added.add_argument("--files-per-batch", type=int)
         return added
 
-    zone = {"default": DEFAULT_ZONE, "help": "time zone of the bars (default: %(default)s)"}
+    def with_clock(added: ArgumentParser) -> None:
+        zones = f"a time zone, or '{download.EXCHANGE_TIME}' for each symbol's own"
+        added.add_argument("--zone", default=DEFAULT_ZONE, help=f"{zones} (default: %(default)s)")
+        added.add_argument("--sessions", help="the table that gives each exchange's zone")
+
+    def with_settling(added: ArgumentParser) -> None:
+        added.add_argument("--last", action="store_true", help="no more input will come")
+        added.add_argument(
+            "--lateness",
+            type=lambda text: timedelta(seconds=float(text)),
+            metavar="SECONDS",
+            help="also settle a request once the input is this far past it, not only at --last",
+        )
+
     prefix = {"default": DEFAULT_TABLE_PREFIX, "help": "of table names (default: %(default)s)"}
     strict = {"action": "store_true", "help": "fail on a line that cannot be published"}
-    last = {"action": "store_true", "help": "no more input will come: settle all open requests"}
 
-    command("download", _download, "captures", "output", "reports").add_argument("--zone", **zone)
+    with_clock(command("download", _download, "captures", "output", "reports"))
 
     added = command("export", _export, "bars", "splits", "output", "reports")
     added.add_argument("--n-bars", type=int, default=DOWNLOAD_DEPTH)
@@ -274,11 +302,14 @@ def _parser() -> ArgumentParser:
     added = command("publish-named", _publish_named, "input", "root")
     added.add_argument("--prefix", help="one for all files, instead of one per symbol")
 
+    added = command("publish-years", _publish_years, "input", "root")
+    added.add_argument("--prefix", default=DEFAULT_PREFIX, help="of the file names")
+
     command("crawl", _crawl, "lake", "database", "store").add_argument("--prefix", **prefix)
 
     added = command("daily", _daily, "requests", "captures", "folder", "database")
     added.add_argument("--stage", choices=daily_feed.STAGES, help="run only this one")
-    added.add_argument("--zone", **zone)
+    with_clock(added)
     added.add_argument("--prefix", **prefix)
 
     added = command("history", _history, "requests", "output")
@@ -292,7 +323,8 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, "lake", "output")
     command("compact", _compact, "lake", "output")
 
-    command("load-bars", _load_bars, "requests", "captures", "folder")
+    added = command("load-bars", _load_bars, "requests", "captures", "folder")
+    added.add_argument("--buckets", type=int, default=upserts.DEFAULT_BUCKETS, help="if it is new")
     added = command("refresh-daily", _refresh_daily, "ticks", "sessions", "table")
     added.add_argument("--bars", help="fill the table from these stored bars first")
     added = command("restate", _restate, "splits", "table")
@@ -304,13 +336,16 @@ def _parser() -> ArgumentParser:
     added.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     added.add_argument("--output", help="write Parquet here instead of showing the first rows")
 
-    stream("stream-bars", _stream_bars, "captures").add_argument("--last", **last)
-    added = stream("stream-timeouts", _stream_timeouts, "requests", "captures")
-    added.add_argument("--last", **last)
+    with_settling(stream("stream-bars", _stream_bars, "captures"))
+    with_settling(stream("stream-timeouts", _stream_timeouts, "requests", "captures"))
     stream("stream-quotes", _stream_quotes, "ticks", "watchlist")
     stream("stream-archive", _stream_archive, "ticks")
     stream("stream-minutes", _stream_minutes, "ticks")
-    stream("stream-merge", _stream_merge, "master-rows")
+    added = stream("stream-merge", _stream_merge)
+    added.add_argument("--root", help="the lake to merge into (default: FOLDER/lake)")
+    source = added.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="where master CSV files land")
+    source.add_argument("--master-rows", help="where Parquet files of master lines land")
     added = stream("stream-catalog", _stream_catalog, "lake", "database")
     added.add_argument("--prefix", **prefix)
     return parser

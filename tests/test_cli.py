@@ -3,7 +3,10 @@ import uuid
 import pytest
 
 from marketlake.cli import main
-from tests.support import HEADER, rows_of, write_files
+from marketlake.jobs.publish import published_bars
+from marketlake.queries import streams_sql
+from marketlake.sources.tables import read_table
+from tests.support import HEADER, assert_rows, at, connect, rows_of, write_files, write_parquet
 
 
 @pytest.fixture
@@ -63,21 +66,68 @@ def test_lake_commands(spark, run, tmp_path):
         ("refresh-daily --ticks @ticks --sessions @sessions --table ~", "year=*/*/*.parquet"),
         ("restate --bars @bars --splits @splits --table ~", "bucket=*/*.parquet"),
         ("versions --master-rows @master_rows --table ~", "year=*/*.parquet"),
-        ("instruments --searches @searches --instruments @instruments --output ~", "instruments/*"),
-        ("stream-archive --ticks @ticks --folder ~", "ticks/day=*/*.parquet"),
-        ("stream-minutes --ticks @ticks --folder ~ --files-per-batch 1", "bars/day=*/*.parquet"),
-        ("stream-quotes --ticks @ticks --watchlist @watchlist --folder ~", "quotes/*/*.parquet"),
-        ("stream-merge --master-rows @master_rows --folder ~", "lake/year=*/month=*/*.csv"),
-        ("stream-bars --captures @captures --folder ~ --last", "bars/step=1/*.parquet"),
         (
-            "stream-timeouts --requests @requests --captures @captures --folder ~ --last",
-            "verdicts/*.parquet",
+            "instruments --searches @searches --instruments @instruments --output ~",
+            "instruments/*.parquet",
         ),
+        ("stream-archive --ticks @ticks --folder ~", "ticks/day=*/hour=*/*.parquet"),
+        ("stream-minutes --ticks @ticks --folder ~ --files-per-batch 1", "bars/day=*/*/*.parquet"),
+        ("stream-quotes --ticks @ticks --watchlist @watchlist --folder ~", "quotes/*/*.parquet"),
+        ("stream-merge --master-rows @master_rows --folder ~", "lake/year=*/month=*/*.csv"),
     ],
 )
-def test_commands_write_their_output(run, tmp_path, line, output):
+def test_commands_write_their_output(spark, run, tmp_path, line, output):
     assert run(line) == 0
-    assert any(tmp_path.glob(output))
+    rows = spark.read.load(f"{tmp_path}/{output}", output.rpartition(".")[2], header=True)
+    filled = rows.drop("previous_factor").summary("count").first()[1:]
+    assert all(int(count) > 0 for count in filled), "no column is null throughout"
+
+
+@pytest.mark.parametrize(
+    ("command", "output", "statement"),
+    [
+        ("stream-bars", "bars", streams_sql.STREAM_BARS),
+        ("stream-timeouts --requests ~/requests", "verdicts", streams_sql.STREAM_REQUEST_TIMEOUTS),
+    ],
+    ids=["bars", "timeouts"],
+)
+def test_streams_lose_nothing_from_shuffled_files(
+    spark, run, sample_dir, tmp_path, command, output, statement
+):
+    for name in ("requests", "captures"):
+        read_table(spark, sample_dir, name).repartition(4).write.parquet(f"{tmp_path}/{name}")
+    assert run(f"{command} --captures ~/captures --folder ~/out --files-per-batch 1 --last") == 0
+    with connect(sample_dir) as connection:
+        expected = connection.sql(statement).fetchall()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/{output}").drop("step"), expected)
+
+
+def test_a_compacted_lake_answers_history_requests(spark, run, tmp_path, capsys):
+    write_files(tmp_path, {"master.csv": f"{HEADER}\n2024-01-02,EX:A,1,4,0.5,2,30\n"})
+    write_parquet(tmp_path / "requests/0.parquet", "requests", [(7, "EX:A")])
+    for line in (
+        "publish-years --input ~/master.csv --root ~/lake",
+        "compact --lake ~/lake --output ~/bars",
+        "history --requests ~/requests --bars ~/bars --output ~/out",
+    ):
+        assert run(line) == 0
+    answer = rows_of(spark.read.parquet(f"{tmp_path}/out/bars"))
+    assert answer == [(7, at("2024-01-02"), "EX:A", 1, 4, 0.5, 2, 30)]
+
+    assert run("history --requests ~/requests --bars ~/requests --output ~/out") == 1
+    assert "lack the columns" in capsys.readouterr().err
+
+
+def test_master_files_are_merged_into_a_published_lake_as_they_land(spark, run, tmp_path):
+    def master(*closes: tuple[int, int]) -> str:
+        return "\n".join([HEADER, *(f"2024-01-0{day},A,1,1,1,{close},1" for day, close in closes)])
+
+    write_files(tmp_path, {"master.csv": master((1, 10), (2, 20))})
+    assert run("publish --input ~/master.csv --root ~/lake") == 0
+    for number, text in ((2, master((2, 21), (2, 22))), (1, master((2, 0), (3, 30)))):
+        write_files(tmp_path, {f"landing/run_no={number}/master.csv": text})
+        assert run("stream-merge --input ~/landing --root ~/lake --folder ~/stream") == 0
+    assert rows_of(published_bars(spark, f"{tmp_path}/lake").read(), "close") == [(10,), (22,), (30,)]
 
 
 def test_a_query_is_shown(run, sample_dir, capsys):
