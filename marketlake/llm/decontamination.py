@@ -7,14 +7,14 @@ windows that kept it, and those are compared word for word. Only built-in functi
 """
 
 import string
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
-from marketlake.llm.cluster import broadcast_if_small, scratch, stored
+from marketlake.llm.cluster import scratch, stored
 from marketlake.llm.documents import join_listed, text_key
+from marketlake.plans.bounds import broadcast_if_small
 from marketlake.plans.joins import lookup_join
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -22,6 +22,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+# Windows become rows, where generated code is far faster than a loop over an array. Each row needs
+# the hashes around it, so a text's hashes are first cut into stretches of this many windows.
+_WINDOWS_PER_STRETCH = 256
+_DOCUMENT = ("doc_id", "text_key", "n_words")
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
@@ -39,15 +44,15 @@ def find_contamination(
     """
     if window < 1 or gram < 1:
         raise InvalidInput("a window and a k-gram need at least one word")
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
     with scratch(docs.sparkSession) as keep:
         windows = keep(_benchmark_windows(benchmark, window, gram))
         widths = sorted(width for (width,) in windows.select("width").distinct().collect())
-        schemes = [_Winnowing(width, min(gram, width)) for width in widths or [window]]
-        texts = docs.select("doc_id", text_key().alias("text_key"), "text")
-        screened = stored(_screen(texts, schemes, keep(windows.select("fingerprint").distinct())))
+        fingerprints = _winnow(texts, widths or [window], gram)
+        screened = stored(_screen(fingerprints, keep(windows.select("fingerprint").distinct())))
         found = stored(_extend(texts, screened, windows, gram))
 
-    same = screened["doc_id"].eqNullSafe(found["doc_id"]) & (screened["text_key"] == found["text_key"])
+    same = [screened[name].eqNullSafe(found[name]) for name in ("doc_id", "text_key")]
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, it: n + it["end"] - it["start"])
     return screened.join(found, same, "left").select(
@@ -60,52 +65,20 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all columns unchanged."""
     hit = find_contamination(docs, benchmark, window).where("n_hit > 0")
     return join_listed(docs, stored(hit.select("doc_id", "text_key")), "left_anti")
 
 
-@dataclass(frozen=True)
-class _Winnowing:
-    """Expressions over a column ``words`` that fingerprint every window of ``width`` words."""
-
-    width: int
-    gram: int
-
-    @property
-    def grams_name(self) -> str:
-        return f"grams_{self.gram}"
-
-    @property
-    def least_name(self) -> str:
-        return f"least_{self.width}"
-
-    def grams(self) -> Column:
-        return _gram_hashes(F.col("words"), self.gram)
-
-    def least(self) -> Column:
-        grams, n = F.col(self.grams_name), self.width - self.gram + 1
-        return F.transform(_starts(grams, n), lambda at: F.array_min(F.slice(grams, at + 1, n)))
-
-    def fingerprints(self) -> Column:
-        """Each kept hash once, with the first window that keeps it; of equals the leftmost."""
-        grams, least = F.col(self.grams_name), F.col(self.least_name)
-
-        def keeps_another(at: Column) -> Column:
-            return F.when(at == 0, True).otherwise(
-                (least[at] != least[at - 1]) | (least[at] == grams[at - 1])
-            )
-
-        def described(at: Column) -> Column:
-            place = F.struct(at.alias("start"), F.lit(self.width).alias("width"))
-            return F.struct(least[at].alias("fingerprint"), place.alias("place"))
-
-        return F.transform(F.filter(_starts(least, 1), keeps_another), described)
-
-
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    # On plain ASCII the two agree, and the first is many times faster.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
@@ -115,48 +88,78 @@ def _starts(items: Column, width: Column | int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
 
-def _gram_hashes(words: Column, gram: Column | int) -> Column:
-    return F.transform(_starts(words, gram), lambda at: F.xxhash64(F.slice(words, at + 1, gram)))
+def _gram_hashes(words: Column, gram: int) -> Column:
+    """The hash of each run of ``gram`` words, or of all the words if they are fewer."""
+    starts = _starts(words, F.least(F.size(words), F.lit(gram)))
+    return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(gram))))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """Every window of every item: its ``phrase``, ``width`` and ``fingerprint``."""
     words, width = F.col("words"), F.least(F.size("words"), F.lit(window))
     runs = F.transform(_starts(words, width), lambda at: F.slice(words, at + 1, width))
-    run = F.col("run")
     return (
         benchmark.select("item_id", _words())
         .select("item_id", F.explode_outer(runs).alias("run"))
-        .where(F.size(run) > 0)
+        .where(F.size("run") > 0)
         .select(
             "item_id",
-            F.array_join(run, " ").alias("phrase"),
-            F.size(run).alias("width"),
-            F.array_min(_gram_hashes(run, F.least(F.size(run), F.lit(gram)))).alias("fingerprint"),
+            F.array_join("run", " ").alias("phrase"),
+            F.size("run").alias("width"),
+            F.array_min(_gram_hashes(F.col("run"), gram)).alias("fingerprint"),
         )
         .distinct()
     )
 
 
-def _screen(texts: DataFrame, schemes: list[_Winnowing], known: DataFrame) -> DataFrame:
-    """Each document's ``n_words``, and the ``hits`` of its fingerprints among the known ones."""
-    # Each array is a column that the next step uses twice, and the explode is an outer one, so the
+def _winnow(texts: DataFrame, widths: list[int], gram: int) -> DataFrame:
+    """For each ``width``, every ``fingerprint`` with the ``start`` of the first window to keep it.
+
+    Every document has a row that starts at 0, with a null fingerprint if it is too short for one.
+    """
+    lengths = {width: min(width, gram) for width in widths}
+    grams = {f"grams_{n}": _gram_hashes(F.col("words"), n) for n in lengths.values()}
+
+    def stretches(width: int) -> Column:
+        hashes, n = F.col(f"grams_{lengths[width]}"), width - lengths[width] + 1
+        last = F.greatest(F.size(hashes) - n, F.lit(0))
+        return F.transform(
+            F.sequence(F.lit(0), last, F.lit(_WINDOWS_PER_STRETCH)),
+            lambda first: F.struct(
+                F.lit(width).alias("width"),
+                F.lit(n).alias("n"),
+                first.alias("first"),
+                F.slice(hashes, first + 1, _WINDOWS_PER_STRETCH + n - 1).alias("hashes"),
+            ),
+        )
+
+    at, none = F.col("at"), F.lit(None).cast("long")
+    inner = (F.when(F.col("n") > i + 1, F.get("hashes", at + i)) for i in range(widths[-1] - gram))
+    staying = F.least(none, none, *inner)
+    leaving, entering = F.get("hashes", at - 1), F.get("hashes", at + F.col("n") - 1)
+    keeps_the_same = (at > 0) & (staying < F.least(leaving, entering))
+    windows = F.when(F.col("n_words") >= F.col("width"), _starts(F.col("hashes"), F.col("n")))
+    # Each array is a column that the next step uses twice, and each explode is an outer one, so the
     # optimizer has no reason to copy an array's expression into a loop or a filter.
-    fingerprints = (
+    return (
         texts.select("doc_id", "text_key", _words())
-        .withColumns({it.grams_name: it.grams() for it in schemes})
-        .withColumn("n_words", F.size("words"))
-        .withColumns({it.least_name: it.least() for it in schemes})
-        .withColumn("kept", F.concat(*[it.fingerprints() for it in schemes]))
-        .select("doc_id", "text_key", "n_words", F.posexplode_outer("kept").alias("index", "it"))
-        .select("doc_id", "text_key", "n_words", "index", "it.*")
+        .withColumns({"n_words": F.size("words"), **grams})
+        .select(*_DOCUMENT, F.inline_outer(F.concat(*map(stretches, widths))))
+        .withColumn("at", F.explode_outer(windows))
+        .where(~keeps_the_same.eqNullSafe(True))
+        .withColumn("start", F.col("first") + F.coalesce(at, F.lit(0)))
+        .select(*_DOCUMENT, "width", "start", F.least(staying, entering).alias("fingerprint"))
     )
+
+
+def _screen(fingerprints: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document's ``n_words``, and the ``hits`` of its fingerprints among the known ones."""
     known = broadcast_if_small(known.withColumn("is_hit", F.lit(True)))
     return (
         lookup_join(fingerprints, known, "fingerprint", "left")
-        .where("is_hit OR coalesce(index, 0) = 0")
-        .groupBy("doc_id", "text_key", "n_words")
-        .agg(F.collect_set(F.when(F.col("is_hit"), F.col("place"))).alias("hits"))
+        .where("is_hit OR start = 0")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set(F.when(F.col("is_hit"), F.struct("start", "width"))).alias("hits"))
     )
 
 
@@ -177,16 +180,18 @@ def _extend(texts: DataFrame, screened: DataFrame, windows: DataFrame, gram: int
 
         return F.transform(F.sequence(hit["start"], last), window_at)
 
+    extended = F.flatten(F.transform("hits", windows_that_keep))
     candidates = (
         texts.join(suspects, is_suspect)
         .select("doc_id", "text_key", "hits", _words())
-        .select("doc_id", "text_key", F.inline_outer(F.flatten(F.transform("hits", windows_that_keep))))
+        .select("doc_id", "text_key", F.inline_outer(extended))
     )
     phrases = broadcast_if_small(windows.select("phrase", "item_id"), 2 * F.octet_length("phrase"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     return (
         lookup_join(candidates, phrases, "phrase")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("run").alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.collect_set("run").alias("runs"), item_ids)
         .withColumn("covered", _covered(F.col("runs")))
         .select("doc_id", "text_key", _stretches(F.col("covered")).alias("spans"), "item_ids")
     )
