@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.cluster import scratch, ship_package
@@ -19,14 +19,21 @@ from marketlake.llm.words import Parts, code_points, mix, slices
 
 # An odd multiplier that chains code points into a hash.
 _CHAIN = 0x9E3779B97F4A7C15
+# Where an embedding's squared gradients start. It keeps the steps of a rare feature small, which
+# could otherwise memorise the few documents that have it.
+_FIRST_SQUARES = 0.01
 
 
 @dataclass(frozen=True)
 class Features:
-    """How texts are hashed: the rows of the table, and the lengths of the character n-grams."""
+    """How texts are hashed: the rows of the table, and the lengths of the character n-grams.
+
+    A pair of words counts ``pair_weight`` times, or the many n-grams of its words would drown it.
+    """
 
     n_buckets: int = 2**18
     ngram_lengths: tuple[int, ...] = (2, 3, 4)
+    pair_weight: int = 4
 
     def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bucket and the word of every feature of some distinct words; their own come first."""
@@ -61,7 +68,8 @@ class Features:
         buckets, owner = self.of_words(words.vocabulary)
         pairs, _ = self.of_pairs(words, buckets)
         times = np.bincount(words.ids, minlength=len(words.vocabulary))[owner]
-        buckets, times = np.append(buckets, pairs), np.append(times, np.ones_like(pairs))
+        buckets = np.append(buckets, pairs)
+        times = np.append(times, np.full(len(pairs), self.pair_weight))
         distinct, index = np.unique(buckets[times > 0], return_inverse=True)
         return distinct, np.bincount(index, times[times > 0]) / max(times.sum(), 1)
 
@@ -82,7 +90,7 @@ class Training:
     max_sample_bytes: int = 24 * 2**20
     epochs: int = 5
     min_steps: int = 4000
-    learning_rate: float = 0.1
+    learning_rate: float = 1.0
     seed: int = 0
 
 
@@ -160,7 +168,7 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
         def per_text(of_word_features: np.ndarray | None, of_pairs: np.ndarray | None):
             per_word = np.bincount(word, of_word_features)[words.ids]
             from_words = np.bincount(words.owner, per_word, len(texts))
-            return from_words + np.bincount(text, of_pairs, len(texts))
+            return from_words + features.pair_weight * np.bincount(text, of_pairs, len(texts))
 
         total = per_text(margins.value[buckets], margins.value[pairs])
         return total / np.maximum(per_text(None, None), 1) + bias
@@ -186,27 +194,33 @@ def _examples(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator
         )
 
 
-def _descend(examples: list, training: Training) -> QualityModel:
-    """Minimise the cross-entropy one example at a time, at a rate that falls to zero."""
+def _descend(examples: list[Row], training: Training) -> QualityModel:
+    """Minimise the cross-entropy one example at a time.
+
+    Averaging makes an embedding's gradient tiny, so each layer's step is divided by the root of its
+    summed squared gradients so far, as in AdaGrad.
+    """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((training.features.n_buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
     bias = np.zeros(2)
+    of_rows, of_output, of_bias = np.full(len(embeddings), _FIRST_SQUARES, np.float32), 1.0, 1.0
 
     epochs = max(training.epochs, training.min_steps // max(len(examples), 1))
-    visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-    for step, index in enumerate(visits):
+    for index in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
         _, target, buckets, weights = examples[index]
         buckets, weights = np.frombuffer(buckets, "<i4"), np.frombuffer(weights, "<f4")
         rows = embeddings.take(buckets, axis=0)
         average = weights @ rows
         logits = average @ output + bias
         error = np.exp(logits - np.logaddexp(*logits)) - (1 - target, target)
-        error *= training.learning_rate * (1 - step / len(visits))
-        if len(buckets):
-            # Scaled so that the average moves equally far for a long text and a short one.
-            pull = (output @ error / (weights @ weights)).astype(np.float32)
-            embeddings[buckets] = rows - weights[:, None] * pull
-        output -= np.outer(average, error) / max(average @ average, 1)
-        bias -= error
+        pull = (output @ error).astype(np.float32)
+
+        of_rows[buckets] += weights**2 * (pull @ pull)
+        of_output += (average @ average) * (error @ error)
+        of_bias += error @ error
+        steps = training.learning_rate * weights / np.sqrt(of_rows[buckets])
+        embeddings[buckets] = rows - steps[:, None] * pull
+        output -= training.learning_rate * np.outer(average, error) / np.sqrt(of_output)
+        bias -= training.learning_rate * error / np.sqrt(of_bias)
     return QualityModel(training.features, embeddings, output, bias)
