@@ -1,4 +1,4 @@
-"""What the operators need from the cluster: their code in tasks, and bounded ways to share rows."""
+"""What the operators need from the cluster: their code in tasks, stored steps and row numbers."""
 
 import io
 import weakref
@@ -9,19 +9,13 @@ from itertools import count
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.series import Series
 from marketlake.plans.workspace import new_folder, shared_folder
 from marketlake.sources import storage
 
-MAX_BROADCAST_SETTING = "spark.marketlake.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 48 * 2**20
-
-# What a row of a few numbers and digests takes in a broadcast hash table.
-_NARROW_ROW_BYTES = 96
-
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -61,18 +55,6 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         folder.discard()
 
 
-def broadcast_if_small(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if it measures small; a join with a larger one shuffles.
-
-    ``extra_bytes`` is the size of a row's strings and arrays, if it has any.
-    """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    row_bytes = F.lit(_NARROW_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
-    (size,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= limit else rows
-
-
 def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, which numbers each ``group``'s rows from 0 in the order of a hash of them.
 
@@ -82,7 +64,7 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
     wrapped = rows.select(
         F.col(group).alias("group"),
-        F.xxhash64(*identity).alias("spread"),
+        F.xxhash64(*(F.col(it).cast("string") for it in identity)).alias("spread"),
         F.struct(*identity).alias("identity"),
         F.struct("*").alias("row"),
     )

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.cluster import Keep, broadcast_if_small
+from marketlake.llm.cluster import Keep
 from marketlake.llm.minhash import Shingles, Similarity
 from marketlake.llm.words import bounds_of, spans
-from marketlake.plans.bounds import task_count
+from marketlake.plans.bounds import broadcast_if_small, task_count
 from marketlake.plans.joins import lookup_join
 
 _ANCHORS = 12

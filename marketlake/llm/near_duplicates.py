@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.cluster import Keep, broadcast_if_small, scratch, ship_package, stored
+from marketlake.llm.cluster import Keep, scratch, ship_package, stored
 from marketlake.llm.documents import join_listed, text_key, whole_text
 from marketlake.llm.duplicate_tiles import link_blocks
 from marketlake.llm.minhash import Similarity, sketch
 from marketlake.llm.words import slices
+from marketlake.plans.bounds import broadcast_if_small
 from marketlake.plans.graphs import connected_components
 from marketlake.plans.joins import lookup_join
 

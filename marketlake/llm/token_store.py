@@ -26,11 +26,11 @@ from xxhash import xxh64_intdigest
 
 from marketlake.errors import IncompleteOutput, InvalidInput
 from marketlake.llm import perfect_hash
-from marketlake.llm.cluster import broadcast_if_small, scratch, ship_package
+from marketlake.llm.cluster import scratch, ship_package
 from marketlake.llm.documents import whole_text
 from marketlake.llm.vocabulary import ID_TYPE, SLICE_BYTES, Encoder, Vocabulary
 from marketlake.llm.words import slices
-from marketlake.plans.bounds import task_count
+from marketlake.plans.bounds import broadcast_if_small, task_count
 from marketlake.sources import storage
 from marketlake.sources.task_files import open_folder
 
