@@ -37,7 +37,8 @@ def reduce_by_dominance(counts: Mapping[int, int], capacity: int) -> tuple[list[
                 fixed.append(Bins(sizes, n))
                 for it, times in needed.items():
                     left[it] -= n * times
-                    items[bisect_left(items, it) : bisect_right(items, it)] = _listed({it: left[it]})
+                    own = slice(bisect_left(items, it), bisect_right(items, it))
+                    items[own] = _listed({it: left[it]})
         if len(fixed) == n_fixed:
             return fixed, +left
 

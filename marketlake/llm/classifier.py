@@ -104,7 +104,9 @@ class QualityModel:
     bias: np.ndarray
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the ``text`` of the documents alone.
 
     The sample is the labelled documents whose ids hash lowest, within the bounds of ``training``.
@@ -156,7 +158,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 def _score(spark: SparkSession, model: QualityModel) -> Column:
     ship_package(spark)
-    # The output layer is linear, so it is applied to each embedding once instead of to each average.
+    # The output layer is linear, so it is applied to each embedding once, not to each average.
     margins = spark.sparkContext.broadcast(model.embeddings @ np.diff(model.output)[:, 0])
     features, bias = model.features, float(np.diff(model.bias)[0])
 

@@ -87,7 +87,9 @@ def fit_profiles(docs: DataFrame, n_common: int = 25, rules: Rules = Rules()) ->
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
         ranked = counts.where("word != ''").withColumn("rank", F.row_number().over(by_frequency))
         common = ranked.where(F.col("rank") <= n_common).select("lang", "word", "n")
-        summary = counts.groupBy("lang", "class").agg(F.percentile("share", 0.5, F.col("n")), F.sum("n"))
+        summary = counts.groupBy("lang", "class").agg(
+            F.percentile("share", 0.5, F.col("n")), F.sum("n")
+        )
         common, summary = (collect_metadata(it, "rows of profiles") for it in (common, summary))
 
     medians, n_words, shares = defaultdict(lambda: np.zeros(len(CLASSES))), {}, defaultdict(dict)
@@ -104,14 +106,17 @@ def fit_profiles(docs: DataFrame, n_common: int = 25, rules: Rules = Rules()) ->
     ]
 
 
-def judge_documents(docs: DataFrame, profiles: Sequence[Profile], rules: Rules = Rules()) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, profiles: Sequence[Profile], rules: Rules = Rules()
+) -> DataFrame:
     """Add the measures of each whole ``text`` and whether it is ``kept``, without any shuffle.
 
     Words are runs of anything but ASCII white space. The columns are ``n_words``, ``word_chars``,
     ``n_symbols`` (of :data:`SYMBOLS`), ``n_dup_lines`` (lines with a word that equal an earlier
-    one), ``n_repeat_words`` (words in three-word phrases that occur twice or more), ``base_failed``,
-    ``kept``, ``nearest_lang`` with its ``class_distance`` and ``word_distance``, and the ``reason``
-    for a rejection. A document's own ``lang`` is not used, so a wrong or null one does no harm.
+    one), ``n_repeat_words`` (words in three-word phrases that occur twice or more),
+    ``base_failed``, ``kept``, ``nearest_lang`` with its ``class_distance`` and ``word_distance``,
+    and the ``reason`` for a rejection. A document's own ``lang`` is not used, so a wrong or null
+    one does no harm.
 
     Every row stays, repeated or not, and columns of these names are replaced. A null or empty text
     has no words and fails the base rules. A distance is null, and rejects nothing, for a text below
@@ -127,14 +132,16 @@ def judge_documents(docs: DataFrame, profiles: Sequence[Profile], rules: Rules =
     return with_fields(docs, judge(whole_text()), verdict.names)
 
 
-def drop_divergent(docs: DataFrame, profiles: Sequence[Profile], rules: Rules = Rules()) -> DataFrame:
+def drop_divergent(
+    docs: DataFrame, profiles: Sequence[Profile], rules: Rules = Rules()
+) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns unchanged."""
     judged = judge_documents(docs.select("text", F.struct("*").alias("row")), profiles, rules)
     return judged.where("kept").select("row.*")
 
 
 def js_distance(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The Jensen-Shannon distance, to base 2, between each row of counts and the expected shares."""
+    """The Jensen-Shannon distance, to base 2, of each row of counts from the expected shares."""
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
@@ -175,7 +182,9 @@ class _Measures:
 def _judge(texts: pa.Array, profiles: Sequence[Profile], rules: Rules) -> pa.StructArray:
     measures, lines = _Measures(texts, rules), Parts.lines(texts)
     n_words, n_chars = measures.n_words, measures.classes.sum(axis=1)
-    compared = np.stack([n_chars >= rules.min_chars_to_compare, n_words >= rules.min_words_to_compare])
+    compared = np.stack(
+        [n_chars >= rules.min_chars_to_compare, n_words >= rules.min_words_to_compare]
+    )
     compared &= bool(profiles)
 
     # The nearest language is the one whose worse distance uses up the least of its limit.
@@ -208,7 +217,9 @@ def _judge(texts: pa.Array, profiles: Sequence[Profile], rules: Rules) -> pa.Str
     return pa.record_batch(columns).to_struct_array()
 
 
-def _distances(measures: _Measures, profile: Profile, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+def _distances(
+    measures: _Measures, profile: Profile, rules: Rules
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's class and word distance from one profile, and the limits for the two."""
     common = list(profile.word_shares.values())
     by_class = js_distance(measures.classes, np.array(profile.class_shares))

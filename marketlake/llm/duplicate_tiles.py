@@ -28,7 +28,9 @@ _ANCHORS = 12
 _USUAL_SHINGLES = 2000
 
 
-def link_blocks(members: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def link_blocks(
+    members: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
     """Pairs of nodes that connect whatever the near duplicates within the blocks connect.
 
     ``members`` has ``block`` and ``node``; ``nodes`` has ``node, n_shingles, signature, text``.
@@ -79,7 +81,9 @@ def _chunk_pairs(classes: DataFrame, keep: Keep) -> DataFrame:
         .withColumn("n_chunks", F.col("n_loose") + F.col("n_settled"))
     )
     is_loose = F.col("label") != F.col("settled")
-    own = F.when(is_loose, _chunk_of("n_loose")).otherwise(F.col("n_loose") + _chunk_of("n_settled"))
+    own = F.when(is_loose, _chunk_of("n_loose")).otherwise(
+        F.col("n_loose") + _chunk_of("n_settled")
+    )
     others = F.when(is_loose, _below("n_chunks")).otherwise(_below("n_loose"))
     return (
         lookup_join(classes, broadcast_if_small(counts), "block")

@@ -76,14 +76,17 @@ def audit(replicas: Mapping[str, Trees]) -> DataFrame:
     names, (spans,) = list(replicas), {trees.spans for trees in replicas.values()}
 
     def level_of(index: int) -> DataFrame:
-        each = (it.levels[index].withColumn("replica", F.lit(name)) for name, it in replicas.items())
+        each = (
+            it.levels[index].withColumn("replica", F.lit(name)) for name, it in replicas.items()
+        )
         return reduce(DataFrame.unionByName, each)
 
     roots = nodes = stored(_side_by_side(level_of(-1), names))
     for index, span in reversed(list(enumerate((*spans, None)))):
         differing = nodes.where("differs").select("file", F.col("offset").alias("parent"))
         children = level_of(index).withColumn("parent", _start_of(span))
-        below = children.join(broadcast_if_small(differing, F.length("file")), ["file", "parent"], "semi")
+        branches = broadcast_if_small(differing, F.length("file"))
+        below = children.join(branches, ["file", "parent"], "left_semi")
         nodes = stored(_side_by_side(below.drop("parent"), names).where("differs"))
 
     found, expected = F.col("found"), F.col("expected")
@@ -102,7 +105,8 @@ def audit(replicas: Mapping[str, Trees]) -> DataFrame:
     )
     right = F.coalesce(expected, found)
     no_name = F.lit(None).cast("string")
-    return _report(records, right["record_id"], right["url"]).union(_report(files, no_name, no_name))
+    damage = _report(records, right["record_id"], right["url"])
+    return damage.union(_report(files, no_name, no_name))
 
 
 def _start_of(span: int | None) -> Column:
@@ -112,7 +116,9 @@ def _start_of(span: int | None) -> Column:
 
 def _parents(nodes: DataFrame, span: int | None) -> DataFrame:
     children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
-    lines = F.transform(children, lambda it: F.concat_ws(":", it["offset"].cast("string"), F.hex(it["digest"])))
+    lines = F.transform(
+        children, lambda it: F.concat_ws(":", it["offset"].cast("string"), F.hex(it["digest"]))
+    )
     return nodes.groupBy("file", _start_of(span).alias("offset")).agg(
         F.sum("length").alias("length"),
         F.unhex(F.sha2(F.array_join(lines, "\n"), 256)).alias("digest"),
@@ -131,7 +137,9 @@ def _side_by_side(nodes: DataFrame, names: list[str]) -> DataFrame:
 def _against_majority(nodes: DataFrame, names: list[str]) -> DataFrame:
     """One row per node and replica, with what was ``found`` there and what was ``expected``."""
     digests = F.col("holds.digest")
-    votes = F.transform(digests, lambda own: F.size(F.filter(digests, lambda it: it.eqNullSafe(own))))
+    votes = F.transform(
+        digests, lambda own: F.size(F.filter(digests, lambda it: it.eqNullSafe(own)))
+    )
     winner = F.array_position(votes, F.array_max(votes)).cast("int")
     each = nodes.select(
         "file",

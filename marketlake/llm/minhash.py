@@ -78,6 +78,8 @@ def sketch(texts: pa.Array, similarity: Similarity) -> tuple[pa.Array, pa.Array]
     permuted = np.empty_like(hashes)
     # Multiplying by an odd number permutes the 64-bit integers.
     for coordinate, factor in enumerate(mix(np.arange(similarity.n_coordinates) + 1) | 1):
-        signatures[:, coordinate] = np.minimum.reduceat(np.multiply(hashes, factor, permuted), starts)
+        np.multiply(hashes, factor, out=permuted)
+        signatures[:, coordinate] = np.minimum.reduceat(permuted, starts)
     bounds = bounds_of(filled * similarity.n_coordinates).astype(np.int32)
-    return pa.array(shingles.sizes), pa.ListArray.from_arrays(bounds, signatures.view(np.int64).ravel())
+    values = signatures.view(np.int64).ravel()
+    return pa.array(shingles.sizes), pa.ListArray.from_arrays(bounds, values)

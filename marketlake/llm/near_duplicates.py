@@ -84,7 +84,9 @@ def _sketch_distinct(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     return (
         texts.withColumn("text", whole_text())
-        .mapInArrow(sketch_all, "doc_id long, text_key binary, n_shingles long, signature array<long>")
+        .mapInArrow(
+            sketch_all, "doc_id long, text_key binary, n_shingles long, signature array<long>"
+        )
         .groupBy("text_key")
         .agg(F.min("doc_id"), F.first("n_shingles"), F.first("signature"))
         .toDF("text_key", "doc_id", "n_shingles", "signature")

@@ -68,7 +68,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     beyond ``capacity`` gets no place. Columns named like the added ones are replaced.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    wrapped = stored(pieces.select(length.alias("size"), "doc_id", "piece", F.struct("*").alias("row")))
+    wrapped = stored(
+        pieces.select(length.alias("size"), "doc_id", "piece", F.struct("*").alias("row"))
+    )
     counts = dict(wrapped.dropna(subset="size").groupBy("size").count().collect())
     places = metadata_frame(pieces.sparkSession, _places(plan_bins(counts, capacity)), _PLACES)
 
@@ -94,7 +96,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     n_full, rest = np.divmod(np.diff(bounds) - 1, capacity)
     owner = np.repeat(np.arange(len(doc_ids)), n_full + 1)
     piece = spans(np.zeros_like(n_full), n_full + 1)

@@ -58,7 +58,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words are in ten-word runs of the benchmark, and of which items."""
+    """Each document's words that are in ten-word runs of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, folder, it) for it in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(

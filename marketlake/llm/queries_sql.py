@@ -1,4 +1,4 @@
-"""What DuckDB SQL can state of the results of :mod:`marketlake.llm.queries`, in the plainest way."""
+"""What DuckDB SQL can state of the results of :mod:`marketlake.llm.queries`."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -8,7 +8,8 @@ NEAR_DUPLICATE_GROUPS = rf"""WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))
+    ) AS shingle
     FROM texts WHERE len(w) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),

@@ -3,7 +3,8 @@
 A host's rate of bad pages is taken to be beta-distributed around its registered domain's, that
 around its suffix's, and that around the rate of all pages. How closely each level follows the one
 above is estimated from the labelled pages themselves. A host with few labels so inherits the
-standing of its neighbours, and one with many is judged on its own. Only built-in functions are used.
+standing of its neighbours, and one with many is judged on its own. Only built-in functions are
+used.
 """
 
 from collections.abc import Sequence
@@ -19,9 +20,9 @@ from marketlake.plans.bounds import broadcast_if_small
 from marketlake.plans.joins import lookup_join
 
 # Common public suffixes of two labels; any other host's suffix is its last label.
-SECOND_LEVEL_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.id", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar",
-    "com.au", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "gov.uk", "ne.jp", "org.au", "org.uk",
+SECOND_LEVEL_SUFFIXES = tuple(
+    "ac.jp ac.uk co.id co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx "
+    "com.tr com.tw gov.uk ne.jp org.au org.uk".split()
 )
 
 
@@ -60,7 +61,7 @@ class Policy:
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Policy()
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low`` to each ``url``.
+    """Add to each ``url`` its ``host, path, rule, verdict, bad_rate`` and ``bad_rate_low``.
 
     The longest rule that fits gives the verdict, the first of equally long ones; without one, the
     :func:`host_reputation` learned from ``outcomes`` does. A URL that is null or has no ``://`` has
@@ -77,7 +78,9 @@ def judge_urls(
     )
     learned = F.when(F.col("bad_rate_low") > policy.max_bad_rate, "block").otherwise("allow")
     rule = _longest_rule(rules)
-    judged = rated.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)})
+    judged = rated.withColumns(
+        {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)}
+    )
     row = F.col("row")
     for name in ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_low"):
         row = row.withField(name, F.col(name))
@@ -85,7 +88,7 @@ def judge_urls(
 
 
 def host_reputation(outcomes: DataFrame, pages: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The posterior of every host in ``outcomes`` (``url``, boolean ``bad``) or ``pages`` (``url``).
+    """The posterior of every host in ``outcomes`` (``url, bad``) or in ``pages`` (``url``).
 
     Returns ``site`` (the host without user, port or final dot), ``domain``, ``suffix``, its
     labelled pages ``n`` and ``n_bad``, the posterior mean ``bad_rate``, and ``bad_rate_low``, which
@@ -193,4 +196,6 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         return F.when(on_host & F.col("path").startswith(rule.path), described)
 
     by_length = sorted(rules, key=lambda rule: -len(rule.name))
-    return F.coalesce(*map(if_fits, by_length), F.lit(None).cast("struct<name:string,verdict:string>"))
+    return F.coalesce(
+        *map(if_fits, by_length), F.lit(None).cast("struct<name:string,verdict:string>")
+    )

@@ -117,8 +117,8 @@ class TokenStore:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """One row per distinct ``doc_id`` of ``keys``, found through the index and read from disk.
 
-        It has ``shard``, ``offset`` (ids before it there), ``n_tokens``, ``start`` (ids before it in
-        the store) and ``ids`` (little-endian 32-bit). They are null for a null or unknown key.
+        It has ``shard``, ``offset`` (ids before it there), ``n_tokens``, ``start`` (ids before it
+        in the store) and ``ids`` (little-endian 32-bit). They are null for a null or unknown key.
         """
         uri, id_type = self._uri, self._id_type
         located = (
@@ -150,7 +150,8 @@ class TokenStore:
             return None
         system, base = open_folder(self._uri)
         with system.open_input_file(f"{base}/{name}") as file:
-            (found,), (record,) = perfect_hash.find(perfect_hash.from_file(file), np.array([doc_id]))
+            fetch = perfect_hash.from_file(file)
+            (found,), (record,) = perfect_hash.find(fetch, np.array([doc_id]))
         if not found:
             return None
         with system.open_input_file(f"{base}/{payload_files[record['shard']]}") as file:
@@ -232,7 +233,9 @@ def _locate(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBa
             )
 
 
-def _read(batches: Iterator[pa.RecordBatch], uri: str, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _read(
+    batches: Iterator[pa.RecordBatch], uri: str, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     system, base = open_folder(uri)
     for run in _runs(batches, "shard", "stretch"):
         ids = [None] * len(run)

@@ -65,7 +65,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compress: b
 
 
 def hash_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut every ``.warc`` and ``.warc.gz`` file under ``folder`` into ranges, each with its SHA-256.
+    """Cut every ``.warc`` and ``.warc.gz`` file under ``folder`` into ranges with their SHA-256.
 
     A range is one record as stored, or the unreadable bytes up to the next record, and then has no
     ``record_id``. The ranges cover every byte, and an empty file has one empty range. A task reads
@@ -89,7 +89,9 @@ def hash_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def _record(captured_at: datetime) -> Column:
     body = F.coalesce("html", F.lit("")).cast("binary")
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x1F\x7F]", "")
-    name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), url, F.crc32(body).cast("string")))
+    name = F.md5(
+        F.concat_ws(" ", F.col("page_id").cast("string"), url, F.crc32(body).cast("string"))
+    )
     as_uuid = F.regexp_replace(name, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
     header = F.concat_ws(
         "\r\n",
@@ -105,7 +107,8 @@ def _record(captured_at: datetime) -> Column:
 
 
 def _ranges(file: BinaryIO, size: int, name: str) -> Iterator[tuple]:
-    record_at, marker = (_member_at, _GZIP_START) if name.endswith(".gz") else (_plain_at, _PLAIN_START)
+    is_packed = name.endswith(".gz")
+    record_at, marker = (_member_at, _GZIP_START) if is_packed else (_plain_at, _PLAIN_START)
 
     def described(start: int, end: int, fields: dict[str, str]) -> tuple:
         digest = hashlib.sha256()

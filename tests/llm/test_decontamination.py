@@ -30,7 +30,9 @@ def searched(text: str | None, items: list[tuple]) -> tuple:
 
 def check(spark, texts: list, items: list[tuple], **options) -> None:
     docs = documents(spark, enumerate(texts))
-    found = find_contamination(docs, table(spark, ITEMS, items), **options).orderBy("doc_id").collect()
+    found = find_contamination(
+        docs, table(spark, ITEMS, items), **options
+    ).orderBy("doc_id").collect()
     assert any(row.n_hit for row in found) and not all(row.n_hit for row in found)
     for text, row in zip(texts, found, strict=True):
         covered = [at for start, end in row.spans for at in range(start, end)]
@@ -53,7 +55,14 @@ def test_every_span_of_ten_words_is_found_at_any_position_and_none_of_nine(spark
 def test_ties_between_hashes_and_items_of_every_length(spark, gram, broadcast_bytes):
     rng = random.Random(gram)
     items = [(n, " ".join(rng.choices("ab", k=n))) for n in (6, 7, 9, 10, 11, 25)]
-    items += [(30, "Solo"), (31, "one, two"), (32, "a " * 12), (None, "ÉCOLE école"), (33, None), (34, "?")]
+    items += [
+        (30, "Solo"),
+        (31, "one, two"),
+        (32, "a " * 12),
+        (None, "ÉCOLE école"),
+        (33, None),
+        (34, "?"),
+    ]
     texts = [" ".join(rng.choices("ab", k=rng.randint(0, 70))) for _ in range(150)]
     limits = {MAX_BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
@@ -62,7 +71,9 @@ def test_ties_between_hashes_and_items_of_every_length(spark, gram, broadcast_by
 
 def test_winnowing_keeps_about_two_hashes_in_seven(spark):
     texts = documents(spark, [(1, prose(4, 20_000))])
-    assert decontamination._winnow(texts, [10], 5).count() == pytest.approx(20_000 * 2 / 7, rel=0.05)
+    assert decontamination._winnow(texts, [10], 5).count() == pytest.approx(
+        20_000 * 2 / 7, rel=0.05
+    )
 
 
 def test_only_contaminated_rows_go_whatever_their_ids(spark):

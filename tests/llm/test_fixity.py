@@ -95,7 +95,9 @@ def test_lost_extra_and_lengthened_files(spark, tmp_path):
     size = path.stat().st_size
     path.write_bytes(path.read_bytes() + b"\x1f\x8b\x08 trailing bytes")
 
-    report = audit({it: seal(spark, f"{tmp_path}/{it}", f"{tmp_path}/trees/{it}", ()) for it in "ab"})
+    report = audit(
+        {it: seal(spark, f"{tmp_path}/{it}", f"{tmp_path}/trees/{it}", ()) for it in "ab"}
+    )
     assert rows_of(report, "replica", "file", "status", "offset") == [
         ("a", "lost.warc.gz", "intact", 0),
         ("a", path.name, "intact", 0),

@@ -55,7 +55,9 @@ def texts() -> list[str | None]:
     boilerplate = [f"{prose(3, 90)} {prose(10 + it, rng.randint(5, 30))}" for it in range(40)]
     at_the_threshold = [numbered(0, 103), numbered(0, 83), numbered(200, 303), numbered(200, 282)]
     long = prose(4, 30_000)
-    found = [*chain, *cloud, *partners, *boilerplate, *at_the_threshold, long, edited(long, 99, rng)]
+    found = [
+        *chain, *cloud, *partners, *boilerplate, *at_the_threshold, long, edited(long, 99, rng)
+    ]
     found += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two three", "École", "école"]
     rng.shuffle(found)
     return found
@@ -68,7 +70,9 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
 
 def test_small_chunks_and_no_broadcast_lose_no_link(spark, texts):
     divided = Similarity(shingle_words=4, max_short_list=2, chunk_texts=16)
-    with settings(spark, {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        spark, {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         found = find_near_duplicates(documents(spark, enumerate(texts)), divided)
         assert_rows(found.select(*RESULT), all_pairs(texts, 4))
 

@@ -68,7 +68,9 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
     pieces = defaultdict(list)
     for row in packed.orderBy("piece").collect():
         in_sequence = unpacked(sequences[row.sequence_id].ids)[row.offset : row.offset + row.length]
-        assert (row.piece, row.start) == (len(pieces[row.doc_id]), sum(map(len, pieces[row.doc_id])))
+        assert (row.piece, row.start) == (
+            len(pieces[row.doc_id]), sum(map(len, pieces[row.doc_id]))
+        )
         assert row.piece == 0 or row.length == capacity
         pieces[row.doc_id].append(in_sequence)
     expected = {doc_id: [*library_ids(text), 2] for doc_id, text in rows}
@@ -80,8 +82,12 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
 
 
 def test_places_do_not_depend_on_the_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, id % 30 + 1) AS length")
-    assert rows_of(pack_pieces(pieces, CAPACITY)) == rows_of(pack_pieces(pieces.repartition(7), CAPACITY))
+    pieces = spark.range(3000).selectExpr(
+        "id AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, id % 30 + 1) AS length"
+    )
+    assert rows_of(pack_pieces(pieces, CAPACITY)) == rows_of(
+        pack_pieces(pieces.repartition(7), CAPACITY)
+    )
 
 
 def test_odd_rows_and_an_empty_table(spark):
@@ -89,8 +95,12 @@ def test_odd_rows_and_an_empty_table(spark):
     assert rows_of(packed, "sequence_id", "offset") == [(0, it) for it in accumulate([0, 2, 2])]
     assert pack_documents(documents(spark, []), CAPACITY, 2).collect() == []
 
-    pieces = table(spark, "doc_id long, piece int, length int", [(1, 0, it) for it in (None, 0, 5, 31)])
-    placed = pack_pieces(pieces.withColumns({"offset": F.lit("old"), "rank": F.lit("own")}), CAPACITY)
+    pieces = table(
+        spark, "doc_id long, piece int, length int", [(1, 0, it) for it in (None, 0, 5, 31)]
+    )
+    placed = pack_pieces(
+        pieces.withColumns({"offset": F.lit("old"), "rank": F.lit("own")}), CAPACITY
+    )
     assert rows_of(placed, "length", "offset", "rank") == [
         (None, None, "own"),
         (0, None, "own"),

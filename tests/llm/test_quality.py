@@ -38,7 +38,9 @@ def measures(text: str | None) -> tuple:
     words = words_of(text)
     phrases = list(zip(words, words[1:], words[2:]))
     times = Counter(phrases)
-    repeated = {at + it for at, phrase in enumerate(phrases) if times[phrase] > 1 for it in range(3)}
+    repeated = {
+        at + it for at, phrase in enumerate(phrases) if times[phrase] > 1 for it in range(3)
+    }
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return (
         len(words),

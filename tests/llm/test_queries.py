@@ -17,7 +17,9 @@ from tests.support import assert_rows, rows_of
 
 @pytest.fixture(scope="module")
 def texts(spark, sample_dir) -> dict[int, str]:
-    return dict(rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    return dict(
+        rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
+    )
 
 
 def checksum(ids: list[int]) -> int:
@@ -52,7 +54,9 @@ def test_token_queries_agree_with_the_library(spark, sample_dir, texts):
 
 def test_shards_describe_each_text(spark, sample_dir, texts):
     shards = queries.document_shards(spark, sample_dir)
-    expected = [(it, len(text.encode()) + 16, zlib.crc32(text.encode())) for it, text in texts.items()]
+    expected = [
+        (it, len(text.encode()) + 16, zlib.crc32(text.encode())) for it, text in texts.items()
+    ]
     assert_rows(shards.select("doc_id", "size", "text_crc32"), expected)
     assert set(rows_of(shards, "law", "shard")) == {("key", shard) for shard in range(40)}
 
@@ -69,7 +73,9 @@ def test_quality_verdicts_agree_with_labels_that_they_have_not_seen(spark, sampl
 
 def test_each_stage_removes_what_was_planted_for_it_and_keeps_clean_rows(spark, sample_dir):
     docs, labels, benchmark = (
-        queries.read_corpus_table(spark, sample_dir, it) for it in ("documents", "labels", "benchmark")
+        queries.read_corpus_table(spark, sample_dir, it) for it in (
+            "documents", "labels", "benchmark"
+        )
     )
     good = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en' AND n_chars > 2000")
     first, second = (" ".join(row.text.split()[::-1]) for row in good.orderBy("doc_id").take(2))

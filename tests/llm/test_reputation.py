@@ -60,7 +60,9 @@ def test_few_labels_inherit_a_standing_and_many_override_it(spark):
         "unknown.example": "allow",
         "h1.spam.test": "allow",
     }
-    pages = table(spark, "url string, wanted string", [(f"http://{it}/", v) for it, v in verdicts.items()])
+    pages = table(
+        spark, "url string, wanted string", [(f"http://{it}/", v) for it, v in verdicts.items()]
+    )
     policy, rules = Policy(strength_range=(8, 8)), [Rule("allow", "h1.spam.test")]
     judged = judge_urls(pages, outcomes(spark, counts), rules, policy)
     assert rows_of(judged, "url", "verdict") == rows_of(pages)

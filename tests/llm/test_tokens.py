@@ -47,10 +47,14 @@ def test_a_full_memo_starts_again_and_stays_right(monkeypatch):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("ab"), st.permutations([("a", "a"), ("a", "b"), ("b", "a"), ("aa", "b"), ("ab", "ab")]))
+@given(
+    st.text("ab"), st.permutations([("a", "a"), ("a", "b"), ("b", "a"), ("aa", "b"), ("ab", "ab")])
+)
 def test_the_heap_merges_like_a_search_for_the_lowest_pair(word, pairs):
     ranks, symbols = {pair: rank for rank, pair in enumerate(pairs)}, list(word)
-    while found := [(ranks[it], at) for at, it in enumerate(zip(symbols, symbols[1:])) if it in ranks]:
+    while found := [
+        (ranks[it], at) for at, it in enumerate(zip(symbols, symbols[1:])) if it in ranks
+    ]:
         _, at = min(found)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     assert merged_length(ranks, word) == len(symbols)
@@ -83,7 +87,9 @@ def test_another_kind_of_tokenizer_is_encoded_whole_but_not_counted(spark):
 def test_the_hash_is_perfect_and_minimal_and_rejects_other_keys(n_keys):
     keys = np.random.default_rng(n_keys).permutation(2 * n_keys + 9) * 7919 - n_keys
     records = np.zeros(n_keys, perfect_hash.RECORD)
-    records["fingerprint"], records["offset"] = perfect_hash.fingerprints(keys[:n_keys]), keys[:n_keys]
+    records["fingerprint"], records["offset"] = perfect_hash.fingerprints(
+        keys[:n_keys]
+    ), keys[:n_keys]
     content = perfect_hash.build(records)
 
     found, fetched = perfect_hash.find(perfect_hash.from_bytes(content), keys)
