@@ -20,7 +20,7 @@ from marketlake.sources.storage import OwnFolder
 
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects; a null text counts as empty."""
+    """Drop what a classifier trained on the folder's labels rejects; null counts as empty."""
     model = queries.quality_model(spark, docs, sf_dir)
     return drop_low_quality(docs, model, queries.MIN_QUALITY_SCORE)
 
@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document: its ids, their checksum and its place in a sequence."""
     pieces = pack_documents(docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
