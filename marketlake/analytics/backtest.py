@@ -13,7 +13,9 @@ from marketlake.plans.series import Running
 MARGIN = 1.000000001
 
 
-def crossover_backtest(bars: DataFrame, splits: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
+def crossover_backtest(
+    bars: DataFrame, splits: DataFrame, fast: int = 20, slow: int = 50
+) -> DataFrame:
     """One row per trade of the rule: hold while the ``fast`` mean close is above the ``slow`` one.
 
     A signal is known only at a bar's close, so a trade starts and ends at the next bar's open. A

@@ -30,7 +30,9 @@ SYMBOLS_PER_TILE = 256
 
 _PAIR = ("symbol_a", "symbol_b")
 _TILE_PAIR = ("subscriber_id", "first_tile", "second_tile")
-_CORRELATIONS = "symbol_a string, symbol_b string, n_subscribers long, n_days long, correlation double"
+_CORRELATIONS = (
+    "symbol_a string, symbol_b string, n_subscribers bigint, n_days bigint, correlation double"
+)
 
 
 def watchlist_correlations(
@@ -97,7 +99,9 @@ def _distinct_lists(watchlist: DataFrame) -> DataFrame:
     """The symbols of one subscriber for each distinct list, its ``size`` and ``n_subscribers``."""
     watched = watchlist.select("subscriber_id", "symbol").distinct()
     # Sums of hashes do not depend on order, and two of them make 128 bits.
-    digest = F.struct(*(F.sum(F.xxhash64(F.lit(it), "symbol").cast("decimal(20)")) for it in (1, 2)))
+    digest = F.struct(
+        *(F.sum(F.xxhash64(F.lit(it), "symbol").cast("decimal(20)")) for it in (1, 2))
+    )
     lists = (
         watched.groupBy("subscriber_id")
         .agg(F.count("*").alias("size"), digest.alias("digest"))

@@ -59,7 +59,8 @@ def store_adjusted_bars(
 def restate(splits: DataFrame, table: PartitionedTable) -> int:
     """Restate the bars that all ``splits`` known by now affect differently; returns how many.
 
-    Only the buckets of symbols whose splits changed are read, or all after a run that was cut short.
+    Only the buckets of symbols whose splits changed are read, or all after a run that was cut
+    short.
     """
     if (state := _states(table).last()) is None:
         raise InvalidInput(f"{table.path} holds no adjusted bars; store some first")

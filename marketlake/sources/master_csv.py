@@ -18,9 +18,10 @@ def bars_csv_scan(
 ) -> DataFrame:
     """The master's lines as text, under the names in its header, extra columns included.
 
-    With ``numbered``, a ``row_id`` that sorts in the order of the lines is added. A file and a folder
-    are read by the same rule, under which a quoted field may span lines and so one task reads each
-    file. ``single_line`` promises that no field does, which lets tasks share a very large file.
+    With ``numbered``, a ``row_id`` that sorts in the order of the lines is added. A file and a
+    folder are read by the same rule, under which a quoted field may span lines and so one task
+    reads each file. ``single_line`` promises that no field does, which lets tasks share a very
+    large file.
     """
     if not storage.exists(spark, path):
         raise InvalidInput(f"there is no master at {path}")

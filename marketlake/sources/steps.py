@@ -15,7 +15,7 @@ FOLDERS_PER_MERGE = 8
 
 
 class Steps:
-    """Numbers a stream's steps from 1. A step counts only once it is recorded, after all its writes.
+    """Numbers a stream's steps from 1. A step counts once it is recorded, after all its writes.
 
     A step that was cut short is therefore done again under the same number, over its own leftovers.
     """

@@ -1,8 +1,8 @@
 """File work that Spark's own readers and writers cannot do, carried out inside tasks.
 
-Spark picks the names of the files it writes, passes over empty files, keeps a folder's whole listing
-in one process and cannot take the files to read from a table. Tasks do these things through PyArrow
-instead. Where PyArrow cannot open the storage, the job fails and says why.
+Spark picks the names of the files it writes, passes over empty files, keeps a folder's whole
+listing in one process and cannot take the files to read from a table. Tasks do these things through
+PyArrow instead. Where PyArrow cannot open the storage, the job fails and says why.
 """
 
 import re
@@ -142,7 +142,9 @@ def reachable_uri(spark: SparkSession, folder: str) -> str:
         if system.get_file_info(base).type != fs.FileType.Directory:
             raise NotADirectoryError(base)
     except (OSError, pa.ArrowException) as error:
-        raise InvalidInput(f"this job needs PyArrow to open {uri}, which failed: {error}") from error
+        raise InvalidInput(
+            f"this job needs PyArrow to open {uri}, which failed: {error}"
+        ) from error
     return uri
 
 

@@ -20,7 +20,7 @@ from marketlake.sources.lake_files import Lake, snapshot_pages
 from marketlake.sources.partitioned import PartitionedTable, monthly_table
 from marketlake.streaming.runner import start_batches
 
-_LINE_ORDER = "year int, month int, datetime timestamp_ntz, symbol string, run_no int, row_id bigint"
+_LINE_ORDER = "year int, month int, datetime timestamp_ntz, symbol string, run_no int, row_id long"
 _ARRIVALS = (
     "path string, root string, month int, header string, n_rows bigint, written_at timestamp_ntz, "
     "year int"
@@ -120,7 +120,7 @@ def partition_statistics(database: LakeDatabase) -> DataFrame:
 
 
 def _register_arrivals(pages: DataFrame, database: LakeDatabase) -> None:
-    """A file is noted as arrived last of all, so one whose registration was cut short comes again."""
+    """Arrivals are noted last of all, so a file whose registration was cut short comes again."""
     arrivals = _arrivals(database)
     of_file = [name for name in arrivals.schema.names if name != "n_rows"]
     with cached(pages):
@@ -161,8 +161,12 @@ def _statistics(arrivals: DataFrame) -> DataFrame:
 
 def _aligned_files(pages: DataFrame, entry: TableEntry) -> DataFrame:
     """One aligned file per arriving page, named after it so that a replay overwrites it."""
-    name = F.format_string("year=%d/month=%d/%s-%d.csv", "year", "month", F.sha2("path", 256), "page")
+    name = F.format_string(
+        "year=%d/month=%d/%s-%d.csv", "year", "month", F.sha2("path", 256), "page"
+    )
     header = F.struct(*(F.lit(column.name) for column in entry.columns))
-    header, text = (F.concat(F.to_csv(it, csv_format.DIALECT), F.lit("\n")) for it in (header, "row"))
+    header, text = (
+        F.concat(F.to_csv(it, csv_format.DIALECT), F.lit("\n")) for it in (header, "row")
+    )
     lines = aligned_lines(pages.withColumn("name", name), entry)
     return lines.select("name", header.alias("header"), text.alias("text"))

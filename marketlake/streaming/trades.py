@@ -1,7 +1,8 @@
 """Jobs on the stream of trades: latest quotes, the daily archive and minute bars.
 
 None of them uses a watermark, since a trade counts however late it comes. Repeats are recognised
-against the archive's folder for the trade's hour rather than against state that would grow for ever.
+against the archive's folder for the trade's hour rather than against state that would grow for
+ever.
 """
 
 from dataclasses import dataclass

@@ -127,7 +127,9 @@ def test_master_files_are_merged_into_a_published_lake_as_they_land(spark, run,
     for number, text in ((2, master((2, 21), (2, 22))), (1, master((2, 0), (3, 30)))):
         write_files(tmp_path, {f"landing/run_no={number}/master.csv": text})
         assert run("stream-merge --input ~/landing --root ~/lake --folder ~/stream") == 0
-    assert rows_of(published_bars(spark, f"{tmp_path}/lake").read(), "close") == [(10,), (22,), (30,)]
+    assert rows_of(
+        published_bars(spark, f"{tmp_path}/lake").read(), "close"
+    ) == [(10,), (22,), (30,)]
 
 
 def test_a_query_is_shown(run, sample_dir, capsys):

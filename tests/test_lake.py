@@ -68,7 +68,9 @@ def test_one_rule_for_lines_whatever_the_size_of_a_file(spark, tmp_path, page_by
 @pytest.mark.parametrize("publish", [monthly_publish, publish_year_folders])
 def test_the_folder_that_was_published_to_can_be_scanned(spark, tmp_path, publish):
     symbols = ['EX:"A",\nB', None, "EX:C"]
-    rows = [(at(f"2021-0{month}-05"), it, 1.0, 2.0, 0.5, 1.5, None) for month in "12" for it in symbols]
+    rows = [
+        (at(f"2021-0{month}-05"), it, 1.0, 2.0, 0.5, 1.5, None) for month in "12" for it in symbols
+    ]
     publish(table(spark, BAR, rows), f"{tmp_path}/equities")
     scan = lake_scan(spark, f"{tmp_path}/equities")
     assert_rows(scan.select("root", *BAR_COLUMNS), [("equities", *row) for row in rows])

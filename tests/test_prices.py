@@ -98,7 +98,9 @@ def test_many_requests_for_one_series_each_get_their_own_depth(spark):
 
 
 def test_the_three_ways_to_name_a_futures_series_agree(spark):
-    asked = [(1, "N50", "EX", "1D", 2, "1"), (2, "N501!", "EX", "1D", 2), (3, "EX:N501!", "X", "1D", 2)]
+    asked = [
+        (1, "N50", "EX", "1D", 2, "1"), (2, "N501!", "EX", "1D", 2), (3, "EX:N501!", "X", "1D", 2)
+    ]
     contracts = table(spark, "futures_contracts", [("EX:N50F", "EX:N50", date(2024, 2, 1))])
     stored = daily(spark, {"EX:N50F": [1.0, 2.0, 3.0]})
     answer = history(table(spark, "requests", asked), stored, contracts=contracts)
@@ -169,11 +171,15 @@ def test_one_new_split_reads_and_rewrites_one_bucket(spark, tmp_path):
     stored = daily(spark, {f"S{number}": [4.0, 2.0] for number in range(40)})
     restatement.store_adjusted_bars(stored, table(spark, "splits"), adjusted)
     (own,) = adjusted.read().where("symbol = 'S0'").select("bucket").first()
-    others = [path for path in tmp_path.glob("bucket=*/part-*") if path.parent.name != f"bucket={own}"]
+    others = [
+        path for path in tmp_path.glob("bucket=*/part-*") if path.parent.name != f"bucket={own}"
+    ]
     for path in others:
         path.write_text("not Parquet")
 
-    assert restatement.restate(table(spark, "splits", [("S0", at("2024-01-02"), 2.0)]), adjusted) == 1
+    assert restatement.restate(
+        table(spark, "splits", [("S0", at("2024-01-02"), 2.0)]), adjusted
+    ) == 1
     assert rows_of(adjusted.read([(own,)]).where("symbol = 'S0'"), "close") == [(2,), (2,)]
     assert others and all(path.read_text() == "not Parquet" for path in others)
 

@@ -104,7 +104,9 @@ def test_tick_archive(spark, landing):
         lambda: trades.start_tick_archive(landing.stream("ticks"), archive, landing.checkpoint),
         ticks=landing.shuffled("ticks"),
     )
-    assert_rows(archive.read().drop(*trades.BY_HOUR), landing.expected("SELECT DISTINCT * FROM ticks"))
+    assert_rows(
+        archive.read().drop(*trades.BY_HOUR), landing.expected("SELECT DISTINCT * FROM ticks")
+    )
 
 
 def test_minute_bars(spark, landing):
@@ -138,7 +140,9 @@ def test_lake_merge(spark, landing):
     landing.feed(start, master_rows=landing.shuffled("master_rows"))
     expected = landing.expected(streams_sql.STREAM_LAKE_MERGE)
     assert_rows(merged.read(), [row[:-1] for row in expected])
-    assert_rows(lake.line_order(merged).read().drop("row_id"), [it[:4] + it[-1:] for it in expected])
+    assert_rows(
+        lake.line_order(merged).read().drop("row_id"), [it[:4] + it[-1:] for it in expected]
+    )
     quarantined = rows_of(spark.read.parquet(f"{merged.path}/_quarantine/*"), "row_id")
     assert quarantined and len(quarantined) == len(set(quarantined))
 

@@ -1,4 +1,4 @@
-"""Small cases whose results were worked out by hand. The feed messages are made up for the tests."""
+"""Small cases that were worked out by hand. The feed messages are made up for the tests."""
 
 from datetime import date, timedelta
 
@@ -23,7 +23,9 @@ FIRST_DAY = at("2024-01-01")
 
 @pytest.fixture
 def sessions(spark):
-    hours = [("NY", "America/New_York", 240, 570, 960, 1200), ("JP", "Asia/Tokyo", 1260, 1320, 120, 180)]
+    hours = [
+        ("NY", "America/New_York", 240, 570, 960, 1200), ("JP", "Asia/Tokyo", 1260, 1320, 120, 180)
+    ]
     return table(spark, "sessions", hours)
 
 
@@ -48,7 +50,9 @@ def replies(spark, *asked: tuple[int, str, dict[str, int]]):
         bars = (f"{at(time + 'Z').timestamp()},1,1,1,{close},1" for time, close in closes.items())
         return bar_message(*bars) + MARKER
 
-    return table(spark, "captures", [(it, name, 0, FIRST_DAY, body(own)) for it, name, own in asked])
+    return table(
+        spark, "captures", [(it, name, 0, FIRST_DAY, body(own)) for it, name, own in asked]
+    )
 
 
 def test_session_bounds_are_half_open_and_may_wrap_past_midnight(spark, sessions):
@@ -67,7 +71,9 @@ def test_session_bounds_are_half_open_and_may_wrap_past_midnight(spark, sessions
 def test_requests_resolve_by_their_exact_qualified_name(spark, sessions):
     known = [{"symbol": "NY:A", "exchange": "NY"}, {"symbol": "NSE:A", "exchange": "NSE"}]
     asked = [(1, "A", "NY"), (2, "NY:A", "JP"), (3, "A"), (4, "a", "NY")]
-    resolved = symbol_resolve(table(spark, "requests", asked), table(spark, "instruments", known), sessions)
+    resolved = symbol_resolve(
+        table(spark, "requests", asked), table(spark, "instruments", known), sessions
+    )
     assert rows_of(resolved, "request_id", "name", "resolved", "zone") == [
         (1, "NY:A", True, "America/New_York"),
         (2, "NY:A", True, "America/New_York"),
@@ -141,7 +147,9 @@ def test_the_price_fields_of_a_quote(spark, sessions):
 def test_a_trade_starts_and_ends_at_the_open_after_its_signal(spark):
     bars = daily(spark, A=[4, 6, 9, 7, 5, 8, 11])
     trades = crossover_backtest(bars, table(spark, "splits"), fast=1, slow=2)
-    assert_rows(trades, [("A", day(2), 8, day(4), 4, 2, 0.5), ("A", day(6), 10, None, None, 1, 1.1)])
+    assert_rows(
+        trades, [("A", day(2), 8, day(4), 4, 2, 0.5), ("A", day(6), 10, None, None, 1, 1.1)]
+    )
 
 
 def test_identical_watchlists_are_correlated_as_one(spark):
@@ -151,8 +159,12 @@ def test_identical_watchlists_are_correlated_as_one(spark):
     assert_rows(correlations.watchlist_correlations(watchlist, bars, 3), [("A", "B", 1000, 3, 1.0)])
 
 
-def test_a_load_rewrites_only_its_symbols_and_counts_once_after_a_crash(spark, tmp_path, monkeypatch):
-    asked = table(spark, "requests", [{"request_id": it, "requested_at": day(it)} for it in range(4)])
+def test_a_load_rewrites_only_its_symbols_and_counts_once_after_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    asked = table(
+        spark, "requests", [{"request_id": it, "requested_at": day(it)} for it in range(4)]
+    )
     time, folder = "2024-01-01 00:00", str(tmp_path)
     load_captured_bars(asked, replies(spark, (2, "A", {time: 2}), (3, "B", {time: 3})), folder)
     before, older = file_states(tmp_path / "bars"), replies(spark, (1, "A", {time: 1}))
