@@ -8,9 +8,10 @@ document are compared with each language's by the Jensen-Shannon distance, which
 import string
 import sys
 import unicodedata
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -33,6 +34,8 @@ REPEAT_WINDOW = 3
 _CATEGORIES = {"Lu": "capital", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
 _AROUND_WORDS = string.punctuation + "¡¿«»‘’‚“”„…"
 _SHARE_STEPS = 1000
+_N_FOLDS = 5
+_TALLY_KEYS = ["lang", "fold", "word", "class", "share"]
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, nearest_lang string, class_distance double, "
@@ -71,39 +74,38 @@ class Rules:
 def fit_profiles(docs: DataFrame, n_common: int = 25, rules: Rules = Rules()) -> list[Profile]:
     """Learn a profile for each ``lang`` from all documents that pass the base rules.
 
-    A class's share is the median over the documents, which junk among them hardly moves; the
-    ``n_common`` most frequent words get their share of all words. A null or absent ``lang`` is a
-    language of its own. Tasks count before the shuffle, and only the profiles are collected.
+    The documents are dealt into folds by their longest word, which keeps copies and most near
+    copies together, and every share is the median over the folds. So neither junk nor a group of
+    copies of any size sets the standard for its language. A null or absent ``lang`` is a language
+    of its own. Tasks count before the shuffle, and only each fold's commonest words are collected.
     """
     spark = docs.sparkSession
     ship_package(spark)
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     tallies = docs.select(lang.alias("lang"), whole_text().alias("text")).mapInArrow(
         lambda batches: _tally(batches, rules),
-        "lang string, word string, class int, share int, n long",
+        "lang string, fold long, word string, class int, share int, n long",
     )
+    rank = F.row_number().over(Window.partitionBy("lang", "fold").orderBy(F.desc("n"), "word"))
     with scratch(spark) as keep:
-        counts = keep(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("n").alias("n")))
-        by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-        ranked = counts.where("word != ''").withColumn("rank", F.row_number().over(by_frequency))
-        common = ranked.where(F.col("rank") <= n_common).select("lang", "word", "n")
-        summary = counts.groupBy("lang", "class").agg(
+        counts = keep(tallies.groupBy(*_TALLY_KEYS).agg(F.sum("n").alias("n")))
+        ranked = counts.where("word != ''").withColumn("rank", rank)
+        common = ranked.where(F.col("rank") <= 2 * n_common).select("lang", "fold", "word", "n")
+        summary = counts.groupBy("lang", "fold", "class").agg(
             F.percentile("share", 0.5, F.col("n")), F.sum("n")
         )
         common, summary = (collect_metadata(it, "rows of profiles") for it in (common, summary))
 
-    medians, n_words, shares = defaultdict(lambda: np.zeros(len(CLASSES))), {}, defaultdict(dict)
-    for name, kind, median, total in summary:
+    folds: dict[str | None, dict[int, _Fold]] = defaultdict(lambda: defaultdict(_Fold))
+    for name, fold, kind, median, total in summary:
         if kind is None:
-            n_words[name] = total
+            folds[name][fold].n_words = total
         else:
-            medians[name][kind] = median
-    for name, word, n in sorted(common, key=lambda row: (-row.n, row.word)):
-        shares[name][word] = n / n_words[name]
-    return [
-        Profile(name, tuple(_shares(medians[name]).tolist()), shares[name])
-        for name in sorted(medians, key=lambda name: (name is None, name))
-    ]
+            folds[name][fold].class_shares[kind] = median
+    for name, fold, word, n in common:
+        folds[name][fold].word_counts[word] = n
+    names = sorted(folds, key=lambda name: (name is None, name))
+    return [_median_profile(name, list(folds[name].values()), n_common) for name in names]
 
 
 def judge_documents(
@@ -151,6 +153,26 @@ def js_distance(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
+@dataclass
+class _Fold:
+    """Part of a language's documents: the median share of each class, and the commonest words."""
+
+    class_shares: np.ndarray = field(default_factory=lambda: np.zeros(len(CLASSES)))
+    word_counts: Counter = field(default_factory=Counter)
+    n_words: int = 0
+
+
+def _median_profile(lang: str | None, folds: list[_Fold], n_common: int) -> Profile:
+    classes = _shares(np.median([fold.class_shares for fold in folds], axis=0))
+    shares = Counter(
+        {
+            word: float(np.median([fold.word_counts[word] / fold.n_words for fold in folds]))
+            for word in sorted({word for fold in folds for word in fold.word_counts})
+        }
+    )
+    return Profile(lang, tuple(classes.tolist()), dict((+shares).most_common(n_common)))
+
+
 class _Measures:
     """The counts for a slice of texts."""
 
@@ -172,6 +194,19 @@ class _Measures:
         self.repetitive = 100 * self.n_repeat_words > rules.max_repeat_percent * self.n_words
         self.base_failed = self.too_short | self.repetitive
 
+    def folds(self) -> np.ndarray:
+        """Each text's fold, by the first of its longest words."""
+        words = self.words
+        lengths = pc.binary_length(words.vocabulary).to_numpy().astype(np.int64)[words.ids]
+        starts = np.flatnonzero(np.diff(words.owner, prepend=-1))
+        longest = np.minimum.reduceat(
+            np.arange(len(lengths)) - (lengths << 32), starts
+        ) & 0xFFFFFFFF
+        folds = np.zeros(words.n_texts, np.int64)
+        chosen = words.vocabulary.take(words.ids[longest]).to_pylist()
+        folds[words.owner[starts]] = [zlib.crc32(word.encode()) % _N_FOLDS for word in chosen]
+        return folds
+
     def word_histograms(self, common: list[str]) -> np.ndarray:
         """Each text's count of each common word, and last of all other words."""
         bins = pc.index_in(self.bare_words, pa.array(common, self.bare_words.type))
@@ -235,34 +270,38 @@ def _distances(
 
 
 def _tally(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
-    """Per language: how often each word occurs, and how many texts have each share of a class."""
-    keys = ["lang", "word", "class", "share"]
+    """Per language and fold: each word's count, and how many texts have each share of a class."""
     for batch in batches:
         langs = batch["lang"].dictionary_encode("encode")
         tallies, done = [], 0
         for texts in slices(batch["text"]):
-            lang = langs.indices.to_numpy()[done : done + len(texts)].astype(np.int64)
+            lang = langs.indices.to_numpy()[done : done + len(texts)]
             tallies += _tally_slice(_Measures(texts, rules), lang)
             done += len(texts)
         together = pa.concat_tables(tallies, promote_options="default")
-        summed = together.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        columns = [langs.dictionary.take(summed["lang"]), *summed.select([*keys[1:], "n_sum"])]
-        yield from pa.table(columns, [*keys, "n"]).to_batches()
+        summed = together.group_by(_TALLY_KEYS, use_threads=False).aggregate([("n", "sum")])
+        lang, *others = summed.select([*_TALLY_KEYS, "n_sum"]).columns
+        yield from pa.table(
+            [langs.dictionary.take(lang), *others], [*_TALLY_KEYS, "n"]
+        ).to_batches()
 
 
 def _tally_slice(measures: _Measures, lang: np.ndarray) -> list[pa.Table]:
+    def table(groups: np.ndarray, columns: dict) -> pa.Table:
+        return pa.table({"lang": groups // _N_FOLDS, "fold": groups % _N_FOLDS, **columns})
+
     words, passed = measures.words, ~measures.base_failed
-    pairs = (lang[words.owner] << 32 | words.ids)[passed[words.owner]]
+    groups = lang * _N_FOLDS + measures.folds()
+    pairs = (groups[words.owner] << 32 | words.ids)[passed[words.owner]]
     pairs, n = np.unique(pairs, return_counts=True)
-    word = measures.bare_words.take(pairs & 0xFFFFFFFF).cast(pa.string())
+    of_words = {"word": measures.bare_words.take(pairs & 0xFFFFFFFF).cast(pa.string()), "n": n}
     shares = np.rint(_shares(measures.classes[passed]) * _SHARE_STEPS).astype(np.int32)
     of_classes = {
-        "lang": np.repeat(lang[passed], len(CLASSES)),
         "class": np.tile(np.arange(len(CLASSES), dtype=np.int32), len(shares)),
         "share": shares.ravel(),
         "n": np.ones(shares.size, np.int64),
     }
-    return [pa.table({"lang": pairs >> 32, "word": word, "n": n}), pa.table(of_classes)]
+    return [table(pairs >> 32, of_words), table(groups[passed].repeat(len(CLASSES)), of_classes)]
 
 
 def _histograms(owner: np.ndarray, bins: np.ndarray, n_texts: int, n_bins: int) -> np.ndarray:

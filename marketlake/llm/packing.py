@@ -89,7 +89,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
-        packed.groupBy("sequence_id")
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(in_order)
         .select("sequence_id", joined, "pieces.doc_id", "pieces.offset")
         .toDF("sequence_id", "ids", "doc_ids", "offsets")

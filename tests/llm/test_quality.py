@@ -73,6 +73,12 @@ def test_profiles_hold_each_languages_common_words_and_shrug_off_junk(profiles):
     assert english.class_shares == pytest.approx(mirrored.class_shares, abs=0.01)
 
 
+def test_a_large_group_of_near_copies_does_not_set_the_standard(spark):
+    copies = [f"{junk('shouting', 0)} {number}" for number in range(400)]
+    docs = documents(spark, enumerate([*(prose(seed, 1000) for seed in range(40)), *copies]))
+    assert rows_of(drop_divergent(docs, fit_profiles(docs)), "doc_id") == list(zip(range(40)))
+
+
 def test_measures_equal_a_plain_count(spark, profiles):
     texts = [
         *ODD_TEXTS,
