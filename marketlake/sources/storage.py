@@ -4,7 +4,6 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,10 +72,12 @@ def ensure_replaceable(path: str, rows: DataFrame) -> None:
     n_entries, n_parts = (len(_matches(spark, path, it)) for it in ("*", _WRITTEN_BY_SPARK))
     if is_file(spark, path) or n_entries != n_parts:
         raise InvalidInput(f"{path} holds files that no job wrote; choose another output folder")
-    output = urlsplit(uri(spark, path))
-    for source in map(urlsplit, rows.inputFiles()):
-        if source[:2] == output[:2] and unquote(source.path).startswith(unquote(output.path) + "/"):
-            raise InvalidInput(f"{path} is also an input of the job; choose another output folder")
+    # The two lists of files are compared in the JVM, which holds them anyway.
+    earlier = spark.read.load(literal(path), "binaryFile")
+    as_list = getattr(spark._jvm, "scala.Predef").genericWrapArray
+    written, read = (as_list(it._jdf.inputFiles()) for it in (earlier, rows))
+    if read.intersect(written).nonEmpty():
+        raise InvalidInput(f"{path} is also an input of the job; choose another output folder")
 
 
 class OwnFolder:
