@@ -26,10 +26,12 @@ from marketlake.operators.requests import BAD_CONTRACT, normalize
 from marketlake.operators.sessions import session_filter
 from marketlake.operators.splits import adjusted_values, with_split_factor
 from marketlake.operators.ticks import priced_ticks, traded_bar
+from marketlake.plans.bounds import broadcast_if_small
 from marketlake.plans.joins import fan_out_join, lookup_join
 from marketlake.plans.series import Series, max_series_rows
-from marketlake.plans.workspace import materialize
+from marketlake.plans.workspace import materialize, new_folder
 from marketlake.schemas import VALUES
+from marketlake.sources.tables import write_table
 
 BAD_COUNT, NO_BARS = "bar_count", "no_bars"
 
@@ -82,7 +84,7 @@ def history(
     if ticks is not None or minutes is not None:
         rows = minutes if ticks is None else priced_ticks(ticks, has_copies=False)
         times = _in_hours(within_reach(rows, legs.where(intraday)), sessions)
-        own = materialize(shorten_legs(legs.where(intraday), times, _SERIES))
+        own = _as_lookup(shorten_legs(legs.where(intraday), times, _SERIES))
         earliest, deepest = own.agg(F.min("after").cast("string"), F.max("depth")).first()
         recent = within_reach(rows.where(F.col("datetime") >= F.lit(earliest)), own)
         to_pieces = _stored_pieces if ticks is None else _traded_pieces
@@ -173,10 +175,16 @@ def _legs(wanted: DataFrame, contracts: DataFrame | None) -> DataFrame:
         {"symbol": F.col("source"), "after": no_bound, "through": no_bound}
     )
     if contracts is None:
-        return plain
+        return _as_lookup(plain)
     rolling = contract_legs(contracts, wanted.withColumn("root", F.col("source")))
-    # Bars and trades both join these, so the contracts are ranked only once.
-    return materialize(plain.unionByName(rolling.drop("root", "expiry")))
+    return _as_lookup(plain.unionByName(rolling.drop("root", "expiry")))
+
+
+def _as_lookup(legs: DataFrame) -> DataFrame:
+    """Compute legs once for all their joins, which shuffle no price while the legs are few."""
+    # A checkpoint would keep the wildly high estimate of their size that the joins above gave.
+    stored = write_table(legs, new_folder(legs.sparkSession, "legs"))
+    return broadcast_if_small(stored, F.octet_length(F.concat("source", "symbol")))
 
 
 def _stored_pieces(

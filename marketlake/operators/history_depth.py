@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketlake.functions.intervals import width_in_minutes
 from marketlake.functions.times import day_of
 from marketlake.operators.futures import within_leg
-from marketlake.plans.bounds import broadcast_if_small
 from marketlake.plans.joins import lookup_join
 
 
@@ -46,8 +45,7 @@ def shorten_legs(legs: DataFrame, times: DataFrame, series: list[str]) -> DataFr
 
 
 def within_reach(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Drop, at the scan, the rows of other symbols and those before all of some stored legs."""
+    """Drop the rows of symbols without a leg, and those from before all legs of their symbol."""
     after = F.coalesce("after", F.date_from_unix_date(F.lit(-(2**31)))).alias("_after")
     starts = legs.select("symbol", after).groupBy("symbol").agg(F.min("_after").alias("_after"))
-    starts = broadcast_if_small(starts, F.octet_length("symbol"))
     return lookup_join(rows, starts, "symbol", "left_semi", day_of("datetime") > F.col("_after"))
