@@ -4,16 +4,15 @@ Every word, pair of words and character n-gram of a word is hashed to a row of a
 document is the average of its rows, and a softmax layer turns that into the odds of each label.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.cluster import scratch, ship_package
+from marketlake.llm.cluster import prepare_tasks, scratch
 from marketlake.llm.documents import whole_text
 from marketlake.llm.words import Parts, code_points, mix, slices
 
@@ -110,11 +109,10 @@ def train_classifier(
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the ``text`` of the documents alone.
 
     The sample is the labelled documents whose ids hash lowest, within the bounds of ``training``.
-    Tasks hash their texts, and one process runs stochastic gradient descent, so the same rows
-    always give the same model. Null ids and labels other than 0 and 1 are ignored, and an id with
-    several labels learns their mean. With no example at all, every text scores 0.5.
+    Only that sample is collected, and one process runs stochastic gradient descent on it, so the
+    same rows always give the same model. Null ids and labels other than 0 and 1 are ignored, and an
+    id with several labels learns their mean. With no example at all, every text scores 0.5.
     """
-    ship_package(docs.sparkSession)
     draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
     targets = (
         labels.where(F.col("quality").isin(0, 1))
@@ -129,17 +127,14 @@ def train_classifier(
         drawn = texts.join(F.broadcast(keep(targets)), "doc_id")
         drawn = drawn.where(F.octet_length("text") <= training.max_sample_bytes)
         drawn = drawn.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
-        examples = (
-            drawn.withColumn("through", F.sum(F.octet_length("text")).over(Window.orderBy(*draw)))
-            .where(F.col("through") <= training.max_sample_bytes)
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-            .mapInArrow(
-                lambda batches: _examples(batches, training.features),
-                "doc_id long, target double, buckets binary, weights binary",
-            )
-            .collect()
-        )
-    return _descend(sorted(examples, key=lambda it: it.doc_id), training)
+        through = F.sum(F.octet_length("text")).over(Window.orderBy(*draw))
+        sample = drawn.withColumn("fits", through <= training.max_sample_bytes).where("fits")
+        rows = sorted(sample.collect())
+    examples = []
+    for row in rows:
+        buckets, weights = training.features.of_text(pa.array([row.text]))
+        examples.append((row.target, buckets.astype(np.int32), weights.astype(np.float32)))
+    return _descend(examples, training)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -157,7 +152,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 
 def _score(spark: SparkSession, model: QualityModel) -> Column:
-    ship_package(spark)
+    prepare_tasks(spark)
     # The output layer is linear, so it is applied to each embedding once, not to each average.
     margins = spark.sparkContext.broadcast(model.embeddings @ np.diff(model.output)[:, 0])
     features, bias = model.features, float(np.diff(model.bias)[0])
@@ -177,26 +172,13 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margin = np.concatenate([margin_of(it) for it in slices(texts, 4 * 2**20)])
+        margin = np.concatenate([margin_of(it) for it in slices(texts)])
         return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
     return score(whole_text())
 
 
-def _examples(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashed = [features.of_text(batch["text"].slice(row, 1)) for row in range(len(batch))]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].cast(pa.int64()),
-                "target": batch["target"],
-                "buckets": pa.array([it.astype("<i4").tobytes() for it, _ in hashed], pa.binary()),
-                "weights": pa.array([it.astype("<f4").tobytes() for _, it in hashed], pa.binary()),
-            }
-        )
-
-
-def _descend(examples: list[Row], training: Training) -> QualityModel:
+def _descend(examples: list[tuple], training: Training) -> QualityModel:
     """Minimise the cross-entropy one example at a time.
 
     Averaging makes an embedding's gradient tiny, so each layer's step is divided by the root of its
@@ -210,8 +192,7 @@ def _descend(examples: list[Row], training: Training) -> QualityModel:
 
     epochs = max(training.epochs, training.min_steps // max(len(examples), 1))
     for index in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
-        _, target, buckets, weights = examples[index]
-        buckets, weights = np.frombuffer(buckets, "<i4"), np.frombuffer(weights, "<f4")
+        target, buckets, weights = examples[index]
         rows = embeddings.take(buckets, axis=0)
         average = weights @ rows
         logits = average @ output + bias

@@ -16,14 +16,23 @@ from marketlake.plans.series import Series
 from marketlake.plans.workspace import new_folder, shared_folder
 from marketlake.sources import storage
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 10**6
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package, whether or not it is installed on the executors."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import this package, installed or not, and hand them text in small batches.
+
+    Batches wait in memory outside the heap, in both the JVM and the worker, so they are kept small
+    unless the session has chosen their size itself.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _shipped or not _PACKAGE.is_dir():
         return

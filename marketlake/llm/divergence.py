@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.llm.cluster import scratch, ship_package
+from marketlake.llm.cluster import prepare_tasks, scratch
 from marketlake.llm.documents import whole_text, with_fields
 from marketlake.llm.words import Parts, code_points, first_seen, row_ids, slices
 from marketlake.plans.bounds import collect_metadata
@@ -80,7 +80,7 @@ def fit_profiles(docs: DataFrame, n_common: int = 25, rules: Rules = Rules()) ->
     of its own. Tasks count before the shuffle, and only each fold's commonest words are collected.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     tallies = docs.select(lang.alias("lang"), whole_text().alias("text")).mapInArrow(
         lambda batches: _tally(batches, rules),
@@ -124,7 +124,7 @@ def judge_documents(
     has no words and fails the base rules. A distance is null, and rejects nothing, for a text below
     its length guard or when there are no profiles.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     verdict = StructType.fromDDL(_VERDICT)
 
     @F.arrow_udf(verdict)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.cluster import Keep, scratch, ship_package, stored
+from marketlake.llm.cluster import Keep, prepare_tasks, scratch, stored
 from marketlake.llm.documents import join_listed, text_key, whole_text
 from marketlake.llm.duplicate_tiles import link_blocks
 from marketlake.llm.minhash import Similarity, sketch
@@ -43,7 +43,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     text, even if its id is repeated. A row with a null id joins a group but never names it, and is
     kept only if the group has no id at all. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     with scratch(docs.sparkSession) as keep:
         sketches = keep(_sketch_distinct(texts, similarity))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
-from marketlake.llm.cluster import number_within, ship_package
+from marketlake.llm.cluster import number_within, prepare_tasks
 
 # The multiplier of the paper's linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -33,7 +33,7 @@ def assign_shards(
     """
     if not 1 <= n_shards <= (n_shards if grown_to is None else grown_to) < 2**31:
         raise InvalidInput("there must be at least one shard, and shards can only be appended")
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     added = {"shard": _shard_of(key, n_shards)}
     if grown_to is not None:
         added["grown_shard"] = _shard_of(key, grown_to)

@@ -20,7 +20,7 @@ from marketlake.llm.vocabulary import (
     WordCutter,
     splits_at_words,
 )
-from marketlake.llm.words import bounds_of, slices
+from marketlake.llm.words import bounds_of, raw_bytes, slices
 
 # Options of a BPE model under which merging alone does not decide the count.
 _OTHER_MODELS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -87,11 +87,15 @@ class _Counter:
         special = sorted((it["content"] for it in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._count_chunks = ChunkMemo(lambda it: list(map(self._count_one, it)), pa.int64())
+        self._count_chunks = ChunkMemo(self._count_each, 4)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         chunks, firsts = self._cut(texts)
-        return np.diff(bounds_of(self._count_chunks(chunks).to_numpy())[firsts])
+        counts = raw_bytes(self._count_chunks(chunks))[0].view("<u4")
+        return np.diff(bounds_of(counts)[firsts])
+
+    def _count_each(self, chunks: list[str]) -> list[bytes]:
+        return [self._count_one(chunk).to_bytes(4, "little") for chunk in chunks]
 
     def _count_one(self, chunk: str) -> int:
         ordinary = self._special.split(chunk)

@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from marketlake.errors import IncompleteOutput, InvalidInput
 from marketlake.llm import perfect_hash
-from marketlake.llm.cluster import scratch, ship_package
+from marketlake.llm.cluster import prepare_tasks, scratch
 from marketlake.llm.documents import whole_text
 from marketlake.llm.vocabulary import ID_TYPE, SLICE_BYTES, Encoder, Vocabulary
 from marketlake.llm.words import slices
@@ -108,7 +108,7 @@ class TokenStore:
         description = storage.RecordLog(spark, f"{folder}/format").last()
         if description is None:
             raise IncompleteOutput(f"{folder} holds no finished token store")
-        ship_package(spark)
+        prepare_tasks(spark)
         self._id_type, self._n_parts = np.dtype(description["id_type"]), description["n_parts"]
         self._uri = storage.uri(spark, folder)
         self._parts = spark.read.parquet(storage.literal(f"{folder}/parts"))

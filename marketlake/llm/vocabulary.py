@@ -6,24 +6,27 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from marketlake.errors import InvalidInput
-from marketlake.llm.cluster import ship_package
-from marketlake.llm.words import binaries, raw_bytes
+from marketlake.llm.cluster import prepare_tasks
+from marketlake.llm.words import binaries, bounds_of, mix, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
-_MAX_REMEMBERED = 690_000
-_MAX_REMEMBERED_BYTES = 48
+_MEMO_BYTES = 64 * 2**20
+_CHUNK_BYTES = 23
+_IDS_PER_CHUNK = 9
 
 # What this worker process last built from a vocabulary, kept for its next task.
 _built: dict[tuple, object] = {}
@@ -42,7 +45,7 @@ class Vocabulary:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise InvalidInput("name a tokenizer file, or its folder in TOKENIZER_DIR")
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
-        ship_package(spark)
+        prepare_tasks(spark)
         digest = hashlib.sha256(content).hexdigest()
         return cls(digest, spark.sparkContext.broadcast(content.decode()))
 
@@ -102,27 +105,51 @@ class WordCutter:
 
 
 class ChunkMemo:
-    """Applies a costly function to chunks of text, remembering a bounded number of its answers."""
+    """Applies a costly function to chunks of text, remembering answers in a table of fixed size.
 
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType):
-        self._compute, self._kind = compute, kind
-        self._known: dict[bytes, object] = {}
+    A chunk has one place there and displaces what was in it. A long chunk, or one whose answer has
+    more than ``answer_bytes``, is computed again for every call that has it.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], answer_bytes: int):
+        n_places = _MEMO_BYTES // (_CHUNK_BYTES + answer_bytes + 2)
+        self._compute, self._answer_bytes = compute, answer_bytes
+        self._keys = np.zeros((n_places, _CHUNK_BYTES + 1), np.uint8).view(np.uint64)
+        self._answers = np.zeros((n_places, answer_bytes + 1), np.uint8)
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        answers = list(map(self._known.get, distinct))
-        missing = [index for index, answer in enumerate(answers) if answer is None]
-        computed = self._compute([distinct[index].decode() for index in missing])
-        for index, answer in zip(missing, computed, strict=True):
-            answers[index] = answer
-        if len(self._known) + len(missing) > _MAX_REMEMBERED:
-            self._known.clear()
-            missing = range(min(len(distinct), _MAX_REMEMBERED))
-        for index in missing:
-            if len(distinct[index]) <= _MAX_REMEMBERED_BYTES:
-                self._known[distinct[index]] = answers[index]
-        return pa.array(answers, self._kind).take(encoded.indices)
+        keys, is_short = _as_rows(encoded.dictionary, _CHUNK_BYTES)
+        keys = keys.view(np.uint64)
+        places = reduce(lambda so_far, word: mix(so_far + word), keys.T, 0) % len(self._keys)
+        is_known = (self._keys.take(places, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = _from_rows(self._answers.take(places[known], axis=0))
+
+        texts = encoded.dictionary.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        computed = pa.array(self._compute(texts.tolist()), pa.large_binary())
+        answers, fits = _as_rows(computed, self._answer_bytes)
+        kept = np.flatnonzero(fits & is_short[new])
+        taken, first = np.unique(places[new[kept]], return_index=True)
+        self._keys[taken], self._answers[taken] = keys[new[kept[first]]], answers[kept[first]]
+
+        order = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([remembered, computed]).take(order[encoded.indices.to_numpy()])
+
+
+def _as_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value as ``width`` bytes and one for its length, and whether it fits in them."""
+    data, bounds = raw_bytes(values)
+    lengths = np.minimum(np.diff(bounds), width + 1).astype(np.uint8)
+    rows = sliding_window_view(np.pad(data, (0, width + 1)), width + 1)[bounds[:-1]]
+    rows *= np.arange(width + 1, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows, lengths <= width
+
+
+def _from_rows(rows: np.ndarray) -> pa.Array:
+    is_filled = np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]
+    return binaries(rows[is_filled], bounds_of(rows[:, -1]))
 
 
 class Encoder:
@@ -135,7 +162,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut = WordCutter(json.loads(definition))
-        self._encode = ChunkMemo(self._encode_each, pa.large_binary())
+        self._encode = ChunkMemo(self._encode_each, _IDS_PER_CHUNK * ID_TYPE.itemsize)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""

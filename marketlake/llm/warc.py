@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.errors import InvalidInput
-from marketlake.llm.cluster import ship_package
+from marketlake.llm.cluster import prepare_tasks
 from marketlake.plans.bounds import task_count
 from marketlake.sources import storage
 from marketlake.sources.task_files import list_files, open_folder
@@ -44,7 +44,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compress: b
     spark = pages.sparkSession
     if storage.exists(spark, folder):
         raise InvalidInput(f"{folder} exists; an archive needs a new folder")
-    ship_package(spark)
+    prepare_tasks(spark)
     storage.make_folder(spark, folder)
     uri, extension = storage.uri(spark, folder), "warc.gz" if compress else "warc"
 
@@ -71,7 +71,7 @@ def hash_ranges(spark: SparkSession, folder: str) -> DataFrame:
     ``record_id``. The ranges cover every byte, and an empty file has one empty range. A task reads
     one file at a time as a stream, so neither a file nor a record has to fit in memory.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     uri, schema = storage.uri(spark, folder), to_arrow_schema(StructType.fromDDL(RANGES))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,7 +154,11 @@ def test_a_score_is_the_softmax_of_the_average_embedding(spark, model):
 def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark, labelled, monkeypatch):
     docs, labels = labelled
     samples = []
-    monkeypatch.setattr(classifier, "_descend", lambda examples, _: samples.append(examples))
+
+    def record(examples, _training):
+        samples.append([(target, buckets.tolist()) for target, buckets, _ in examples])
+
+    monkeypatch.setattr(classifier, "_descend", record)
     odd_labels = labels.union(table(spark, LABELS, [(None, 1), (0, None), (0, 7), (10**9, 0)]))
     train_classifier(docs, labels, Training(max_examples=20))
     train_classifier(docs.union(docs).repartition(5), odd_labels, Training(max_examples=20))

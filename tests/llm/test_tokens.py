@@ -38,12 +38,21 @@ def test_cutting_texts_into_words_changes_no_id_and_no_count(kernels, texts):
     assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
-def test_a_full_memo_starts_again_and_stays_right(monkeypatch):
-    monkeypatch.setattr(vocabulary, "_MAX_REMEMBERED", 3)
-    memo = vocabulary.ChunkMemo(lambda chunks: list(map(len, chunks)), pa.int64())
-    for lengths in ([1, 2, 1], [3, 4, 5, 6, 99], [6, 1]):
-        assert memo(pa.array([b"x" * n for n in lengths])).to_pylist() == lengths
-        assert len(memo._known) <= 3
+def test_a_memo_stays_right_when_chunks_displace_each_other_or_do_not_fit(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 100)
+    computed = []
+
+    def doubled(chunks: list[str]) -> list[bytes]:
+        computed.extend(chunks)
+        return [2 * chunk.strip("-").encode() for chunk in chunks]
+
+    memo, long = vocabulary.ChunkMemo(doubled, 4), b"-" * 30
+    memo(pa.array([b"a", b"a"]))
+    memo(pa.array([b"a"]))
+    assert computed == ["a"]
+    for chunks in 2 * [[b"a", b"a\0", b"b", b"cd", b"efg", b"-", long + b"x"], [long + b"y"], []]:
+        answers = memo(pa.array(chunks, pa.binary())).to_pylist()
+        assert answers == [2 * chunk.strip(b"-") for chunk in chunks]
 
 
 @settings(deadline=None, database=None)
