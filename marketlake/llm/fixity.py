@@ -22,6 +22,8 @@ from marketlake.sources import storage
 # The bytes that a node covers on each level between the records and the root.
 SPANS = (2**17, 2**24)
 
+_MAX_NAMED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -82,9 +84,12 @@ def audit(replicas: Mapping[str, Trees]) -> DataFrame:
         return reduce(DataFrame.unionByName, each)
 
     roots = nodes = stored(_side_by_side(level_of(-1), names))
+    # Named in a filter, a few suspect files let the scans skip the stored nodes of all others.
+    suspects = [row.file for row in roots.where("differs").take(_MAX_NAMED_FILES + 1)]
+    in_suspect = F.col("file").isin(suspects) if len(suspects) <= _MAX_NAMED_FILES else F.lit(True)
     for index, span in reversed(list(enumerate((*spans, None)))):
         differing = nodes.where("differs").select("file", F.col("offset").alias("parent"))
-        children = level_of(index).withColumn("parent", _start_of(span))
+        children = level_of(index).where(in_suspect).withColumn("parent", _start_of(span))
         branches = broadcast_if_small(differing, F.length("file"))
         below = children.join(branches, ["file", "parent"], "left_semi")
         nodes = stored(_side_by_side(below.drop("parent"), names).where("differs"))

@@ -24,6 +24,7 @@ from marketlake.plans.bounds import task_count
 from marketlake.sources import storage
 from marketlake.sources.task_files import list_files, open_folder
 
+SPLIT_BYTES = 2**27
 RANGES = "file string, offset long, length long, digest binary, record_id string, url string"
 
 _GZIP_START, _PLAIN_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
@@ -64,26 +65,34 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compress: b
     written.write.format("noop").mode("append").save()
 
 
-def hash_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def hash_ranges(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Cut every ``.warc`` and ``.warc.gz`` file under ``folder`` into ranges with their SHA-256.
 
     A range is one record as stored, or the unreadable bytes up to the next record, and then has no
-    ``record_id``. The ranges cover every byte, and an empty file has one empty range. A task reads
-    one file at a time as a stream, so neither a file nor a record has to fit in memory.
+    ``record_id``. The ranges cover every byte, and an empty file has one empty range. Tasks share a
+    large file, each starting at the first record of its ``split_bytes``, and read it as a stream,
+    so not even a record has to fit in memory.
     """
     prepare_tasks(spark)
     uri, schema = storage.uri(spark, folder), to_arrow_schema(StructType.fromDDL(RANGES))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(uri)
-        for name in (name for batch in batches for name in batch["path"].to_pylist()):
-            with system.open_input_file(f"{base}/{name}") as raw:
-                ranges = _ranges(io.BufferedReader(raw, _BUFFER_BYTES), raw.size(), name)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{split['path']}") as raw:
+                ranges = _ranges(io.BufferedReader(raw, _BUFFER_BYTES), **split)
                 while rows := list(islice(ranges, 4096)):
                     yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
-    files = list_files(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
-    return files.select("path").repartition(task_count(spark)).mapInArrow(read, RANGES)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
+    return (
+        list_files(spark, folder)
+        .where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
+        .select("path", "size", F.explode(starts).alias("low"))
+        .withColumn("high", F.least(F.col("low") + split_bytes, "size"))
+        .repartition(task_count(spark))
+        .mapInArrow(read, RANGES)
+    )
 
 
 def _record(captured_at: datetime) -> Column:
@@ -106,8 +115,9 @@ def _record(captured_at: datetime) -> Column:
     return F.concat(header.cast("binary"), F.lit(_BLANK_LINE), body, F.lit(_BLANK_LINE))
 
 
-def _ranges(file: BinaryIO, size: int, name: str) -> Iterator[tuple]:
-    is_packed = name.endswith(".gz")
+def _ranges(file: BinaryIO, path: str, size: int, low: int, high: int) -> Iterator[tuple]:
+    """The ranges from the first record at or after ``low`` to the first at or after ``high``."""
+    is_packed = path.endswith(".gz")
     record_at, marker = (_member_at, _GZIP_START) if is_packed else (_plain_at, _PLAIN_START)
 
     def described(start: int, end: int, fields: dict[str, str]) -> tuple:
@@ -116,20 +126,25 @@ def _ranges(file: BinaryIO, size: int, name: str) -> Iterator[tuple]:
         for at in range(start, end, _BUFFER_BYTES):
             digest.update(file.read(min(end - at, _BUFFER_BYTES)))
         names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-        return name, start, end - start, digest.digest(), *names
+        return path, start, end - start, digest.digest(), *names
 
-    covered = start = 0
-    while start < size:
-        record = record_at(file, start, size)
-        if record is None:
+    def next_record(start: int) -> tuple[int, int, dict[str, str]]:
+        while start < size:
+            if record := record_at(file, start, size):
+                return start, *record
             start = _find(file, marker, start + 1, size)
-            continue
+        return size, size, {}
+
+    if size == 0:
+        yield described(0, 0, {})
+    covered, stop = next_record(low)[0] if low else 0, next_record(high)[0]
+    while covered < stop:
+        start, end, fields = next_record(covered)
         if covered < start:
             yield described(covered, start, {})
-        yield described(start, *record)
-        covered = start = record[0]
-    if covered < size or size == 0:
-        yield described(covered, size, {})
+        if start < stop:
+            yield described(start, end, fields)
+        covered = end
 
 
 def _plain_at(file: BinaryIO, start: int, size: int) -> tuple[int, dict[str, str]] | None:

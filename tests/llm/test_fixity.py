@@ -57,6 +57,11 @@ def test_ranges_are_the_records_and_cover_every_byte(archive):
     assert sorted(bodies) == sorted(expected)
 
 
+def test_tasks_that_share_a_file_find_the_same_records(spark, archive):
+    folder, trees = archive
+    assert rows_of(hash_ranges(spark, str(folder), split_bytes=20_000)) == rows_of(trees.levels[0])
+
+
 def test_damaged_records_are_located_by_descending_only_their_branches(
     spark, archive, tmp_path, monkeypatch
 ):
