@@ -38,6 +38,12 @@ class Rule:
         if self.verdict not in ("allow", "block"):
             raise InvalidInput(f"a rule allows or blocks; it cannot {self.verdict!r}")
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> "Rule":
+        """The rule that is written ``HOST`` or ``HOST/PATH``."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host, f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
