@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ _MEMO_BYTES = 64 * 2**20
 _CHUNK_BYTES = 23
 _IDS_PER_CHUNK = 9
 
-# What this worker process last built from a vocabulary, kept for its next task.
-_built: dict[tuple, object] = {}
+# What a worker has built from a vocabulary. It is freed with the broadcast, which Spark takes from
+# the worker as soon as that runs a task without it.
+_built: WeakKeyDictionary[Broadcast, dict] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,10 @@ class Vocabulary:
 
     def build(self, kind: Callable[[str], object]):
         """``kind(definition)``, made once for all the tasks that a worker runs in a row."""
-        if (kind, self.digest) not in _built:
-            _built.clear()
-            _built[kind, self.digest] = kind(self.definition.value)
-        return _built[kind, self.digest]
+        built = _built.setdefault(self.definition, {})
+        if kind not in built:
+            built[kind] = kind(self.definition.value)
+        return built[kind]
 
     def largest_id(self) -> int:
         """The greatest id that a text can be given."""

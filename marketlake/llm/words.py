@@ -16,6 +16,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
     for start, end in zip([0, *starts], [*starts, len(texts)], strict=True):
         yield texts[start:end]
+    # Arrow would keep what the slices used, even while the worker idles and the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
