@@ -65,11 +65,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def row_ids(columns: Iterable[np.ndarray]) -> np.ndarray:
     """Number the distinct rows of some columns of small integers, in order of first appearance."""
-    ids = np.int64(0)
+
+    def numbered(keys: np.ndarray) -> np.ndarray:
+        return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    # Columns are packed into one integer, which is renumbered only when the next would not fit.
+    keys, n_keys = np.int64(0), 1
     for column in columns:
-        encoded = pa.array((ids << 32) | column).dictionary_encode()
-        ids = encoded.indices.to_numpy().astype(np.int64)
-    return ids
+        n_values = int(column.max(initial=0)) + 1
+        if n_keys * n_values >= 2**63:
+            keys, n_keys = numbered(keys), len(keys)
+        keys, n_keys = keys * n_values + column, n_keys * n_values
+    return numbered(keys)
 
 
 @dataclass(frozen=True)
