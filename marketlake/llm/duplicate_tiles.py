@@ -7,8 +7,12 @@ returns one link per text at most. A large block is cut into chunks and takes tw
    large group of near copies nearly every text ends up connected to the same anchor.
 2. The block's largest class is then settled: its texts need not meet each other. Every chunk of the
    other texts meets every chunk of the block, so no link is lost.
+
+Where that leaves many loose texts, as when they merely share a long passage, the shingles that each
+has to itself are counted first. They rule out most of those meetings, again without losing a link.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.cluster import Keep
 from marketlake.llm.minhash import Shingles, Similarity
-from marketlake.llm.words import bounds_of, spans
+from marketlake.llm.words import bounds_of, slices, spans
 from marketlake.plans.bounds import broadcast_if_small, task_count
 from marketlake.plans.joins import lookup_join
 
 _ANCHORS = 12
 
+# Up to this many loose chunks, meeting all others costs less than counting own shingles.
+_FEW_CHUNKS = 4
+
 # In the size of a chunk, a longer text counts as several of this many shingles.
 _USUAL_SHINGLES = 2000
 
@@ -47,14 +54,16 @@ def link_blocks(
     large = sizes.where("n_chunks > 1").select("block")
     if not large.isEmpty():
         in_large = lookup_join(classes, broadcast_if_small(large), "block", "left_semi")
-        classes = classes.union(keep(_link_tiles(_chunk_pairs(in_large, keep), nodes, similarity)))
+        dealt = _chunk_pairs(*_loose_texts(in_large, nodes, similarity, keep))
+        classes = classes.union(keep(_link_tiles(dealt, nodes, similarity)))
     return classes.where("node != label").select("node", "label")
 
 
 def _own_chunks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Deal each text to one chunk of its block, and the block's anchors to all of them."""
     is_anchor = F.pmod(F.xxhash64("block", "node"), F.col("size")) < _ANCHORS
-    chunks = F.when(is_anchor, _below("n_chunks")).otherwise(F.array(_chunk_of("n_chunks")))
+    n_chunks = F.col("n_chunks")
+    chunks = F.when(is_anchor, _below(n_chunks)).otherwise(F.array(_chunk_of(n_chunks)))
     return lookup_join(members, broadcast_if_small(sizes), "block").select(
         "block",
         "node",
@@ -65,28 +74,89 @@ def _own_chunks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_pairs(classes: DataFrame, keep: Keep) -> DataFrame:
-    """Deal the texts of large blocks to the tiles in which a loose chunk meets any chunk."""
-    classes = keep(classes.groupBy("block", "node", "weight").agg(F.min("label").alias("label")))
-    counts = keep(
-        classes.groupBy("block", "label")
-        .agg(F.sum("weight").alias("weight"))
+def _loose_texts(
+    classes: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The texts of large blocks that may still have a link, and each block's :func:`_chunk_counts`.
+
+    A text with too many shingles of its own is alike to none. One with half as many is ``passive``:
+    it is alike to no other passive text.
+    """
+    texts = keep(classes.groupBy("block", "node", "weight").agg(F.min("label").alias("label")))
+    texts = texts.withColumn("passive", F.lit(False))
+    counts = keep(_chunk_counts(texts))
+    crowded = counts.where(F.col("n_loose") > _FEW_CHUNKS).select("block")
+    if crowded.isEmpty():
+        return texts, counts
+
+    in_crowded = lookup_join(texts, broadcast_if_small(crowded), "block", "left_semi")
+    sizes = _own_shingles(nodes.join(in_crowded, "node", "left_semi"), similarity)
+    n, own = F.col("n_shingles"), F.col("n_own")
+
+    def falls_short(union: Column) -> Column:
+        return F.coalesce(100 * (n - own) < similarity.min_percent * union, F.lit(False))
+
+    hopeful = texts.join(sizes, "node", "left").where(~falls_short(n))
+    texts = keep(hopeful.withColumn("passive", falls_short(n + own)))
+    return texts, keep(_chunk_counts(texts))
+
+
+def _own_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node that has any, the number ``n_own`` of its shingles that no other has."""
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["text"]):
+                sets = Shingles(texts, similarity.shingle_words)
+                _, first, n_texts = np.unique(sets.ids, return_index=True, return_counts=True)
+                rows = done + np.searchsorted(sets.bounds, first, "right") - 1
+                owner = {name: batch[name].take(rows) for name in ("node", "n_shingles")}
+                shingles = sets.hashes()[first].view(np.int64)
+                yield pa.record_batch({**owner, "shingle": shingles, "n": n_texts})
+                done += len(texts)
+
+    return (
+        nodes.select("node", "n_shingles", "text")
+        .mapInArrow(owners, "node long, n_shingles long, shingle long, n long")
+        .groupBy("shingle")
+        .agg(F.sum("n"), F.min("node"), F.min("n_shingles"))
+        .toDF("shingle", "n", "node", "n_shingles")
+        .where("n = 1")
+        .groupBy("node", "n_shingles")
+        .agg(F.count("*").alias("n_own"))
+    )
+
+
+def _chunk_counts(texts: DataFrame) -> DataFrame:
+    """Per block, its ``settled`` class, its ``n_loose`` other chunks and its ``n_chunks`` in all.
+
+    ``settled`` is null where more is saved by leaving the passive texts to meet only the others.
+    """
+    passive = F.sum(F.col("weight") * F.col("passive").cast("int")).alias("passive")
+    resting = F.greatest(F.max("weight"), F.sum("passive"))
+    n_loose = F.ceil(F.sum("weight") - resting)
+    return (
+        texts.groupBy("block", "label")
+        .agg(F.sum("weight").alias("weight"), passive)
         .groupBy("block")
         .agg(
-            F.max_by("label", "weight").alias("settled"),
-            F.ceil(F.max("weight")).alias("n_settled"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("n_loose"),
+            F.when(F.max("weight") == resting, F.max_by("label", "weight")).alias("settled"),
+            n_loose.alias("n_loose"),
+            (n_loose + F.ceil(resting)).alias("n_chunks"),
         )
         .where("n_loose > 0")
-        .withColumn("n_chunks", F.col("n_loose") + F.col("n_settled"))
     )
-    is_loose = F.col("label") != F.col("settled")
-    own = F.when(is_loose, _chunk_of("n_loose")).otherwise(
-        F.col("n_loose") + _chunk_of("n_settled")
-    )
-    others = F.when(is_loose, _below("n_chunks")).otherwise(_below("n_loose"))
+
+
+def _chunk_pairs(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Deal the texts of large blocks to the tiles in which a loose chunk meets any chunk."""
+    is_loose = F.coalesce(F.col("label") != F.col("settled"), ~F.col("passive"))
+    n_loose, n_chunks = F.col("n_loose"), F.col("n_chunks")
+    own = F.when(is_loose, _chunk_of(n_loose)).otherwise(n_loose + _chunk_of(n_chunks - n_loose))
+    others = F.when(is_loose, _below(n_chunks)).otherwise(_below(n_loose))
     return (
-        lookup_join(classes, broadcast_if_small(counts), "block")
+        lookup_join(texts, broadcast_if_small(counts), "block")
         .select("*", own.alias("own"), F.explode(others).alias("other"))
         .select(
             "block",
@@ -99,12 +169,12 @@ def _chunk_pairs(classes: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _chunk_of(n_chunks: str) -> Column:
-    return F.pmod(F.xxhash64("node", "block"), F.col(n_chunks))
+def _chunk_of(n_chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "block"), n_chunks)
 
 
-def _below(n: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n) - 1)
+def _below(n: Column) -> Column:
+    return F.sequence(F.lit(0), n - 1)
 
 
 def _link_tiles(dealt: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -77,19 +77,35 @@ def test_small_chunks_and_no_broadcast_lose_no_link(spark, texts):
         assert_rows(found.select(*RESULT), all_pairs(texts, 4))
 
 
-def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, monkeypatch):
-    rng, dealt, link = random.Random(2), [], duplicate_tiles._link_tiles
-    monkeypatch.setattr(
-        duplicate_tiles,
-        "_link_tiles",
-        lambda rows, *rest: dealt.append(rows.count()) or link(rows, *rest),
-    )
-    original = prose(5, 200)
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """How many rows each pass has sent to its tiles."""
+    counts, link = [], duplicate_tiles._link_tiles
+
+    def counted(rows, *rest):
+        counts.append(rows.count())
+        return link(rows, *rest)
+
+    monkeypatch.setattr(duplicate_tiles, "_link_tiles", counted)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, dealt):
+    rng, original = random.Random(2), prose(5, 200)
     copies = documents(spark, ((number, edited(original, 1, rng)) for number in range(3000)))
     assert set(rows_of(find_near_duplicates(copies), "component_id")) == {(0,)}
     assert sum(dealt) < 5 * 3000
 
 
+def test_texts_that_only_share_a_long_passage_do_not_all_meet(spark, dealt):
+    lengths = [5, 12, 19, *range(20, 40)] + [20, 22, 30] * 300
+    texts = [f"{prose(6, 104)} {prose(100 + at, length)}" for at, length in enumerate(lengths)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(chunk_texts=16))
+    assert_rows(found.select(*RESULT), all_pairs(texts, 5))
+    first_pass, second_pass = dealt
+    assert second_pass < first_pass
+
+
 def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
     a, b, c = (prose(seed, 60) for seed in range(3))
     rows = [(5, a), (5, a), (None, a), (6, a + " more"), (6, b), (None, c), (7, None), (8, "")]
