@@ -6,7 +6,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -28,6 +28,7 @@ SLICE_BYTES = 2 * 2**20
 _MEMO_BYTES = 64 * 2**20
 _CHUNK_BYTES = 23
 _IDS_PER_CHUNK = 9
+_WORDS_PER_CALL = 1024
 
 # What a worker has built from a vocabulary. It is freed with the broadcast, which Spark takes from
 # the worker as soon as that runs a task without it.
@@ -163,7 +164,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut = WordCutter(json.loads(definition))
+        spec = json.loads(definition)
+        self._cut, self._by_word = WordCutter(spec), splits_at_words(spec)
         self._encode = ChunkMemo(self._encode_each, _IDS_PER_CHUNK * ID_TYPE.itemsize)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,9 +176,25 @@ class Encoder:
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_each(self, chunks: list[str]) -> list[bytes]:
-        groups = (chunks[start : start + 1024] for start in range(0, len(chunks), 1024))
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for group in groups
-            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-        ]
+        # Chunks from white space to the end of a word stay apart in any order, and the library
+        # takes them twice as fast when they are joined.
+        words = [it for it in chunks if self._by_word and it[0] in " \n" and not it[-1].isspace()]
+        found = {}
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            ids = self._ids_of("".join(group))
+            bounds = np.searchsorted(bounds_of(self._n_bytes[ids]), raw_bytes(pa.array(group))[1])
+            found.update(zip(group, binaries(ids, bounds).to_numpy(zero_copy_only=False)))
+        return [found.get(chunk) or self._ids_of(chunk).tobytes() for chunk in chunks]
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _n_bytes(self) -> np.ndarray:
+        """The length of each id's text; a byte-level token has one character for each byte."""
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, special in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(special.content.encode())
+        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
