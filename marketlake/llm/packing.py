@@ -13,8 +13,8 @@ from marketlake.errors import InvalidInput
 from marketlake.llm.bin_plans import Bins, plan_bins
 from marketlake.llm.cluster import number_within, stored
 from marketlake.llm.documents import whole_text
-from marketlake.llm.vocabulary import SLICE_BYTES, Encoder, Vocabulary
-from marketlake.llm.words import binaries, bounds_of, slices, spans
+from marketlake.llm.vocabulary import Vocabulary
+from marketlake.llm.words import binaries, bounds_of, spans
 from marketlake.plans.bounds import metadata_frame
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -45,12 +45,8 @@ def cut_documents(
     vocabulary = Vocabulary.load(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch["text"], SLICE_BYTES):
-                ids, bounds = vocabulary.build(Encoder).encode(texts, end_id)
-                yield _pieces(batch["doc_id"].slice(done, len(texts)), ids, bounds, capacity)
-                done += len(texts)
+        for doc_ids, ids, bounds in vocabulary.encode(batches, end_id):
+            yield _pieces(doc_ids, ids, bounds, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)

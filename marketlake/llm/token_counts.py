@@ -41,8 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        counter = vocabulary.build(_Counter)
-        return pa.array(np.concatenate([counter.count(it) for it in slices(texts, SLICE_BYTES)]))
+        with vocabulary.built(_Counter) as counter:
+            return pa.array(np.concatenate(list(map(counter.count, slices(texts, SLICE_BYTES)))))
 
     return docs.withColumn("n_tokens", n_tokens(whole_text()))
 

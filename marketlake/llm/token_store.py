@@ -28,8 +28,7 @@ from marketlake.errors import IncompleteOutput, InvalidInput
 from marketlake.llm import perfect_hash
 from marketlake.llm.cluster import prepare_tasks, scratch
 from marketlake.llm.documents import whole_text
-from marketlake.llm.vocabulary import ID_TYPE, SLICE_BYTES, Encoder, Vocabulary
-from marketlake.llm.words import slices
+from marketlake.llm.vocabulary import ID_TYPE, Vocabulary
 from marketlake.plans.bounds import broadcast_if_small, task_count
 from marketlake.sources import storage
 from marketlake.sources.task_files import open_folder
@@ -69,7 +68,7 @@ def write_token_store(
     uri = storage.uri(spark, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_shard(batches, uri, vocabulary, end_id, id_type)
+        return _write_shard(vocabulary.encode(batches, end_id), uri, id_type)
 
     def write_part(entries: pa.Table) -> pa.Table:
         return _write_part(entries, uri)
@@ -173,31 +172,26 @@ def _list_shards(entries: DataFrame) -> DataFrame:
     return sizes.withColumn("start", through - F.col("n_tokens"))
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, vocabulary: Vocabulary, end_id: int, id_type: str
-) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
+def _write_shard(encoded: Iterator[tuple], uri: str, id_type: str) -> Iterator[pa.RecordBatch]:
+    first = next(encoded, None)
     if first is None:
         return
     shard, written = TaskContext.get().partitionId(), 0
     name = f"payload/{shard:07d}-{uuid.uuid4().hex}.bin"
     system, base = open_folder(uri)
     with system.open_output_stream(f"{base}/{name}") as stream:
-        for batch in chain([first], batches):
-            done = 0
-            for texts in slices(batch["text"], SLICE_BYTES):
-                ids, bounds = vocabulary.build(Encoder).encode(texts, end_id)
-                stream.write(ids.astype(id_type).tobytes())
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].slice(done, len(texts)),
-                        "shard": np.full(len(texts), shard, np.int32),
-                        "file": pa.repeat(name, len(texts)),
-                        "offset": written + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                    }
-                )
-                done, written = done + len(texts), written + len(ids)
+        for doc_ids, ids, bounds in chain([first], encoded):
+            stream.write(ids.astype(id_type).tobytes())
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids,
+                    "shard": np.full(len(doc_ids), shard, np.int32),
+                    "file": pa.repeat(name, len(doc_ids)),
+                    "offset": written + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                }
+            )
+            written += len(ids)
 
 
 def _write_part(entries: pa.Table, uri: str) -> pa.Table:

@@ -4,11 +4,12 @@ import hashlib
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from pathlib import Path
-from weakref import WeakKeyDictionary
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from marketlake.errors import InvalidInput
 from marketlake.llm.cluster import prepare_tasks
-from marketlake.llm.words import binaries, bounds_of, mix, raw_bytes
+from marketlake.llm.words import binaries, bounds_of, mix, raw_bytes, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -29,10 +30,10 @@ _MEMO_BYTES = 64 * 2**20
 _CHUNK_BYTES = 23
 _IDS_PER_CHUNK = 9
 _WORDS_PER_CALL = 1024
+_IDLE_SECONDS = 1
 
-# What a worker has built from a vocabulary. It is freed with the broadcast, which Spark takes from
-# the worker as soon as that runs a task without it.
-_built: WeakKeyDictionary[Broadcast, dict] = WeakKeyDictionary()
+# What a worker has built from a vocabulary and is not using just now, with the timer that frees it.
+_idle: dict[tuple, tuple[object, Timer]] = {}
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,28 @@ class Vocabulary:
         digest = hashlib.sha256(content).hexdigest()
         return cls(digest, spark.sparkContext.broadcast(content.decode()))
 
-    def build(self, kind: Callable[[str], object]):
-        """``kind(definition)``, made once for all the tasks that a worker runs in a row."""
-        built = _built.setdefault(self.definition, {})
-        if kind not in built:
-            built[kind] = kind(self.definition.value)
-        return built[kind]
+    @contextmanager
+    def built(self, kind: Callable[[str], object]) -> Iterator:
+        """``kind(definition)``, kept for the worker's next task but freed if none follows soon."""
+        key = self.digest, kind
+        instance, timer = _idle.pop(key, None) or (kind(self.definition.value), None)
+        if timer is not None:
+            timer.cancel()
+        yield instance
+        timer = Timer(_IDLE_SECONDS, _idle.pop, (key, None))
+        _idle[key] = instance, timer
+        timer.start()
+
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], end_id: int
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For each slice of a task's documents, their ``doc_id`` and :meth:`Encoder.encode`."""
+        with self.built(Encoder) as encoder:
+            for batch in batches:
+                done = 0
+                for texts in slices(batch["text"], SLICE_BYTES):
+                    yield batch["doc_id"].slice(done, len(texts)), *encoder.encode(texts, end_id)
+                    done += len(texts)
 
     def largest_id(self) -> int:
         """The greatest id that a text can be given."""
