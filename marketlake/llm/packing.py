@@ -13,7 +13,7 @@ from marketlake.errors import InvalidInput
 from marketlake.llm.bin_plans import Bins, plan_bins
 from marketlake.llm.cluster import number_within, stored
 from marketlake.llm.documents import whole_text
-from marketlake.llm.vocabulary import Vocabulary
+from marketlake.llm.vocabulary import MEMO_BYTES, Vocabulary
 from marketlake.llm.words import binaries, bounds_of, spans
 from marketlake.plans.bounds import metadata_frame
 
@@ -24,14 +24,22 @@ _PLACES = (
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None
+    docs: DataFrame,
+    capacity: int,
+    end_id: int,
+    tokenizer: str | None = None,
+    memo_bytes: int = MEMO_BYTES,
 ) -> DataFrame:
     """:func:`cut_documents` and :func:`pack_pieces` in one: every piece, its ids and its place."""
-    return pack_pieces(cut_documents(docs, capacity, end_id, tokenizer), capacity)
+    return pack_pieces(cut_documents(docs, capacity, end_id, tokenizer, memo_bytes), capacity)
 
 
 def cut_documents(
-    docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None
+    docs: DataFrame,
+    capacity: int,
+    end_id: int,
+    tokenizer: str | None = None,
+    memo_bytes: int = MEMO_BYTES,
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id`` and cut what exceeds ``capacity`` into pieces.
 
@@ -42,7 +50,7 @@ def cut_documents(
     """
     if capacity < 1:
         raise InvalidInput("a sequence must hold at least one token")
-    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer)
+    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer, memo_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in vocabulary.encode(batches, end_id):

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from marketlake.errors import InvalidInput
 from marketlake.llm.documents import whole_text
 from marketlake.llm.vocabulary import (
-    SLICE_BYTES,
+    MEMO_BYTES,
     ChunkMemo,
     Vocabulary,
     WordCutter,
@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
         with vocabulary.built(_Counter) as counter:
-            return pa.array(np.concatenate(list(map(counter.count, slices(texts, SLICE_BYTES)))))
+            counts = [counter.count(it) for it in slices(texts, vocabulary.slice_bytes)]
+        return pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", n_tokens(whole_text()))
 
@@ -79,7 +80,7 @@ def merged_length(ranks: Mapping[tuple[str, str], int], word: str) -> int:
 
 
 class _Counter:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         spec = json.loads(definition)
         merges = (it.split(" ") if isinstance(it, str) else it for it in spec["model"]["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
@@ -87,7 +88,7 @@ class _Counter:
         special = sorted((it["content"] for it in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._count_chunks = ChunkMemo(self._count_each, 4)
+        self._count_chunks = ChunkMemo(self._count_each, 4, memo_bytes)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         chunks, firsts = self._cut(texts)

@@ -1,5 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` file, each distinct word only once."""
 
+import gc
 import hashlib
 import json
 import os
@@ -24,9 +25,8 @@ from marketlake.llm.words import binaries, bounds_of, mix, raw_bytes, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 * 2**20
+MEMO_BYTES = 64 * 2**20
 
-_MEMO_BYTES = 64 * 2**20
 _CHUNK_BYTES = 23
 _IDS_PER_CHUNK = 9
 _WORDS_PER_CALL = 1024
@@ -38,30 +38,43 @@ _idle: dict[tuple, tuple[object, Timer]] = {}
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file that has been sent to the executors, which need no copy of their own."""
+    """A tokenizer file that has been sent to the executors, which need no copy of their own.
+
+    A worker remembers words in ``memo_bytes`` and works in about as much again. Less makes it
+    slower, and changes no result.
+    """
 
     digest: str
     definition: Broadcast
+    memo_bytes: int
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
+    def load(
+        cls, spark: SparkSession, path: str | None = None, memo_bytes: int = MEMO_BYTES
+    ) -> "Vocabulary":
         """Read a ``tokenizers`` JSON file, by default the byte-level one in ``$TOKENIZER_DIR``."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise InvalidInput("name a tokenizer file, or its folder in TOKENIZER_DIR")
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
         prepare_tasks(spark)
         digest = hashlib.sha256(content).hexdigest()
-        return cls(digest, spark.sparkContext.broadcast(content.decode()))
+        return cls(digest, spark.sparkContext.broadcast(content.decode()), memo_bytes)
+
+    @property
+    def slice_bytes(self) -> int:
+        return self.memo_bytes // 32
 
     @contextmanager
-    def built(self, kind: Callable[[str], object]) -> Iterator:
+    def built(self, kind: Callable[[str, int], object]) -> Iterator:
         """``kind(definition)``, kept for the worker's next task but freed if none follows soon."""
         key = self.digest, kind
-        instance, timer = _idle.pop(key, None) or (kind(self.definition.value), None)
-        if timer is not None:
+        instance, timer = _idle.pop(key, (None, None))
+        if timer is None:
+            instance = kind(self.definition.value, self.memo_bytes)
+        else:
             timer.cancel()
         yield instance
-        timer = Timer(_IDLE_SECONDS, _idle.pop, (key, None))
+        timer = Timer(_IDLE_SECONDS, _free, [key])
         _idle[key] = instance, timer
         timer.start()
 
@@ -72,7 +85,7 @@ class Vocabulary:
         with self.built(Encoder) as encoder:
             for batch in batches:
                 done = 0
-                for texts in slices(batch["text"], SLICE_BYTES):
+                for texts in slices(batch["text"], self.slice_bytes):
                     yield batch["doc_id"].slice(done, len(texts)), *encoder.encode(texts, end_id)
                     done += len(texts)
 
@@ -81,6 +94,12 @@ class Vocabulary:
         return max(Tokenizer.from_str(self.definition.value).get_vocab().values())
 
 
+def _free(key: tuple) -> None:
+    _idle.pop(key, None)
+    # A memo refers back to its owner, and an idle worker would never collect that cycle.
+    gc.collect()
+
+
 def splits_at_words(spec: dict) -> bool:
     """Whether a tokenizer encodes a word and the white space before it alike wherever they are."""
     splitter, added = spec.get("pre_tokenizer") or {}, spec["added_tokens"]
@@ -131,8 +150,8 @@ class ChunkMemo:
     more than ``answer_bytes``, is computed again for every call that has it.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], answer_bytes: int):
-        n_places = _MEMO_BYTES // (_CHUNK_BYTES + answer_bytes + 2)
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], answer_bytes: int, size: int):
+        n_places = size // (_CHUNK_BYTES + answer_bytes + 2)
         self._compute, self._answer_bytes = compute, answer_bytes
         self._keys = np.zeros((n_places, _CHUNK_BYTES + 1), np.uint8).view(np.uint64)
         self._answers = np.zeros((n_places, answer_bytes + 1), np.uint8)
@@ -175,7 +194,7 @@ def _from_rows(rows: np.ndarray) -> pa.Array:
 class Encoder:
     """Gives the ids of the ``tokenizers`` library, without special tokens, cutting or padding."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -183,7 +202,7 @@ class Encoder:
         self._tokenizer.no_padding()
         spec = json.loads(definition)
         self._cut, self._by_word = WordCutter(spec), splits_at_words(spec)
-        self._encode = ChunkMemo(self._encode_each, _IDS_PER_CHUNK * ID_TYPE.itemsize)
+        self._encode = ChunkMemo(self._encode_each, _IDS_PER_CHUNK * ID_TYPE.itemsize, memo_bytes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""

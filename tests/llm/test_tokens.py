@@ -38,15 +38,14 @@ def test_cutting_texts_into_words_changes_no_id_and_no_count(kernels, texts):
     assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
-def test_a_memo_stays_right_when_chunks_displace_each_other_or_do_not_fit(monkeypatch):
-    monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 100)
+def test_a_memo_stays_right_when_chunks_displace_each_other_or_do_not_fit():
     computed = []
 
     def doubled(chunks: list[str]) -> list[bytes]:
         computed.extend(chunks)
         return [2 * chunk.strip("-").encode() for chunk in chunks]
 
-    memo, long = vocabulary.ChunkMemo(doubled, 4), b"-" * 30
+    memo, long = vocabulary.ChunkMemo(doubled, 4, size=100), b"-" * 30
     memo(pa.array([b"a", b"a"]))
     memo(pa.array([b"a"]))
     assert computed == ["a"]
