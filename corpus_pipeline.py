@@ -18,6 +18,9 @@ from marketlake.llm.packing import pack_documents
 from marketlake.plans.workspace import shared_folder
 from marketlake.sources.storage import OwnFolder
 
+# The earlier stages fill the executors' heaps, which leaves less room beside them for tokenizing.
+_MEMO_BYTES = 12 * 2**20
+
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects; null counts as empty."""
@@ -42,7 +45,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its ids, their checksum and its place in a sequence."""
-    pieces = pack_documents(docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID)
+    pieces = pack_documents(
+        docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID, memo_bytes=_MEMO_BYTES
+    )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
