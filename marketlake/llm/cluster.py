@@ -12,8 +12,9 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.series import Series
-from marketlake.plans.workspace import new_folder, shared_folder
+from marketlake.plans.bounds import in_large_group
+from marketlake.plans.series import Series, max_series_rows
+from marketlake.plans.workspace import materialize, new_folder, shared_folder
 from marketlake.sources import storage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -69,14 +70,23 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
 
     Every group is cut by the hash's leading bits, so even the largest is spread over all tasks.
     The numbers depend only on the ``identity`` columns; rows equal in them take adjacent numbers.
+    Identities too frequent for one task are salted, and share their group's last numbers.
     """
-    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    spark = rows.sparkSession
+    bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    is_frequent = in_large_group(rows, identity, max_series_rows(spark))
     wrapped = rows.select(
         F.col(group).alias("group"),
+        (F.lit(False) if is_frequent is None else is_frequent).alias("frequent"),
         F.xxhash64(*(F.col(it).cast("string") for it in identity)).alias("spread"),
         F.struct(*identity).alias("identity"),
         F.struct("*").alias("row"),
     )
-    series = Series(("group",), ("spread", "identity"), F.shiftright("spread", 64 - bits))
+    if is_frequent is not None:
+        # The salt would differ if it were computed again, so it is fixed before it is counted on.
+        salt = F.when(F.col("frequent"), F.xxhash64(F.monotonically_increasing_id()))
+        wrapped = materialize(wrapped.withColumn("spread", F.coalesce(salt, "spread")))
+    block = F.shiftright("spread", 64 - bits) + F.col("frequent").cast("long") * 2**bits
+    series = Series(("group",), ("frequent", "spread", "identity"), block)
     numbered = F.col("row").withField(name, F.col("number") - 1)
     return series.numbered(wrapped, "number").select(numbered.alias("row")).select("row.*")

@@ -27,9 +27,9 @@ def assign_shards(
     With ``grown_to``, ``grown_shard`` is the row's shard once shards are appended up to that count:
     either the same or a new one, and only as many rows move as the new shards must take.
 
-    Every row stays. Rows with equal keys, or with null keys, share a shard; where a key is
-    frequent, ``tie_break`` names columns that tell its rows apart, which fixes their slots and
-    spreads them over tasks. Columns named like the added ones are replaced; no text is looked at.
+    Every row stays. Rows with equal keys, or with null keys, share a shard, and are spread over
+    tasks if they are many; ``tie_break`` names columns that tell them apart, which fixes their
+    slots. Columns named like the added ones are replaced; no text is looked at.
     """
     if not 1 <= n_shards <= (n_shards if grown_to is None else grown_to) < 2**31:
         raise InvalidInput("there must be at least one shard, and shards can only be appended")

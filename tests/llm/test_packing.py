@@ -90,6 +90,12 @@ def test_places_do_not_depend_on_the_partitioning(spark):
     )
 
 
+def test_very_many_copies_of_a_piece_each_get_a_place(spark, long_series):
+    pieces = spark.range(600).selectExpr("if(id < 400, 0, id) AS doc_id", "0 piece", "10 length")
+    places = rows_of(pack_pieces(pieces, CAPACITY), "sequence_id", "offset")
+    assert places == [(sequence, offset) for sequence in range(200) for offset in (0, 10, 20)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     packed = pack_documents(documents(spark, [(None, "a"), (1, "a"), (1, "a")]), CAPACITY, 2)
     assert rows_of(packed, "sequence_id", "offset") == [(0, it) for it in accumulate([0, 2, 2])]

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
 from marketlake.llm.sharding import assign_shards, jump_hash
+from marketlake.plans.series import MAX_SERIES_ROWS_SETTING
 from marketlake.session import settings
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows_of
@@ -58,6 +59,24 @@ def test_places_depend_on_neither_partitioning_nor_the_width_of_the_key(spark):
         assert rows_of(assign_shards(narrow, 4)) == expected
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("doc_id")
+    many_tasks = {
+        MAX_SERIES_ROWS_SETTING: "100",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        placed, again = (assign_shards(spark.range(0, 3000, 1, n).select(key), 2) for n in (1, 3))
+        rows = placed.withColumn("task", F.spark_partition_id()).collect()
+        assert rows_of(placed) == rows_of(again)
+    assert len(rows) == 3000 and max(Counter(row.task for row in rows).values()) < 500
+    for shard in (0, 1):
+        slots = sorted(row.slot for row in rows if row.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
 def test_an_empty_table_and_impossible_counts(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
     for n_shards, grown_to in ((0, None), (3, 2)):
