@@ -62,12 +62,12 @@ class Vocabulary:
 
     @property
     def slice_bytes(self) -> int:
-        return self.memo_bytes // 32
+        return max(self.memo_bytes // 32, 1)
 
     @contextmanager
     def built(self, kind: Callable[[str, int], object]) -> Iterator:
-        """``kind(definition)``, kept for the worker's next task but freed if none follows soon."""
-        key = self.digest, kind
+        """A ``kind`` of this vocabulary, kept for the worker's next task if one follows soon."""
+        key = self.digest, self.memo_bytes, kind
         instance, timer = _idle.pop(key, (None, None))
         if timer is None:
             instance = kind(self.definition.value, self.memo_bytes)
@@ -151,7 +151,7 @@ class ChunkMemo:
     """
 
     def __init__(self, compute: Callable[[list[str]], list[bytes]], answer_bytes: int, size: int):
-        n_places = size // (_CHUNK_BYTES + answer_bytes + 2)
+        n_places = max(size // (_CHUNK_BYTES + answer_bytes + 2), 1)
         self._compute, self._answer_bytes = compute, answer_bytes
         self._keys = np.zeros((n_places, _CHUNK_BYTES + 1), np.uint8).view(np.uint64)
         self._answers = np.zeros((n_places, answer_bytes + 1), np.uint8)

@@ -82,6 +82,20 @@ def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark):
     assert rows_of(count_tokens(docs), "n_tokens") == [(len(library_ids("a�b")),)]
 
 
+def test_a_worker_keeps_to_the_memo_size_that_it_is_given_even_if_that_is_none(spark):
+    def size_given(definition: str, memo_bytes: int) -> int:
+        return memo_bytes
+
+    usual, without = (vocabulary.Vocabulary.load(spark, memo_bytes=it) for it in (2**20, 0))
+    for loaded in (usual, without):
+        with loaded.built(size_given) as size:
+            assert size == loaded.memo_bytes
+
+    batch = pa.record_batch({"doc_id": [1], "text": ["two words, two words"]})
+    ((_, ids, _),) = without.encode(iter([batch]), 0)
+    assert ids.tolist() == [*library_ids("two words, two words"), 0]
+
+
 def test_another_kind_of_tokenizer_is_encoded_whole_but_not_counted(spark):
     name = "word_bpe_49k.json"
     encoder = vocabulary.Encoder(Path(tokenizer_path(name)).read_text())
@@ -95,9 +109,8 @@ def test_another_kind_of_tokenizer_is_encoded_whole_but_not_counted(spark):
 def test_the_hash_is_perfect_and_minimal_and_rejects_other_keys(n_keys):
     keys = np.random.default_rng(n_keys).permutation(2 * n_keys + 9) * 7919 - n_keys
     records = np.zeros(n_keys, perfect_hash.RECORD)
-    records["fingerprint"], records["offset"] = perfect_hash.fingerprints(
-        keys[:n_keys]
-    ), keys[:n_keys]
+    records["fingerprint"] = perfect_hash.fingerprints(keys[:n_keys])
+    records["offset"] = keys[:n_keys]
     content = perfect_hash.build(records)
 
     found, fetched = perfect_hash.find(perfect_hash.from_bytes(content), keys)
