@@ -66,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of one length are interchangeable, so the whole corpus is planned at once from a count
     per length: dominant bins are fixed and the rest is packed by best fit (see ``bin_plans``). The
     counts and the plan are bounded by ``capacity`` alone. Each piece then finds its place by its
-    rank among those of its length, in one shuffle, and no partitioning changes the result.
+    rank among those of its length, in one shuffle. Partitioning changes only which of their places
+    the pieces of very frequent ids take.
 
     Every row stays, and repeated rows get places of their own. A piece whose length is null, 0 or
     beyond ``capacity`` gets no place. Columns named like the added ones are replaced.
