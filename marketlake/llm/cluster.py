@@ -18,7 +18,7 @@ from marketlake.plans.workspace import materialize, new_folder, shared_folder
 from marketlake.sources import storage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 10**6
+_BATCH_BYTES = 2 * 10**6
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
