@@ -79,22 +79,25 @@ def _loose_texts(
 ) -> tuple[DataFrame, DataFrame]:
     """The texts of large blocks that may still have a link, and each block's :func:`_chunk_counts`.
 
-    A text with too many shingles of its own is alike to none. One with half as many is ``passive``:
-    it is alike to no other passive text.
+    In a crowded block, a text with too many shingles of its own is alike to none. One with half as
+    many is ``passive``: it is alike to no other passive text. Only the texts of crowded blocks are
+    counted, so the count says nothing about the same text's partners in any other block.
     """
     texts = keep(classes.groupBy("block", "node", "weight").agg(F.min("label").alias("label")))
     texts = texts.withColumn("passive", F.lit(False))
     counts = keep(_chunk_counts(texts))
-    crowded = counts.where(F.col("n_loose") > _FEW_CHUNKS).select("block")
+    crowded = counts.select("block", (F.col("n_loose") > _FEW_CHUNKS).alias("crowded"))
+    crowded = crowded.where("crowded")
     if crowded.isEmpty():
         return texts, counts
 
-    in_crowded = lookup_join(texts, broadcast_if_small(crowded), "block", "left_semi")
-    sizes = _own_shingles(nodes.join(in_crowded, "node", "left_semi"), similarity)
+    texts = lookup_join(texts, broadcast_if_small(crowded), "block", "left")
+    sizes = _own_shingles(nodes.join(texts.where("crowded"), "node", "left_semi"), similarity)
     n, own = F.col("n_shingles"), F.col("n_own")
 
     def falls_short(union: Column) -> Column:
-        return F.coalesce(100 * (n - own) < similarity.min_percent * union, F.lit(False))
+        shares_too_few = 100 * (n - own) < similarity.min_percent * union
+        return F.coalesce(F.col("crowded") & shares_too_few, F.lit(False))
 
     hopeful = texts.join(sizes, "node", "left").where(~falls_short(n))
     texts = keep(hopeful.withColumn("passive", falls_short(n + own)))

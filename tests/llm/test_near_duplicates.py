@@ -106,6 +106,18 @@ def test_texts_that_only_share_a_long_passage_do_not_all_meet(spark, dealt):
     assert second_pass < first_pass
 
 
+def test_a_text_in_a_crowded_block_keeps_its_link_in_a_block_of_near_copies(spark):
+    # The texts and their edits are made up for the test.
+    rng, passage = random.Random(3), prose(7, 80)
+    texts = [f"{passage} {prose(100 + at, 20)}" for at in range(150)]
+    for original in (prose(8, 400), prose(9, 400)):
+        # With the passage added, a text is still alike to its original, but not to the copies.
+        texts += [original, f"{original} {passage}"]
+        texts += [edited(original, 4, rng) for _ in range(200)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(chunk_texts=16))
+    assert_rows(found.select(*RESULT), all_pairs(texts, 5))
+
+
 def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
     a, b, c = (prose(seed, 60) for seed in range(3))
     rows = [(5, a), (5, a), (None, a), (6, a + " more"), (6, b), (None, c), (7, None), (8, "")]
