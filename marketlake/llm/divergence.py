@@ -71,24 +71,19 @@ class Rules:
     min_words_to_compare: int = 50
 
 
-def fit_profiles(
-    docs: DataFrame, n_common: int = 25, rules: Rules = Rules(), max_letters: int = 6
-) -> list[Profile]:
+def fit_profiles(docs: DataFrame, n_common: int = 25, rules: Rules = Rules()) -> list[Profile]:
     """Learn a profile for each ``lang`` from all documents that pass the base rules.
 
     The documents are dealt into folds by their longest word, which keeps copies and most near
     copies together, and every share is the median over the folds. So neither junk nor a group of
     copies of any size sets the standard for its language. A null or absent ``lang`` is a language
     of its own. Tasks count before the shuffle, and only each fold's commonest words are collected.
-
-    The ``n_common`` words are meant to be function words, which are short. Those of more than
-    ``max_letters`` are counted together as other words, which spares shuffling the vocabulary.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     tallies = docs.select(lang.alias("lang"), whole_text().alias("text")).mapInArrow(
-        lambda batches: _tally(batches, rules, max_letters),
+        lambda batches: _tally(batches, rules),
         "lang string, fold long, word string, class int, share int, n long",
     )
     rank = F.row_number().over(Window.partitionBy("lang", "fold").orderBy(F.desc("n"), "word"))
@@ -274,16 +269,14 @@ def _distances(
     return np.stack([by_class, by_word]), np.stack([class_limit, word_limit])
 
 
-def _tally(
-    batches: Iterator[pa.RecordBatch], rules: Rules, max_letters: int
-) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
     """Per language and fold: each word's count, and how many texts have each share of a class."""
     for batch in batches:
         langs = batch["lang"].dictionary_encode("encode")
         tallies, done = [], 0
         for texts in slices(batch["text"]):
             lang = langs.indices.to_numpy()[done : done + len(texts)]
-            tallies += _tally_slice(_Measures(texts, rules), lang, max_letters)
+            tallies += _tally_slice(_Measures(texts, rules), lang)
             done += len(texts)
         together = pa.concat_tables(tallies, promote_options="default")
         summed = together.group_by(_TALLY_KEYS, use_threads=False).aggregate([("n", "sum")])
@@ -293,14 +286,13 @@ def _tally(
         ).to_batches()
 
 
-def _tally_slice(measures: _Measures, lang: np.ndarray, max_letters: int) -> list[pa.Table]:
+def _tally_slice(measures: _Measures, lang: np.ndarray) -> list[pa.Table]:
     def table(groups: np.ndarray, columns: dict) -> pa.Table:
         return pa.table({"lang": groups // _N_FOLDS, "fold": groups % _N_FOLDS, **columns})
 
     words, passed = measures.words, ~measures.base_failed
     groups = lang * _N_FOLDS + measures.folds()
-    is_short = pc.less_equal(pc.utf8_length(measures.bare_words), max_letters)
-    counted = pc.if_else(is_short, measures.bare_words.cast(pa.string()), "").dictionary_encode()
+    counted = measures.bare_words.cast(pa.string()).dictionary_encode()
     pairs = groups[words.owner] << 32 | counted.indices.to_numpy()[words.ids]
     pairs, n = np.unique(pairs[passed[words.owner]], return_counts=True)
     of_words = {"word": counted.dictionary.take(pairs & 0xFFFFFFFF), "n": n}

@@ -73,6 +73,18 @@ def test_profiles_hold_each_languages_common_words_and_shrug_off_junk(profiles):
     assert english.class_shares == pytest.approx(mirrored.class_shares, abs=0.01)
 
 
+def test_common_words_may_have_any_length(spark):
+    # A language made up for the test, whose common words have from 3 to 72 letters.
+    longer = {word: word + "ö" * 5 * at for at, word in enumerate(COMMON_WORDS)}
+    texts = [" ".join(longer.get(it, it) for it in prose(seed, 300).split()) for seed in range(30)]
+    # Texts with the same longest word would share a fold, as copies do.
+    texts = [f"{text} {'x' * 150}{at}" for at, text in enumerate(texts)]
+    docs = documents(spark, enumerate([*texts, junk("keywords", 1)]))
+    (profile,) = fit_profiles(docs, n_common=len(longer))
+    assert set(profile.word_shares) == set(longer.values())
+    assert rows_of(drop_divergent(docs, [profile]), "doc_id") == list(zip(range(30)))
+
+
 def test_a_large_group_of_near_copies_does_not_set_the_standard(spark):
     copies = [f"{junk('shouting', 0)} {number}" for number in range(400)]
     docs = documents(spark, enumerate([*(prose(seed, 1000) for seed in range(40)), *copies]))
