@@ -73,8 +73,8 @@ def ticks_resample(ticks: DataFrame, intervals: str | Iterable[str]) -> DataFram
     """
     codes = checked_intervals(intervals)
     minutes = minute_bars(ticks)
-    tasks = task_count(ticks.sparkSession)
-    by_day = minutes.withColumn("day", day_of("datetime")).repartition(tasks, "symbol", "day")
+    tasks, day = task_count(ticks.sparkSession), day_of("datetime")
+    by_day = minutes.repartition(tasks, "symbol", day).withColumn("day", day)
 
     parts = []
     if MINUTE in codes:
@@ -116,8 +116,9 @@ def _within_days(minutes: DataFrame, codes: list[str]) -> DataFrame:
 def _across_days(minutes: DataFrame, codes: list[str]) -> DataFrame:
     first_minute = F.min("datetime").alias("datetime")
     days = minutes.groupBy("symbol", "day").agg(first_minute, *_merged("datetime"))
+    # A symbol has one row per calendar day here, which is moved once rather than once per interval.
     return (
-        with_buckets(days, codes)
+        with_buckets(days.repartition("symbol"), codes)
         .groupBy("symbol", "interval_code", "bucket")
         .agg(*_merged("datetime"))
         .withColumnRenamed("bucket", "datetime")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.errors import InvalidInput
+from marketlake.functions.intervals import INTERVALS
 from marketlake.jobs import restatement, upserts
 from marketlake.jobs.download import export_daily_master
 from marketlake.jobs.history import answer_requests
@@ -14,7 +15,7 @@ from marketlake.operators import history as history_module
 from marketlake.operators.history import history
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.sources.tables import read_table, read_tables
-from tests.support import assert_rows, at, file_states, rows_of, table
+from tests.support import NAN, assert_rows, at, file_states, rows_of, table
 
 MONDAY = at("2024-01-01 09:30")
 
@@ -36,6 +37,22 @@ def test_hours_rolled_up_to_days_equal_days_built_from_trades(spark, awkward_dir
         ticks.ticks_resample(trades, "2D")
 
 
+def test_odd_trades_count_once_at_every_interval(spark):
+    later = MONDAY + timedelta(40)
+    copies = [(1, "A", MONDAY, 5.0, 2.0)] * 3
+    sent_again_later = [(2, "A", MONDAY, 6.0, 3.0), (2, "A", later, 6.0, 3.0)]
+    without_id = [(None, "B", MONDAY, 7.0, 4.0), (None, "B", later, 7.0, 4.0)]
+    incomplete = [(1, None, MONDAY, 8.0, NAN), (3, "C", None, 9.0, 1.0), (4, "D", MONDAY, NAN, 1.0)]
+    trades = table(spark, "ticks", copies + sent_again_later + without_id + incomplete)
+
+    totals = ticks.ticks_resample(trades, INTERVALS).groupBy("interval_code", "symbol")
+    expected = [("A", 2, 5), ("B", 1, 4), ("C", 1, 1), (None, 1, 0)]
+    assert_rows(
+        totals.sum("n_ticks", "volume"), [(code, *row) for code in INTERVALS for row in expected]
+    )
+    assert ticks.ticks_resample(table(spark, "ticks"), INTERVALS).isEmpty()
+
+
 def test_a_symbol_with_very_many_splits_is_adjusted_alike(spark, awkward_dir, monkeypatch):
     stored, reported = read_tables(spark, awkward_dir, "bars", "splits")
     by_range = splits.with_split_factor(stored, reported)

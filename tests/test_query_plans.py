@@ -54,6 +54,12 @@ def test_decoding_and_filling_share_one_shuffle(plan_of):
     assert plan_of("fill_missing_cells").count("Exchange") == 1
 
 
+def test_resampling_moves_each_day_once_and_shrinks_a_busy_minute_first(plan_of):
+    plan = plan_of("ticks_resample")
+    assert not re.search(r"Exchange .*interval_code", plan)
+    assert re.search(r"Exchange .*\n.*partial_min\(struct", plan)
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<datetime:timestamp_ntz,symbol:string>" in plan_of("bars_count")
     assert "symbol:string,close:double>" in plan_of("max_drawdown")
