watchlist_correlations: send each pair's shorter history

Symptom: Correlating watchlists shuffled about five times its input.
Evidence: One shuffle held 152 of 242 MB: between its two lookups each of 74,863 pairs carried the whole history of its first symbol by name, however long that was.
Fix: Look up the shorter history first and take it to the longer one, which is cut to the same span. Both lookups now read one shuffle of the histories. correlated_groups shares this code.
Effect: at 1 GB of input CPU 460 -> 476 s, shuffle 2.83 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1637 -> 1311 s, shuffle 17.12 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 90 -> 27 s, peak JVM execution memory of a task 342 -> 336 MB; with hot keys, at 1 GB of input CPU 1859 -> 1768 s, shuffle 13.44 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -113,18 +113,17 @@ def _distinct_lists(watchlist: DataFrame) -> DataFrame:
 
 def _correlate_pairs(lists: DataFrame, histories: DataFrame) -> DataFrame:
     """Each distinct pair of the short lists once, however many lists hold it."""
+    lengths = histories.select("symbol", F.size("days").alias("length"))
     pairs = (
-        lists.groupBy("subscriber_id", "n_subscribers")
-        .agg(F.collect_list("symbol").alias("symbols"))
-        .withColumn("symbol_a", F.explode("symbols"))
-        .withColumn("symbol_b", F.explode("symbols"))
-        .where("symbol_a < symbol_b")
-        .groupBy(*_PAIR)
+        lookup_join(lists, lengths, "symbol")
+        .groupBy("subscriber_id", "n_subscribers")
+        .agg(F.collect_list(F.struct("length", "symbol")).alias("members"))
+        .withColumn("shorter", F.explode("members"))
+        .withColumn("longer", F.explode("members"))
+        .where("shorter < longer")
+        .groupBy(F.col("shorter.symbol").alias("shorter"), F.col("longer.symbol").alias("longer"))
         .agg(F.sum("n_subscribers").alias("n_subscribers"))
     )
-    by_day = histories.select("symbol", F.map_from_arrays("days", "moves"))
-    for side in "ab":
-        pairs = lookup_join(pairs, by_day.toDF(f"symbol_{side}", f"moves_{side}"), f"symbol_{side}")
 
     def together(_day: Column, a: Column, b: Column) -> Column:
         return F.struct(a.alias("a"), b.alias("b"))
@@ -134,13 +133,43 @@ def _correlate_pairs(lists: DataFrame, histories: DataFrame) -> DataFrame:
     clipped = F.when(varies, F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0)))
     days = F.inline_outer(F.map_values(F.map_zip_with("moves_a", "moves_b", together)))
     return (
-        pairs.select(*_PAIR, "n_subscribers", days)
+        _with_moves(pairs, histories)
+        .select(*_PAIR, "n_subscribers", days)
         .dropna()
         .groupBy(*_PAIR, "n_subscribers")
         .agg(F.count("*").alias("n_days"), clipped.alias("correlation"))
     )
 
 
+def _with_moves(pairs: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each pair in the order of its names, with both symbols' moves by day.
+
+    The history that is joined first is shuffled once per pair, so the ``shorter`` one goes first.
+    No common day lies outside its span, and leaving those days out of the ``longer`` one spares a
+    popular symbol's task from matching its whole history with every partner.
+    """
+    # Both lookups call their column ``moves``, so they hash alike and share one shuffle.
+    by_day = histories.select("symbol", F.map_from_arrays("days", "moves"))
+    days = F.map_keys("moves")
+    with_shorter = (
+        lookup_join(pairs, by_day.toDF("shorter", "moves"), "shorter")
+        .withColumns({"first_day": F.array_min(days), "last_day": F.array_max(days)})
+        .withColumnRenamed("moves", "shorter_moves")
+    )
+    with_both = lookup_join(with_shorter, by_day.toDF("longer", "moves"), "longer")
+
+    shorter_moves, span = F.col("shorter_moves"), (F.col("first_day"), F.col("last_day"))
+    longer_moves = F.map_filter("moves", lambda day, _move: day.between(*span))
+    in_order = F.col("shorter") < F.col("longer")
+    return with_both.select(
+        F.least("shorter", "longer").alias("symbol_a"),
+        F.greatest("shorter", "longer").alias("symbol_b"),
+        "n_subscribers",
+        F.when(in_order, shorter_moves).otherwise(longer_moves).alias("moves_a"),
+        F.when(in_order, longer_moves).otherwise(shorter_moves).alias("moves_b"),
+    )
+
+
 def _correlate_tiles(
     lists: DataFrame, histories: DataFrame, min_days: int, above: float | None
 ) -> DataFrame:

@@ -69,6 +69,23 @@ def file_states(folder: Path | str, pattern: str = "**/*") -> dict[str, tuple[in
     }
 
 
+def metric_total(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run ``frame`` and add up a metric over the plan's operators with the given first word."""
+    frame.collect()
+    total, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        plan = pending.pop()
+        name, children = plan.nodeName().split()[0], plan.children()
+        pending += [children.apply(it) for it in range(children.size())]
+        if name == operator:
+            total += plan.metrics().apply(metric).value()
+        elif name == "AdaptiveSparkPlan":
+            pending.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(plan.plan())
+    return total
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table as a view."""
     connection = duckdb.connect()
