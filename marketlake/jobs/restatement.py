@@ -33,7 +33,9 @@ _ADJUSTED_BARS = (
 
 def adjusted_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Adjusted bars with their ``factor``; ``previous_factor`` is null until a bar is restated."""
-    return PartitionedTable(spark, path, StructType.fromDDL(_ADJUSTED_BARS), ("bucket",), BAR_KEY)
+    # Restated bars lie together in each file, so listing them skips the pages of all other bars.
+    order = ("previous_factor", *BAR_KEY)
+    return PartitionedTable(spark, path, StructType.fromDDL(_ADJUSTED_BARS), ("bucket",), order)
 
 
 def store_adjusted_bars(

@@ -14,8 +14,9 @@ from marketlake.operators import bars, splits, ticks
 from marketlake.operators import history as history_module
 from marketlake.operators.history import history
 from marketlake.schemas import BAR_COLUMNS
+from marketlake.session import settings
 from marketlake.sources.tables import read_table, read_tables
-from tests.support import NAN, assert_rows, at, file_states, rows_of, table
+from tests.support import NAN, assert_rows, at, file_states, metric_total, rows_of, table
 
 MONDAY = at("2024-01-01 09:30")
 
@@ -201,6 +202,35 @@ def test_one_new_split_reads_and_rewrites_one_bucket(spark, tmp_path):
     assert others and all(path.read_text() == "not Parquet" for path in others)
 
 
+def test_listing_restated_bars_skips_most_other_bars(spark, tmp_path):
+    adjusted = restatement.adjusted_table(spark, str(tmp_path))
+    symbols = [f"S{number:03}" for number in range(200)]
+    stored = daily(spark, dict.fromkeys(symbols, [4.0] * 10))
+    reported = table(spark, "splits", [(it, at("2024-02-01"), 2.0) for it in symbols[::10]])
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        restatement.store_adjusted_bars(stored, table(spark, "splits"), adjusted, buckets=1)
+        assert restatement.restate(reported, adjusted) == 200
+
+    restated = adjusted.read().where(F.isnotnull("previous_factor"))
+    assert 200 == restated.count() <= metric_total(restated, "Scan", "numOutputRows") <= 300
+
+
+def test_odd_bars_and_splits_are_restated_once_or_left_alone(spark, tmp_path):
+    adjusted = restatement.adjusted_table(spark, str(tmp_path))
+    stored = [(1, MONDAY, "A", 8.0)] * 2 + [(2, None, "A", 6.0), (3, MONDAY, None, 4.0)]
+    stored += [(None, MONDAY, "B", NAN), (4, MONDAY, "C", 2.0)]
+    reported = [(it, at("2024-02-01"), 2.0) for it in ("A", "A", "B", None)] + [("C", None, 2.0)]
+    restatement.store_adjusted_bars(table(spark, "bars"), table(spark, "splits"), adjusted)
+    assert restatement.restate(table(spark, "splits", reported), adjusted) == 0
+
+    restatement.store_adjusted_bars(table(spark, "bars", stored), table(spark, "splits"), adjusted)
+    assert restatement.restate(table(spark, "splits", reported), adjusted) == 2
+    restated = [("A", MONDAY, 4, 1), ("B", MONDAY, NAN, 1)]
+    untouched = [("A", None, 6, None), (None, MONDAY, 4, None), ("C", MONDAY, 2, None)]
+    found = rows_of(adjusted.read(), "symbol", "datetime", "open", "previous_factor")
+    assert_rows(found, restated + untouched)
+
+
 def test_month_sort_orders_all_bars_by_time_and_symbol(spark, awkward_dir):
     ordered = bars.month_sort(read_table(spark, awkward_dir, "bars")).collect()
     keys = [(row.year, row.month, row.datetime, row.symbol) for row in ordered]
